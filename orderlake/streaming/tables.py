@@ -1,0 +1,47 @@
+"""The tables that only the streaming jobs write."""
+
+from pyspark.sql import SparkSession
+
+from orderlake import schemas
+from orderlake.sources.tables import WHOLE, Table, by_week_of_instant
+from orderlake.streaming.sinks import appended_table
+
+_OPEN_ORDER = "order_id string, placed_at timestamp, closed_at timestamp"
+
+
+class LiveTables:
+    """Live feeds, counts and alerts under one root folder, which a lakehouse may share."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        def weekly(name: str, instant: str, schema: str) -> Table:
+            return Table(spark, f"{root}/{name}", schema, by_week_of_instant(instant))
+
+        self.bronze = appended_table(spark, f"{root}/live_bronze_orders", schemas.BRONZE)
+        self.distinct_messages = appended_table(spark, f"{root}/live_messages", schemas.MESSAGE)
+        self.quarantine = appended_table(spark, f"{root}/live_quarantine", schemas.QUARANTINE)
+
+        self.shared_card_alerts = weekly(
+            "live_shared_card_alerts",
+            "window_start",
+            "card_id string, window_start timestamp, customers bigint",
+        )
+        self.velocity_alerts = weekly(
+            "live_velocity_alerts",
+            "window_start",
+            "customer_id string, window_start timestamp, orders bigint, cards bigint",
+        )
+        status_counts = ", ".join(f"{status} bigint" for status in schemas.STATUSES)
+        self.zone_activity = weekly(
+            "live_zone_activity",
+            "hour_start",
+            f"zone string, hour_start timestamp, {status_counts}",
+        )
+        self.stuck_orders = weekly("live_stuck_orders", "placed_at", _OPEN_ORDER)
+
+        self.orders_not_yet_due = Table(spark, f"{root}/live_orders_not_yet_due", _OPEN_ORDER, WHOLE)
+        self.batch_quality = Table(
+            spark,
+            f"{root}/live_batch_quality",
+            "batch string, messages bigint, bad_messages bigint, alert boolean, portion bigint",
+            WHOLE,
+        )
