@@ -10,7 +10,8 @@ _ISO_8601 = (
     r"^\s*(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?|(?=\s*$)))"
     r"(?: ?(?:Z|([+-]\d\d(?::?\d\d)?)))?\s*$"
 )
-_USUAL_SPELLING = "yyyy-mm-ddThh:mm:ss+00:00"
+_USUAL_CLOCK = "yyyy-mm-ddThh:mm:ss"
+_USUAL_OFFSET = "+00:00"
 
 # A batch id is the UTC time at which its folder was cut: yyyyMMdd'T'HHmmss'Z'.
 _BATCH_ID = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\z"
@@ -25,16 +26,21 @@ def safe_timestamp(text: Column) -> Column:
     """The instant that ISO 8601 text names, or null. Text without an offset is in UTC.
 
     A bare cast would read such text in the session's zone, and a time without a date as today.
-    The app's usual spelling has neither problem, so it skips the pattern match.
+    The app's usual spelling needs neither the pattern nor a zone lookup, which are the slow parts.
     """
     usual = (
-        (F.octet_length(text) == len(_USUAL_SPELLING))
-        & text.endswith("+00:00")
-        & (F.substring(text, 11, 1) == "T")
+        (F.octet_length(text) == len(_USUAL_CLOCK + _USUAL_OFFSET))
+        & text.endswith(_USUAL_OFFSET)
+        & (F.substring(text, _USUAL_CLOCK.rindex(":") + 1, 1) == ":")
     )
+    utc_clock = F.substring(text, 1, len(_USUAL_CLOCK)).try_cast("timestamp_ntz")
+    since_epoch = utc_clock - F.lit("1970-01-01").cast("timestamp_ntz")
+
     wall_clock = F.regexp_extract(text, _ISO_8601, 1).try_cast("timestamp_ntz").cast("string")
     with_zone = F.concat(wall_clock, F.lit("UTC"), F.regexp_extract(text, _ISO_8601, 2))
-    return F.when(usual, text).otherwise(with_zone).try_cast("timestamp")
+    return F.when(usual, F.timestamp_seconds(since_epoch.cast("bigint"))).otherwise(
+        with_zone.try_cast("timestamp")
+    )
 
 
 def batch_time(batch: Column) -> Column:

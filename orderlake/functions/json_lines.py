@@ -1,8 +1,24 @@
 """One strict reading of a landed line, shared by loading, auditing and erasing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The JSON type behind each Spark type that a variant can have. All others are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "VOID": "null",
+}
+
+
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` for a costly value, which Spark would compute again in each branch."""
+    return F.transform(F.array(value), use)[0]
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or only white space."""
@@ -21,14 +37,11 @@ def parse_object(line: Column, data_type: str) -> Column:
         f"line {data_type}, closed boolean",
         {"allowSingleQuotes": "false"},
     )
-    return F.when(envelope["closed"], envelope["line"])
+    return evaluate_once(envelope, lambda parsed: F.when(parsed["closed"], parsed["line"]))
 
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, object, array or null."""
-    spark_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(spark_type.isin("string", "boolean", "object", "array"), spark_type)
-        .when(spark_type != "void", "number")
-        .otherwise("null")
-    )
+    spark_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))

@@ -1,19 +1,21 @@
 """Audits of landed lines, for what a load with a fixed schema would drop without a word."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_lines import is_blank, json_type, parse_object
+from orderlake.functions.json_lines import evaluate_once, is_blank, json_type, parse_object
 from orderlake.schemas import MESSAGE_COLUMNS
 
 
+def _reason_to_reject(message: Column) -> Column:
+    mistyped = ~json_type(message["amount"]).isin("number", "null")
+    return F.when(message.isNull(), "broken_line").when(mistyped, "amount_mistyped")
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that are broken or whose amount is no number, without their possibly personal text."""
     text = F.col("line_text")
-    message = parse_object(text, "struct<amount variant>")
-    reason = F.when(message.isNull(), "broken_line").when(
-        ~json_type(message["amount"]).isin("number", "null"), "amount_mistyped"
-    )
+    reason = evaluate_once(parse_object(text, "struct<amount variant>"), _reason_to_reject)
     # Exploding zero or one reason filters the lines without a second parse in the filter.
     return lines.where(~is_blank(text)).select(
         "batch",
