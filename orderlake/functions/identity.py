@@ -3,14 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The shortest text that every email address contains. Asking for one character before the @
-# finds the same values as asking for the whole name, and stays linear on long pasted notes.
-_EMAIL_CORE = r"[A-Za-z0-9._%+-]@[A-Za-z0-9.-]+\.[A-Za-z]{2}"
+# An email address: the characters of its name, and what follows the name.
+_NAME = "[A-Za-z0-9._%+-]"
+_AT_DOMAIN = r"@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
 
 def contains_email(text: Column) -> Column:
-    """Whether an email address occurs anywhere in the text."""
-    return text.contains("@") & text.rlike(_EMAIL_CORE)
+    """Whether an email address occurs anywhere in the text.
+
+    One character of the name finds the same values as the whole name, and keeps the search linear
+    on long pasted notes.
+    """
+    return text.contains("@") & text.rlike(_NAME + _AT_DOMAIN)
+
+
+def mask_emails(text: Column, mask: str = "<email>") -> Column:
+    """The text with each email address replaced by ``mask``."""
+    # A name is tried only from its start, or from the end of the address before.
+    address = rf"(?:\G|(?<!{_NAME})){_NAME}++{_AT_DOMAIN}"
+    return F.when(text.contains("@"), F.regexp_replace(text, address, mask)).otherwise(text)
 
 
 def comparable_id(customer_id: Column) -> Column:

@@ -1,12 +1,13 @@
 """Numbers that describe an order by the habits of its customer and its card. No label is used."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.orders import has_status
 from orderlake.functions.times import hour_of_day
 from orderlake.operators.fraud import DEFAULT_RULES
-from orderlake.operators.joins import keyed_join
+from orderlake.operators.skew import HotKeys
+from orderlake.sources.scratch import materialize
 
 FEATURES = (
     "amount",
@@ -22,6 +23,9 @@ FEATURES = (
     "card_familiarity",
 )
 
+_CARD_WINDOW = ["card_id", "window_start"]
+_CUSTOMER_WINDOW = ["customer_id", "window_start"]
+
 
 def order_features(current: DataFrame) -> DataFrame:
     """``order_id``, ``order_ts`` and the ``FEATURES`` of each dated, named order.
@@ -38,30 +42,63 @@ def order_features(current: DataFrame) -> DataFrame:
         hour_of_day("order_ts").alias("hour"),
         has_status("refunded").cast("double").alias("refunded"),
         DEFAULT_RULES.window_start(),
+        _payer(),
     )
-    count, customers = F.count("*"), F.count_distinct("customer_id")
-    habits = {
-        ("card_id", "window_start"): {
-            "card_window_orders": count,
-            "card_window_customers": customers,
-        },
-        ("customer_id", "window_start"): {"customer_window_orders": count},
-        ("customer_id", "card_id"): {"pair_orders": count},
-        ("card_id",): {"card_customers": customers},
-        ("customer_id",): {
-            "customer_orders": count,
-            "customer_cards": F.count_distinct("card_id"),
-            "customer_refund_share": F.avg("refunded"),
-        },
+    card_bursts = _bursts(orders, _CARD_WINDOW, "card_window_orders", _window_customers())
+    customer_bursts = _bursts(orders, _CUSTOMER_WINDOW, "customer_window_orders")
+
+    hot = HotKeys(orders, _CARD_WINDOW, _CUSTOMER_WINDOW, ["payer"])
+    described = hot.join(orders, card_bursts, _CARD_WINDOW, "left")
+    described = hot.join(described, customer_bursts, _CUSTOMER_WINDOW, "left")
+    described = hot.join(described, _payer_habits(orders), ["payer"], "left")
+
+    has_card, has_customer = F.isnotnull("card_id"), F.isnotnull("customer_id")
+    when_alone = {
+        "card_window_orders": has_card,
+        "card_window_customers": has_card & has_customer,
+        "customer_window_orders": has_customer,
     }
-    described = orders
-    for keys, measures in habits.items():
-        groups = orders.dropna(subset=keys).groupBy(*keys)
-        summary = groups.agg(*(measure.alias(name) for name, measure in measures.items()))
-        described = keyed_join(described, summary, keys, "left")
-    familiarity = F.col("pair_orders") / F.col("customer_orders")
-    return described.withColumn("card_familiarity", familiarity).select(
-        "order_id",
-        "order_ts",
-        *(F.zeroifnull(F.col(name).cast("double")).alias(name) for name in FEATURES),
+    features = [
+        F.coalesce(name, when_alone.get(name, F.lit(0)).cast("double")).alias(name)
+        for name in FEATURES
+    ]
+    return described.select("order_id", "order_ts", *features)
+
+
+def _payer() -> Column:
+    """The customer and the card as one key, which matches itself even if either is null."""
+    return F.struct("customer_id", "card_id").alias("payer")
+
+
+def _window_customers() -> Column:
+    return F.count_distinct("customer_id").alias("card_window_customers")
+
+
+def _bursts(orders: DataFrame, window: list[str], count_name: str, *measures: Column) -> DataFrame:
+    """The few windows with several orders. Nearly all orders are alone in theirs."""
+    windows = orders.dropna(subset=window).groupBy(*window)
+    counted = windows.agg(F.count("*").alias(count_name), *measures)
+    return materialize(counted.where(F.col(count_name) > 1))
+
+
+def _payer_habits(orders: DataFrame) -> DataFrame:
+    """The long-term habits, gathered per customer and card so that the orders need one join."""
+    pairs = materialize(
+        orders.groupBy("customer_id", "card_id").agg(
+            F.count("*").alias("orders"), F.sum("refunded").alias("refunds")
+        )
+    )
+    cards = pairs.groupBy("card_id").agg(F.count("customer_id").alias("card_customers"))
+    customers = pairs.groupBy("customer_id").agg(
+        F.sum("orders").alias("customer_orders"),
+        F.count("card_id").alias("customer_cards"),
+        (F.sum("refunds") / F.sum("orders")).alias("customer_refund_share"),
+    )
+    hot = HotKeys(pairs, ["card_id"], ["customer_id"])
+    with_cards = hot.join(pairs, cards, ["card_id"], "left")
+    familiarity = F.when(F.isnotnull("card_id"), F.col("orders") / F.col("customer_orders"))
+    return (
+        hot.join(with_cards, customers, ["customer_id"], "left")
+        .select("*", _payer(), familiarity.alias("card_familiarity"))
+        .drop(*pairs.columns)
     )

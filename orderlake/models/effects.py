@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import hour_of_day
-from orderlake.operators.joins import keyed_join
+from orderlake.operators.skew import salted_join
 from orderlake.sources.tables import Table
 
 
@@ -28,6 +28,10 @@ class Factor:
     level: Callable[[], Column]
     prior_rows: float
 
+    def label(self) -> Column:
+        """The level as text that is never null, so that it can be joined on."""
+        return F.concat_ws("=", F.lit(self.name), self.level().cast("string"))
+
 
 def zone_level() -> Column:
     return F.lower(F.trim("zone"))
@@ -56,19 +60,14 @@ class EffectsModel:
         Reads ``rows`` once per factor. Without any rows, the model predicts ``default``.
         """
         self._mean().replace(rows.agg(F.coalesce(F.avg(target), F.lit(default)).alias("mean")))
-        rows = self._start(rows)
-        for factor in self.factors:
+        for fitted, factor in enumerate(self.factors):
             effect = F.sum(target - F.col("prediction")) / (F.count("*") + factor.prior_rows)
-            levels = rows.groupBy(factor.level().cast("string").alias("level"))
+            levels = self._apply(rows, self.factors[:fitted]).groupBy(factor.label().alias("level"))
             self._effects(factor).replace(levels.agg(effect.alias("effect")))
-            rows = self._add(rows, factor)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with a ``prediction`` from the stored model."""
-        rows = self._start(rows)
-        for factor in self.factors:
-            rows = self._add(rows, factor)
-        return rows
+        return self._apply(rows, self.factors)
 
     def _mean(self) -> Table:
         return Table(self.spark, f"{self.path}/mean", "mean double")
@@ -76,13 +75,13 @@ class EffectsModel:
     def _effects(self, factor: Factor) -> Table:
         return Table(self.spark, f"{self.path}/{factor.name}", "level string, effect double")
 
-    def _start(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("prediction", F.lit(self._mean().read().first()["mean"]))
-
-    def _add(self, rows: DataFrame, factor: Factor) -> DataFrame:
-        levelled = rows.withColumn("level", factor.level().cast("string"))
-        return (
-            keyed_join(levelled, self._effects(factor).read(), ["level"], "left")
-            .withColumn("prediction", F.col("prediction") + F.zeroifnull("effect"))
-            .drop("level", "effect")
-        )
+    def _apply(self, rows: DataFrame, factors: Sequence[Factor]) -> DataFrame:
+        rows = rows.withColumn("prediction", F.lit(self._mean().read().first()["mean"]))
+        for factor in factors:
+            levelled = rows.withColumn("level", factor.label())
+            rows = (
+                salted_join(levelled, self._effects(factor).read(), ["level"], "left")
+                .withColumn("prediction", F.col("prediction") + F.zeroifnull("effect"))
+                .drop("level", "effect")
+            )
+        return rows

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.errors import ChecksFailed
+from orderlake.operators.revenue import GOLD_KEY, daily_revenue, gold_changes
 from orderlake.schemas import RESTRICTED_COLUMNS
 from orderlake.sources.frames import one_row
 
@@ -49,6 +50,17 @@ def silver_checks(silver: DataFrame) -> DataFrame:
     )
 
 
+def gold_checks(gold: DataFrame, orders: DataFrame) -> DataFrame:
+    """The report on what gold promises: each day and zone once, with the figures of its orders."""
+    differences = gold_changes(gold, daily_revenue(orders))
+    return run_checks(
+        {
+            "one_row_per_day_and_zone": unique_key(gold, GOLD_KEY),
+            "agrees_with_orders": differences.agg(F.count("*").alias("violations")),
+        }
+    )
+
+
 def enforce(report: DataFrame) -> None:
     """Evaluate every check of a report, then raise one error that names all that failed."""
     failed = [

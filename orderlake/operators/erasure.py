@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.identity import comparable_email, comparable_id
 from orderlake.operators import graph
-from orderlake.operators.joins import keyed_join
+from orderlake.operators.skew import HotKeys, salted_join
 from orderlake.sources.scratch import Scratch, materialize
 
 _RECEIPT_COUNTS = ("matched", "messages", "orders", "files")
@@ -23,10 +23,17 @@ def _email() -> Column:
     return comparable_email(F.col("customer_email"))
 
 
+def _tagged_account() -> Column:
+    return F.concat(F.lit("account:"), _account())
+
+
+def _tagged_email() -> Column:
+    return F.concat(F.lit("email:"), _email())
+
+
 def _identifiers() -> Column:
     """The up to two identifiers of a message or request, tagged so that the kinds stay apart."""
-    tagged = [F.concat(F.lit("account:"), _account()), F.concat(F.lit("email:"), _email())]
-    return F.array_compact(F.array(*tagged))
+    return F.array_compact(F.array(_tagged_account(), _tagged_email()))
 
 
 def _target() -> Column:
@@ -38,7 +45,7 @@ def matching(messages: DataFrame, requests: DataFrame) -> DataFrame:
     """The messages that match a request, once for each ``identifier`` by which they do."""
     identifier = F.explode(_identifiers()).alias("identifier")
     wanted = requests.select(identifier).distinct()
-    return keyed_join(messages.select("*", identifier), wanted, ["identifier"], "left_semi")
+    return salted_join(messages.select("*", identifier), wanted, ["identifier"], "left_semi")
 
 
 def erasure_targets(messages: DataFrame, requests: DataFrame) -> DataFrame:
@@ -49,8 +56,10 @@ def erasure_targets(messages: DataFrame, requests: DataFrame) -> DataFrame:
 def _against_targets(rows: DataFrame, targets: DataFrame, how: str) -> DataFrame:
     if "customer_email" in rows.columns:
         keyed = rows.withColumn("target", _target())
-        return keyed_join(keyed, targets, ["target"], how).drop("target")
-    return keyed_join(rows, targets.select("target.order_id"), ["order_id"], how)
+    else:
+        keyed = rows.withColumn("target", F.struct("order_id"))
+        targets = targets.select(F.struct("target.order_id").alias("target")).distinct()
+    return salted_join(keyed, targets, ["target"], how).drop("target")
 
 
 def targeted(rows: DataFrame, targets: DataFrame) -> DataFrame:
@@ -68,17 +77,25 @@ def spared(rows: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def identity_closure(messages: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request's accounts: all those reached by ``links`` between accounts and emails."""
-    links = messages.select(_account().alias("member"), _email().alias("hub")).dropna().distinct()
-    starts = requests.select("request_id", _account().alias("member"), _email().alias("hub"))
-    own = starts.drop("hub").dropna().withColumn("label", F.lit(0))
-    by_email = keyed_join(links, starts.drop("member"), ["hub"]).withColumn("label", F.lit(1))
-    reached = graph.nearest_seeds(links, own.unionByName(by_email.drop("hub")), ["request_id"])
-    # A hop is two links, account to email to account. The label holds the links to the seed.
-    return reached.select(
-        "request_id",
-        F.col("member").alias("customer_id"),
-        (2 * F.col("hops") + F.col("label")).alias("links"),
+    """Each request's accounts: all those reached by ``links`` between accounts and emails.
+
+    An identifier is searched from once, however many requests name it.
+    """
+    links = materialize(
+        messages.select(_account().alias("member"), _tagged_email().alias("hub")).dropna().distinct()
+    )
+    named = requests.select("request_id", F.explode(_identifiers()).alias("identifier"))
+    # A seed's label holds the links that lead from the identifier to it.
+    own = requests.select(_tagged_account(), _account(), F.lit(0)).dropna()
+    emails = requests.select(_tagged_email().alias("hub")).distinct()
+    users = salted_join(links, emails, ["hub"], "left_semi").select("hub", "member", F.lit(1))
+    seeds = own.union(users).toDF("identifier", "member", "label")
+    reached = graph.nearest_seeds(links, seeds, ["identifier"])
+    # A hop is two links: account to email to account.
+    return (
+        salted_join(reached, named, ["identifier"])
+        .groupBy("request_id", F.col("member").alias("customer_id"))
+        .agg(F.min(2 * F.col("hops") + F.col("label")).alias("links"))
     )
 
 
@@ -97,24 +114,25 @@ def receipts(messages: DataFrame, requests: DataFrame) -> DataFrame:
         items = scratch.keep(_covered_items(messages, requests, scratch))
         totals = items.groupBy("identifier").agg(F.count("*").alias("size"), *sums)
         named = subjects.select("subject", F.explode("subject").alias("identifier")).distinct()
+        hot = HotKeys(named.select("identifier").union(items.select("identifier")), ["identifier"])
         by_size = F.struct("size", "identifier", *_RECEIPT_COUNTS, "last_batch")
         ranked = (
-            keyed_join(named, totals, ["identifier"])
+            hot.join(named, totals, ["identifier"])
             .groupBy("subject")
             .agg(F.max(by_size).alias("larger"), F.min(by_size)["identifier"].alias("identifier"))
         )
         smaller = ranked.where(F.col("identifier") != F.col("larger.identifier"))
-        smaller_items = keyed_join(smaller, items, ["identifier"]).withColumn(
+        smaller_items = hot.join(items, smaller, ["identifier"]).withColumn(
             "identifier", F.col("larger.identifier")
         )
-        extra = keyed_join(smaller_items, items, ["identifier", "kind", "item"], "left_anti")
+        extra = smaller_items.join(items, ["identifier", "kind", "item"], "left_anti")
         per_subject = (
             ranked.select("subject", "larger.*")
             .unionByName(extra, allowMissingColumns=True)
             .groupBy("subject")
             .agg(*sums)
         )
-        per_request = keyed_join(subjects, per_subject, ["subject"], "left").drop("subject")
+        per_request = salted_join(subjects, per_subject, ["subject"], "left").drop("subject")
         return materialize(per_request.fillna(0, _RECEIPT_COUNTS))
 
 
@@ -128,8 +146,8 @@ def _covered_items(messages: DataFrame, requests: DataFrame, scratch: Scratch) -
     )
     own_orders = hits.select("identifier", "order_id").dropna().distinct()
     hit_orders = own_orders.select("order_id").distinct()
-    places = keyed_join(messages, hit_orders, ["order_id"], "left_semi").groupBy(*place).count()
-    covered = keyed_join(own_orders, places, ["order_id"])
+    places = salted_join(messages.select(*place), hit_orders, ["order_id"], "left_semi")
+    covered = salted_join(own_orders, places.groupBy(*place).count(), ["order_id"])
 
     def items(rows: DataFrame, *kinds: str) -> DataFrame:
         counted = rows.withColumn("loose", F.col("order_id").isNull())

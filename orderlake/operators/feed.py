@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from orderlake.functions.convert import batch_time
 from orderlake.functions.orders import has_status
 from orderlake.functions.times import DAY, HOUR, seconds_between
-from orderlake.operators.joins import keyed_join
+from orderlake.operators.joins import null_safe_join
 from orderlake.operators.versions import CONVERSIONS, identified
-from orderlake.operators.windows import exact_quantiles
+from orderlake.operators.windows import exact_quantiles, with_running_total
 from orderlake.schemas import MESSAGE_COLUMNS, ORDER_COLUMNS, STATUSES
 
-# Amounts are ranked in slices of this width, so a slice holds at most 100,000 distinct cents.
-_AMOUNT_SLICE = 1000
+_PROFILE_QUANTILES = {"amount_p50": 0.5, "amount_p95": 0.95}
 _MICROS_PER_HOUR = HOUR * 1_000_000
 
 
@@ -35,10 +34,8 @@ def zone_profile(current: DataFrame) -> DataFrame:
         F.count_if(~has_status(*STATUSES)).alias("other_status"),
         F.count_distinct("customer_id").alias("customers"),
     )
-    quantiles = exact_quantiles(
-        current, ["zone"], "amount", {"amount_p50": 0.5, "amount_p95": 0.95}, _AMOUNT_SLICE
-    )
-    return keyed_join(counts, quantiles, ["zone"], "left")
+    quantiles = exact_quantiles(current, ["zone"], "amount", _PROFILE_QUANTILES)
+    return null_safe_join(counts, quantiles, ["zone"], "left")
 
 
 def resend_rate(messages: DataFrame) -> DataFrame:
@@ -79,7 +76,7 @@ def version_conflicts(versions: DataFrame) -> DataFrame:
         .where(conflicted)
         .select(*version, F.lit(True).alias("is_latest"))
     )
-    conflicts = keyed_join(per_version.where(conflicted), latest, version, "left")
+    conflicts = null_safe_join(per_version.where(conflicted), latest, version, "left")
     return conflicts.fillna(False, ["is_latest"])
 
 
@@ -112,11 +109,9 @@ def arrival_completeness(versions: DataFrame) -> DataFrame:
         .groupBy(F.floor(delay / _MICROS_PER_HOUR).alias("delay_hours"))
         .agg(F.count("*").alias("orders"))
     )
-    # One row per hour of delay: the calendar bounds this window, not the number of orders.
-    so_far = Window.orderBy("delay_hours")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.sum("orders").over(so_far) / F.sum("orders").over(overall)
-    return histogram.withColumn("cumulative_share", share)
+    ranked = with_running_total(histogram, [], ["delay_hours"], F.col("orders"))
+    share = F.col("running_total") / F.col("group_total")
+    return ranked.select(*histogram.columns, share.alias("cumulative_share"))
 
 
 def conversion_audit(messages: DataFrame) -> DataFrame:
@@ -134,3 +129,20 @@ def conversion_audit(messages: DataFrame) -> DataFrame:
         )
     per_batch = messages.groupBy("batch").agg(F.array(*audits).alias("audits"))
     return per_batch.select("batch", F.inline("audits"))
+
+
+def clock_audit(versions: DataFrame) -> DataFrame:
+    """Per batch, the messages whose version time cannot be right.
+
+    One that is ``ahead`` is dated after its batch was cut, and may outrank real updates that
+    follow. One that is ``behind`` is dated before its order was made, and may lose to older ones.
+    """
+    ahead = seconds_between(batch_time(F.col("batch")), "updated_at")
+    behind = seconds_between("updated_at", "order_ts")
+    return versions.groupBy("batch").agg(
+        F.count("*").alias("messages"),
+        F.count_if(ahead > 0).alias("ahead"),
+        F.greatest(F.max(ahead), F.lit(0)).alias("max_seconds_ahead"),
+        F.count_if(behind > 0).alias("behind"),
+        F.greatest(F.max(behind), F.lit(0)).alias("max_seconds_behind"),
+    )

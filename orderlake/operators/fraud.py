@@ -1,15 +1,18 @@
 """Fraud rules. They read current orders, since re-sent messages would inflate every count."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.orders import has_status
 from orderlake.functions.times import MINUTE, period_start
-from orderlake.operators.joins import keyed_join
+from orderlake.operators.skew import HotKeys, salted_join
 from orderlake.operators.versions import latest_per_key
+from orderlake.operators.windows import with_running_total
 from orderlake.schemas import FRAUD_SIGNALS, column_names
+from orderlake.sources.scratch import materialize
 
 RULE_NAMES = ("shared_card", "card_velocity", "customer_velocity", "refund_abuse")
 
@@ -35,20 +38,27 @@ def _order_totals() -> list[Column]:
     return [F.count("*").alias("orders"), F.sum("amount").alias("amount")]
 
 
-def shared_cards(current: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
-    """Windows in which many different customers paid with one card."""
+def _card_windows(current: DataFrame, rules: FraudRules) -> DataFrame:
     return (
         current.dropna(subset=["card_id", "order_ts"])
         .groupBy("card_id", rules.window_start())
         .agg(F.count_distinct("customer_id").alias("customers"), *_order_totals())
-        .where(F.col("customers") >= rules.min_customers)
     )
 
 
-def velocity(current: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+def shared_cards(current: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+    """Windows in which many different customers paid with one card."""
+    return _card_windows(current, rules).where(F.col("customers") >= rules.min_customers)
+
+
+def velocity(
+    current: DataFrame,
+    rules: FraudRules = DEFAULT_RULES,
+    entity_types: Sequence[str] = ("card", "customer"),
+) -> DataFrame:
     """Windows in which one card, or one customer, made many orders."""
-    entities = current.withColumnsRenamed({"card_id": "card", "customer_id": "customer"}).unpivot(
-        ["order_ts", "amount"], ["card", "customer"], "entity_type", "entity_id"
+    entities = current.withColumnsRenamed({f"{kind}_id": kind for kind in entity_types}).unpivot(
+        ["order_ts", "amount"], list(entity_types), "entity_type", "entity_id"
     )
     return (
         entities.dropna(subset=["entity_id", "order_ts"])
@@ -77,12 +87,14 @@ def refund_abuse(current: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataF
 
 def fraud_signals(current: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
     """The hits of all rules in one shape. Refund abuse has no window."""
-    shared = shared_cards(current, rules).withColumns(
-        {"rule": F.lit("shared_card"), "entity_id": F.col("card_id")}
+    card_rules = F.array(
+        F.when(F.col("customers") >= rules.min_customers, "shared_card"),
+        F.when(F.col("orders") >= rules.min_orders, "card_velocity"),
     )
-    bursts = velocity(current, rules).withColumn(
-        "rule", F.concat("entity_type", F.lit("_velocity"))
+    cards = _card_windows(current, rules).withColumns(
+        {"rule": F.explode(F.array_compact(card_rules)), "entity_id": F.col("card_id")}
     )
+    bursts = velocity(current, rules, ["customer"]).withColumn("rule", F.lit("customer_velocity"))
     abuse = refund_abuse(current, rules).withColumns(
         {
             "rule": F.lit("refund_abuse"),
@@ -93,7 +105,7 @@ def fraud_signals(current: DataFrame, rules: FraudRules = DEFAULT_RULES) -> Data
         }
     )
     shape = column_names(FRAUD_SIGNALS)
-    return shared.select(*shape).union(bursts.select(*shape)).union(abuse.select(*shape))
+    return cards.select(*shape).union(bursts.select(*shape)).union(abuse.select(*shape))
 
 
 def flag_orders(
@@ -112,12 +124,14 @@ def flag_orders(
     bursts = hits("customer_id", "customer_velocity")
     abusers = hits("customer_id", "refund_abuse").drop("window_start")
 
+    card_window, customer_window = ["card_id", "window_start"], ["customer_id", "window_start"]
     orders = current.select("*", rules.window_start())
-    orders = keyed_join(orders, cards, ["card_id", "window_start"], "left")
-    orders = keyed_join(orders, bursts, ["customer_id", "window_start"], "left")
-    orders = keyed_join(orders, abusers, ["customer_id"], "left")
+    hot = HotKeys(orders, card_window, customer_window, ["customer_id"])
+    orders = hot.join(orders, cards, card_window, "left")
+    orders = hot.join(orders, bursts, customer_window, "left")
+    orders = hot.join(orders, abusers, ["customer_id"], "left")
     return (
-        orders.drop("window_start")
+        orders.select(*current.columns, *RULE_NAMES)
         .fillna(False, RULE_NAMES)
         .withColumn("refund_abuse", F.col("refund_abuse") & has_status("refunded"))
         .withColumn("flagged", F.greatest(*RULE_NAMES))
@@ -125,16 +139,36 @@ def flag_orders(
 
 
 def shared_cards_rolling(current: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
-    """Orders whose card had many customers in the window that ends with the order.
+    """Orders whose card had many ``customers`` in the window that ends with the order.
 
     No order is compared with another. A customer is present on a card from each order until one
-    window later, so the count at any instant is a running sum of arrivals and departures. Time is
-    cut into blocks of one window, each told who is carried over from the block before, so that
-    the blocks of a busy card are summed in parallel.
+    window later, so the count at any instant is a running sum of arrivals and departures. Most
+    cards never have enough customers at all, and are ruled out first.
+    """
+    dated = current.select("order_id", "customer_id", "card_id", "order_ts").dropna(
+        subset=["card_id", "order_ts"]
+    )
+    ever = dated.groupBy("card_id").agg(F.count_distinct("customer_id").alias("customers"))
+    crowded = F.col("customers") >= rules.min_customers
+    uses = materialize(salted_join(dated, ever.where(crowded), ["card_id"], "left_semi"))
+
+    steps = materialize(_comings_and_goings(uses, rules))
+    present = with_running_total(steps, ["card_id", "window_start"], ["order_ts"], F.col("step"))
+    counts = present.select("card_id", "order_ts", F.col("running_total").alias("customers"))
+    return salted_join(uses, counts.where(crowded), ["card_id", "order_ts"]).select(
+        "order_id", "card_id", "order_ts", "customers"
+    )
+
+
+def _comings_and_goings(uses: DataFrame, rules: FraudRules) -> DataFrame:
+    """The ``step`` in a card's number of customers at each order, arrival and departure.
+
+    Time is cut into blocks of one window, each of which starts by counting in the customers
+    carried over from the block before. So a block's steps can be summed without any other.
     """
     width = F.make_dt_interval(secs=F.lit(rules.window_seconds))
     block, made = F.col("window_start"), F.col("order_ts")
-    uses = current.dropna(subset=["card_id", "order_ts"]).select("*", rules.window_start())
+    uses = uses.select("*", rules.window_start())
 
     # Orders are less than a window apart within a block, so the first holds until its end.
     own_and_next = F.stack(
@@ -160,14 +194,7 @@ def shared_cards_rolling(current: DataFrame, rules: FraudRules = DEFAULT_RULES)
     timeline = presence.select("card_id", block, F.inline(F.array_compact(changes))).unionByName(
         uses.select("card_id", block, made, F.lit(0).alias("step"))
     )
-    so_far = Window.partitionBy("card_id", block).orderBy(made)
-    crowded = (
-        timeline.groupBy("card_id", block, made)
-        .agg(F.sum("step").alias("step"))
-        .select("card_id", made, F.sum("step").over(so_far).alias("customers"))
-        .where(F.col("customers") >= rules.min_customers)
-    )
-    return keyed_join(uses.select("order_id", "card_id", made), crowded, ["card_id", "order_ts"])
+    return timeline.groupBy("card_id", block, made).agg(F.sum("step").alias("step"))
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:

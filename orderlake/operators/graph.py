@@ -3,15 +3,17 @@
 Members are neighbours if they share a hub, as customers share a card. Values always travel from
 members to hubs and back, so a hub with a million members costs a million rows, never their pairs.
 Each pass is written to shared scratch space, which keeps plans short and survives lost executors.
+The links are read several times, so they should be stored too.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import keyed_join
+from orderlake.operators.skew import HotKeys, salted_join
 from orderlake.sources.scratch import Scratch, materialize
 
 # Under one ranking, any star collapses in two passes. Changing the ranking now and then keeps an
@@ -20,15 +22,11 @@ _PASSES_PER_RANKING = 3
 _PASSES_PER_WRITE = 2
 
 
-def _shared_hubs(links: DataFrame) -> DataFrame:
-    return links.groupBy("hub").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-
-
 def connected_groups(links: DataFrame) -> DataFrame:
-    """Per ``member``: its group's least member as ``group_id``, and its ``members`` and ``hubs``."""
+    """Per ``member``, its group: the least member as ``group_id``, its ``members`` and ``hubs``."""
     with Scratch(links.sparkSession, "components") as scratch:
         anchors = links.groupBy("hub").agg(F.min("member").alias("anchor"))
-        anchored = scratch.keep(keyed_join(links, anchors, ["hub"]).drop("hub"))
+        anchored = scratch.keep(salted_join(links, anchors, ["hub"]).drop("hub"))
         # Each hub is counted once, by its least member.
         members = anchored.groupBy("member").agg(
             F.count_if(F.col("member") == F.col("anchor")).alias("own_hubs"),
@@ -37,7 +35,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         passes = _contract(anchored.toDF("one", "other"), scratch)
         # Later passes are smaller, so resolving from the last one joins the least data.
         resolved = reduce(
-            lambda later, earlier: _relabel(earlier, "label", later), [*reversed(passes), members]
+            lambda later, earlier: _relabel(earlier, ["label"], later), [*reversed(passes), members]
         )
         labelled = materialize(resolved)
     groups = labelled.groupBy("label").agg(
@@ -45,7 +43,79 @@ def connected_groups(links: DataFrame) -> DataFrame:
         F.count("*").alias("members"),
         F.sum("own_hubs").alias("hubs"),
     )
-    return keyed_join(labelled, groups, ["label"]).select("member", "group_id", "members", "hubs")
+    return salted_join(labelled, groups, ["label"]).select("member", "group_id", "members", "hubs")
+
+
+def nearest_seeds(links: DataFrame, seeds: DataFrame, search: Sequence[str] = ()) -> DataFrame:
+    """Breadth-first search from ``seeds``, rows of a ``member`` and a ``label``, to any depth.
+
+    Gives every member reached, its fewest ``hops`` to a seed, and the least ``label`` among the
+    seeds at that distance. Seeds that differ in the ``search`` columns are searched independently.
+    """
+
+    def least_label(rows: DataFrame, node: str) -> DataFrame:
+        return rows.groupBy(*search, node).agg(F.min("label").alias("label"))
+
+    levels = Scratch(links.sparkSession, "search-levels")
+    with Scratch(links.sparkSession, "search") as scratch:
+        bridges = scratch.keep(salted_join(links, _shared_hubs(links), ["hub"], "left_semi"))
+        hot = HotKeys(bridges, ["member"], ["hub"])
+        candidates, last_levels = least_label(seeds, "member"), []
+        for hops in count():
+            frontier, size = levels.keep_counted(candidates.withColumn("hops", F.lit(hops)))
+            if not size:
+                return levels.all_kept(frontier.schema)
+            hubs = least_label(hot.join(bridges, frontier, ["member"]), "hub")
+            reached = least_label(hot.join(bridges, hubs, ["hub"]), "member")
+            # Links run both ways, so a step can only lead back into the last two levels.
+            last_levels = [*last_levels[-1:], frontier]
+            known = reduce(DataFrame.unionByName, last_levels)
+            candidates = reached.join(known, [*search, "member"], "left_anti")
+
+
+def propagate(links: DataFrame, sources: DataFrame, passes: int, own_weight: float) -> DataFrame:
+    """Spread a ``score`` from ``sources``, distinct members whose ``base`` is 1 instead of 0.
+
+    In each pass a hub takes the mean score of its members, and a member blends its base with the
+    mean over its hubs.
+    """
+    hub_mean = F.sum(F.col("weight") * F.col("score")) / F.sum("weight")
+    blended = (own_weight * F.max("base") + (1 - own_weight) * hub_mean).alias("score")
+    bases = sources.select("member", F.lit(1.0).alias("base"))
+
+    with Scratch(links.sparkSession, "propagation") as scratch:
+        hot = HotKeys(links, ["member"], ["hub"])
+        weighted = scratch.keep(
+            hot.join(_fold_own_hubs(links, hot), bases, ["member"], "left").fillna(0.0, ["base"])
+        )
+        members = weighted.groupBy("member").agg(
+            F.max("base").alias("base"), F.bool_or("shared").alias("shares")
+        )
+        # A member who shares no hub keeps the base score and takes no part in the passes.
+        scores = members.where("shares").select("member", F.col("base").alias("score"))
+        edges = scratch.keep(hot.join(weighted, scores, ["member"], "left_semi").drop("shared"))
+        for done in range(1, passes + 1):
+            on_hubs = hot.join(edges, scores, ["member"]).groupBy("hub")
+            hub_scores = on_hubs.agg(F.avg("score").alias("score"))
+            scores = hot.join(edges, hub_scores, ["hub"]).groupBy("member").agg(blended)
+            if done % _PASSES_PER_WRITE == 0 and done < passes:
+                scores = scratch.keep(scores)
+        final = members.join(scores, "member", "left")
+        return materialize(final.select("member", "base", F.nvl("score", "base").alias("score")))
+
+
+def _shared_hubs(links: DataFrame) -> DataFrame:
+    return links.groupBy("hub").agg((F.count("*") > 1).alias("shared")).where("shared")
+
+
+def _fold_own_hubs(links: DataFrame, hot: HotKeys) -> DataFrame:
+    """The links with a ``weight``. A member's unshared hubs only echo it, so they fold into one."""
+    marked = hot.join(links, _shared_hubs(links), ["hub"], "left").fillna(False, ["shared"])
+    return (
+        marked.groupBy("member", "shared", F.when(F.col("shared"), F.col("hub")))
+        .agg(F.min("hub").alias("hub"), F.count("*").alias("weight"))
+        .select("member", "hub", "shared", "weight")
+    )
 
 
 def _contract(edges: DataFrame, scratch: Scratch) -> list[DataFrame]:
@@ -74,73 +144,14 @@ def _contract(edges: DataFrame, scratch: Scratch) -> list[DataFrame]:
             .groupBy("node")
             .agg(F.min(F.least(ranked("one"), ranked("other")))["label"].alias("label"))
         )
-        edges = _relabel(_relabel(edges, "one", labels), "other", labels)
+        edges = _relabel(edges, ["one", "other"], labels)
         passes.append(labels)
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renames = labels.select(F.col("node").alias(column), F.col("label").alias("_renamed"))
-    joined = keyed_join(rows, renames, [column], "left")
-    return joined.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
-
-
-def nearest_seeds(links: DataFrame, seeds: DataFrame, search: Sequence[str] = ()) -> DataFrame:
-    """Breadth-first search from ``seeds``, rows of a ``member`` and a ``label``, to any depth.
-
-    Gives every member reached, its fewest ``hops`` to a seed, and the least ``label`` among the
-    seeds at that distance. Seeds that differ in the ``search`` columns are searched independently.
-    """
-
-    def least_label(rows: DataFrame, node: str) -> DataFrame:
-        return rows.groupBy(*search, node).agg(F.min("label").alias("label"))
-
-    results = Scratch(links.sparkSession, "search-levels")
-    levels: list[DataFrame] = []
-    with Scratch(links.sparkSession, "search") as scratch:
-        bridges = scratch.keep(keyed_join(links, _shared_hubs(links), ["hub"], "left_semi"))
-        frontier = least_label(seeds, "member")
-        while True:
-            frontier, size = results.keep_counted(frontier.withColumn("hops", F.lit(len(levels))))
-            levels.append(frontier)
-            if not size:
-                return reduce(DataFrame.unionByName, levels)
-            hubs = least_label(keyed_join(bridges, frontier, ["member"]), "hub")
-            reached = least_label(keyed_join(bridges, hubs, ["hub"]), "member")
-            # Links run both ways, so a step can only lead back into the last two levels.
-            recent = reduce(DataFrame.unionByName, levels[-2:])
-            frontier = keyed_join(reached, recent, [*search, "member"], "left_anti")
-
-
-def propagate(links: DataFrame, sources: DataFrame, passes: int, own_weight: float) -> DataFrame:
-    """Spread a ``score`` from ``sources``, distinct members whose ``base`` is 1 instead of 0.
-
-    In each pass a hub takes the mean score of its members, and a member blends its base with the
-    mean over its hubs.
-    """
-    shared = F.col("size").isNotNull()
-    # A hub with one member only echoes that member, so all such hubs of a member fold into one.
-    folded = (
-        keyed_join(links, _shared_hubs(links), ["hub"], "left")
-        .groupBy("member", F.when(shared, F.col("hub")).alias("shared_hub"))
-        .agg(F.min("hub").alias("hub"), F.count("*").alias("weight"))
-    )
-    bases = sources.select("member", F.lit(1.0).alias("base"))
-    weighted = materialize(keyed_join(folded, bases, ["member"], "left").fillna(0.0, ["base"]))
-    members = weighted.groupBy("member").agg(
-        F.max("base").alias("base"), F.count("shared_hub").alias("shared_hubs")
-    )
-
-    # A member who shares no hub keeps the base score and takes no part in the passes.
-    scores = members.where(F.col("shared_hubs") > 0).select("member", F.col("base").alias("score"))
-    edges = materialize(keyed_join(weighted, scores, ["member"], "left_semi").drop("shared_hub"))
-    hub_mean = F.sum(F.col("weight") * F.col("score")) / F.sum("weight")
-    blended = (own_weight * F.max("base") + (1 - own_weight) * hub_mean).alias("score")
-    for done in range(1, passes + 1):
-        on_hubs = keyed_join(edges, scores, ["member"]).groupBy("hub")
-        hub_scores = on_hubs.agg(F.avg("score").alias("score"))
-        scores = keyed_join(edges, hub_scores, ["hub"]).groupBy("member").agg(blended)
-        if done % _PASSES_PER_WRITE == 0:
-            scores = materialize(scores)
-    return members.join(scores, "member", "left").select(
-        "member", "base", F.coalesce("score", "base").alias("score")
-    )
+def _relabel(rows: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
+    hot = HotKeys(rows, *([column] for column in columns))
+    for column in columns:
+        renames = labels.select(F.col("node").alias(column), F.col("label").alias("_renamed"))
+        joined = hot.join(rows, renames, [column], "left")
+        rows = joined.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
+    return rows

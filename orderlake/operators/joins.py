@@ -1,4 +1,4 @@
-"""The join used wherever a key can be null or hot."""
+"""The join for keys in which null is a value like any other."""
 
 from collections.abc import Sequence
 
@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keyed_join(
+def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on equal keys, null matching null, and keep one copy of each key column.
-
-    No side is forced into a broadcast: Spark broadcasts one that it knows to be small. Otherwise
-    the null-safe condition gives each side a shuffle of its own directly below the join, even a
-    side that was just grouped by the same key. That is the shape in which adaptive execution can
-    split a hot key over many tasks.
-    """
+    """Join on equal keys, null matching null, and keep one copy of each key column."""
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), matches, how)

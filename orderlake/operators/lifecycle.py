@@ -2,40 +2,21 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.orders import first_reached, has_status
-from orderlake.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    period_number,
-    period_start,
-    seconds_between,
-)
-from orderlake.operators.joins import keyed_join
+from orderlake.functions.times import DAY, HOUR, period_start, seconds_between
+from orderlake.operators.joins import null_safe_join
 from orderlake.operators.versions import VERSION_ORDER, current_orders, identified
-from orderlake.operators.windows import MAX_WHOLE_GROUP, exact_quantiles, in_sequence
+from orderlake.operators.windows import exact_quantiles, in_sequence
 from orderlake.schemas import CLOSING_STATUSES
 
 
-def _version_slices() -> list[Column]:
-    """Cuts for a stuck order: by version time, and by load for the versions without one."""
-    undated_load = F.when(F.col("updated_at").isNull(), F.struct("ingested_at", "batch"))
-    return [period_number("updated_at", MINUTE), undated_load]
-
-
-def version_history(versions: DataFrame, max_whole_group: int = MAX_WHOLE_GROUP) -> DataFrame:
+def version_history(versions: DataFrame) -> DataFrame:
     """One row per order and version time, valid until the next version."""
-    sequence = in_sequence(
-        versions.dropna(subset=["order_id", "updated_at"]),
-        "order_id",
-        VERSION_ORDER[:1],
-        [period_number("updated_at", MINUTE)],
-        tie_break=VERSION_ORDER[1:],
-        max_whole_group=max_whole_group,
-    )
+    dated = versions.dropna(subset=["order_id", "updated_at"])
+    sequence = in_sequence(dated, ["order_id"], VERSION_ORDER[:1], tie_break=VERSION_ORDER[1:])
     return sequence.select(
         "order_id",
         F.col("position").alias("version_no"),
@@ -48,15 +29,15 @@ def version_history(versions: DataFrame, max_whole_group: int = MAX_WHOLE_GROUP)
     )
 
 
-def status_transitions(versions: DataFrame, max_whole_group: int = MAX_WHOLE_GROUP) -> DataFrame:
+def versions_at(history: DataFrame, instant: datetime) -> DataFrame:
+    """The row of a :func:`version_history` that held for each order at an instant."""
+    ends_later = F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(instant))
+    return history.where((F.col("valid_from") <= F.lit(instant)) & ends_later)
+
+
+def status_transitions(versions: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and how long the move takes."""
-    sequence = in_sequence(
-        identified(versions),
-        "order_id",
-        VERSION_ORDER,
-        _version_slices(),
-        max_whole_group=max_whole_group,
-    )
+    sequence = in_sequence(identified(versions), ["order_id"], VERSION_ORDER)
     from_status, to_status = F.col("previous.status"), F.col("status")
     seconds = seconds_between("previous.updated_at", "updated_at")
     return (
@@ -84,8 +65,8 @@ def fulfilment_time(durations: DataFrame) -> DataFrame:
         F.avg("seconds").alias("avg_seconds"),
         F.max("seconds").alias("max_seconds"),
     )
-    medians = exact_quantiles(durations, ["zone"], "seconds", {"median_seconds": 0.5}, DAY)
-    return keyed_join(totals, medians, ["zone"]).select(
+    medians = exact_quantiles(durations, ["zone"], "seconds", {"median_seconds": 0.5})
+    return null_safe_join(totals, medians, ["zone"]).select(
         "zone", "orders", "avg_seconds", "median_seconds", "max_seconds"
     )
 
@@ -114,6 +95,7 @@ def open_order_backlog(versions: DataFrame) -> DataFrame:
         .groupBy("zone", period_start("instant", HOUR).alias("hour_start"))
         .agg(F.count_if("opens").alias("opened"), F.count_if(~F.col("opens")).alias("closed"))
     )
+    # A zone has one row per hour here, however many orders it takes.
     zone_hours = Window.partitionBy("zone").orderBy("hour_start")
     backlog = F.sum(F.col("opened") - F.col("closed")).over(zone_hours)
     return hourly.withColumn("open_at_end", backlog)

@@ -14,6 +14,8 @@ from orderlake.functions.orders import has_status, order_date
 from orderlake.functions.times import seconds_between
 from orderlake.operators.versions import current_orders, latest_per_key
 
+MAX_AGE = timedelta(days=1)
+
 
 def layer_row_counts(versions: DataFrame) -> DataFrame:
     """The rows that bronze, silver and gold have for these versions, from a single scan."""
@@ -103,7 +105,7 @@ def freshness(
     dimensions: Sequence[str],
     instant: str,
     as_of: datetime,
-    max_age: timedelta = timedelta(days=1),
+    max_age: timedelta = MAX_AGE,
 ) -> DataFrame:
     """Each group's ``newest`` instant and whether it is ``stale``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.errors import VerificationFailed
-from orderlake.functions.identity import contains_email
+from orderlake.functions.identity import contains_email, mask_emails
 from orderlake.schemas import CLASSIFICATION, RESTRICTED_COLUMNS
 
 # The classes of data that each clearance may see. Nobody sees Restricted or unclassified data.
@@ -29,6 +29,12 @@ def scan_for_emails(rows: DataFrame) -> DataFrame:
     return per_column.withColumn("leak", leak)
 
 
+def without_emails(rows: DataFrame) -> DataFrame:
+    """The rows with every email address masked, in whichever text column it has ended up."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    return rows.withColumns({name: mask_emails(F.col(name)) for name in texts})
+
+
 def view_for(
     rows: DataFrame, clearance: str, classification: Mapping[str, str] = CLASSIFICATION
 ) -> DataFrame:

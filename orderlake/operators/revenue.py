@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.orders import has_status, order_date
 from orderlake.functions.times import business_date
-from orderlake.operators.joins import keyed_join
+from orderlake.operators.joins import null_safe_join
 from orderlake.operators.windows import with_running_total
 from orderlake.schemas import TOTAL
 from orderlake.sources.frames import one_row
@@ -89,7 +89,7 @@ def revenue_cube(gold: DataFrame) -> DataFrame:
 
 def revenue_report(gold: DataFrame) -> DataFrame:
     """Gold in report order, by day and then zone with nulls first, numbered from 1."""
-    numbered = with_running_total(gold, [], GOLD_KEY, F.lit(1), [F.col("order_date")])
+    numbered = with_running_total(gold, [], GOLD_KEY, F.lit(1))
     return numbered.select(F.col("running_total").alias("row_no"), *gold.columns).orderBy("row_no")
 
 
@@ -107,6 +107,20 @@ def revenue_trend(gold: DataFrame) -> DataFrame:
     )
 
 
+def misspelled_zones(gold: DataFrame) -> DataFrame:
+    """Zones that differ from a busier one only in case, padding or Unicode form.
+
+    Gold compares zones exactly, so each takes ``orders`` and ``revenue`` from its ``usual_zone``.
+    """
+    alike = Window.partitionBy(F.collate(F.trim("zone"), "UNICODE_CI"))
+    usual = F.first("zone").over(alike.orderBy(F.desc("orders"), "zone"))
+    return (
+        summarize(gold.dropna(subset=["zone"]), ["zone"])
+        .select("zone", usual.alias("usual_zone"), "orders", "revenue")
+        .where(F.col("zone") != F.col("usual_zone"))
+    )
+
+
 def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The days and zones that were ``added``, ``removed`` or ``changed`` between two golds."""
 
@@ -119,7 +133,7 @@ def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        keyed_join(figures(old, "old"), figures(new, "new"), GOLD_KEY, "full")
+        null_safe_join(figures(old, "old"), figures(new, "new"), GOLD_KEY, "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(
             *GOLD_KEY,
@@ -134,5 +148,5 @@ def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def mark_restated(old: DataFrame, new: DataFrame) -> DataFrame:
     """The new gold, with ``restated`` true on each row that the old gold did not have as it is."""
-    known = keyed_join(new, old.withColumn("_known", F.lit(True)), new.columns, "left")
+    known = null_safe_join(new, old.withColumn("_known", F.lit(True)), new.columns, "left")
     return known.select(*new.columns, F.col("_known").isNull().alias("restated"))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import graph
 from orderlake.operators.fraud import verdicts
+from orderlake.sources.scratch import materialize
 
 
 def _card_links(current: DataFrame) -> DataFrame:
-    return current.select("customer_id", "card_id").dropna().distinct().toDF("member", "hub")
+    links = current.select("customer_id", "card_id").dropna().distinct()
+    return materialize(links.toDF("member", "hub"))
 
 
 def _confirmed_fraudsters(current: DataFrame, reviews: DataFrame) -> DataFrame:

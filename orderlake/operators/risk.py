@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.orders import has_status, order_date
-from orderlake.functions.times import DAY, business_date, week_start
+from orderlake.functions.times import business_date, week_start
 from orderlake.operators.fraud import DEFAULT_RULES, FraudRules, velocity
-from orderlake.operators.joins import keyed_join
-from orderlake.operators.windows import MAX_WHOLE_GROUP, in_sequence
+from orderlake.operators.skew import salted_join
+from orderlake.operators.windows import in_sequence
 from orderlake.schemas import TOTAL
 
 
@@ -24,8 +24,7 @@ def daily_risk(flagged: DataFrame) -> DataFrame:
 def top_cards(current: DataFrame, top: int = 10, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
     """Each week's cards with the most money in windows that break the velocity rule."""
     weekly = (
-        velocity(current, rules)
-        .where(F.col("entity_type") == "card")
+        velocity(current, rules, ["card"])
         .groupBy(
             week_start(business_date("window_start")).alias("week_start"),
             F.col("entity_id").alias("card_id"),
@@ -45,7 +44,7 @@ def top_cards(current: DataFrame, top: int = 10, rules: FraudRules = DEFAULT_RUL
     )
 
 
-def customer_profiles(current: DataFrame, max_whole_group: int = MAX_WHOLE_GROUP) -> DataFrame:
+def customer_profiles(current: DataFrame) -> DataFrame:
     """Per customer: orders, refunds, cards shared with others and the quickest repeat order."""
     orders = current.dropna(subset=["customer_id"])
     totals = orders.groupBy("customer_id").agg(
@@ -59,7 +58,7 @@ def customer_profiles(current: DataFrame, max_whole_group: int = MAX_WHOLE_GROUP
     two_in_one_second = F.col("dated_orders") > F.col("distinct_seconds")
     return (
         totals.join(_card_counts(orders), "customer_id", "left")
-        .join(_order_gaps(orders, max_whole_group), "customer_id", "left")
+        .join(_order_gaps(orders), "customer_id", "left")
         .fillna(0, ["cards", "shared_cards"])
         .select(
             "customer_id",
@@ -79,17 +78,16 @@ def _card_counts(orders: DataFrame) -> DataFrame:
     links = orders.select("customer_id", "card_id").dropna().distinct()
     shared = links.groupBy("card_id").agg(F.count("*").alias("users")).where(F.col("users") > 1)
     return (
-        keyed_join(links, shared, ["card_id"], "left")
+        salted_join(links, shared, ["card_id"], "left")
         .groupBy("customer_id")
         .agg(F.count("*").alias("cards"), F.count("users").alias("shared_cards"))
     )
 
 
-def _order_gaps(orders: DataFrame, max_whole_group: int) -> DataFrame:
+def _order_gaps(orders: DataFrame) -> DataFrame:
     seconds = orders.select("customer_id", F.unix_seconds("order_ts").alias("second")).dropna()
-    by_day = [F.floor(F.col("second") / DAY)]
     return (
-        in_sequence(seconds, "customer_id", ["second"], by_day, max_whole_group=max_whole_group)
+        in_sequence(seconds, ["customer_id"], ["second"])
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("distinct_seconds"),

@@ -12,6 +12,8 @@ from orderlake.operators.revenue import by_report_level, with_status
 
 AMOUNT_QUANTILES = {"amount_p50": 0.5, "amount_p95": 0.95, "amount_p99": 0.99}
 
+_SKETCH_GROUPS = 1024
+
 # Four ids to a 64-bit word, six bits to an id: about one false match in 250.
 _IDS_PER_WORD = 4
 _BITS_PER_ID = 6
@@ -47,25 +49,27 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
+def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
     """The values of text columns that fill at least ``share`` of the rows, and maybe a bit less.
 
-    One scan with a frequent-items sketch per column; no key is shuffled. The sketches are sized
-    to be off by under a fifth of ``share``, and the cut-off leaves room for that.
+    Only frequent-items sketches are shuffled, never the keys. They are merged in groups, as one
+    task could not take a sketch from every file. A group's list of leaders leaves out under a
+    fifth of ``share`` and its counts are off by under a tenth; the cut-off allows for both.
     """
-    cut_off = 0.75 * share
-    candidates = math.ceil(1 / cut_off) + 1
-    tracked = F.lit(math.ceil(20 / share))
+    leaders, tracked = F.lit(math.ceil(5 / share) + 1), F.lit(math.ceil(40 / share))
     tops = [
-        F.call_function("approx_top_k", F.col(name), F.lit(candidates), tracked).alias(name)
+        F.call_function("approx_top_k", F.col(name), leaders, tracked).alias(name)
         for name in columns
     ]
+    cut_off = 0.65 * share * rows.agg(F.count("*")).scalar()
     return (
-        rows.agg(F.count("*").alias("_rows"), *tops)
-        .unpivot("_rows", list(columns), "column_name", "top")
-        .select("_rows", "column_name", F.inline("top").alias("key_value", "messages"))
-        .where(F.col("key_value").isNotNull() & (F.col("messages") >= cut_off * F.col("_rows")))
-        .drop("_rows")
+        rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(*tops)
+        .unpivot([], list(columns), "column_name", "top")
+        .select("column_name", F.inline("top").alias("key_value", "messages"))
+        .groupBy("column_name", "key_value")
+        .agg(F.sum("messages").alias("messages"))
+        .where(F.col("key_value").isNotNull() & (F.col("messages") >= cut_off))
     )
 
 

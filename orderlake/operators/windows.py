@@ -1,73 +1,49 @@
 """Ordered computations over groups that may be too large for one task.
 
-A window function sorts each group in a single task, and adaptive execution cannot split it. The
-operators here cut a group into slices along its order, work on the slices in parallel and stitch
-them together through one summary row per slice. Their ``slice_by`` expressions must never decrease
-along that order. The results do not depend on where the cuts fall.
+A window function sorts each group in a single task. The operators here do that for ordinary
+groups only. Hot groups are cut into slices of even size along their order, the slices are worked
+on in parallel, and one summary row per slice stitches them together.
+
+Each operator reads its input more than once, so store rows that are costly to compute.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import keyed_join
+from orderlake.operators.skew import HotKeys
 from orderlake.operators.versions import latest_per_key
 from orderlake.sources.scratch import materialize
 
-MAX_WHOLE_GROUP = 100_000
-
-
-def _slice_id(keys: Sequence[str], slice_by: Sequence[Column]) -> Column:
-    """Names a slice. Structs that hold nulls still compare equal, so a plain join works."""
-    return F.struct(*keys, *(cut.alias(f"_cut{number}") for number, cut in enumerate(slice_by)))
-
 
 def with_running_total(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    value: Column,
-    slice_by: Sequence[Column],
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: Column
 ) -> DataFrame:
-    """Add ``running_total`` and ``group_total`` of a value. Reads ``rows`` twice."""
-    sliced = rows.withColumn("_slice", _slice_id(keys, slice_by))
-    group = Window.partitionBy(*keys).orderBy("_slice")
-    everything = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(value).alias("_sum"))
-        .select(
-            "_slice",
-            (F.sum("_sum").over(group) - F.col("_sum")).alias("_before"),
-            F.sum("_sum").over(everything).alias("group_total"),
-        )
-    )
-    so_far = Window.partitionBy("_slice").orderBy(*order_by)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        sliced.join(offsets, "_slice")
-        .withColumn("running_total", F.col("_before") + F.sum(value).over(so_far))
-        .drop("_slice", "_before")
+    """Add the ``running_total`` and the ``group_total`` of a value that is never null.
+
+    No two rows of a group may be equal in ``order_by``. Without keys, all rows are one group.
+    """
+    if not keys:
+        return _sliced_totals(rows, keys, order_by, value)
+    hot = HotKeys(rows, keys)
+    if not hot:
+        return _totals(rows, keys, order_by, value)
+    return _totals(rows.where(~hot.include(keys)), keys, order_by, value).unionByName(
+        _sliced_totals(rows.where(hot.include(keys)), keys, order_by, value)
     )
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    slice_width: int,
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Named quantiles of each group's non-null values, interpolated linearly.
 
     Spark's ``percentile`` holds all of a group's distinct values in one task's memory. This ranks
-    a histogram instead, in slices that each span ``slice_width`` of the value.
+    a histogram instead.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    ranked = with_running_total(
-        histogram, keys, [value], F.col("count"), [F.floor(F.col(value) / slice_width)]
-    )
+    histogram = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
+    ranked = with_running_total(histogram, keys, [value], F.col("count"))
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("running_total") > position, F.col(value))).cast("double")
@@ -83,52 +59,99 @@ def exact_quantiles(
 
 
 def in_sequence(
-    rows: DataFrame,
-    key: str,
-    order_by: Sequence[str],
-    slice_by: Sequence[Column],
-    tie_break: Sequence[str] = (),
-    max_whole_group: int = MAX_WHOLE_GROUP,
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], tie_break: Sequence[str] = ()
 ) -> DataFrame:
-    """Put each key's rows in order, adding ``position``, ``previous`` and ``following``.
+    """Put each group's rows in order, adding ``position``, ``previous`` and ``following``.
 
     Rows that are equal in ``order_by`` first collapse into the greatest by ``tie_break``. The
     position counts from 1; the neighbours are structs of the ``order_by`` columns, null at either
-    end. Ordinary keys take one shuffle, and only keys above ``max_whole_group`` rows are sliced.
+    end. Columns that are not named are dropped.
     """
 
     def collapse(part: DataFrame) -> DataFrame:
-        return latest_per_key(part, [key, *order_by], tie_break) if tie_break else part.distinct()
+        return latest_per_key(part, [*keys, *order_by], tie_break) if tie_break else part.distinct()
+
+    def whole(part: DataFrame) -> DataFrame:
+        # One shuffle serves both the collapsing and the window.
+        return _neighbours(collapse(part.repartition(*keys)), keys, order_by)
+
+    rows = rows.select(*keys, *order_by, *tie_break)
+    hot = HotKeys(rows, keys)
+    if not hot:
+        return whole(rows)
+    return whole(rows.where(~hot.include(keys))).unionByName(
+        _sliced_neighbours(collapse(rows.where(hot.include(keys))), keys, order_by)
+    )
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The rows with a ``_slice`` that rises along each group's order.
+
+    They are stored because every run of a range partitioning chooses its own cuts. As a struct,
+    the slice matches itself in a plain join even if a key is null.
+    """
+    ranges = rows.repartitionByRange(*keys, *order_by)
+    slice_id = F.struct(*keys, F.spark_partition_id().alias("_range"))
+    return materialize(ranges.withColumn("_slice", slice_id))
+
 
-    rows = rows.select(key, *order_by, *tie_break)
-    hot_keys = materialize(
-        rows.groupBy(key).count().where(F.col("count") > max_whole_group).select(key)
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _throughout(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _totals(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: Column
+) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order_by)
+    return rows.withColumns(
+        {
+            "running_total": F.sum(value).over(_so_far(group)),
+            "group_total": F.sum(value).over(_throughout(group)),
+        }
     )
-    ordinary = collapse(keyed_join(rows, hot_keys, [key], "left_anti").repartition(key))
-    hot = collapse(keyed_join(rows, hot_keys, [key], "left_semi"))
-    return _with_neighbours(ordinary, key, order_by).unionByName(
-        _with_neighbours_sliced(hot, key, order_by, slice_by)
+
+
+def _sliced_totals(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: Column
+) -> DataFrame:
+    sliced = _sliced(rows, keys, order_by)
+    sums = sliced.groupBy(*keys, "_slice").agg(F.sum(value).alias("_sum"))
+    seams = _totals(sums, keys, ["_slice"], F.col("_sum")).select(
+        "_slice",
+        (F.col("running_total") - F.col("_sum")).alias("_before"),
+        F.col("group_total").alias("_overall"),
+    )
+    return (
+        _totals(sliced, ["_slice"], order_by, value)
+        .join(seams, "_slice")
+        .select(
+            *rows.columns,
+            (F.col("_before") + F.col("running_total")).alias("running_total"),
+            F.col("_overall").alias("group_total"),
+        )
     )
 
 
-def _with_neighbours(rows: DataFrame, group: str, order_by: Sequence[str]) -> DataFrame:
-    ordered = Window.partitionBy(group).orderBy(*order_by)
+def _neighbours(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order_by)
     return rows.withColumns(
         {
-            "position": F.row_number().over(ordered).cast("bigint"),
-            "previous": F.lag(F.struct(*order_by)).over(ordered),
-            "following": F.lead(F.struct(*order_by)).over(ordered),
+            "position": F.row_number().over(group).cast("bigint"),
+            "previous": F.lag(F.struct(*order_by)).over(group),
+            "following": F.lead(F.struct(*order_by)).over(group),
         }
     )
 
 
-def _with_neighbours_sliced(
-    rows: DataFrame, key: str, order_by: Sequence[str], slice_by: Sequence[Column]
-) -> DataFrame:
-    sliced = rows.withColumn("_slice", _slice_id([key], slice_by))
-    slices = Window.partitionBy(key).orderBy("_slice")
+def _sliced_neighbours(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    sliced = _sliced(rows, keys, order_by)
+    slices = Window.partitionBy(*keys).orderBy("_slice")
     seams = (
-        sliced.groupBy(key, "_slice")
+        sliced.groupBy(*keys, "_slice")
         .agg(
             F.count("*").alias("_rows"),
             F.min(F.struct(*order_by)).alias("_first"),
@@ -142,7 +165,7 @@ def _with_neighbours_sliced(
         )
     )
     return (
-        _with_neighbours(sliced, "_slice", order_by)
+        _neighbours(sliced, ["_slice"], order_by)
         .join(seams, "_slice")
         .select(
             *rows.columns,

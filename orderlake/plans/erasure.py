@@ -1,6 +1,6 @@
 """Erasing people from the tables and from the raw files, with proof that nothing is left."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from orderlake.errors import VerificationFailed
 from orderlake.operators.erasure import erasure_targets, matching, spared, targeted
 from orderlake.operators.quality import split_valid
 from orderlake.operators.versions import identified, to_silver
-from orderlake.plans.layers import build_fraud_signals, build_gold
+from orderlake.plans import layers
 from orderlake.sources.frames import no_rows, one_row
 from orderlake.sources.lakehouse import MANUAL_RUN, Lakehouse
 from orderlake.sources.landing import Landing, parsed_message
@@ -21,43 +21,31 @@ _IDENTIFYING = ("order_id", "customer_id", "customer_email")
 
 
 def erase_from_tables(lake: Lakehouse, requests: DataFrame, run_id: str = MANUAL_RUN) -> None:
-    """Erase the requesters' orders from every stored table, and recompute the summaries.
+    """Erase the requesters' orders from every table that holds orders, and redo the summaries.
 
-    Only partitions that hold such an order are rewritten. Bronze goes last: it alone can tie an
-    email to an order, so a stopped erasure can be run again. If the lake has a table of valid
-    orders, gold is recomputed from that. The record that is kept holds row counts only.
+    Only partitions with such an order are rewritten. The tables that best tie people to orders go
+    last, so a stopped erasure can be run again. The record that is kept holds row counts only.
+    The checkpoints of streaming jobs, and their alerts by card or customer, are not reached;
+    start those jobs anew afterwards.
     """
-    of_orders = _stored(lake.bronze, lake.silver, lake.valid, lake.quarantine, lake.history)
-    summaries = _stored(lake.gold, lake.fraud_signals)
-    before = {table.name: table.read() for table in (*of_orders, *summaries)}
-    rows_before = _row_counts(before)
+    stored = [table for table in lake.tables.values() if table.exists()]
+    of_orders = [table for table in stored if "order_id" in table.columns]
+    if not of_orders:
+        raise FileNotFoundError(f"there are no orders under {lake.root}")
+    summaries = [table for table in (lake.gold, lake.fraud_signals) if table in stored]
+    before = _read(of_orders)
+    rows_before = _row_counts(before | _read(summaries))
 
     with Scratch(lake.spark, "erasure") as scratch:
-        identities = _identities([before[table.name] for table in of_orders])
-        targets = scratch.keep(erasure_targets(identities, requests))
-
-        # Messages without an order id share one silver row. The latest one left inherits it.
-        bronze = before[lake.bronze.name]
-        unnamed = spared(bronze.where(F.col("order_id").isNull()), targets)
-        heir = scratch.keep(targeted(to_silver(unnamed), targets))
-        valid_heir, bad_heir = split_valid(heir)
-        heirs = {
-            lake.silver.name: heir,
-            lake.valid.name: valid_heir,
-            lake.quarantine.name: bad_heir,
-        }
-        for table in reversed(of_orders):
+        targets = scratch.keep(erasure_targets(_identities(before.values()), requests))
+        heirs = _heirs(lake, targets, scratch)
+        for table in sorted(of_orders, key=_identifying_columns):
             _rewrite(table, before[table.name], targets, heirs.get(table.name))
+        _rebuild_summaries(lake, run_id)
 
-        if lake.gold in summaries:
-            reported = lake.valid if lake.valid in of_orders else lake.silver
-            build_gold(lake, reported.read(), run_id)
-        if lake.fraud_signals in summaries:
-            build_fraud_signals(lake, lake.silver.read(), run_id)
-
-        after = {table.name: table.read() for table in (*of_orders, *summaries)}
-        _verify(_identities([after[table.name] for table in of_orders]), requests, targets)
-    _record(lake, run_id, rows_before, _row_counts(after))
+        after = _read(of_orders)
+        _verify(_identities(after.values()), requests, targets)
+    _record(lake, run_id, rows_before, _row_counts(after | _read(summaries)))
 
 
 def erase_from_landing(landing: Landing, requests: DataFrame) -> None:
@@ -80,22 +68,48 @@ def erase_from_landing(landing: Landing, requests: DataFrame) -> None:
         _verify(scratch.keep(landing.read().select(*_IDENTIFYING)), requests, targets)
 
 
-def _stored(*tables: Table) -> list[Table]:
-    return [table for table in tables if table.exists()]
+def _read(tables: Iterable[Table]) -> dict[str, DataFrame]:
+    return {table.name: table.read() for table in tables}
+
+
+def _identifying_columns(table: Table) -> int:
+    return len(set(_IDENTIFYING) & set(table.columns))
+
+
+def _identities(tables: Iterable[DataFrame]) -> DataFrame:
+    """The identifying columns of several tables, stacked; null where a table lacks one."""
+    absent = F.lit(None).cast("string")
+    parts = [
+        rows.select(*(name if name in rows.columns else absent.alias(name) for name in _IDENTIFYING))
+        for rows in tables
+    ]
+    return reduce(DataFrame.union, parts)
 
 
-def _identities(layers: Sequence[DataFrame]) -> DataFrame:
-    """The identifying columns of several layers, stacked; null where a layer lacks one."""
-    parts = [rows.select(*(name for name in _IDENTIFYING if name in rows.columns)) for rows in layers]
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+def _heirs(lake: Lakehouse, targets: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
+    """What to add to each table: messages without an id share one row, which the next inherits."""
+    unnamed = spared(lake.bronze.read_or_empty().where(F.col("order_id").isNull()), targets)
+    heir = scratch.keep(targeted(to_silver(unnamed), targets))
+    valid, bad = split_valid(heir)
+    return {lake.silver.name: heir, lake.valid.name: valid, lake.quarantine.name: bad}
 
 
 def _rewrite(table: Table, rows: DataFrame, targets: DataFrame, added: DataFrame | None) -> None:
     if added is None:
         added = no_rows(table.spark, rows.schema)
     partitions = table.partitions_of(targeted(rows, targets).unionByName(added))
-    kept = spared(table.read_partitions(partitions), targets)
-    table.replace_partitions(kept.unionByName(added), partitions)
+    if partitions:
+        kept = spared(table.read_partitions(partitions), targets)
+        table.replace_partitions(kept.unionByName(added), partitions)
+
+
+def _rebuild_summaries(lake: Lakehouse, run_id: str) -> None:
+    if lake.gold.exists():
+        layers.build_gold(lake, lake.reported_orders().read(), run_id)
+    if lake.fraud_signals.exists():
+        layers.build_fraud_signals(lake, lake.silver.read(), run_id)
+    if lake.sketches.exists():
+        layers.build_sketches(lake, lake.silver.read(), run_id)
 
 
 def _verify(identities: DataFrame, requests: DataFrame, targets: DataFrame) -> None:
@@ -105,13 +119,13 @@ def _verify(identities: DataFrame, requests: DataFrame, targets: DataFrame) -> N
         raise VerificationFailed(f"{left} traces of erased people are still stored")
 
 
-def _row_counts(layers: dict[str, DataFrame]) -> dict[str, int]:
-    counts = [rows.agg(F.lit(name), F.count("*")) for name, rows in layers.items()]
+def _row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    counts = [rows.agg(F.lit(name), F.count("*")) for name, rows in tables.items()]
     return dict(reduce(DataFrame.union, counts).collect())
 
 
 def _record(lake: Lakehouse, run_id: str, before: dict[str, int], after: dict[str, int]) -> None:
-    layers = [
+    counts = [
         F.struct(
             F.lit(name).alias("layer"),
             F.lit(before[name]).cast("bigint").alias("rows_before"),
@@ -120,4 +134,4 @@ def _record(lake: Lakehouse, run_id: str, before: dict[str, int], after: dict[st
         for name in before
     ]
     run = one_row(lake.spark, erased_at=F.current_timestamp(), run_id=F.lit(run_id))
-    lake.erasure_log.append(run.select("*", F.inline(F.array(*layers))))
+    lake.erasure_log.append(run.select("*", F.inline(F.array(*counts))))

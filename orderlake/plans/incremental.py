@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.orders import order_date
 from orderlake.operators.checks import duplicate_keys
-from orderlake.operators.joins import keyed_join
+from orderlake.operators.joins import null_safe_join
 from orderlake.operators.merge import touched_days, upsert
 from orderlake.operators.revenue import daily_revenue
 from orderlake.operators.versions import FEED_ORDER, VERSION_ORDER, to_versions
@@ -66,7 +67,7 @@ def merge_into_silver(
     stored = lake.silver.read_or_empty()
     if repair_repeats:
         repeated = duplicate_keys(stored, ["order_id"])
-        changes = changes.unionByName(keyed_join(stored, repeated, ["order_id"], "left_semi"))
+        changes = changes.unionByName(null_safe_join(stored, repeated, ["order_id"], "left_semi"))
     lake.stale_days.append(touched_days(stored, changes))
     weeks = lake.gold.partitions_of(lake.stale_days.read())
     merged = upsert(lake.silver.read_partitions(weeks), changes, order_by=order_by)
@@ -79,9 +80,9 @@ def refresh_stale_days(lake: Lakehouse) -> int:
     weeks = lake.gold.partitions_of(days)
     if not weeks:
         return 0
-    recomputed = daily_revenue(lake.silver.read_partitions(weeks))
-    fresh = keyed_join(recomputed, days, ["order_date"], "left_semi")
-    kept = keyed_join(lake.gold.read_partitions(weeks), days, ["order_date"], "left_anti")
+    orders = lake.silver.read_partitions(weeks).select("*", order_date())
+    fresh = daily_revenue(null_safe_join(orders, days, ["order_date"], "left_semi"))
+    kept = null_safe_join(lake.gold.read_partitions(weeks), days, ["order_date"], "left_anti")
     rows = lake.gold.replace_partitions(kept.unionByName(fresh), weeks)
     lake.stale_days.replace(no_rows(lake.spark, days.schema))
     return rows
@@ -119,5 +120,5 @@ def refresh_incrementally(
         "gold": lambda: lake.log(run_id, "gold", refresh_stale_days(lake), "touched weeks"),
         "bookmark": lambda: commit_batches(lake, batches, run_id),
     }
-    run_steps(steps, retry, until)
+    run_steps(spark, steps, retry, until)
     return lake

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from orderlake.operators import checks, fraud, lifecycle, quality, revenue, versions
+from orderlake.operators import checks, fraud, lifecycle, quality, revenue, sketches, versions
 from orderlake.sources.lakehouse import MANUAL_RUN, Lakehouse
 from orderlake.sources.landing import Landing
 
@@ -48,3 +48,9 @@ def build_fraud_signals(lake: Lakehouse, silver: DataFrame, run_id: str = MANUAL
     """Replace the fraud signals."""
     rows = lake.fraud_signals.replace(fraud.fraud_signals(silver))
     lake.log(run_id, "fraud_signals", rows, "all rules")
+
+
+def build_sketches(lake: Lakehouse, silver: DataFrame, run_id: str = MANUAL_RUN) -> None:
+    """Replace the summaries from which distinct customers are estimated."""
+    rows = lake.sketches.replace(sketches.customer_sketches(silver))
+    lake.log(run_id, "sketches", rows, "all days")

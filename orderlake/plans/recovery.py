@@ -5,17 +5,26 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import keyed_join
+from orderlake.operators.joins import null_safe_join
 from orderlake.operators.revenue import GOLD_KEY, daily_revenue, gold_changes, in_period
-from orderlake.plans.layers import build_gold, build_silver
+from orderlake.plans.layers import build_gold, build_quarantine, build_silver
 from orderlake.sources.lakehouse import MANUAL_RUN, Lakehouse
 from orderlake.sources.scratch import materialize
 
 
 def restore(lake: Lakehouse, bronze: DataFrame, last_batch: str, run_id: str = MANUAL_RUN) -> None:
-    """Rebuild silver and gold as they stood after a batch. Bronze is only read."""
-    build_silver(lake, bronze.where(F.col("batch") <= last_batch), run_id)
-    build_gold(lake, lake.silver.read(), run_id)
+    """Rebuild silver and gold as they stood after a batch. Bronze is only read.
+
+    Later batches leave the bookmark first, so the next incremental run loads them again, as they
+    are in the landing area by then.
+    """
+    until_then = F.col("batch") <= last_batch
+    if lake.commits.exists():
+        lake.commits.replace(materialize(lake.commits.read().where(until_then)))
+    build_silver(lake, bronze.where(until_then), run_id)
+    if lake.valid.exists():
+        build_quarantine(lake, lake.silver.read(), run_id)
+    build_gold(lake, lake.reported_orders().read(), run_id)
 
 
 def backfill(
@@ -30,7 +39,7 @@ def backfill(
     changes = materialize(gold_changes(old, new))
 
     weeks = lake.gold.partitions_of(changes)
-    kept = keyed_join(lake.gold.read_partitions(weeks), changes, GOLD_KEY, "left_anti")
+    kept = null_safe_join(lake.gold.read_partitions(weeks), changes, GOLD_KEY, "left_anti")
     corrected = changes.where(F.col("outcome") != "removed").select(
         *GOLD_KEY, F.col("new_orders").alias("orders"), F.col("new_revenue").alias("revenue")
     )

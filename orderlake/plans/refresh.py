@@ -35,7 +35,7 @@ def refresh(
         steps["gate"] = lambda: _gate(lake, max_bad_pct, run_id)
         reported = lake.valid
     steps["gold"] = lambda: layers.build_gold(lake, reported.read(), run_id)
-    run_steps(steps, retry, until)
+    run_steps(spark, steps, retry, until)
     return lake
 
 

@@ -1,27 +1,36 @@
-"""Running the steps of a job in order, with retries."""
+"""Running the steps of a job in order, with retries and a time limit."""
 
 import logging
+import threading
 import time
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 from orderlake.errors import DataError
 
 logger = logging.getLogger(__name__)
 
+_CANCEL_EVERY_SECONDS = 0.5
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """How often a failed step is run again, and how long it waits first."""
+    """How often a failed step is run again, after what pause, and how long an attempt may take."""
 
     retries: int = 2
     pause_seconds: float = 180
+    timeout_seconds: float | None = None
 
-    def run(self, name: str, step: Callable[[], object]) -> None:
+    def run(self, spark: SparkSession, name: str, step: Callable[[], object]) -> None:
         """Run a step. A verdict on the data is not retried, as it would come out the same."""
         for retries_left in reversed(range(self.retries + 1)):
             try:
-                step()
+                with _time_limit(spark, self.timeout_seconds):
+                    step()
                 return
             except Exception as error:
                 if isinstance(error, DataError) or not retries_left:
@@ -34,12 +43,40 @@ DEFAULT_RETRY = RetryPolicy()
 
 
 def run_steps(
-    steps: Mapping[str, Callable[[], object]], retry: RetryPolicy, until: str | None = None
+    spark: SparkSession,
+    steps: Mapping[str, Callable[[], object]],
+    retry: RetryPolicy,
+    until: str | None = None,
 ) -> None:
     """Run each step once the one before has succeeded, and stop after the step ``until``."""
     if until is not None and until not in steps:
         raise ValueError(f"no step {until!r}; the steps are {', '.join(steps)}")
     for name, step in steps.items():
-        retry.run(name, step)
+        retry.run(spark, name, step)
         if name == until:
             return
+
+
+@contextmanager
+def _time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Once the time is up, cancel the Spark jobs that this thread runs."""
+    context, tag = spark.sparkContext, f"orderlake-step-{uuid.uuid4().hex}"
+    finished, expired = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        # The time may run out between two jobs, so cancelling once is not enough.
+        while not finished.wait(_CANCEL_EVERY_SECONDS if expired.is_set() else seconds):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except Exception as error:
+        if expired.is_set():
+            raise TimeoutError(f"the step took more than {seconds:g} seconds") from error
+        raise
+    finally:
+        finished.set()
+        context.removeJobTag(tag)

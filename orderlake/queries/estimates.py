@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import sketches
+from orderlake.plans import layers
 from orderlake.queries import inputs
 from orderlake.sources.exports import read_export
 
@@ -14,15 +15,15 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct paying customers by day, by zone and overall, from stored daily sketches."""
-    stored = inputs.Sandbox(spark).lake.customer_sketches
-    stored.replace(sketches.customer_sketches(inputs.current(spark, data_dir)))
-    return sketches.distinct_customers(stored.read())
+    lake = inputs.Sandbox(spark).lake
+    layers.build_sketches(lake, inputs.current(spark, data_dir))
+    return sketches.distinct_customers(lake.sketches.read())
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids, customers and cards that fill half a percent of the feed or more."""
     keys = ["order_id", "customer_id", "card_id"]
-    return sketches.hot_keys(inputs.messages(spark, data_dir), keys)
+    return sketches.frequent_values(inputs.messages(spark, data_dir), keys)
 
 
 def approx_known_orders(spark: SparkSession, data_dir: str) -> DataFrame:

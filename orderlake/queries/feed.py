@@ -142,3 +142,21 @@ FROM order_messages GROUP BY batch"""
         ("updated_at", sql.instant),
     )
 )
+
+
+def clock_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the messages from clocks that run ahead or behind, which upset version order."""
+    return feed.clock_audit(inputs.versions(spark, data_dir))
+
+
+CLOCK_SKEW_AUDIT_SQL = f"""
+WITH {sql.VERSIONS}, errors AS (
+    SELECT batch, {sql.seconds("updated_at")} - {sql.seconds(sql.batch_time("batch"))} AS gain,
+        {sql.seconds("order_ts")} - {sql.seconds("updated_at")} AS loss
+    FROM versions
+)
+SELECT batch, count(*) AS messages,
+    count(*) FILTER (gain > 0) AS ahead, greatest(max(gain), 0) AS max_seconds_ahead,
+    count(*) FILTER (loss > 0) AS behind, greatest(max(loss), 0) AS max_seconds_behind
+FROM errors GROUP BY batch
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import checks, monitoring
+from orderlake.operators.versions import current_orders
 from orderlake.plans import layers
 from orderlake.plans.refresh import refresh
 from orderlake.queries import inputs, sql
@@ -79,3 +80,21 @@ SELECT '{table}' AS table_name, check_name, violations = 0 AS passed, violations
 )"""
     for table in ("stored_orders", "order_messages")
 )
+
+
+def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether gold made from the restored silver table agrees with each order counted once."""
+    orders = current_orders(read_export(spark, data_dir, "stored_orders"))
+    return checks.gold_checks(gold_daily_revenue(spark, data_dir), orders)
+
+
+GOLD_CHECKS_SQL = f"""
+WITH {sql.STORED}, gold AS {sql.revenue("stored")}, due AS {sql.revenue(sql.latest("stored"))}
+SELECT check_name, violations = 0 AS passed, violations FROM (
+    SELECT 'one_row_per_day_and_zone' AS check_name, count(*) AS violations
+    FROM (SELECT order_date, zone FROM gold GROUP BY ALL HAVING count(*) > 1)
+    UNION ALL
+    SELECT 'agrees_with_orders', count(DISTINCT (order_date, zone))
+    FROM ((FROM gold EXCEPT FROM due) UNION ALL (FROM due EXCEPT FROM gold))
+)
+"""

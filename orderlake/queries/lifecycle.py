@@ -1,5 +1,7 @@
 """Reports on how orders move from placed to closed."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import lifecycle
@@ -7,6 +9,8 @@ from orderlake.plans import layers
 from orderlake.queries import inputs, sql
 from orderlake.sources.scratch import materialize
 
+QUARTER_END = datetime(2025, 4, 1, tzinfo=UTC)
+
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored version history, in which any order can be seen as it stood at any time."""
@@ -26,6 +30,17 @@ FROM chosen WINDOW life AS (PARTITION BY order_id ORDER BY updated_at)
 """
 
 
+def orders_at_quarter_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order as it stood when the quarter closed, however late its messages arrived."""
+    return lifecycle.versions_at(order_history(spark, data_dir), QUARTER_END)
+
+
+ORDERS_AT_QUARTER_END_SQL = f"""
+FROM ({ORDER_HISTORY_SQL}) WHERE valid_from <= '2025-04-01'
+QUALIFY version_no = max(version_no) OVER (PARTITION BY order_id)
+"""
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often orders move between statuses, and how long each kind of move takes."""
     return lifecycle.status_transitions(inputs.versions(spark, data_dir))

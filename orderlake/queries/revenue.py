@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import restatements, revenue
 from orderlake.queries import inputs, sql
-from orderlake.sources.scratch import materialize
 
 REPORT_PERIOD = (date(2025, 3, 1), date(2025, 3, 31))
 REPORTING_TIME_ZONE = "Europe/Berlin"
@@ -25,7 +24,7 @@ DAILY_REVENUE_SQL = f"WITH {sql.GOLD} FROM gold"
 
 def revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by day and zone, numbered and in report order."""
-    return revenue.revenue_report(materialize(daily_revenue(spark, data_dir)))
+    return revenue.revenue_report(daily_revenue(spark, data_dir))
 
 
 REVENUE_REPORT_SQL = f"""
@@ -96,6 +95,19 @@ FROM pairs GROUP BY order_date, zone, orders, revenue
 """
 
 
+def misspelled_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that is reported under a stray spelling of a zone, beside the usual one."""
+    return revenue.misspelled_zones(daily_revenue(spark, data_dir))
+
+
+MISSPELLED_ZONES_SQL = f"""
+WITH {sql.GOLD}, zones AS (SELECT zone, {_SUMS} FROM gold GROUP BY zone)
+SELECT zone, first_value(zone) OVER alike AS usual_zone, orders, revenue FROM zones
+WINDOW alike AS (PARTITION BY nfc_normalize(lower(trim(zone, ' '))) ORDER BY orders DESC, zone)
+QUALIFY zone <> usual_zone
+"""
+
+
 def refund_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue that was delivered and later refunded, by the day and zone it was booked on."""
     return restatements.refund_restatements(inputs.versions(spark, data_dir))

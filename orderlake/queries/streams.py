@@ -1,42 +1,48 @@
 """The streaming jobs, each fed the whole history in several deliveries with restarts between."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.queries import inputs, sql
 from orderlake.schemas import ORDER_COLUMNS
+from orderlake.sources.lakehouse import Lakehouse
 from orderlake.sources.landing import Landing
 from orderlake.streaming import alerts, orders
-from orderlake.streaming.job import MAX_BYTES_PER_PORTION
+from orderlake.streaming.job import MAX_BYTES_PER_PORTION, StreamJob
 from orderlake.streaming.replay import replay
-from orderlake.streaming.tables import LiveTables
 
 # The time at which the export's last batch was cut.
 STREAM_ENDS = datetime(2025, 4, 7, 3, tzinfo=UTC)
 
 
-def _live_tables(spark: SparkSession) -> LiveTables:
-    return LiveTables(spark, inputs.Sandbox(spark).lake.root)
+def _lake_after(
+    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Lakehouse], StreamJob]
+) -> Lakehouse:
+    """A new lakehouse, once a job has been fed all messages."""
+    lake = inputs.Sandbox(spark).lake
+    replay(inputs.messages(spark, data_dir), lambda feed: job(feed, lake))
+    return lake
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live bronze after every other folder lands, and the rest while the stream is stopped."""
     box = inputs.landed_sandbox(spark, data_dir, original_files=True)
-    watched, live = Landing(spark, box.path("watched")), LiveTables(spark, box.lake.root)
+    watched = Landing(spark, box.path("watched"))
     folders = list(box.landing.lines.folders().values())
     for delivery in filter(None, (folders[1::2], folders[::2])):
         for folder in delivery:
             box.publish(folder, folder.replace(box.landing.path, watched.path))
-        job = orders.ingest(watched.stream(MAX_BYTES_PER_PORTION), live)
+        job = orders.ingest(watched.stream(MAX_BYTES_PER_PORTION), box.lake)
         job.catch_up(box.path("checkpoint"))
-    return live.bronze.read_or_empty().drop("portion")
+    return box.lake.live_bronze.read_or_empty().drop("portion")
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every order, kept up to date as messages arrive in any order."""
-    lake = inputs.Sandbox(spark).lake
-    replay(inputs.messages(spark, data_dir), lambda feed: orders.current_orders(feed, lake))
+    lake = _lake_after(spark, data_dir, orders.current_orders)
     return lake.silver.read_or_empty().select(*ORDER_COLUMNS, "batch")
 
 
@@ -47,9 +53,7 @@ WITH {sql.CURRENT} SELECT {sql.ORDER_FIELDS}, batch FROM current_orders
 
 def stream_live_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold kept up to date as messages arrive, with revenue taken back on refunds and moves."""
-    lake = inputs.Sandbox(spark).lake
-    replay(inputs.messages(spark, data_dir), lambda feed: orders.live_revenue(feed, lake))
-    return lake.gold.read_or_empty()
+    return _lake_after(spark, data_dir, orders.live_revenue).gold.read_or_empty()
 
 
 STREAM_LIVE_REVENUE_SQL = f"WITH {sql.GOLD} FROM gold"
@@ -57,9 +61,8 @@ STREAM_LIVE_REVENUE_SQL = f"WITH {sql.GOLD} FROM gold"
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct message of the feed, passed on exactly once."""
-    live = _live_tables(spark)
-    replay(inputs.messages(spark, data_dir), lambda feed: orders.drop_resends(feed, live))
-    return live.distinct_messages.read_or_empty().drop("portion")
+    lake = _lake_after(spark, data_dir, orders.drop_resends)
+    return lake.live_messages.read_or_empty().drop("portion")
 
 
 STREAM_DROP_RESENDS_SQL = f"SELECT DISTINCT {sql.FIELDS} FROM order_messages"
@@ -67,9 +70,7 @@ STREAM_DROP_RESENDS_SQL = f"SELECT DISTINCT {sql.FIELDS} FROM order_messages"
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live alerts on cards that five or more customers use within a ten-minute window."""
-    live = _live_tables(spark)
-    replay(inputs.messages(spark, data_dir), lambda feed: alerts.shared_card_alerts(feed, live))
-    return live.shared_card_alerts.read_or_empty()
+    return _lake_after(spark, data_dir, alerts.shared_card_alerts).card_alerts.read_or_empty()
 
 
 STREAM_FRAUD_ALERTS_SQL = f"""
@@ -82,9 +83,7 @@ GROUP BY ALL HAVING customers >= 5
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live alerts on customers who make five or more orders within a ten-minute window."""
-    live = _live_tables(spark)
-    replay(inputs.messages(spark, data_dir), lambda feed: alerts.velocity_alerts(feed, live))
-    return live.velocity_alerts.read_or_empty()
+    return _lake_after(spark, data_dir, alerts.velocity_alerts).velocity_alerts.read_or_empty()
 
 
 STREAM_VELOCITY_ALERTS_SQL = f"""
@@ -98,9 +97,7 @@ GROUP BY ALL HAVING orders >= 5
 
 def stream_zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts of the orders placed, delivered, cancelled and refunded per zone and hour."""
-    live = _live_tables(spark)
-    replay(inputs.messages(spark, data_dir), lambda feed: alerts.zone_activity(feed, live))
-    return live.zone_activity.read_or_empty()
+    return _lake_after(spark, data_dir, alerts.zone_activity).zone_activity.read_or_empty()
 
 
 STREAM_ZONE_ACTIVITY_SQL = f"""
@@ -118,12 +115,8 @@ GROUP BY ALL
 
 def stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live alerts on orders that were placed but not closed within 75 minutes."""
-    live = _live_tables(spark)
-    replay(
-        inputs.messages(spark, data_dir),
-        lambda feed: alerts.stuck_orders(feed, live, clock=lambda: STREAM_ENDS),
-    )
-    return live.stuck_orders.read_or_empty()
+    job = partial(alerts.stuck_orders, clock=lambda: STREAM_ENDS)
+    return _lake_after(spark, data_dir, job).stuck_orders.read_or_empty()
 
 
 STREAM_STUCK_ORDERS_SQL = f"""
@@ -137,9 +130,8 @@ HAVING placed_at + INTERVAL 75 MINUTE < least(closed_at, TIMESTAMP '2025-04-07 0
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts of bad messages per batch, with an alert where they exceed a tenth."""
-    live = _live_tables(spark)
-    replay(inputs.messages(spark, data_dir), lambda feed: alerts.quality_alerts(feed, live))
-    return live.batch_quality.read_or_empty().drop("portion")
+    lake = _lake_after(spark, data_dir, alerts.quality_alerts)
+    return lake.batch_quality.read_or_empty().drop("portion")
 
 
 STREAM_QUALITY_ALERTS_SQL = f"""

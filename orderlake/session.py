@@ -1,20 +1,21 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session that suits these jobs, and what they ask of a session. Any other works too."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution sizes the output files and splits the hot keys of joins.
+    # Adaptive execution sizes the tasks and the output files.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+HOT_KEY_ROWS_SETTING = "spark.orderlake.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 100_000
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -22,3 +23,19 @@ def build_session(
     """Get or create the session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("orderlake").config(map=SETTINGS | dict(overrides or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key is spread over several tasks in joins and windows."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle spreads its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are within the session's broadcast limit, going by the size of their files."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -17,6 +17,7 @@ EXPORTED_TABLES = {
 
 
 def exported_table(spark: SparkSession, data_dir: str, name: str) -> Table:
+    """One of the ``EXPORTED_TABLES``."""
     return Table(spark, f"{data_dir}/{name}.parquet", EXPORTED_TABLES[name])
 
 

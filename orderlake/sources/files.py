@@ -11,6 +11,7 @@ class Files:
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
         return self._system.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
@@ -26,6 +27,7 @@ class Files:
         return [entry.getPath().toString() for entry in entries]
 
     def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
 
     def publish(self, finished: str, target: str) -> None:

@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.sources.frames import one_row
-from orderlake.sources.tables import (
+from orderlake.sources.partitioning import (
     BY_BATCH,
+    BY_PORTION,
+    WHOLE,
     Partitioning,
-    Table,
     by_week_of_date,
     by_week_of_instant,
 )
+from orderlake.sources.tables import Table
 
 MANUAL_RUN = "manual"
 
 
 class Lakehouse:
-    """Bronze, silver and gold, with their side tables and the operations log.
+    """Bronze, silver and gold, with their side tables, the live tables and the operations log.
 
     Orders are partitioned by the week in which they were made. Late orders and refunds reach
     back about a week, so a daily merge rewrites two or three partitions however long the history.
@@ -26,29 +28,46 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.tables: list[Table] = []
+        self.tables: dict[str, Table] = {}
+        table = self._declare
         order_week = by_week_of_instant("order_ts")
+        report_week = by_week_of_date("order_date")
+        window_week = by_week_of_instant("window_start")
 
-        self.bronze = self._table("bronze_orders", schemas.BRONZE, BY_BATCH)
-        self.silver = self._table("silver_orders", schemas.SILVER, order_week)
-        self.valid = self._table("valid_orders", schemas.SILVER, order_week)
-        self.quarantine = self._table("quarantine_orders", schemas.QUARANTINE, order_week)
-        self.history = self._table("order_history", schemas.HISTORY, order_week)
-        self.gold = self._table("gold_daily_revenue", schemas.GOLD, by_week_of_date("order_date"))
-        self.fraud_signals = self._table(
-            "gold_fraud_signals", schemas.FRAUD_SIGNALS, by_week_of_instant("window_start")
+        self.bronze = table("bronze_orders", schemas.BRONZE, BY_BATCH)
+        self.silver = table("silver_orders", schemas.SILVER, order_week)
+        self.valid = table("valid_orders", schemas.SILVER, order_week)
+        self.quarantine = table("quarantine_orders", schemas.QUARANTINE, order_week)
+        self.history = table("order_history", schemas.HISTORY, order_week)
+        self.known_orders = table("known_order_filter", schemas.MEMBERSHIP_FILTER)
+        self.gold = table("gold_daily_revenue", schemas.GOLD, report_week)
+        self.fraud_signals = table("gold_fraud_signals", schemas.FRAUD_SIGNALS, window_week)
+        self.sketches = table("gold_customer_sketches", schemas.CUSTOMER_SKETCHES, report_week)
+
+        self.live_bronze = table("live_bronze_orders", schemas.LIVE_BRONZE, BY_PORTION)
+        self.live_messages = table("live_messages", schemas.LIVE_MESSAGES, BY_PORTION)
+        self.live_quarantine = table("live_quarantine", schemas.LIVE_QUARANTINE, BY_PORTION)
+        self.batch_quality = table("live_batch_quality", schemas.BATCH_QUALITY, WHOLE)
+        self.card_alerts = table("live_card_alerts", schemas.CARD_ALERTS, window_week)
+        self.velocity_alerts = table("live_velocity_alerts", schemas.VELOCITY_ALERTS, window_week)
+        self.zone_activity = table(
+            "live_zone_activity", schemas.ZONE_ACTIVITY, by_week_of_instant("hour_start")
         )
-        self.customer_sketches = self._table(
-            "gold_customer_sketches", schemas.CUSTOMER_SKETCHES, by_week_of_date("order_date")
+        self.stuck_orders = table(
+            "live_stuck_orders", schemas.ORDER_PROGRESS, by_week_of_instant("placed_at")
         )
-        self.known_orders = self._table("known_order_filter", schemas.MEMBERSHIP_FILTER)
+        self.orders_not_yet_due = table("live_orders_not_yet_due", schemas.ORDER_PROGRESS, WHOLE)
+
+        self.run_log = table("ops_run_log", schemas.RUN_LOG)
+        self.commits = table("ops_batch_commits", schemas.BATCH_COMMITS)
+        self.stale_days = table("ops_stale_days", "order_date date")
+        self.erasure_log = table("ops_erasure_log")
+        self.retention_log = table("ops_retention_log")
+        self.compaction_log = table("ops_compaction_log")
 
-        self.run_log = self._table("ops_run_log", schemas.RUN_LOG)
-        self.commits = self._table("ops_batch_commits", schemas.BATCH_COMMITS)
-        self.stale_days = self._table("ops_stale_days", "order_date date")
-        self.erasure_log = self._table("ops_erasure_log")
-        self.retention_log = self._table("ops_retention_log")
-        self.compaction_log = self._table("ops_compaction_log")
+    def reported_orders(self) -> Table:
+        """The orders that gold counts: only the valid ones, in a lakehouse that has a gate."""
+        return self.valid if self.valid.exists() else self.silver
 
     def log(self, run_id: str, step: str, row_count: int, note: str) -> None:
         """Append an entry to the run log. A retried step appends again; readers take the last."""
@@ -64,20 +83,21 @@ class Lakehouse:
 
     def register_views(self) -> None:
         """Make each stored table, as it is now, available to ``spark.sql`` under its name."""
-        for table in self.tables:
+        for name, table in self.tables.items():
             if table.exists():
-                table.read().createOrReplaceTempView(table.name)
+                table.read().createOrReplaceTempView(name)
 
     def store_query(self, name: str, query: str) -> Table:
         """Create or replace a table with the result of Spark SQL over the stored tables."""
+        if not name.isidentifier():
+            raise ValueError(f"{name!r} is not a table name")
         self.register_views()
-        known = (table for table in self.tables if table.name == name)
-        table = next(known, None) or self._table(name)
+        table = self.tables.get(name) or self._declare(name)
         table.replace(self.spark.sql(query))
         return table
 
-    def _table(
+    def _declare(
         self, name: str, schema: str | None = None, partitioning: Partitioning | None = None
     ) -> Table:
-        self.tables.append(Table(self.spark, f"{self.root}/{name}", schema, partitioning))
-        return self.tables[-1]
+        self.tables[name] = Table(self.spark, f"{self.root}/{name}", schema, partitioning)
+        return self.tables[name]

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.functions.json_lines import is_blank, parse_object
+from orderlake.session import shuffle_partitions
 from orderlake.sources.frames import no_rows
+from orderlake.sources.partitioning import BY_BATCH
 from orderlake.sources.scratch import Scratch
-from orderlake.sources.tables import BY_BATCH, Table
+from orderlake.sources.tables import Table
 
 _LINES = "line_text string, batch string"
 _TEXT_OPTIONS = {"lineSep": "\n"}
 _PARALLEL_RENAMES = 16
+# By default a stream passes over files that are a week older than the newest it has seen, which
+# would lose a folder that is moved in late.
+_ANY_FILE_AGE = "36500d"
 
 
 def parsed_message() -> Column:
@@ -63,8 +68,10 @@ class Landing:
 
     def stream(self, max_bytes_per_portion: int) -> DataFrame:
         """The messages of each file as it lands, in the shape of bronze."""
-        reader = self.spark.readStream.schema(_LINES).options(**_TEXT_OPTIONS)
-        return to_bronze(reader.option("maxBytesPerTrigger", max_bytes_per_portion).text(self.path))
+        reader = self.spark.readStream.schema(_LINES).options(
+            maxBytesPerTrigger=max_bytes_per_portion, maxFileAge=_ANY_FILE_AGE, **_TEXT_OPTIONS
+        )
+        return to_bronze(reader.text(self.path))
 
     def write(self, messages: DataFrame) -> int:
         """Land messages. Each batch among them replaces its own folder and no other."""
@@ -82,10 +89,9 @@ class Landing:
         so the files are written to scratch space, on the same file system, and then renamed.
         """
         file = ["batch", "file_name"]
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         with Scratch(self.spark, "restore-files") as scratch:
             (
-                archive.repartition(tasks, *file)
+                archive.repartition(shuffle_partitions(self.spark), *file)
                 .sortWithinPartitions(*file, "line_no")
                 .select(*file, "line_text")
                 .write.partitionBy(*file)

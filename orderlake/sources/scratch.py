@@ -1,4 +1,7 @@
-"""Scratch space in the cluster's shared folder, where intermediate results outlive executors."""
+"""Scratch space in the cluster's shared folder, where intermediate results outlive executors.
+
+This is the only module that deletes anything, and it deletes only folders that this process made.
+"""
 
 import re
 import tempfile
@@ -7,10 +10,12 @@ from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_OWN_FOLDER = f"orderlake-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,24 +31,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch(Files):
-    """A new folder of one job's own, and the only place where this library deletes anything.
+    """A new folder of one job's own.
 
-    As a context manager it is removed on exit. Otherwise it stays, so that DataFrames reading from
-    it can be handed to the caller.
+    As a context manager it is removed on exit. Otherwise it stays until :meth:`remove_all`, so
+    that DataFrames reading from it can be handed to the caller.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
-        self._root = f"{shared_folder(spark)}/orderlake/{purpose}-{uuid.uuid4().hex}"
+        self._parent = f"{shared_folder(spark)}/{_OWN_FOLDER}"
+        self._root = f"{self._parent}/{purpose}-{uuid.uuid4().hex}"
         super().__init__(spark, self._root)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_error: object) -> None:
-        self._system.delete(self._path(self._root), True)
+        self._remove(self._root)
+
+    @classmethod
+    def remove_all(cls, spark: SparkSession) -> None:
+        """Remove all scratch folders of this process, once it is done with every result."""
+        scratch = cls(spark, "clean-up")
+        scratch._remove(scratch._parent)
 
     def path(self, name: str) -> str:
+        """The place for a file or folder of that name."""
         return f"{self._root}/{name}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -52,7 +65,7 @@ class Scratch(Files):
         That cuts their lineage, and tells Spark their true size, so that it broadcasts them in a
         join only if they are small.
         """
-        path = self.path(uuid.uuid4().hex)
+        path = self.path(f"kept/{uuid.uuid4().hex}")
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -62,11 +75,18 @@ class Scratch(Files):
         kept = self.keep(rows.observe(written, F.count("*").alias("rows")))
         return kept, written.get["rows"]
 
+    def all_kept(self, schema: StructType) -> DataFrame:
+        """All rows kept here so far, in one scan however many parts they came in."""
+        return self.spark.read.schema(schema).parquet(self.path("kept"), recursiveFileLookup=True)
+
     def discard(self, path: str) -> None:
         """Remove something that this job put in its scratch folder. Other paths are refused."""
         if not path.startswith(f"{self._root}/") or ".." in path[len(self._root) :].split("/"):
             raise PermissionError(f"{path} was not made by this job")
-        self._system.delete(self._path(path), True)
+        self._remove(path)
+
+    def _remove(self, own_path: str) -> None:
+        self._system.delete(self._path(own_path), True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,49 +1,21 @@
 """Tables as folders of files, partitioned so that a change rewrites only what it touches."""
 
 import dataclasses
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import business_date, week_start
 from orderlake.schemas import column_names
 from orderlake.sources.files import Files
 from orderlake.sources.frames import no_rows
+from orderlake.sources.partitioning import Partitioning
 
 # What Spark calls the folder of a null or empty partition value.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclasses.dataclass(frozen=True)
-class Partitioning:
-    """Folders named ``<name>=<text>``, after a column of that name or a derived expression."""
-
-    name: str
-    derive: Callable[[], Column] | None = None
-
-    def value(self) -> Column:
-        return self.derive() if self.derive else F.coalesce(F.col(self.name), F.lit(""))
-
-
-def _week_label(day: Column | str) -> Column:
-    return F.coalesce(week_start(day).cast("string"), F.lit("undated"))
-
-
-def by_week_of_date(column: str) -> Partitioning:
-    return Partitioning("week", lambda: _week_label(column))
-
-
-def by_week_of_instant(column: str) -> Partitioning:
-    return Partitioning("week", lambda: _week_label(business_date(column)))
-
-
-BY_BATCH = Partitioning("batch")
-# A single partition, for a small table that is recomputed from its own rows.
-WHOLE = Partitioning("part", lambda: F.lit("all"))
-
-
 @dataclasses.dataclass(frozen=True)
 class Table:
     """A folder of files. Every write returns its number of rows, counted on the way out.
@@ -62,9 +34,16 @@ class Table:
 
     @property
     def name(self) -> str:
+        """The name of the table's folder."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The declared columns or, without a declared schema, the stored ones."""
+        return column_names(self.schema) if self.schema else tuple(self.read().columns)
+
     def exists(self) -> bool:
+        """Whether the table has ever been written."""
         return Files(self.spark, self.path).exists(self.path)
 
     def folders(self) -> dict[str, str]:
@@ -78,7 +57,7 @@ class Table:
         return found
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions into which rows would fall."""
+        """The partitions into which rows would fall: at most one name per week or batch."""
         return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
 
     def read(self) -> DataFrame:
@@ -104,6 +83,7 @@ class Table:
         return dataclasses.replace(self, schema=None)._load(self.path, mergeSchema="true")
 
     def append(self, rows: DataFrame) -> int:
+        """Add rows in new files."""
         return self._write(rows, "append")["rows"]
 
     def replace(self, rows: DataFrame) -> int:
@@ -129,22 +109,23 @@ class Table:
     def _load(self, paths: str | list[str], **options: str) -> DataFrame:
         rows = self.spark.read.load(paths, self.format, self.schema, **self.options, **options)
         if self.schema:
-            return rows.select(*column_names(self.schema))
+            return rows.select(*self.columns)
         derived = self.partitioning and self.partitioning.derive
         return rows.drop(self.partitioning.name) if derived else rows
 
     def _write(self, rows: DataFrame, mode: str) -> dict:
-        layout = self.partitioning
-        metrics = [F.count("*").alias("rows")]
-        if layout:
-            metrics.append(F.collect_set(layout.value()).alias("partitions"))
-        if layout and layout.derive:
-            # Every task holds rows of every week. Rebalancing merges those slivers into files
-            # of a sound size, and still spreads a busy week over many tasks.
-            rows = rows.withColumn(layout.name, layout.value()).hint("rebalance", layout.name)
-        written = Observation()
-        writer = rows.observe(written, *metrics).write
-        if layout:
-            writer = writer.partitionBy(layout.name).option("partitionOverwriteMode", "dynamic")
+        """Write rows, and return their number and the ``partitions`` that they fell into."""
+        layout, written = self.partitioning, Observation()
+        count = F.count("*").alias("rows")
+        if not layout:
+            writer = rows.observe(written, count).write
+        else:
+            rows = rows.withColumn(layout.name, layout.value())
+            if layout.derive:
+                # Every task holds rows of every week. Rebalancing merges those slivers into files
+                # of a sound size, and still spreads a busy week over many tasks.
+                rows = rows.hint("rebalance", layout.name)
+            rows = rows.observe(written, count, F.collect_set(layout.name).alias("partitions"))
+            writer = rows.write.partitionBy(layout.name).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, self.format, mode, **self.options)
         return written.get

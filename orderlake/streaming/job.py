@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# A backlog is worked off in portions of this size, which also bounds any one key's share of a task.
+# A backlog is worked off in portions of this size.
 MAX_BYTES_PER_PORTION = 16 * 1024**3
 
 # No message is ever too late to count, so state is never evicted and must not live on the heap.
