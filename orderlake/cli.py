@@ -63,14 +63,12 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild bronze, silver and gold from the whole landing area."""
-    limit = STAGE_LIMITS.get(options.stage)
-    refresh(spark, options.landing, options.lake, options.run_id, limit, _retry_policy(options))
+    refresh(spark, options.landing, options.lake, **_run_settings(options))
 
 
 def _increment(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load only the new batches, and merge them into silver and gold."""
-    retry = _retry_policy(options)
-    refresh_incrementally(spark, options.landing, options.lake, options.run_id, retry)
+    refresh_incrementally(spark, options.landing, options.lake, **_run_settings(options))
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -145,8 +143,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(options.name(spark, options.data_dir), options)
 
 
-def _retry_policy(options: argparse.Namespace) -> RetryPolicy:
-    return RetryPolicy(options.retries, options.retry_pause, options.step_timeout)
+def _run_settings(options: argparse.Namespace) -> dict:
+    return {
+        "run_id": options.run_id,
+        "max_bad_pct": STAGE_LIMITS.get(options.stage),
+        "retry": RetryPolicy(options.retries, options.retry_pause, options.step_timeout),
+    }
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -188,9 +190,9 @@ _ARGUMENTS = {
     "--once": {"action": "store_true", "help": "stop when all landed files are processed"},
     "--output": {"help": "write the whole result to this new folder instead of showing its start"},
 }
-_RUN_OPTIONS = ("--run-id", "--retries", "--retry-pause", "--step-timeout")
+_RUN_OPTIONS = ("--run-id", "--stage", "--retries", "--retry-pause", "--step-timeout")
 _COMMANDS = {
-    "refresh": (_refresh, ("landing", "lake", "--stage", *_RUN_OPTIONS)),
+    "refresh": (_refresh, ("landing", "lake", *_RUN_OPTIONS)),
     "increment": (_increment, ("landing", "lake", *_RUN_OPTIONS)),
     "check": (_check, ("lake",)),
     "signals": (_signals, ("lake", "--run-id")),

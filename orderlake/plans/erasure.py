@@ -55,7 +55,7 @@ def erase_from_landing(landing: Landing, requests: DataFrame) -> None:
     exact text, and folders with nothing to erase keep their files.
     """
     with Scratch(landing.spark, "landing-erasure") as scratch:
-        parsed = landing.lines.read().withColumn("message", parsed_message())
+        parsed = landing.read_lines().withColumn("message", parsed_message())
         fields = [F.col("message")[name].alias(name) for name in _IDENTIFYING]
         readable = F.col("message").isNotNull().alias("readable")
         lines = scratch.keep(parsed.select("batch", "line_text", readable, *fields))

@@ -17,6 +17,7 @@ from orderlake.operators.joins import null_safe_join
 from orderlake.operators.merge import touched_days, upsert
 from orderlake.operators.revenue import daily_revenue
 from orderlake.operators.versions import FEED_ORDER, VERSION_ORDER, to_versions
+from orderlake.plans.gate import pass_gate, require_limit
 from orderlake.plans.layers import check_silver
 from orderlake.plans.steps import DEFAULT_RETRY, RetryPolicy, run_steps
 from orderlake.sources.frames import no_rows, one_row
@@ -53,6 +54,11 @@ def ingest(lake: Lakehouse, landing: Landing, run_id: str = MANUAL_RUN) -> None:
     commit_batches(lake, batches, run_id)
 
 
+def stale_weeks(lake: Lakehouse) -> list[str]:
+    """The weeks that merges have touched since gold was last brought up to date."""
+    return lake.gold.partitions_of(lake.stale_days.read_or_empty())
+
+
 def merge_into_silver(
     lake: Lakehouse,
     changes: DataFrame,
@@ -69,18 +75,18 @@ def merge_into_silver(
         repeated = duplicate_keys(stored, ["order_id"])
         changes = changes.unionByName(null_safe_join(stored, repeated, ["order_id"], "left_semi"))
     lake.stale_days.append(touched_days(stored, changes))
-    weeks = lake.gold.partitions_of(lake.stale_days.read())
+    weeks = stale_weeks(lake)
     merged = upsert(lake.silver.read_partitions(weeks), changes, order_by=order_by)
     return lake.silver.replace_partitions(merged, weeks)
 
 
 def refresh_stale_days(lake: Lakehouse) -> int:
     """Recompute gold for the days that merges have touched, and return the rows rewritten."""
-    days = lake.stale_days.read_or_empty()
-    weeks = lake.gold.partitions_of(days)
+    weeks = stale_weeks(lake)
     if not weeks:
         return 0
-    orders = lake.silver.read_partitions(weeks).select("*", order_date())
+    days = lake.stale_days.read()
+    orders = lake.reported_orders().read_partitions(weeks).select("*", order_date())
     fresh = daily_revenue(null_safe_join(orders, days, ["order_date"], "left_semi"))
     kept = null_safe_join(lake.gold.read_partitions(weeks), days, ["order_date"], "left_anti")
     rows = lake.gold.replace_partitions(kept.unionByName(fresh), weeks)
@@ -93,13 +99,20 @@ def refresh_incrementally(
     landing_path: str,
     lake_root: str,
     run_id: str = MANUAL_RUN,
+    *,
+    max_bad_pct: float | None = None,
     retry: RetryPolicy = DEFAULT_RETRY,
     until: str | None = None,
 ) -> Lakehouse:
-    """Bring bronze, silver and gold to what a full reload would give, from the new batches only."""
+    """Bring bronze, silver and gold to what a full reload would give, from the new batches only.
+
+    With ``max_bad_pct``, the quality gate judges the weeks that the new batches touch. If it
+    fails, the batches stay pending and gold stays as it was.
+    """
     lake, landing = Lakehouse(spark, lake_root), Landing(spark, landing_path)
-    if not landing.lines.exists():
-        raise FileNotFoundError(landing.path)
+    require_limit(lake, max_bad_pct)
+    if max_bad_pct is not None and lake.gold.exists() and not lake.has_gate():
+        raise ValueError(f"gold in {lake.root} counts bad orders; add the gate with a full reload")
     batches = pending_batches(lake, landing)
     if not batches:
         lake.log(run_id, "bronze", 0, "no new batches")
@@ -117,8 +130,10 @@ def refresh_incrementally(
         "bronze": bronze,
         "silver": silver,
         "checks": lambda: check_silver(lake),
-        "gold": lambda: lake.log(run_id, "gold", refresh_stale_days(lake), "touched weeks"),
-        "bookmark": lambda: commit_batches(lake, batches, run_id),
     }
+    if max_bad_pct is not None:
+        steps["gate"] = lambda: pass_gate(lake, max_bad_pct, run_id, stale_weeks(lake))
+    steps["gold"] = lambda: lake.log(run_id, "gold", refresh_stale_days(lake), "touched weeks")
+    steps["bookmark"] = lambda: commit_batches(lake, batches, run_id)
     run_steps(spark, steps, retry, until)
     return lake

@@ -1,5 +1,7 @@
 """The steps that each rebuild one table and log its rows. Any of them can be run again."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from orderlake.operators import checks, fraud, lifecycle, quality, revenue, sketches, versions
@@ -29,11 +31,16 @@ def build_gold(lake: Lakehouse, orders: DataFrame, run_id: str = MANUAL_RUN) ->
 
 
 def build_quarantine(
-    lake: Lakehouse, silver: DataFrame, run_id: str = MANUAL_RUN
+    lake: Lakehouse,
+    silver: DataFrame,
+    run_id: str = MANUAL_RUN,
+    weeks: Collection[str] | None = None,
 ) -> tuple[int, int]:
-    """Replace the tables of valid and of bad orders, and return the size of each."""
-    valid, bad = quality.split_valid(silver)
-    valid_rows, bad_rows = lake.valid.replace(valid), lake.quarantine.replace(bad)
+    """Replace the tables of valid and of bad orders, or some weeks of them, and count each side."""
+    valid_rows, bad_rows = (
+        table.replace(rows) if weeks is None else table.replace_partitions(rows, weeks)
+        for table, rows in zip((lake.valid, lake.quarantine), quality.split_valid(silver))
+    )
     lake.log(run_id, "quarantine", bad_rows, f"{valid_rows} orders are valid")
     return valid_rows, bad_rows
 

@@ -22,7 +22,7 @@ def restore(lake: Lakehouse, bronze: DataFrame, last_batch: str, run_id: str = M
     if lake.commits.exists():
         lake.commits.replace(materialize(lake.commits.read().where(until_then)))
     build_silver(lake, bronze.where(until_then), run_id)
-    if lake.valid.exists():
+    if lake.has_gate():
         build_quarantine(lake, lake.silver.read(), run_id)
     build_gold(lake, lake.reported_orders().read(), run_id)
 

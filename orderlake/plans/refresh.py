@@ -2,8 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from orderlake.operators import quality
 from orderlake.plans import layers
+from orderlake.plans.gate import pass_gate, require_limit
 from orderlake.plans.steps import DEFAULT_RETRY, RetryPolicy, run_steps
 from orderlake.sources.lakehouse import MANUAL_RUN, Lakehouse
 from orderlake.sources.landing import Landing
@@ -14,6 +14,7 @@ def refresh(
     landing_path: str,
     lake_root: str,
     run_id: str = MANUAL_RUN,
+    *,
     max_bad_pct: float | None = None,
     retry: RetryPolicy = DEFAULT_RETRY,
     until: str | None = None,
@@ -25,23 +26,14 @@ def refresh(
     than that share is bad, the run fails instead. A stopped run is simply started again.
     """
     lake, landing = Lakehouse(spark, lake_root), Landing(spark, landing_path)
+    require_limit(lake, max_bad_pct)
     steps = {
         "bronze": lambda: layers.load_bronze(lake, landing, run_id),
         "silver": lambda: layers.build_silver(lake, lake.bronze.read(), run_id),
         "checks": lambda: layers.check_silver(lake),
     }
-    reported = lake.silver
     if max_bad_pct is not None:
-        steps["gate"] = lambda: _gate(lake, max_bad_pct, run_id)
-        reported = lake.valid
-    steps["gold"] = lambda: layers.build_gold(lake, reported.read(), run_id)
+        steps["gate"] = lambda: pass_gate(lake, max_bad_pct, run_id)
+    steps["gold"] = lambda: layers.build_gold(lake, lake.reported_orders().read(), run_id)
     run_steps(spark, steps, retry, until)
     return lake
-
-
-def _gate(lake: Lakehouse, max_bad_pct: float, run_id: str) -> None:
-    valid, bad = layers.build_quarantine(lake, lake.silver.read(), run_id)
-    orders = valid + bad
-    verdict = "passed" if quality.within_limit(bad, orders, max_bad_pct) else "failed"
-    lake.log(run_id, "gate", orders, f"{verdict}: {bad} bad orders, limit {max_bad_pct:g}%")
-    quality.enforce_limit(f"run {run_id}", bad, orders, max_bad_pct)

@@ -19,10 +19,9 @@ def retention_report(
 ) -> DataFrame:
     """Each landed batch's size and ``state``: kept, expired, or held because it was never loaded."""
     sizes = (
-        landing.lines.read()
-        .select("batch", "_metadata.file_name")
+        landing.read_lines()
         .groupBy("batch")
-        .agg(F.count_distinct("file_name").alias("files"), F.count("*").alias("line_count"))
+        .agg(F.count_distinct("source_file").alias("files"), F.count("*").alias("line_count"))
     )
     loaded = commits.select("batch", F.lit(True).alias("loaded")).distinct()
     old = batch_time(F.col("batch")) < F.lit(as_of - retention)

@@ -76,10 +76,10 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     on_time, late = inputs.split_by_commit(spark, data_dir, lines)
 
     box.landing.write_lines(on_time)
-    incremental.refresh_incrementally(*places, "first", inputs.RETRY_AT_ONCE)
+    incremental.refresh_incrementally(*places, "first", retry=inputs.RETRY_AT_ONCE)
     box.landing.write_lines(late)
-    incremental.refresh_incrementally(*places, "second", inputs.RETRY_AT_ONCE, until="silver")
-    incremental.refresh_incrementally(*places, "second", inputs.RETRY_AT_ONCE)
+    incremental.refresh_incrementally(*places, "second", retry=inputs.RETRY_AT_ONCE, until="silver")
+    incremental.refresh_incrementally(*places, "second", retry=inputs.RETRY_AT_ONCE)
     return box.lake.silver.read_or_empty().select(*ORDER_COLUMNS, "batch")
 
 

@@ -55,9 +55,9 @@ FROM (VALUES ('dev', 20), ('test', 5), ('prod', 1)) stages(stage, max_bad_pct)
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of valid orders that a gated daily run publishes; none if the gate fails."""
     box = inputs.landed_sandbox(spark, data_dir)
-    limit = quality.STAGE_LIMITS["dev"]
+    places = (spark, box.landing.path, box.lake.root)
     try:
-        refresh(spark, box.landing.path, box.lake.root, "gated", limit, inputs.RETRY_AT_ONCE)
+        refresh(*places, max_bad_pct=quality.STAGE_LIMITS["dev"], retry=inputs.RETRY_AT_ONCE)
     except QualityGateFailed as failure:
         logger.warning("nothing was published: %s", failure)
     return box.lake.gold.read_or_empty()

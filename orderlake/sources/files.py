@@ -21,6 +21,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def holds_data(self, folder: str) -> bool:
+        """Whether a folder has anything in it besides the hidden names that Spark skips."""
+        return bool(self._system.globStatus(self._path(f"{folder}/[!._]*")))
+
     def matching(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern."""
         entries = self._system.globStatus(self._path(pattern)) or ()

@@ -65,9 +65,13 @@ class Lakehouse:
         self.retention_log = table("ops_retention_log")
         self.compaction_log = table("ops_compaction_log")
 
+    def has_gate(self) -> bool:
+        """Whether this lakehouse sets bad orders aside."""
+        return self.valid.exists()
+
     def reported_orders(self) -> Table:
         """The orders that gold counts: only the valid ones, in a lakehouse that has a gate."""
-        return self.valid if self.valid.exists() else self.silver
+        return self.valid if self.has_gate() else self.silver
 
     def log(self, run_id: str, step: str, row_count: int, note: str) -> None:
         """Append an entry to the run log. A retried step appends again; readers take the last."""

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.functions.json_lines import is_blank, parse_object
 from orderlake.session import shuffle_partitions
+from orderlake.sources.files import Files
 from orderlake.sources.frames import no_rows
-from orderlake.sources.partitioning import BY_BATCH
+from orderlake.sources.partitioning import BY_BATCH, UNNAMED_PARTITION
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.tables import Table
 
 _LINES = "line_text string, batch string"
 _TEXT_OPTIONS = {"lineSep": "\n"}
+_FILE_PATH = "_metadata.file_path"
+_BATCH_AND_FILE = "/batch=([^/]*)/[^/]*$"
 _PARALLEL_RENAMES = 16
 # By default a stream passes over files that are a week older than the newest it has seen, which
 # would lose a folder that is moved in late.
@@ -28,11 +31,28 @@ def parsed_message() -> Column:
     return parse_object(F.col("line_text"), f"struct<{schemas.MESSAGE}>")
 
 
-def source_file() -> Column:
-    """The path of the file that a row was read from. Spark reports it escaped, as a URI."""
-    path = F.col("_metadata.file_path")
-    unescaped = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.when(path.contains("%"), unescaped).otherwise(path)
+def _unescaped(text: Column) -> Column:
+    """Text without the ``%`` escapes that Spark puts into paths and into folder names."""
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)
+
+
+def _folder_batch() -> Column:
+    """The batch that a row's folder names, where Spark has not discovered it as a partition."""
+    folder = _unescaped(F.regexp_extract(_FILE_PATH, _BATCH_AND_FILE, 1))
+    return F.replace(_unescaped(folder), F.lit(UNNAMED_PARTITION))
+
+
+def _source_file() -> Column:
+    """The path of the file that a row was read from, with its batch and name in plain text."""
+    path = F.col(_FILE_PATH)
+    plain = F.format_string(
+        "%s/batch=%s/%s",
+        _unescaped(F.regexp_replace(path, _BATCH_AND_FILE, "")),
+        "batch",
+        _unescaped(F.substring_index(path, "/", -1)),
+    )
+    return F.when(path.contains("%") | (F.col("batch") == ""), plain).otherwise(path)
 
 
 def to_bronze(lines: DataFrame) -> DataFrame:
@@ -40,14 +60,14 @@ def to_bronze(lines: DataFrame) -> DataFrame:
     parsed = lines.where(~is_blank(F.col("line_text"))).select(
         parsed_message().alias("message"),
         "batch",
-        source_file().alias("source_file"),
+        "source_file",
         F.current_timestamp().alias("ingested_at"),
     )
     return parsed.select("message.*", "batch", "source_file", "ingested_at")
 
 
 class Landing:
-    """A landing folder. Reading all of one that does not exist is an error, not an empty feed."""
+    """A landing folder. Reading one that does not exist is an error, not an empty feed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -55,23 +75,35 @@ class Landing:
         self.lines = Table(spark, self.path, _LINES, BY_BATCH, "text", _TEXT_OPTIONS)
 
     def batches(self) -> list[str]:
-        """The ids of the landed batches, oldest first."""
-        return sorted(self.lines.folders())
+        """The ids of the landed batches, oldest first. A folder without a file has not landed."""
+        self._require_folder()
+        files, folders = Files(self.spark, self.path), self.lines.folders()
+        return sorted(batch for batch, folder in folders.items() if files.holds_data(folder))
+
+    def read_lines(self, batches: Collection[str] | None = None) -> DataFrame:
+        """The ``line_text``, ``batch`` and ``source_file`` of all batches, or of those chosen."""
+        landed = set(self.batches())
+        chosen = landed if batches is None else landed.intersection(batches)
+        if not chosen:
+            return no_rows(self.spark, f"{_LINES}, source_file string")
+        return self.lines.read_partitions(chosen).withColumn("source_file", _source_file())
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """The messages of all batches, or of those chosen, in the shape of bronze."""
-        if batches is None:
-            return to_bronze(self.lines.read())
-        if set(batches).isdisjoint(self.batches()):
-            return no_rows(self.spark, schemas.BRONZE)
-        return to_bronze(self.lines.read_partitions(batches))
+        return to_bronze(self.read_lines(batches))
 
     def stream(self, max_bytes_per_portion: int) -> DataFrame:
-        """The messages of each file as it lands, in the shape of bronze."""
-        reader = self.spark.readStream.schema(_LINES).options(
+        """The messages of each file as it lands, in the shape of bronze.
+
+        Spark discovers a stream's partitions only at its start, when there may be no batch yet.
+        So the batch is taken from each file's path.
+        """
+        self._require_folder()
+        reader = self.spark.readStream.schema("line_text string").options(
             maxBytesPerTrigger=max_bytes_per_portion, maxFileAge=_ANY_FILE_AGE, **_TEXT_OPTIONS
         )
-        return to_bronze(reader.text(self.path))
+        lines = reader.text(f"{self.path}/batch=*").withColumn("batch", _folder_batch())
+        return to_bronze(lines.withColumn("source_file", _source_file()))
 
     def write(self, messages: DataFrame) -> int:
         """Land messages. Each batch among them replaces its own folder and no other."""
@@ -109,3 +141,7 @@ class Landing:
             scratch.make_folder(self.path)
             with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
                 list(pool.map(publish, scratch.matching(scratch.path("files/*/*/part-*"))))
+
+    def _require_folder(self) -> None:
+        if not self.lines.exists():
+            raise FileNotFoundError(self.path)

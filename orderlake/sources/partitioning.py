@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import business_date, week_start
 
+# What Spark calls the folder of a null or empty partition value.
+UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Partitioning:

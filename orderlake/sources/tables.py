@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.schemas import column_names
 from orderlake.sources.files import Files
 from orderlake.sources.frames import no_rows
-from orderlake.sources.partitioning import Partitioning
-
-# What Spark calls the folder of a null or empty partition value.
-_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from orderlake.sources.partitioning import UNNAMED_PARTITION, Partitioning
 
 
 @dataclasses.dataclass(frozen=True)
@@ -53,7 +50,7 @@ class Table:
         for name in Files(self.spark, self.path).names(self.path):
             if name.startswith(prefix):
                 value = unquote(name.removeprefix(prefix))
-                found["" if value == _UNNAMED_PARTITION else value] = f"{self.path}/{name}"
+                found["" if value == UNNAMED_PARTITION else value] = f"{self.path}/{name}"
         return found
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -70,11 +67,11 @@ class Table:
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The rows of some partitions. The others' files are not even listed."""
-        wanted = set(partitions)
-        paths = [path for value, path in self.folders().items() if value in wanted]
+        folders, wanted = self.folders(), set(partitions)
+        paths = [path for value, path in folders.items() if value in wanted]
         if not paths:
             return no_rows(self.spark, self.schema)
-        return self._load(paths, basePath=self.path)
+        return self.read() if len(paths) == len(folders) else self._load(paths, basePath=self.path)
 
     def read_as_stored(self) -> DataFrame:
         """All rows, with every column that any file holds, declared or not."""

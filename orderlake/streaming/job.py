@@ -1,12 +1,13 @@
 """Starting and resuming a streaming job."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.session import with_settings
+
 # A backlog is worked off in portions of this size.
 MAX_BYTES_PER_PORTION = 16 * 1024**3
 
@@ -44,25 +45,11 @@ class StreamJob:
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
+        # A starting stream takes its own copy of the settings.
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+        with with_settings(spark, settings):
             return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, checkpoint: str, state_partitions: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
         self.start(checkpoint, state_partitions, availableNow=True).awaitTermination()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings just long enough for a starting stream to take its own copy of them."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
