@@ -11,21 +11,26 @@ from pyspark.sql import DataFrame
 
 from orderlake.sources.exports import EXPORTED_TABLES
 
+Rows = DataFrame | Iterable[Sequence]
+
 _SIGNIFICANT_DIGITS = 10
 
 
 def records(result: DataFrame) -> list[dict]:
     """The rows as dictionaries, with instants in UTC whatever the machine's time zone."""
-    return [
-        {name: value.astimezone(UTC) if isinstance(value, datetime) else value for name, value in row.items()}
-        for row in result.toArrow().to_pylist()
-    ]
+    rows = result.toArrow().to_pylist()
+    return [{name: _in_utc(value) for name, value in row.items()} for row in rows]
 
 
 def tuples(result: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in records(result)]
 
 
+def values(result: DataFrame, column: str) -> list:
+    """The values of one column in ascending order, nulls first."""
+    return [row[0] for row in tuples(result.select(column).orderBy(column))]
+
+
 def run_sql(query: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a folder of exported tables."""
     with duckdb.connect() as database:
@@ -35,7 +40,7 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """Require the same rows, each as often, in any order."""
     found, wanted = _bag(actual), _bag(expected)
     surplus, missing = list((found - wanted).elements()), list((wanted - found).elements())
@@ -59,7 +64,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     ]
 
 
-def _bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
+def _bag(rows: Rows) -> Counter:
     rows = tuples(rows) if isinstance(rows, DataFrame) else rows
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
@@ -67,6 +72,10 @@ def _bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else float(f"{value:.{_SIGNIFICANT_DIGITS}g}")
+    return _in_utc(value)
+
+
+def _in_utc(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
     return value
