@@ -108,7 +108,7 @@ def revenue_trend(gold: DataFrame) -> DataFrame:
 
 
 def misspelled_zones(gold: DataFrame) -> DataFrame:
-    """Zones that differ from a busier one only in case, padding or Unicode form.
+    """Zones that differ from a busier one only in case, padding or ways that do not show.
 
     Gold compares zones exactly, so each takes ``orders`` and ``revenue`` from its ``usual_zone``.
     """

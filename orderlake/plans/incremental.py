@@ -23,6 +23,7 @@ from orderlake.plans.steps import DEFAULT_RETRY, RetryPolicy, run_steps
 from orderlake.sources.frames import no_rows, one_row
 from orderlake.sources.lakehouse import MANUAL_RUN, Lakehouse
 from orderlake.sources.landing import Landing
+from orderlake.sources.scratch import Scratch
 
 
 def pending_batches(lake: Lakehouse, landing: Landing) -> list[str]:
@@ -74,8 +75,10 @@ def merge_into_silver(
     if repair_repeats:
         repeated = duplicate_keys(stored, ["order_id"])
         changes = changes.unionByName(null_safe_join(stored, repeated, ["order_id"], "left_semi"))
-    lake.stale_days.append(touched_days(stored, changes))
-    weeks = stale_weeks(lake)
+    with Scratch(lake.spark, "merge") as scratch:
+        days = scratch.keep(touched_days(stored, changes))
+        lake.stale_days.append(days)
+        weeks = lake.gold.partitions_of(days)
     merged = upsert(lake.silver.read_partitions(weeks), changes, order_by=order_by)
     return lake.silver.replace_partitions(merged, weeks)
 

@@ -22,7 +22,9 @@ class Partitioning:
 
     def value(self) -> Column:
         """The text that names a row's partition, never null."""
-        return self.derive() if self.derive else F.coalesce(F.col(self.name), F.lit(""))
+        if self.derive:
+            return self.derive()
+        return F.coalesce(F.col(self.name).cast("string"), F.lit(""))
 
 
 BY_BATCH = Partitioning("batch")

@@ -105,10 +105,13 @@ class Table:
 
     def _load(self, paths: str | list[str], **options: str) -> DataFrame:
         rows = self.spark.read.load(paths, self.format, self.schema, **self.options, **options)
-        if self.schema:
-            return rows.select(*self.columns)
-        derived = self.partitioning and self.partitioning.derive
-        return rows.drop(self.partitioning.name) if derived else rows
+        layout = self.partitioning
+        if layout and layout.derive:
+            rows = rows.drop(layout.name)
+        elif layout:
+            # Spark reads the folder of an empty name back as null.
+            rows = rows.withColumn(layout.name, layout.value())
+        return rows.select(*self.columns) if self.schema else rows
 
     def _write(self, rows: DataFrame, mode: str) -> dict:
         """Write rows, and return their number and the ``partitions`` that they fell into."""

@@ -15,10 +15,10 @@ from tests import exports
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A local session. Its time zone is far from UTC, which must change nothing."""
+    """A local session that retries a failed task once, in a time zone that must not matter."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             SHARED_FOLDER_SETTING: f"{folder}/shared",
             "spark.driver.memory": "4g",

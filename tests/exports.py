@@ -17,7 +17,7 @@ from orderlake.schemas import MESSAGE_COLUMNS
 from orderlake.sources.exports import EXPORTED_TABLES
 from tests.builders import arrow_table, at, batch, order
 
-_BATCHES = (batch(0), batch(1), batch(8), batch(20), batch(29), "20250399T000000Z", "00 re:sent%")
+_BATCHES = (*map(batch, (0, 1, 8, 20, 29)), "20250399T000000Z", "00 re:sent%", "")
 _ORDERS = (None, "", "O1", " o1", *["stuck"] * 60, *(f"o{number}" for number in range(120)))
 _CUSTOMERS = (None, "", "Guest", "c1@example.com", *["guest"] * 6, *"abcdefgé", "\U0001f600")
 _EMAILS = (None, "", " ", "A@Example.com ", "a", *(f"{name}@example.com" for name in "abcdefghijk"))

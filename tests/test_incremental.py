@@ -139,6 +139,13 @@ def test_a_stop_between_storing_and_bookmarking_leaves_no_copies(landing, lake):
     assert incremental.pending_batches(lake, landing) == []
 
 
+def test_a_merge_leaves_the_weeks_of_earlier_merges_alone(spark, lake):
+    incremental.merge_into_silver(lake, silver(spark, order("a")))
+    files = files_under(lake.silver.path)
+    assert incremental.merge_into_silver(lake, silver(spark, order("b", order_ts=at(days=7)))) == 1
+    assert files.items() < files_under(lake.silver.path).items()
+
+
 def test_merging_in_any_portions_and_twice_gives_the_same_orders(spark, lake):
     newest = [order("a", order_ts=at(days=9), updated_at=at(days=9)), order(None, zone="South")]
     lake.silver.replace(silver(spark, order("a"), order("b"), order("b")))

@@ -5,12 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from orderlake.sources.partitioning import weeks_between
 from orderlake.sources.scratch import SHARED_FOLDER_SETTING, Scratch, materialize, shared_folder
-from tests.builders import at, day, files_under, order, silver
+from tests.builders import at, batch, bronze, day, files_under, message, order, silver
 from tests.comparison import assert_rows, values
 
 
@@ -58,6 +59,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(lake, three_weeks):
     assert files_under(lake.silver.path) == files
 
 
+def test_tasks_that_are_lost_half_way_leave_no_extra_rows_or_counts(spark, lake):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    messages = bronze(spark, message("a"), message("b", batch=batch(2)))
+    assert lake.bronze.replace(messages.mapInArrow(die_once, messages.schema)) == 2
+    assert_rows(lake.bronze.read(), messages)
+
+
 def test_a_missing_table_is_an_error_unless_allowed_for(lake):
     assert lake.gold.read_or_empty().isEmpty()
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
