@@ -24,11 +24,21 @@ def mask_emails(text: Column, mask: str = "<email>") -> Column:
     return F.when(text.contains("@"), F.regexp_replace(text, address, mask)).otherwise(text)
 
 
-def comparable_id(customer_id: Column) -> Column:
-    """A customer id as it is matched: exactly, with empty text counting as absent."""
-    return F.nullif(customer_id, F.lit(""))
-
-
 def comparable_email(email: Column) -> Column:
     """An email address as it is matched: trimmed, in lower case, and absent if empty."""
     return F.nullif(F.lower(F.trim(email)), F.lit(""))
+
+
+def account_identifier() -> Column:
+    """A row's customer id, tagged so that it never equals an email. Empty text is absent."""
+    return F.concat(F.lit("account:"), F.nullif(F.col("customer_id"), F.lit("")))
+
+
+def email_identifier() -> Column:
+    """A row's email as it is matched, tagged so that it never equals a customer id."""
+    return F.concat(F.lit("email:"), comparable_email(F.col("customer_email")))
+
+
+def identifiers() -> Column:
+    """The up to two identifiers by which a message or a request names a person."""
+    return F.array_compact(F.array(account_identifier(), email_identifier()))

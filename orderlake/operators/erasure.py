@@ -7,73 +7,58 @@ match covers every message of its order.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.identity import comparable_email, comparable_id
+from orderlake.functions.identity import account_identifier, email_identifier, identifiers
 from orderlake.operators import graph
 from orderlake.operators.skew import HotKeys, salted_join
+from orderlake.operators.versions import identified
+from orderlake.session import fits_broadcast
 from orderlake.sources.scratch import Scratch, materialize
 
-_RECEIPT_COUNTS = ("matched", "messages", "orders", "files")
-
-
-def _account() -> Column:
-    return comparable_id(F.col("customer_id"))
-
-
-def _email() -> Column:
-    return comparable_email(F.col("customer_email"))
-
-
-def _tagged_account() -> Column:
-    return F.concat(F.lit("account:"), _account())
-
-
-def _tagged_email() -> Column:
-    return F.concat(F.lit("email:"), _email())
-
-
-def _identifiers() -> Column:
-    """The up to two identifiers of a message or request, tagged so that the kinds stay apart."""
-    return F.array_compact(F.array(_tagged_account(), _tagged_email()))
-
-
-def _target() -> Column:
-    """The unit in which a message is erased: its order or, if it names none, its identifiers."""
-    return F.struct("order_id", F.when(F.col("order_id").isNull(), _identifiers()).alias("sender"))
-
 
 def matching(messages: DataFrame, requests: DataFrame) -> DataFrame:
     """The messages that match a request, once for each ``identifier`` by which they do."""
-    identifier = F.explode(_identifiers()).alias("identifier")
-    wanted = requests.select(identifier).distinct()
-    return salted_join(messages.select("*", identifier), wanted, ["identifier"], "left_semi")
+    named = messages.withColumn("identifier", F.explode(identifiers()))
+    return salted_join(named, _all_identifiers(requests), ["identifier"], "left_semi")
 
 
-def erasure_targets(messages: DataFrame, requests: DataFrame) -> DataFrame:
-    """What must go, resolved from three narrow columns so that whole rows need only one join."""
-    return matching(messages, requests).select(_target().alias("target")).distinct()
+class ErasureTargets:
+    """What must go, resolved once from three narrow columns so that whole rows need only one join.
 
+    A target is an order or, for messages that name none, their sender. A table without emails
+    cannot tell whose an order without an id is, so there it goes as soon as any such message does.
+    """
 
-def _against_targets(rows: DataFrame, targets: DataFrame, how: str) -> DataFrame:
-    if "customer_email" in rows.columns:
-        keyed = rows.withColumn("target", _target())
-    else:
-        keyed = rows.withColumn("target", F.struct("order_id"))
-        targets = targets.select(F.struct("target.order_id").alias("target")).distinct()
-    return salted_join(keyed, targets, ["target"], how).drop("target")
+    def __init__(self, messages: DataFrame, requests: DataFrame, scratch: Scratch):
+        both_forms = F.explode(F.array(_order_or_sender(), _order())).alias("target")
+        self._requests = requests
+        self._targets = scratch.keep(matching(messages, requests).select(both_forms).distinct())
+        self._hot = HotKeys(messages.select(_order_or_sender().alias("target")), ["target"])
 
+    @property
+    def need_shuffle(self) -> bool:
+        """Whether the targets are too many to broadcast, so that rows lose their layout."""
+        return not fits_broadcast(self._targets)
 
-def targeted(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """The rows to erase.
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows to erase."""
+        return self._join(rows, "left_semi")
 
-    Beyond bronze there is no email to tell whose an order without an id is, so it is targeted as
-    soon as any such message is.
-    """
-    return _against_targets(rows, targets, "left_semi")
+    def removed_from(self, rows: DataFrame) -> DataFrame:
+        """The rows to keep."""
+        return self._join(rows, "left_anti")
 
+    def traces_in(self, messages: DataFrame) -> int:
+        """How many of the requested identifiers and targeted orders occur in some messages."""
+        wanted = _all_identifiers(self._requests)
+        people = _all_identifiers(messages).join(wanted, "identifier", "left_semi")
+        orders = identified(messages).select(_order().alias("target")).distinct()
+        orders = orders.join(self._targets, "target", "left_semi")
+        return people.union(orders.select("target.order_id")).count()
 
-def spared(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """The rows that are not :func:`targeted`."""
-    return _against_targets(rows, targets, "left_anti")
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        target = _order_or_sender() if "customer_email" in rows.columns else _order()
+        joined = self._hot.join(rows.withColumn("target", target), self._targets, ["target"], how)
+        return joined.drop("target")
 
 
 def identity_closure(messages: DataFrame, requests: DataFrame) -> DataFrame:
@@ -81,16 +66,17 @@ def identity_closure(messages: DataFrame, requests: DataFrame) -> DataFrame:
 
     An identifier is searched from once, however many requests name it.
     """
-    links = materialize(
-        messages.select(_account().alias("member"), _tagged_email().alias("hub")).dropna().distinct()
-    )
-    named = requests.select("request_id", F.explode(_identifiers()).alias("identifier"))
-    # A seed's label holds the links that lead from the identifier to it.
-    own = requests.select(_tagged_account(), _account(), F.lit(0)).dropna()
-    emails = requests.select(_tagged_email().alias("hub")).distinct()
-    users = salted_join(links, emails, ["hub"], "left_semi").select("hub", "member", F.lit(1))
-    seeds = own.union(users).toDF("identifier", "member", "label")
+    account = F.when(account_identifier().isNotNull(), F.col("customer_id")).alias("member")
+    email = email_identifier().alias("hub")
+    links = materialize(messages.select(account, email).dropna().distinct())
+
+    # A seed's label is the number of links that lead to it from the identifier.
+    own = requests.select(account_identifier(), account, F.lit(0)).dropna()
+    users = salted_join(links, requests.select(email).distinct(), ["hub"], "left_semi")
+    seeds = own.union(users.select("hub", "member", F.lit(1))).toDF("identifier", "member", "label")
     reached = graph.nearest_seeds(links, seeds, ["identifier"])
+
+    named = requests.select("request_id", F.explode(identifiers()).alias("identifier"))
     # A hop is two links: account to email to account.
     return (
         salted_join(reached, named, ["identifier"])
@@ -99,74 +85,13 @@ def identity_closure(messages: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def receipts(messages: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per request, the messages it matches and the messages, orders and files it covers.
+def _all_identifiers(rows: DataFrame) -> DataFrame:
+    return rows.select(F.explode(identifiers()).alias("identifier")).distinct()
 
-    Many people may name one guest account beside their own email. So what an identifier covers is
-    totalled once. A request takes the totals of its larger identifier, and adds only those items
-    of the smaller that the larger lacks.
-    """
-    subjects = requests.select("request_id", _identifiers().alias("subject"))
-    sums = [F.sum(name).alias(name) for name in _RECEIPT_COUNTS]
-    sums.append(F.max("last_batch").alias("last_batch"))
-
-    with Scratch(messages.sparkSession, "receipts") as scratch:
-        items = scratch.keep(_covered_items(messages, requests, scratch))
-        totals = items.groupBy("identifier").agg(F.count("*").alias("size"), *sums)
-        named = subjects.select("subject", F.explode("subject").alias("identifier")).distinct()
-        hot = HotKeys(named.select("identifier").union(items.select("identifier")), ["identifier"])
-        by_size = F.struct("size", "identifier", *_RECEIPT_COUNTS, "last_batch")
-        ranked = (
-            hot.join(named, totals, ["identifier"])
-            .groupBy("subject")
-            .agg(F.max(by_size).alias("larger"), F.min(by_size)["identifier"].alias("identifier"))
-        )
-        smaller = ranked.where(F.col("identifier") != F.col("larger.identifier"))
-        smaller_items = hot.join(items, smaller, ["identifier"]).withColumn(
-            "identifier", F.col("larger.identifier")
-        )
-        extra = smaller_items.join(items, ["identifier", "kind", "item"], "left_anti")
-        per_subject = (
-            ranked.select("subject", "larger.*")
-            .unionByName(extra, allowMissingColumns=True)
-            .groupBy("subject")
-            .agg(*sums)
-        )
-        per_request = salted_join(subjects, per_subject, ["subject"], "left").drop("subject")
-        return materialize(per_request.fillna(0, _RECEIPT_COUNTS))
-
-
-def _covered_items(messages: DataFrame, requests: DataFrame, scratch: Scratch) -> DataFrame:
-    """The senders, orders and files that each identifier covers, and what each adds to a receipt."""
-    place = ["order_id", "source_file", "batch"]
-    hits = scratch.keep(
-        matching(messages, requests)
-        .groupBy("identifier", F.to_json(_identifiers()).alias("sender"), *place)
-        .count()
-    )
-    own_orders = hits.select("identifier", "order_id").dropna().distinct()
-    hit_orders = own_orders.select("order_id").distinct()
-    places = salted_join(messages.select(*place), hit_orders, ["order_id"], "left_semi")
-    covered = salted_join(own_orders, places.groupBy(*place).count(), ["order_id"])
 
-    def items(rows: DataFrame, *kinds: str) -> DataFrame:
-        counted = rows.withColumn("loose", F.col("order_id").isNull())
-        return counted.unpivot(["identifier", "batch", "count", "loose"], kinds, "kind", "item")
+def _order() -> Column:
+    return F.struct("order_id", F.lit(None).cast("array<string>").alias("sender"))
 
-    def count_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    kind = F.col("kind")
-    is_sender, is_order = kind == "sender", kind == "order_id"
-    return (
-        items(hits, "sender", "source_file")
-        .unionByName(items(covered, "order_id", "source_file"))
-        .groupBy("identifier", "kind", "item")
-        .agg(
-            count_where(is_sender).alias("matched"),
-            count_where(is_order | (is_sender & F.col("loose"))).alias("messages"),
-            is_order.cast("bigint").alias("orders"),
-            (kind == "source_file").cast("bigint").alias("files"),
-            F.max("batch").alias("last_batch"),
-        )
-    )
+def _order_or_sender() -> Column:
+    return F.struct("order_id", F.when(F.col("order_id").isNull(), identifiers()).alias("sender"))

@@ -36,11 +36,13 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
     name, found = F.col("field_name"), F.col("json_type")
     declared = F.when(name == "amount", "number").otherwise("string")
+    # Most lines have one of a few shapes, so they are counted before their fields are listed.
+    shapes = lines.select("batch", fields.alias("fields")).groupBy("batch", "fields").count()
     return (
-        lines.select("batch", F.inline(F.array_distinct(fields)))
+        shapes.select("batch", "count", F.inline(F.array_distinct("fields")))
         .groupBy(name, found)
         .agg(
-            F.count("*").alias("line_count"),
+            F.sum("count").alias("line_count"),
             F.min("batch").alias("first_batch"),
             F.max("batch").alias("last_batch"),
         )

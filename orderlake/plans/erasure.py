@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.errors import VerificationFailed
-from orderlake.operators.erasure import erasure_targets, matching, spared, targeted
+from orderlake.operators.erasure import ErasureTargets
 from orderlake.operators.quality import split_valid
-from orderlake.operators.versions import identified, to_silver
+from orderlake.operators.versions import to_silver
 from orderlake.plans import layers
 from orderlake.sources.frames import no_rows, one_row
 from orderlake.sources.lakehouse import MANUAL_RUN, Lakehouse
@@ -37,14 +37,14 @@ def erase_from_tables(lake: Lakehouse, requests: DataFrame, run_id: str = MANUAL
     rows_before = _row_counts(before | _read(summaries))
 
     with Scratch(lake.spark, "erasure") as scratch:
-        targets = scratch.keep(erasure_targets(_identities(before.values()), requests))
+        targets = ErasureTargets(_identities(before.values()), requests, scratch)
         heirs = _heirs(lake, targets, scratch)
         for table in sorted(of_orders, key=_identifying_columns):
             _rewrite(table, before[table.name], targets, heirs.get(table.name))
         _rebuild_summaries(lake, run_id)
 
         after = _read(of_orders)
-        _verify(_identities(after.values()), requests, targets)
+        _verify(_identities(after.values()), targets)
     _record(lake, run_id, rows_before, _row_counts(after | _read(summaries)))
 
 
@@ -59,13 +59,15 @@ def erase_from_landing(landing: Landing, requests: DataFrame) -> None:
         fields = [F.col("message")[name].alias(name) for name in _IDENTIFYING]
         readable = F.col("message").isNotNull().alias("readable")
         lines = scratch.keep(parsed.select("batch", "line_text", readable, *fields))
-        targets = scratch.keep(erasure_targets(lines, requests))
+        targets = ErasureTargets(lines, requests, scratch)
 
-        doomed = targeted(lines, targets).unionByName(lines.where(~F.col("readable")))
+        doomed = targets.among(lines).unionByName(lines.where(~F.col("readable")))
         batches = landing.lines.partitions_of(doomed)
-        kept = spared(lines.where(F.col("readable") & F.col("batch").isin(batches)), targets)
-        landing.lines.replace_partitions(kept.select("line_text", "batch"), batches)
-        _verify(scratch.keep(landing.read().select(*_IDENTIFYING)), requests, targets)
+        kept = targets.removed_from(lines.where(F.col("readable") & F.col("batch").isin(batches)))
+        landing.lines.replace_partitions(
+            kept.select("line_text", "batch"), batches, scattered=targets.need_shuffle
+        )
+        _verify(scratch.keep(landing.read().select(*_IDENTIFYING)), targets)
 
 
 def _read(tables: Iterable[Table]) -> dict[str, DataFrame]:
@@ -78,29 +80,31 @@ def _identifying_columns(table: Table) -> int:
 
 def _identities(tables: Iterable[DataFrame]) -> DataFrame:
     """The identifying columns of several tables, stacked; null where a table lacks one."""
-    absent = F.lit(None).cast("string")
-    parts = [
-        rows.select(*(name if name in rows.columns else absent.alias(name) for name in _IDENTIFYING))
-        for rows in tables
-    ]
-    return reduce(DataFrame.union, parts)
+
+    def identifying(rows: DataFrame) -> DataFrame:
+        absent = [name for name in _IDENTIFYING if name not in rows.columns]
+        filled = rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+        return filled.select(*_IDENTIFYING)
+
+    return reduce(DataFrame.union, map(identifying, tables))
 
 
-def _heirs(lake: Lakehouse, targets: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
+def _heirs(lake: Lakehouse, targets: ErasureTargets, scratch: Scratch) -> dict[str, DataFrame]:
     """What to add to each table: messages without an id share one row, which the next inherits."""
-    unnamed = spared(lake.bronze.read_or_empty().where(F.col("order_id").isNull()), targets)
-    heir = scratch.keep(targeted(to_silver(unnamed), targets))
+    unnamed = lake.bronze.read_or_empty().where(F.col("order_id").isNull())
+    heir = scratch.keep(targets.among(to_silver(targets.removed_from(unnamed))))
     valid, bad = split_valid(heir)
     return {lake.silver.name: heir, lake.valid.name: valid, lake.quarantine.name: bad}
 
 
-def _rewrite(table: Table, rows: DataFrame, targets: DataFrame, added: DataFrame | None) -> None:
+def _rewrite(
+    table: Table, rows: DataFrame, targets: ErasureTargets, added: DataFrame | None
+) -> None:
     if added is None:
         added = no_rows(table.spark, rows.schema)
-    partitions = table.partitions_of(targeted(rows, targets).unionByName(added))
-    if partitions:
-        kept = spared(table.read_partitions(partitions), targets)
-        table.replace_partitions(kept.unionByName(added), partitions)
+    if partitions := table.partitions_of(targets.among(rows).unionByName(added)):
+        kept = targets.removed_from(table.read_partitions(partitions)).unionByName(added)
+        table.replace_partitions(kept, partitions, scattered=targets.need_shuffle)
 
 
 def _rebuild_summaries(lake: Lakehouse, run_id: str) -> None:
@@ -112,10 +116,8 @@ def _rebuild_summaries(lake: Lakehouse, run_id: str) -> None:
         layers.build_sketches(lake, lake.silver.read(), run_id)
 
 
-def _verify(identities: DataFrame, requests: DataFrame, targets: DataFrame) -> None:
-    matches = matching(identities, requests).select("order_id")
-    erased_orders = targeted(identified(identities), targets).select("order_id")
-    if left := matches.union(erased_orders).count():
+def _verify(identities: DataFrame, targets: ErasureTargets) -> None:
+    if left := targets.traces_in(identities):
         raise VerificationFailed(f"{left} traces of erased people are still stored")
 
 

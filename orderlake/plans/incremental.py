@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.orders import order_date
-from orderlake.operators.checks import duplicate_keys
 from orderlake.operators.joins import null_safe_join
 from orderlake.operators.merge import touched_days, upsert
 from orderlake.operators.revenue import daily_revenue
@@ -61,20 +59,13 @@ def stale_weeks(lake: Lakehouse) -> list[str]:
 
 
 def merge_into_silver(
-    lake: Lakehouse,
-    changes: DataFrame,
-    order_by: Sequence[str] = VERSION_ORDER,
-    repair_repeats: bool = False,
+    lake: Lakehouse, changes: DataFrame, order_by: Sequence[str] = VERSION_ORDER
 ) -> int:
     """Merge converted versions into silver, and return the number of rows rewritten.
 
-    Of the weeks that do not change, only two columns are read. ``repair_repeats`` also reduces
-    orders that silver holds more than once, as a restored backup may, to their latest version.
+    Of the weeks that do not change, only two columns are read.
     """
     stored = lake.silver.read_or_empty()
-    if repair_repeats:
-        repeated = duplicate_keys(stored, ["order_id"])
-        changes = changes.unionByName(null_safe_join(stored, repeated, ["order_id"], "left_semi"))
     with Scratch(lake.spark, "merge") as scratch:
         days = scratch.keep(touched_days(stored, changes))
         lake.stale_days.append(days)
@@ -89,8 +80,9 @@ def refresh_stale_days(lake: Lakehouse) -> int:
     if not weeks:
         return 0
     days = lake.stale_days.read()
-    orders = lake.reported_orders().read_partitions(weeks).select("*", order_date())
-    fresh = daily_revenue(null_safe_join(orders, days, ["order_date"], "left_semi"))
+    # Spark moves the semi-join below the sum, so the weeks' other days are not added up.
+    revenue = daily_revenue(lake.reported_orders().read_partitions(weeks))
+    fresh = null_safe_join(revenue, days, ["order_date"], "left_semi")
     kept = null_safe_join(lake.gold.read_partitions(weeks), days, ["order_date"], "left_anti")
     rows = lake.gold.replace_partitions(kept.unionByName(fresh), weeks)
     lake.stale_days.replace(no_rows(lake.spark, days.schema))

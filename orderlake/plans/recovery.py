@@ -1,4 +1,4 @@
-"""Going back: restoring an earlier state, and recomputing a period."""
+"""Recovery: restoring an earlier state, catching a backup up, and recomputing a period."""
 
 from datetime import date
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import null_safe_join
+from orderlake.operators.merge import upsert
 from orderlake.operators.revenue import GOLD_KEY, daily_revenue, gold_changes, in_period
 from orderlake.plans.layers import build_gold, build_quarantine, build_silver
 from orderlake.sources.lakehouse import MANUAL_RUN, Lakehouse
@@ -22,9 +23,18 @@ def restore(lake: Lakehouse, bronze: DataFrame, last_batch: str, run_id: str = M
     if lake.commits.exists():
         lake.commits.replace(materialize(lake.commits.read().where(until_then)))
     build_silver(lake, bronze.where(until_then), run_id)
-    if lake.has_gate():
-        build_quarantine(lake, lake.silver.read(), run_id)
-    build_gold(lake, lake.reported_orders().read(), run_id)
+    _republish(lake, run_id)
+
+
+def merge_into_backup(lake: Lakehouse, changes: DataFrame, run_id: str = MANUAL_RUN) -> None:
+    """Merge converted versions into a silver table from a backup, and rebuild any gold.
+
+    Such a table may repeat orders in any week, so all of it is merged, in one shuffle.
+    """
+    rows = lake.silver.replace(upsert(lake.silver.read(), changes))
+    lake.log(run_id, "silver", rows, "merged into a backup")
+    if lake.gold.exists():
+        _republish(lake, run_id)
 
 
 def backfill(
@@ -46,3 +56,9 @@ def backfill(
     rows = lake.gold.replace_partitions(kept.unionByName(corrected), weeks)
     lake.log(run_id, "backfill", rows, f"{first_day} to {last_day}")
     return changes
+
+
+def _republish(lake: Lakehouse, run_id: str) -> None:
+    if lake.has_gate():
+        build_quarantine(lake, lake.silver.read(), run_id)
+    build_gold(lake, lake.reported_orders().read(), run_id)

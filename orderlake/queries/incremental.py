@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import merge, revenue
 from orderlake.operators.versions import to_versions
-from orderlake.plans import incremental, layers
+from orderlake.plans import incremental, layers, recovery
 from orderlake.queries import inputs, sql
 from orderlake.schemas import MESSAGE_COLUMNS, ORDER_COLUMNS
 from orderlake.sources.exports import read_export
@@ -29,8 +29,7 @@ def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = inputs.Sandbox(spark).lake
     backup = read_export(spark, data_dir, "stored_orders")
     lake.silver.replace(backup)
-    changes = to_versions(inputs.messages(spark, data_dir))
-    incremental.merge_into_silver(lake, changes, repair_repeats=True)
+    recovery.merge_into_backup(lake, to_versions(inputs.messages(spark, data_dir)))
     return merge.label_merge(backup, lake.silver.read())
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from orderlake.errors import QualityGateFailed
-from orderlake.plans import incremental
+from orderlake.plans import incremental, recovery
 from orderlake.plans.refresh import refresh
 from orderlake.sources.lakehouse import Lakehouse
 from orderlake.sources.landing import Landing
@@ -146,9 +146,13 @@ def test_a_merge_leaves_the_weeks_of_earlier_merges_alone(spark, lake):
     assert files.items() < files_under(lake.silver.path).items()
 
 
-def test_merging_in_any_portions_and_twice_gives_the_same_orders(spark, lake):
+@pytest.mark.parametrize(
+    ("merge", "copies"), [(incremental.merge_into_silver, 1), (recovery.merge_into_backup, 2)]
+)
+def test_merging_in_any_portions_and_twice_gives_the_same_orders(spark, lake, merge, copies):
     newest = [order("a", order_ts=at(days=9), updated_at=at(days=9)), order(None, zone="South")]
-    lake.silver.replace(silver(spark, order("a"), order("b"), order("b")))
+    unchanged = order("b", order_ts=at(days=-30))
+    lake.silver.replace(silver(spark, order("a"), *[unchanged] * copies))
     for changes in (newest[:1], [order("a"), order(None)], newest, newest):
-        incremental.merge_into_silver(lake, silver(spark, *changes), repair_repeats=True)
-    assert_rows(lake.silver.read(), silver(spark, *newest, order("b")))
+        merge(lake, silver(spark, *changes))
+    assert_rows(lake.silver.read(), silver(spark, *newest, unchanged))

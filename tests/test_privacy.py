@@ -38,7 +38,7 @@ def filled(spark, lake):
     return lake
 
 
-def test_every_version_of_an_order_leaves_every_table(filled, by_email):
+def test_every_version_of_an_order_leaves_every_table(filled, by_email, at_scale):
     layers.build_history(filled, filled.bronze.read())
     layers.build_quarantine(filled, filled.silver.read())
     append_once(filled.live_bronze, filled.bronze.read(), 0)
@@ -80,8 +80,16 @@ def test_others_keep_their_messages_without_an_order_id(spark, lake, by_email, b
         assert values(table.read(), "customer_id") == ["bob"]
 
 
+def test_an_erasure_too_large_to_broadcast_does_not_splinter_a_batch(
+    spark, lake, by_email, at_scale
+):
+    lake.bronze.replace(bronze(spark, message("anns"), *(message(n, **BOB) for n in "abcdefgh")))
+    erasure.erase_from_tables(lake, by_email)
+    assert len(files_under(lake.bronze.path)) == 1
+
+
 def test_an_erasure_that_leaves_traces_fails(filled, by_email, monkeypatch):
-    monkeypatch.setattr(Table, "replace_partitions", lambda *_arguments: 0)
+    monkeypatch.setattr(Table, "replace_partitions", lambda *_arguments, **_options: 0)
     with pytest.raises(VerificationFailed):
         erasure.erase_from_tables(filled, by_email)
     assert not filled.erasure_log.exists()
