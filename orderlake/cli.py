@@ -1,4 +1,4 @@
-"""Run the lakehouse's jobs. The exit status is 1 if the data breaks a rule."""
+"""Run the lakehouse's jobs. The exit status is 3 if the data breaks a rule."""
 
 import argparse
 import importlib
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake import schemas
 from orderlake.errors import DataError
 from orderlake.operators import checks
-from orderlake.operators.quality import STAGE_LIMITS
+from orderlake.operators.quality import STAGE_LIMITS, enforce_stage, gate_report
 from orderlake.plans import compaction, erasure, layers, recovery, retention
 from orderlake.plans.health import health_report
 from orderlake.plans.incremental import refresh_incrementally
@@ -38,6 +38,8 @@ STREAM_JOBS = {
     "stuck-orders": alerts.stuck_orders,
     "quality-alerts": alerts.quality_alerts,
 }
+# Set apart from a crash (1) and a usage error (2), as trying again would not help.
+BAD_DATA_STATUS = 3
 _ROWS_SHOWN = 50
 
 
@@ -57,7 +59,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
         options.command(spark, options)
     except DataError as error:
         print(f"orderlake: {error}", file=sys.stderr)
-        return 1
+        return BAD_DATA_STATUS
     return 0
 
 
@@ -73,7 +75,10 @@ def _increment(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check silver, check gold against it, and check that gold is fresh."""
-    checks.enforce(health_report(Lakehouse(spark, options.lake), datetime.now(UTC)))
+    lake = Lakehouse(spark, options.lake)
+    checks.enforce(health_report(lake, datetime.now(UTC)))
+    if options.stage:
+        enforce_stage(gate_report(lake.silver.read()), options.stage)
     print("all checks passed")
 
 
@@ -183,7 +188,7 @@ _ARGUMENTS = {
     "name": {"type": _named_query, "help": "module and function, such as revenue.revenue_report"},
     "data_dir": {"help": "the folder of exported tables"},
     "--run-id": {"default": MANUAL_RUN, "help": "the name of this run in the run log"},
-    "--stage": {"choices": STAGE_LIMITS, "help": "quarantine bad orders, up to this stage's limit"},
+    "--stage": {"choices": STAGE_LIMITS, "help": "apply this stage's limit for bad orders"},
     "--retries": {"type": int, "default": DEFAULT_RETRY.retries},
     "--retry-pause": {"type": float, "default": DEFAULT_RETRY.pause_seconds, "metavar": "SECONDS"},
     "--step-timeout": {"type": float, "metavar": "SECONDS"},
@@ -194,7 +199,7 @@ _RUN_OPTIONS = ("--run-id", "--stage", "--retries", "--retry-pause", "--step-tim
 _COMMANDS = {
     "refresh": (_refresh, ("landing", "lake", *_RUN_OPTIONS)),
     "increment": (_increment, ("landing", "lake", *_RUN_OPTIONS)),
-    "check": (_check, ("lake",)),
+    "check": (_check, ("lake", "--stage")),
     "signals": (_signals, ("lake", "--run-id")),
     "history": (_history, ("lake", "--run-id")),
     "restore": (_restore, ("lake", "batch", "--run-id")),

@@ -66,7 +66,9 @@ def score(features: DataFrame, model_path: str) -> DataFrame:
         name: F.lit([surprise[name, index] for index in range(_BINS)])[trait_bin]
         for name, trait_bin in _trait_bins().items()
     }
-    ranked = [F.struct(part.alias("bits"), F.lit(name).alias("trait")) for name, part in parts.items()]
+    ranked = [
+        F.struct(part.alias("bits"), F.lit(name).alias("trait")) for name, part in parts.items()
+    ]
     return features.select(
         "order_id",
         sum(parts.values()).alias("anomaly_score"),

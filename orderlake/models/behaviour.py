@@ -32,6 +32,7 @@ def order_features(current: DataFrame) -> DataFrame:
 
     The features are doubles, 0 where the order lacks the card, customer or amount in question.
     ``card_familiarity`` is the share of the customer's orders that were paid with this card.
+    The orders are read several times, so they should be a stored table.
     """
     orders = current.dropna(subset=["order_id", "order_ts"]).select(
         "order_id",

@@ -34,10 +34,12 @@ class Factor:
 
 
 def zone_level() -> Column:
+    """The zone, with its spellings in other case or padding counted as one."""
     return F.lower(F.trim("zone"))
 
 
 def hour_level() -> Column:
+    """The UTC hour in which the order was made."""
     return hour_of_day("order_ts")
 
 

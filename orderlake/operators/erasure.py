@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.identity import account_identifier, email_identifier, identifiers
-from orderlake.operators import graph
+from orderlake.operators.search import nearest_seeds
 from orderlake.operators.skew import HotKeys, salted_join
 from orderlake.operators.versions import identified
 from orderlake.session import fits_broadcast
@@ -74,7 +74,7 @@ def identity_closure(messages: DataFrame, requests: DataFrame) -> DataFrame:
     own = requests.select(account_identifier(), account, F.lit(0)).dropna()
     users = salted_join(links, requests.select(email).distinct(), ["hub"], "left_semi")
     seeds = own.union(users.select("hub", "member", F.lit(1))).toDF("identifier", "member", "label")
-    reached = graph.nearest_seeds(links, seeds, ["identifier"])
+    reached = nearest_seeds(links, seeds, ["identifier"])
 
     named = requests.select("request_id", F.explode(identifiers()).alias("identifier"))
     # A hop is two links: account to email to account.

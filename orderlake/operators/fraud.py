@@ -28,6 +28,7 @@ class FraudRules:
     min_refund_share: float = 0.5
 
     def window_start(self) -> Column:
+        """The start of the window that an order falls into."""
         return period_start("order_ts", self.window_seconds).alias("window_start")
 
 

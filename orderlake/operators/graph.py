@@ -8,7 +8,6 @@ The links are read several times, so they should be stored too.
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,33 +45,6 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return salted_join(labelled, groups, ["label"]).select("member", "group_id", "members", "hubs")
 
 
-def nearest_seeds(links: DataFrame, seeds: DataFrame, search: Sequence[str] = ()) -> DataFrame:
-    """Breadth-first search from ``seeds``, rows of a ``member`` and a ``label``, to any depth.
-
-    Gives every member reached, its fewest ``hops`` to a seed, and the least ``label`` among the
-    seeds at that distance. Seeds that differ in the ``search`` columns are searched independently.
-    """
-
-    def least_label(rows: DataFrame, node: str) -> DataFrame:
-        return rows.groupBy(*search, node).agg(F.min("label").alias("label"))
-
-    levels = Scratch(links.sparkSession, "search-levels")
-    with Scratch(links.sparkSession, "search") as scratch:
-        bridges = scratch.keep(salted_join(links, _shared_hubs(links), ["hub"], "left_semi"))
-        hot = HotKeys(bridges, ["member"], ["hub"])
-        candidates, last_levels = least_label(seeds, "member"), []
-        for hops in count():
-            frontier, size = levels.keep_counted(candidates.withColumn("hops", F.lit(hops)))
-            if not size:
-                return levels.all_kept(frontier.schema)
-            hubs = least_label(hot.join(bridges, frontier, ["member"]), "hub")
-            reached = least_label(hot.join(bridges, hubs, ["hub"]), "member")
-            # Links run both ways, so a step can only lead back into the last two levels.
-            last_levels = [*last_levels[-1:], frontier]
-            known = reduce(DataFrame.unionByName, last_levels)
-            candidates = reached.join(known, [*search, "member"], "left_anti")
-
-
 def propagate(links: DataFrame, sources: DataFrame, passes: int, own_weight: float) -> DataFrame:
     """Spread a ``score`` from ``sources``, distinct members whose ``base`` is 1 instead of 0.
 
@@ -104,13 +76,14 @@ def propagate(links: DataFrame, sources: DataFrame, passes: int, own_weight: flo
         return materialize(final.select("member", "base", F.nvl("score", "base").alias("score")))
 
 
-def _shared_hubs(links: DataFrame) -> DataFrame:
+def shared_hubs(links: DataFrame) -> DataFrame:
+    """The hubs with more than one member, marked as ``shared``."""
     return links.groupBy("hub").agg((F.count("*") > 1).alias("shared")).where("shared")
 
 
 def _fold_own_hubs(links: DataFrame, hot: HotKeys) -> DataFrame:
     """The links with a ``weight``. A member's unshared hubs only echo it, so they fold into one."""
-    marked = hot.join(links, _shared_hubs(links), ["hub"], "left").fillna(False, ["shared"])
+    marked = hot.join(links, shared_hubs(links), ["hub"], "left").fillna(False, ["shared"])
     return (
         marked.groupBy("member", "shared", F.when(F.col("shared"), F.col("hub")))
         .agg(F.min("hub").alias("hub"), F.count("*").alias("weight"))

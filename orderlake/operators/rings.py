@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import graph
 from orderlake.operators.fraud import verdicts
+from orderlake.operators.search import nearest_seeds
 from orderlake.sources.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def card_rings(current: DataFrame) -> DataFrame:
 def exposure_hops(current: DataFrame, reviews: DataFrame) -> DataFrame:
     """Customers connected to confirmed fraud, with the distance to the nearest such customer."""
     seeds = _confirmed_fraudsters(current, reviews).withColumn("label", F.col("member"))
-    reached = graph.nearest_seeds(_card_links(current), seeds)
+    reached = nearest_seeds(_card_links(current), seeds)
     return reached.select("member", "hops", "label").toDF("customer_id", "hops", "nearest_source")
 
 

@@ -17,7 +17,7 @@ RETENTION = timedelta(days=30)
 def retention_report(
     landing: Landing, commits: DataFrame, as_of: datetime, retention: timedelta = RETENTION
 ) -> DataFrame:
-    """Each landed batch's size and ``state``: kept, expired, or held because it was never loaded."""
+    """Each landed batch's size and ``state``: kept, expired, or held if it was never loaded."""
     sizes = (
         landing.read_lines()
         .groupBy("batch")

@@ -96,8 +96,8 @@ FROM hits WHERE hit GROUP BY ALL
 
 def fraud_shared_card_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose card had five or more customers in the ten minutes up to the order."""
-    orders = inputs.stored_current(spark, data_dir, "order_id", "customer_id", "card_id", "order_ts")
-    return fraud.shared_cards_rolling(orders)
+    columns = ("order_id", "customer_id", "card_id", "order_ts")
+    return fraud.shared_cards_rolling(inputs.stored_current(spark, data_dir, *columns))
 
 
 FRAUD_SHARED_CARD_ROLLING_SQL = f"""
@@ -176,9 +176,9 @@ def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_RISK_PROFILE_SQL = f"""
 WITH {sql.CURRENT}, described AS (
     SELECT *, count(DISTINCT customer_id) OVER (PARTITION BY card_id) AS card_users,
-        {sql.seconds("order_ts")}
-            - {sql.seconds("lag(order_ts) OVER (PARTITION BY customer_id ORDER BY order_ts)")} AS gap
+        {sql.seconds("order_ts")} - {sql.seconds("lag(order_ts) OVER in_order")} AS gap
     FROM current_orders WHERE customer_id IS NOT NULL
+    WINDOW in_order AS (PARTITION BY customer_id ORDER BY order_ts)
 )
 SELECT customer_id, count(*) AS orders, count(*) FILTER (status = 'refunded') AS refunds,
     {sql.total("sum(amount) FILTER (status = 'delivered')")} AS delivered_amount,

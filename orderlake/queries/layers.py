@@ -61,7 +61,10 @@ GOLD_DAILY_REVENUE_SQL = f"WITH {sql.STORED} FROM {sql.revenue('stored')}"
 
 
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checks on two candidates for silver: a restored backup, and bronze given by mistake."""
+    """The checks on two candidates for silver: a restored backup, and bronze given by mistake.
+
+    The report is returned even if checks fail; ``checks.enforce`` raises one error for them all.
+    """
 
     def report(name: str) -> DataFrame:
         rows = exported_table(spark, data_dir, name).read_as_stored()

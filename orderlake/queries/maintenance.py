@@ -93,7 +93,9 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted.read()
 
 
-COMPACT_TABLE_SQL = f"SELECT * REPLACE ({sql.utc('ingested_at')} AS ingested_at) FROM order_messages"
+COMPACT_TABLE_SQL = f"""
+SELECT * REPLACE ({sql.utc("ingested_at")} AS ingested_at) FROM order_messages
+"""
 
 
 def compaction_gain(spark: SparkSession, data_dir: str) -> DataFrame:

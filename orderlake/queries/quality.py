@@ -37,7 +37,10 @@ FROM current_orders WHERE {sql.IS_BAD}
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the share of bad orders is within the limit of each release stage."""
+    """Whether the share of bad orders is within the limit of each release stage.
+
+    The report is returned even if a stage fails; ``quality.enforce_stage`` raises the error.
+    """
     return quality.gate_report(inputs.current(spark, data_dir))
 
 

@@ -1,6 +1,8 @@
 """Pieces of DuckDB SQL that the ``_SQL`` constants share. Instants are plain UTC timestamps."""
 
-FIELDS = "order_id, customer_id, customer_email, card_id, zone, amount, status, order_ts, updated_at"
+FIELDS = (
+    "order_id, customer_id, customer_email, card_id, zone, amount, status, order_ts, updated_at"
+)
 ORDER_FIELDS = "order_id, customer_id, card_id, zone, amount, status, order_ts, updated_at"
 
 _TIE_BREAK = "batch, amount, customer_id, card_id, zone, status, order_ts"
@@ -17,10 +19,12 @@ WINDOW_START = "time_bucket(INTERVAL 10 MINUTE, order_ts)"
 
 
 def utc(column: str) -> str:
+    """A stored instant as a plain timestamp."""
     return f"({column} AT TIME ZONE 'UTC')"
 
 
 def instant(text: str) -> str:
+    """ISO 8601 text as a timestamp, or null."""
     day, time = r"\d{4}-\d\d-\d\d", r"[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?"
     return f"""CASE
         WHEN regexp_full_match(trim({text}), '{day}({time})?')
@@ -31,22 +35,27 @@ def instant(text: str) -> str:
 
 
 def money(value: str) -> str:
+    """A double as cents, or null. Going through text rounds from its shortest decimal form."""
     return f"TRY_CAST(CAST({value} AS VARCHAR) AS DECIMAL(10, 2))"
 
 
 def total(expression: str) -> str:
+    """A sum of money, in the type that Spark gives it."""
     return f"CAST({expression} AS DECIMAL(20, 2))"
 
 
 def seconds(timestamp: str) -> str:
+    """A timestamp cut to whole seconds since the epoch."""
     return f"CAST(floor(epoch({timestamp})) AS BIGINT)"
 
 
 def batch_time(batch: str) -> str:
+    """The time that a batch id names, or null."""
     return f"try_strptime({batch}, '%Y%m%dT%H%M%SZ')"
 
 
 def converted(messages: str) -> str:
+    """A table shaped like bronze, with typed values and without the email."""
     return f"""(
     SELECT order_id, customer_id, card_id, zone, {money("amount")} AS amount, status,
         {instant("order_ts")} AS order_ts, {instant("updated_at")} AS updated_at,
@@ -56,6 +65,7 @@ def converted(messages: str) -> str:
 
 
 def latest(versions: str) -> str:
+    """The latest version of each order."""
     return f"""(
     SELECT * FROM {versions}
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {NEWEST_FIRST}, source_file DESC) = 1
@@ -63,6 +73,7 @@ def latest(versions: str) -> str:
 
 
 def revenue(orders: str) -> str:
+    """Delivered orders and revenue by day and zone."""
     return f"""(
     SELECT CAST(order_ts AS DATE) AS order_date, zone, count(*) AS orders,
         {total("sum(amount)")} AS revenue

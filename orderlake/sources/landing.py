@@ -144,4 +144,4 @@ class Landing:
 
     def _require_folder(self) -> None:
         if not self.lines.exists():
-            raise FileNotFoundError(self.path)
+            raise FileNotFoundError(f"there is no landing area at {self.path}")

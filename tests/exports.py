@@ -53,7 +53,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "stored_orders": stored + stored[:5],
         "fraud_reviews": [_review(draw, number) for number in range(90)],
         "erasure_requests": [(n, *person, at()) for n, person in enumerate([*people, *people[:1]])],
-        "batch_commits": [(name, "run", at()) for name in (batch(-9), batch(1), batch(1), batch(20))],
+        "batch_commits": [(batch(number), "run", at()) for number in (-9, 1, 1, 20)],
         "run_log": log + log[:5],
     }
 

@@ -30,7 +30,7 @@ def test_a_lakehouse_is_loaded_repaired_and_erased(spark, orderlake, landing, la
     assert orderlake("expired", landing.path, lake.root) == f"{landing.path}/batch={batch(1)}\n"
 
     lake.gold.replace(lake.gold.read().limit(0))
-    assert "agrees_with_orders" in orderlake("check", lake.root, status=1)
+    assert "agrees_with_orders" in orderlake("check", lake.root, status=3)
     assert "27.00" in orderlake("backfill", lake.root, day(0), day(1))
     orderlake("check", lake.root)
 
@@ -46,9 +46,10 @@ def test_a_lakehouse_is_loaded_repaired_and_erased(spark, orderlake, landing, la
 def test_each_stage_has_its_own_limit(orderlake, landing, lake):
     land(landing, batch(1), *(line(f"o{number}") for number in range(9)), line("bad", amount=None))
     refresh = ("refresh", landing.path, lake.root, "--stage")
-    assert "over the limit of 1%" in orderlake(*refresh, "prod", status=1)
+    assert "over the limit of 1%" in orderlake(*refresh, "prod", status=3)
     orderlake(*refresh, "dev")
     assert values(lake.gold.read(), "orders") == [9]
+    assert "test: 10.00%" in orderlake("check", lake.root, "--stage", "test", status=3)
 
 
 def test_a_stream_can_stop_when_it_has_caught_up(orderlake, landing, lake, tmp_path):

@@ -20,8 +20,9 @@ def ring(card: str, *seconds: float) -> list[dict]:
 def refunder(customer: str, refunds: int, deliveries: int) -> list[dict]:
     """A customer's orders, an hour apart."""
     statuses = ["refunded"] * refunds + ["delivered"] * deliveries
+    in_cash = {"customer_id": customer, "card_id": None}
     return [
-        order(f"{customer}{n}", customer_id=customer, card_id=None, status=status, order_ts=at(hours=n))
+        order(f"{customer}{n}", status=status, order_ts=at(hours=n), **in_cash)
         for n, status in enumerate(statuses)
     ]
 

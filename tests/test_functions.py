@@ -104,7 +104,7 @@ def test_a_window_includes_its_start_and_excludes_its_end(spark):
 
 def test_durations_cut_each_end_to_whole_seconds(spark):
     start = F.lit(at(seconds=0.9))
-    assert apply(spark, lambda end: seconds_between(start, end), "timestamp", [at(seconds=1)]) == [1]
+    assert_gives(spark, lambda end: seconds_between(start, end), "timestamp", {at(seconds=1): 1})
 
 
 def test_emails_are_found_and_masked_exactly_where_the_plain_pattern_matches(spark):

@@ -12,10 +12,13 @@ from tests.builders import NOON, at, message
 from tests.comparison import assert_rows
 
 
-def tangled_links() -> list[tuple]:
+def tangled_links(chain_length: int) -> list[tuple]:
     """Customers with their cards: a chain, a busy card, a busy customer, a tangle and oddities."""
     draw = random.Random(0)
-    chain = [(f"chain{n + end}", f"joint{n}") for n in range(7) for end in (0, 1)]
+    chain = [(f"chain{n + end}", f"joint{n}") for n in range(chain_length) for end in (0, 1)]
+    # Branches and bypasses. With a fraudster at each end, the middle is equally far from both.
+    chain += [(f"side{n}", f"joint{n + end}") for n in range(0, chain_length, 3) for end in (0, 1)]
+    chain += [(customer, "last") for customer in (f"chain{chain_length}", "Far")]
     voucher = [(f"v{n}", "voucher") for n in range(25)]
     guest = [("guest", card) for card in ("voucher", *(f"own{n}" for n in range(15)))]
     tangle = [(f"t{draw.randrange(40)}", f"k{draw.randrange(40)}") for _ in range(45)]
@@ -23,8 +26,7 @@ def tangled_links() -> list[tuple]:
     return chain + voucher + guest + tangle + odd + chain[:3]
 
 
-LINKS = tangled_links()
-FRAUDSTERS = {"chain0", "v3", "v17", "t5", "t20", "Z", "cash"}
+FRAUDSTERS = {"chain0", "Far", "v3", "v17", "t5", "t20", "Z", "cash"}
 # Accounts and email addresses, made up from the same names.
 REQUESTS = [
     *(("chain0", None), (None, " JOINT3 "), ("chain7", "joint0"), ("guest", "k1"), ("guest", None)),
@@ -32,10 +34,19 @@ REQUESTS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def export(spark, tmp_path_factory) -> str:
+@pytest.fixture(params=["long chain", "at_scale"])
+def links(request) -> list[tuple]:
+    """A chain that is searched to its end in one task, or one that counts as too large for that."""
+    if request.param == "long chain":
+        return tangled_links(301)
+    request.getfixturevalue("at_scale")
+    return tangled_links(15)
+
+
+@pytest.fixture
+def export(spark, links, tmp_path) -> str:
     messages, reviews = [], []
-    for number, (customer, card) in enumerate(LINKS):
+    for number, (customer, card) in enumerate(links):
         name, guilty = f"o{number}", customer in FRAUDSTERS
         messages.append(message(name, customer_id=customer, card_id=card, customer_email=card))
         # An outdated version and an overturned verdict, neither of which may count.
@@ -46,7 +57,7 @@ def export(spark, tmp_path_factory) -> str:
         "fraud_reviews": [(number, *review) for number, review in enumerate(reviews)],
         "erasure_requests": [(number, *person, NOON) for number, person in enumerate(REQUESTS)],
     }
-    return exports.write(tmp_path_factory.mktemp("graph"), tables)
+    return exports.write(tmp_path, tables)
 
 
 def neighbours(links) -> dict[tuple, set]:
@@ -70,8 +81,8 @@ def distances(graph: dict, start: tuple, kind: str = "member") -> dict[str, int]
     return {name: links for (its_kind, name), links in found.items() if its_kind == kind}
 
 
-def test_rings_are_the_connected_groups(spark, export, either_scale):
-    graph, expected = neighbours(LINKS), []
+def test_rings_are_the_connected_groups(spark, export, links):
+    graph, expected = neighbours(links), []
     for node in graph:
         if node[0] == "member":
             customers, cards = distances(graph, node), distances(graph, node, "hub")
@@ -79,28 +90,17 @@ def test_rings_are_the_connected_groups(spark, export, either_scale):
     assert_rows(rings.fraud_ring_components(spark, export), expected)
 
 
-def test_a_long_chain_is_one_ring(spark, tmp_path):
-    length = 600
-    messages = [
-        message(f"o{n}-{end}", customer_id=f"c{n + end:03d}", card_id=f"k{n}")
-        for n in range(length - 1)
-        for end in (0, 1)
-    ]
-    found = rings.fraud_ring_components(spark, exports.write(tmp_path, {"order_messages": messages}))
-    assert_rows(found, [(f"c{n:03d}", "c000", length, length - 1) for n in range(length)])
-
-
-def test_exposure_is_the_distance_to_the_nearest_fraudster(spark, export, either_scale):
+def test_exposure_is_the_distance_to_the_nearest_fraudster(spark, export, links):
     options = defaultdict(list)
     for source in FRAUDSTERS:
-        for customer, links in distances(neighbours(LINKS), ("member", source)).items():
-            options[customer].append((links // 2, source))
+        for customer, length in distances(neighbours(links), ("member", source)).items():
+            options[customer].append((length // 2, source))
     expected = [(customer, *min(found)) for customer, found in options.items()]
     assert_rows(rings.fraud_exposure_hops(spark, export), expected)
 
 
-def test_risk_spreads_as_in_ten_plain_passes(spark, export, either_scale):
-    graph = neighbours(LINKS)
+def test_risk_spreads_as_in_ten_plain_passes(spark, export, links):
+    graph = neighbours(links)
     base = {node: float(node[1] in FRAUDSTERS) for node in graph if node[0] == "member"}
     risk = base
     for _ in range(10):
@@ -109,16 +109,17 @@ def test_risk_spreads_as_in_ten_plain_passes(spark, export, either_scale):
 
     found = rings.fraud_risk_propagation(spark, export).collect()
     assert len(found) == len(risk)
-    assert {("member", row.customer_id): row.risk for row in found} == pytest.approx(risk, abs=1e-12)
+    scores = {("member", row.customer_id): row.risk for row in found}
+    assert scores == pytest.approx(risk, abs=1e-12)
     assert all(row.confirmed == (row.customer_id in FRAUDSTERS) for row in found)
 
 
-def test_each_request_reaches_its_accounts_by_the_fewest_links(spark, export, either_scale):
-    graph = neighbours((account or None, email or None) for account, email in LINKS)
+def test_each_request_reaches_its_accounts_by_the_fewest_links(spark, export, links):
+    graph = neighbours((account or None, email or None) for account, email in links)
     options = defaultdict(list)
     for number, (account, email) in enumerate(REQUESTS):
         for kind, name in (("member", account), ("hub", (email or "").strip().lower())):
-            for customer, links in distances(graph, (kind, name)).items() if name else ():
-                options[number, customer].append(links)
-    expected = [(*reached, min(links)) for reached, links in options.items()]
+            for customer, length in distances(graph, (kind, name)).items() if name else ():
+                options[number, customer].append(length)
+    expected = [(*reached, min(lengths)) for reached, lengths in options.items()]
     assert_rows(privacy.erasure_identity_closure(spark, export), expected)

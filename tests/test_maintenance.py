@@ -74,7 +74,9 @@ def test_compaction_gives_fewer_sorted_files_and_splits_a_hot_order(
     assert record["bytes_after"] == sum(map(len, files_under(compacted.path).values()))
 
 
-def test_a_compaction_that_loses_rows_is_reported(spark, lake, compacted, awkward_export, monkeypatch):
+def test_a_compaction_that_loses_rows_is_reported(
+    spark, lake, compacted, awkward_export, monkeypatch
+):
     lake.bronze.replace(inputs.messages(spark, awkward_export))
     monkeypatch.setattr(Table, "replace", lambda table, rows: table.append(rows.distinct()))
     with pytest.raises(VerificationFailed):
@@ -112,8 +114,8 @@ def test_silver_made_from_any_bronze_passes_its_checks(spark, awkward_export):
 
 
 def test_a_failed_stage_is_named_with_its_share_and_limit(spark):
-    orders = [order(f"o{number}") for number in range(19)] + [order("bad", status=None, amount=None)]
-    report = quality.gate_report(silver(spark, *orders))
+    orders = [order(f"o{number}") for number in range(19)]
+    report = quality.gate_report(silver(spark, *orders, order("bad", status=None, amount=None)))
     quality.enforce_stage(report, "test")
     with pytest.raises(QualityGateFailed, match=r"prod: 5.00% .* limit of 1%"):
         quality.enforce_stage(report, "prod")

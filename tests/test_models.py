@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderlake import schemas
-from orderlake.models import anomalies, behaviour, delivery_time, forecast, refunds
+from orderlake.models import anomalies, behaviour, delivery_time, forecast, fraud_score, refunds
 from orderlake.models.metrics import ranking_quality
 from orderlake.operators.versions import to_versions
 from orderlake.queries import predictions, sql
@@ -32,7 +32,8 @@ def auc(scored: list[tuple[float, bool]]) -> float:
 
 def against_verdicts(scores: dict[str, float], export: str) -> float:
     verdicts = run_sql(f"WITH {sql.VERDICTS} FROM verdicts", export).to_pylist()
-    return auc([(scores[row["order_id"]], row["is_fraud"]) for row in verdicts if row["order_id"] in scores])
+    is_fraud = dict(row.values() for row in verdicts)
+    return auc([(scores[name], is_fraud[name]) for name in scores.keys() & is_fraud.keys()])
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +58,19 @@ def test_verdicts_on_scored_orders_change_no_fraud_score(
     assert_rows(predictions.fraud_order_model(spark, str(tmp_path)), fraud_scores)
 
 
+def test_a_stored_fraud_model_scores_other_orders_and_records_how_well(spark, tmp_path):
+    amounts = {f"o{number}": 900 if number % 2 else 20 for number in range(60)}
+    orders = silver(spark, *(order(name, amount=Decimal(value)) for name, value in amounts.items()))
+    verdicts = [(n, name, value > 20, at()) for n, (name, value) in enumerate(amounts.items())]
+    reviews = frame(spark, schemas.FRAUD_REVIEWS, verdicts)
+    features, path = behaviour.order_features(orders), f"{tmp_path}/model"
+
+    fraud_score.train(features.where("length(order_id) = 3"), reviews, path)
+    held_out = fraud_score.score(features.where("length(order_id) = 2"), path)
+    fraud_score.record_quality(held_out, reviews, path)
+    assert_rows(fraud_score.quality_log(spark, path).read().drop("measured_at"), [(5, 5, 1.0)])
+
+
 def test_refund_probabilities_rank_and_match_the_refunded_share(spark, medium_export):
     scored = [row[1:] for row in tuples(predictions.refund_risk_model(spark, medium_export))]
     probability, share = np.mean(scored, axis=0)
@@ -108,8 +122,8 @@ def test_the_forecast_learns_the_week_and_ignores_typos_closed_zones_and_the_fut
 
 
 def test_anomaly_scores_find_fraud_without_having_seen_a_verdict(spark, medium_export):
-    scores = {row[0]: row[1] for row in tuples(predictions.order_anomaly_scores(spark, medium_export))}
-    assert against_verdicts(scores, medium_export) >= 0.75
+    scores = predictions.order_anomaly_scores(spark, medium_export).drop("main_reason")
+    assert against_verdicts(dict(tuples(scores)), medium_export) >= 0.75
 
 
 def test_an_anomaly_comes_with_its_main_reason(spark, tmp_path):

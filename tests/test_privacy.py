@@ -124,7 +124,8 @@ def test_a_view_with_restricted_or_unclassified_columns_is_refused(spark):
 
 def test_masking_removes_the_leaks_that_the_scan_finds(spark):
     leaky = bronze(spark, message("a", zone="ring ann@example.com", card_id="bob@example.org"))
-    assert values(privacy.scan_for_emails(leaky).where("leak"), "column_name") == ["card_id", "zone"]
+    leaks = privacy.scan_for_emails(leaky).where("leak")
+    assert values(leaks, "column_name") == ["card_id", "zone"]
     masked = privacy.without_emails(leaky)
     assert not any(values(privacy.scan_for_emails(masked), "hits"))
     assert records(masked)[0]["zone"] == "ring <email>"

@@ -69,13 +69,15 @@ def test_failed_checks_are_all_named_and_keep_the_last_good_report(run, lake, mo
         return versions.to_versions(bronze).withColumn("customer_email", F.lit("ann@example.com"))
 
     monkeypatch.setattr(versions, "to_silver", careless)
-    with pytest.raises(ChecksFailed, match=r"one_row_per_order_id \(violations: 2\), no_pii_column"):
+    both = r"one_row_per_order_id \(violations: 2\), no_pii_column"
+    with pytest.raises(ChecksFailed, match=both):
         run()
     assert files_under(lake.gold.path) == report
 
 
 def test_the_gate_passes_at_its_limit_and_fails_beyond(run, landing, lake):
-    broken_refund = line("b", status="refunded", amount=-1.0, customer_id=None, updated_at=at(days=1))
+    faults = {"amount": -1.0, "customer_id": None}
+    broken_refund = line("b", status="refunded", updated_at=at(days=1), **faults)
     land(landing, batch(3), broken_refund, line("d", status="placed"))
     run(max_bad_pct=25)
     assert_rows(lake.gold.read(), [(day(0), "North", 1, Decimal(20))])
@@ -120,7 +122,8 @@ def test_a_step_is_cancelled_even_if_its_time_runs_out_between_jobs(spark):
 def test_the_log_reads_correctly_after_a_restart_and_a_rerun(spark, awkward_export):
     counts = f"""
         WITH {sql.LANDED_SILVER}
-        SELECT 'bronze' AS step, count(*) FROM landed UNION ALL SELECT 'silver', count(*) FROM silver
+        SELECT 'bronze' AS step, count(*) FROM landed
+        UNION ALL SELECT 'silver', count(*) FROM silver
     """
     steps = sorted(tuple(row.values()) for row in run_sql(counts, awkward_export).to_pylist())
     log = refresh_restart(spark, awkward_export).orderBy("logged_at")

@@ -46,7 +46,9 @@ JOBS = [
 ]
 
 
-@pytest.mark.parametrize(("job", "table", "columns", "expected"), JOBS, ids=[job[1] for job in JOBS])
+@pytest.mark.parametrize(
+    ("job", "table", "columns", "expected"), JOBS, ids=[case[0].__name__ for case in JOBS]
+)
 def test_a_job_that_dies_after_storing_a_portion_resumes_without_repeats(
     landing, lake, catch_up, job, table, columns, expected
 ):
