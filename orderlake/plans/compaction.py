@@ -17,6 +17,8 @@ from orderlake.sources.frames import one_row
 from orderlake.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Several row groups to a file let a lookup skip most of it, and let several tasks share it.
+_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024)}
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def compact(
     order = [target.partitioning.name, sort_by] if target.partitioning else [sort_by]
     # Ranges over the sort key alone would put a hot key, however large, into one file.
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    target.replace(
+    target.with_options(_ROW_GROUPS).replace(
         rows.withColumn("_origin", origin)
         .repartitionByRange(max(1, math.ceil(before.bytes / target_file_bytes)), *order, "_origin")
         .drop("_origin")

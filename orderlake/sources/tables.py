@@ -2,6 +2,7 @@
 
 import dataclasses
 from collections.abc import Collection, Mapping
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,6 +40,10 @@ class Table:
         """The declared columns or, without a declared schema, the stored ones."""
         return column_names(self.schema) if self.schema else tuple(self.read().columns)
 
+    def with_options(self, options: Mapping[str, str]) -> Self:
+        """The same table, with further options for its file format."""
+        return dataclasses.replace(self, options={**self.options, **options})
+
     def exists(self) -> bool:
         """Whether the table has ever been written."""
         return Files(self.spark, self.path).exists(self.path)
