@@ -32,10 +32,12 @@ def _gold_totals() -> list[Column]:
     ]
 
 
-def daily_revenue(current: DataFrame, time_zone: str = "UTC") -> DataFrame:
+def daily_revenue(
+    current: DataFrame, dimensions: Sequence[str] = ("zone",), time_zone: str = "UTC"
+) -> DataFrame:
     """Gold: delivered orders and their revenue by day and zone. Null keys form groups."""
     delivered = with_status(current, "delivered")
-    return delivered.groupBy(order_date(time_zone), "zone").agg(*_order_totals())
+    return delivered.groupBy(order_date(time_zone), *dimensions).agg(*_order_totals())
 
 
 def local_day_revenue(current: DataFrame, time_zone: str) -> DataFrame:

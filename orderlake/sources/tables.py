@@ -37,8 +37,8 @@ class Table:
 
     @property
     def columns(self) -> tuple[str, ...]:
-        """The declared columns or, without a declared schema, the stored ones."""
-        return column_names(self.schema) if self.schema else tuple(self.read().columns)
+        """The declared columns; none for a table that has no declared schema."""
+        return column_names(self.schema or "")
 
     def with_options(self, options: Mapping[str, str]) -> Self:
         """The same table, with further options for its file format."""

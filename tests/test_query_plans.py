@@ -8,7 +8,7 @@ from orderlake.operators.revenue import daily_revenue
 from orderlake.operators.versions import to_silver
 from orderlake.queries import feed, fraud, inputs, lifecycle, maintenance, monitoring, revenue
 from orderlake.sources.exports import read_export
-from tests.builders import batch, land, line
+from tests.builders import batch, bronze, land, line, message
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -48,6 +48,12 @@ def test_bronze_parses_each_line_once_without_a_shuffle(landing, plan_of):
     assert plan.count("from_json") == 1
 
 
+def test_a_filter_on_the_batch_prunes_the_folders_of_bronze(spark, lake, plan_of):
+    lake.bronze.replace(bronze(spark, message("a")))
+    plan = plan_of(lake.bronze.read().where(f"batch <= '{batch(1)}'"))
+    assert re.search(f"PartitionFilters: .*{batch(1)}", plan)
+
+
 @pytest.mark.parametrize(
     ("query", "scans", "shuffles"),
     [

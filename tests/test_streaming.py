@@ -1,6 +1,7 @@
 """Streaming jobs keep their tables current, and a portion delivered twice changes nothing."""
 
 import os
+from datetime import timedelta
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from orderlake.streaming import alerts, orders
 from orderlake.streaming.job import MAX_BYTES_PER_PORTION
 from tests.builders import NOON, at, batch, day, land, line
-from tests.comparison import assert_rows, values
+from tests.comparison import assert_rows, tuples, values
 from tests.failures import failing_writes
 
 
@@ -107,6 +108,19 @@ def test_a_stuck_order_is_reported_once_due_and_withdrawn_by_a_late_message(
     assert alerts_after(300, line("slow", updated_at=at(minutes=75))) == []
 
 
+@pytest.mark.parametrize(("max_delay", "oldest_hour"), [(None, 2), (timedelta(days=5), 1)])
+def test_only_a_maximum_delay_makes_a_message_too_late(
+    landing, lake, catch_up, max_delay, oldest_hour
+):
+    job = partial(alerts.zone_activity, max_delay=max_delay)
+    land(landing, batch(1), *(line(f"a{n}", updated_at=at(days=n)) for n in (0, 5, 10, 900_000)))
+    catch_up(job)
+    land(landing, batch(2), *(line(f"b{n}", updated_at=at(days=n)) for n in (0, 5)))
+    catch_up(job)
+    hours = dict(tuples(lake.zone_activity.read().select("hour_start", "delivered")))
+    assert [hours[at(days=n)] for n in (0, 5, 10)] == [oldest_hour, 2, 1]
+
+
 def test_bad_messages_are_set_aside_and_alert_beyond_a_tenth(landing, lake, catch_up):
     land(landing, batch(1), *burst(0, 1, 2, 3), line("bad", amount=None, status="lost"))
     catch_up(alerts.quality_alerts)
