@@ -1,8 +1,6 @@
 """One strict reading of a landed line, shared by loading, auditing and erasing."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The JSON type behind each Spark type that a variant can have. All others are numbers.
@@ -15,29 +13,26 @@ _JSON_TYPES = {
 }
 
 
-def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` for a costly value, which Spark would compute again in each branch."""
-    return F.transform(F.array(value), use)[0]
-
-
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or only white space."""
-    return ~line.rlike(r"\S")
+    return ~(line.startswith("{") | line.rlike(r"\S"))
 
 
-def parse_object(line: Column, data_type: str) -> Column:
-    """The line as a struct or map of ``data_type``, or null unless it is one JSON object.
+def with_parsed(lines: DataFrame, data_type: str) -> DataFrame:
+    """Add ``parsed``: the ``line_text`` as a struct or map, or null unless it is one JSON object.
 
     A field of the wrong type becomes null and the others stay. Spark's parser stops at the end
     of the first value, which would let two messages glued onto one line pass for one. Parsing the
     line inside an envelope exposes that: the closing field is reached only if nothing trails.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"line":'), line, F.lit(',"closed":true}')),
+        F.concat(F.lit('{"line":'), "line_text", F.lit(',"closed":true}')),
         f"line {data_type}, closed boolean",
         {"allowSingleQuotes": "false"},
     )
-    return evaluate_once(envelope, lambda parsed: F.when(parsed["closed"], parsed["line"]))
+    # In a single expression, each use of the envelope would parse the line again.
+    opened = F.when(F.col("parsed.closed"), F.col("parsed.line"))
+    return lines.withColumn("parsed", envelope).withColumn("parsed", opened)
 
 
 def json_type(value: Column) -> Column:

@@ -13,7 +13,7 @@ from orderlake.operators.versions import to_silver
 from orderlake.plans import layers
 from orderlake.sources.frames import no_rows, one_row
 from orderlake.sources.lakehouse import MANUAL_RUN, Lakehouse
-from orderlake.sources.landing import Landing, parsed_message
+from orderlake.sources.landing import Landing, with_message
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.tables import Table
 
@@ -55,9 +55,9 @@ def erase_from_landing(landing: Landing, requests: DataFrame) -> None:
     exact text, and folders with nothing to erase keep their files.
     """
     with Scratch(landing.spark, "landing-erasure") as scratch:
-        parsed = landing.read_lines().withColumn("message", parsed_message())
-        fields = [F.col("message")[name].alias(name) for name in _IDENTIFYING]
-        readable = F.col("message").isNotNull().alias("readable")
+        parsed = with_message(landing.read_lines())
+        fields = [F.col("parsed")[name].alias(name) for name in _IDENTIFYING]
+        readable = F.col("parsed").isNotNull().alias("readable")
         lines = scratch.keep(parsed.select("batch", "line_text", readable, *fields))
         targets = ErasureTargets(lines, requests, scratch)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.functions.json_lines import is_blank, parse_object
+from orderlake.functions.json_lines import is_blank, with_parsed
 from orderlake.session import shuffle_partitions
 from orderlake.sources.files import Files
 from orderlake.sources.frames import no_rows
@@ -26,9 +26,9 @@ _PARALLEL_RENAMES = 16
 _ANY_FILE_AGE = "36500d"
 
 
-def parsed_message() -> Column:
-    """The nine fields of ``line_text`` as a struct, or null for a broken line."""
-    return parse_object(F.col("line_text"), f"struct<{schemas.MESSAGE}>")
+def with_message(lines: DataFrame) -> DataFrame:
+    """Add ``parsed``: the nine fields of ``line_text`` as a struct, or null for a broken line."""
+    return with_parsed(lines, f"struct<{schemas.MESSAGE}>")
 
 
 def _unescaped(text: Column) -> Column:
@@ -57,13 +57,13 @@ def _source_file() -> Column:
 
 def to_bronze(lines: DataFrame) -> DataFrame:
     """One row per line that is not blank, with its lineage. A broken line gives nine nulls."""
-    parsed = lines.where(~is_blank(F.col("line_text"))).select(
-        parsed_message().alias("message"),
+    # Spark cannot push a later filter below ``inline``, where it would parse the line again.
+    return with_message(lines.where(~is_blank(F.col("line_text")))).select(
+        F.inline_outer(F.array("parsed")),
         "batch",
         "source_file",
         F.current_timestamp().alias("ingested_at"),
     )
-    return parsed.select("message.*", "batch", "source_file", "ingested_at")
 
 
 class Landing:

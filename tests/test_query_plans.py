@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from orderlake.operators.raw_lines import rejected_lines, schema_drift
 from orderlake.operators.revenue import daily_revenue
-from orderlake.operators.versions import to_silver
+from orderlake.operators.versions import to_silver, to_versions
 from orderlake.queries import feed, fraud, inputs, lifecycle, maintenance, monitoring, revenue
 from orderlake.sources.exports import read_export
 from tests.builders import batch, bronze, land, line, message
@@ -41,13 +42,18 @@ def test_gold_reads_four_columns_of_delivered_orders(spark, small_export, plan_o
     assert "struct<zone:string,amount:decimal(10,2),status:string,order_ts:timestamp>" in plan
 
 
-def test_bronze_parses_each_line_once_without_a_shuffle(landing, plan_of):
+def test_landed_lines_are_parsed_once_even_under_a_filter(landing, plan_of):
     land(landing, batch(1), line("a"))
-    plan = plan_of(landing.read())
+    plan = plan_of(to_versions(landing.read()).dropna())
     assert steps(plan, "Exchange") == 0
     assert plan.count("from_json") == 1
 
 
+@pytest.mark.parametrize("audit", [rejected_lines, schema_drift])
+def test_audits_parse_each_line_once(spark, small_export, plan_of, audit):
+    assert plan_of(audit(read_export(spark, small_export, "landing_lines"))).count("from_json") == 1
+
+
 def test_a_filter_on_the_batch_prunes_the_folders_of_bronze(spark, lake, plan_of):
     lake.bronze.replace(bronze(spark, message("a")))
     plan = plan_of(lake.bronze.read().where(f"batch <= '{batch(1)}'"))
