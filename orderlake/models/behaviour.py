@@ -28,13 +28,13 @@ _CUSTOMER_WINDOW = ["customer_id", "window_start"]
 
 
 def order_features(current: DataFrame) -> DataFrame:
-    """``order_id``, ``order_ts`` and the ``FEATURES`` of each dated, named order.
+    """``order_id``, ``order_ts`` and the ``FEATURES`` of each order.
 
-    The features are doubles, 0 where the order lacks the card, customer or amount in question.
+    The features are doubles, 0 where the order lacks the card, customer, time or amount they need.
     ``card_familiarity`` is the share of the customer's orders that were paid with this card.
     The orders are read several times, so they should be a stored table.
     """
-    orders = current.dropna(subset=["order_id", "order_ts"]).select(
+    orders = current.select(
         "order_id",
         "order_ts",
         "customer_id",
@@ -53,11 +53,12 @@ def order_features(current: DataFrame) -> DataFrame:
     described = hot.join(described, customer_bursts, _CUSTOMER_WINDOW, "left")
     described = hot.join(described, _payer_habits(orders), ["payer"], "left")
 
-    has_card, has_customer = F.isnotnull("card_id"), F.isnotnull("customer_id")
+    in_card_window = F.isnotnull("order_ts") & F.isnotnull("card_id")
+    in_customer_window = F.isnotnull("order_ts") & F.isnotnull("customer_id")
     when_alone = {
-        "card_window_orders": has_card,
-        "card_window_customers": has_card & has_customer,
-        "customer_window_orders": has_customer,
+        "card_window_orders": in_card_window,
+        "card_window_customers": in_card_window & in_customer_window,
+        "customer_window_orders": in_customer_window,
     }
     features = [
         F.coalesce(name, when_alone.get(name, F.lit(0)).cast("double")).alias(name)

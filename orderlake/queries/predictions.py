@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.models import anomalies, behaviour, delivery_time, forecast, fraud_score, refunds
 from orderlake.operators.revenue import daily_revenue
+from orderlake.operators.versions import identified
 from orderlake.queries import inputs
 from orderlake.sources.exports import read_export
 from orderlake.sources.scratch import Scratch, materialize
@@ -34,7 +35,7 @@ def fraud_order_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud score for each later order, learned from the verdicts on earlier ones."""
     model_path = _new_model_path(spark)
     reviews = read_export(spark, data_dir, "fraud_reviews")
-    earlier, later = _earlier_and_later(_features(spark, data_dir))
+    earlier, later = _earlier_and_later(identified(_features(spark, data_dir)))
     fraud_score.train(earlier, reviews, model_path)
     scores = materialize(fraud_score.score(later, model_path))
     fraud_score.record_quality(scores, reviews, model_path)

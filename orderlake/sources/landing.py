@@ -19,7 +19,7 @@ from orderlake.sources.tables import Table
 _LINES = "line_text string, batch string"
 _TEXT_OPTIONS = {"lineSep": "\n"}
 _FILE_PATH = "_metadata.file_path"
-_BATCH_AND_FILE = "/batch=([^/]*)/[^/]*$"
+_BATCH_AND_FILE = "/batch=[^/]*/[^/]*$"
 _PARALLEL_RENAMES = 16
 # By default a stream passes over files that are a week older than the newest it has seen, which
 # would lose a folder that is moved in late.
@@ -39,8 +39,9 @@ def _unescaped(text: Column) -> Column:
 
 def _folder_batch() -> Column:
     """The batch that a row's folder names, where Spark has not discovered it as a partition."""
-    folder = _unescaped(F.regexp_extract(_FILE_PATH, _BATCH_AND_FILE, 1))
-    return F.replace(_unescaped(folder), F.lit(UNNAMED_PARTITION))
+    in_path = F.substring_index(F.substring_index(_FILE_PATH, "/batch=", -1), "/", 1)
+    in_folder_name = _unescaped(in_path)
+    return F.replace(_unescaped(in_folder_name), F.lit(UNNAMED_PARTITION))
 
 
 def _source_file() -> Column:

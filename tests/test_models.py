@@ -16,7 +16,7 @@ from orderlake.models.metrics import ranking_quality
 from orderlake.operators.versions import to_versions
 from orderlake.queries import predictions, sql
 from tests.builders import at, bronze, day, frame, message, order, silver
-from tests.comparison import assert_rows, records, run_sql, tuples, values
+from tests.comparison import assert_matches_sql, assert_rows, records, run_sql, tuples, values
 
 IS_LATER = f"order_ts >= '{predictions.TRAINING_ENDS:%F}'"
 LATER_ORDERS = f"""
@@ -126,6 +126,11 @@ def test_anomaly_scores_find_fraud_without_having_seen_a_verdict(spark, medium_e
     assert against_verdicts(dict(tuples(scores)), medium_export) >= 0.75
 
 
+def test_every_current_order_gets_an_anomaly_score(spark, awkward_export):
+    scored = predictions.order_anomaly_scores(spark, awkward_export).select("order_id")
+    assert_matches_sql(scored, "SELECT DISTINCT order_id FROM order_messages", awkward_export)
+
+
 def test_an_anomaly_comes_with_its_main_reason(spark, tmp_path):
     usual = [order(f"o{number}", order_ts=at(hours=number)) for number in range(50)]
     large = order("large", order_ts=at(days=-1), amount=Decimal(900))
@@ -174,11 +179,12 @@ def test_features_describe_an_order_by_its_card_and_its_customer(spark, either_s
         order("undated", order_ts=None),
     )
     expected = [
-        ("burst", 20, 12, 1, 3, 2, 2, 2, 4, 2, 0.25, 0.5),
-        ("same window", 20, 12, 0, 3, 2, 2, 2, 4, 2, 0.25, 0.5),
+        ("burst", 20, 12, 1, 3, 2, 2, 2, 5, 2, 0.2, 0.6),
+        ("same window", 20, 12, 0, 3, 2, 2, 2, 5, 2, 0.2, 0.6),
         ("bobs", 20, 12, 0, 3, 2, 1, 2, 1, 1, 0, 1),
-        ("other card", 20, 13, 0, 1, 1, 1, 1, 4, 2, 0.25, 0.25),
-        ("cash", 0, 14, 0, 0, 0, 1, 0, 4, 2, 0.25, 0),
+        ("other card", 20, 13, 0, 1, 1, 1, 1, 5, 2, 0.2, 0.2),
+        ("cash", 0, 14, 0, 0, 0, 1, 0, 5, 2, 0.2, 0),
+        ("undated", 20, 0, 0, 0, 0, 0, 2, 5, 2, 0.2, 0.6),
         ("anonymous", 20, 15, 0, 1, 0, 0, 2, 0, 0, 0, 0),
     ]
     assert_rows(behaviour.order_features(orders).drop("order_ts"), expected)
