@@ -35,7 +35,12 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame, search: Sequence[str] = ()
 
     found = Scratch(links.sparkSession, "search-results")
     with Scratch(links.sparkSession, "search") as scratch:
-        bridges = scratch.keep(salted_join(links, shared_hubs(links), ["hub"], "left_semi"))
+        bridges = salted_join(links, shared_hubs(links), ["hub"], "left_semi")
+        if search:
+            # Every search may follow every link, so even a few links are work for all cores.
+            cores = links.sparkSession.sparkContext.defaultParallelism
+            bridges = bridges.repartition(cores, "member", "hub")
+        bridges = scratch.keep(bridges)
         hot = HotKeys(bridges, ["member"], ["hub"])
         candidates, last_levels = least_label(seeds, "member"), []
         for hops in count():

@@ -16,6 +16,9 @@ from orderlake.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _OWN_FOLDER = f"orderlake-{uuid.uuid4().hex}"
+# Broadcasts are decided by file size. A dictionary can pack any number of rows into a small file,
+# whereas Snappy alone shrinks data about twentyfold at most.
+_SIZE_REVEALING = {"parquet.enable.dictionary": "false", "compression": "snappy"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,11 +65,11 @@ class Scratch(Files):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write rows once and read them back.
 
-        That cuts their lineage, and tells Spark their true size, so that it broadcasts them in a
-        join only if they are small.
+        That cuts their lineage, and tells Spark their size, so that it broadcasts them in a join
+        only if they are small.
         """
         path = self.path(f"kept/{uuid.uuid4().hex}")
-        rows.write.parquet(path)
+        rows.write.options(**_SIZE_REVEALING).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from orderlake.session import fits_broadcast
 from orderlake.sources.partitioning import weeks_between
 from orderlake.sources.scratch import SHARED_FOLDER_SETTING, Scratch, materialize, shared_folder
 from tests.builders import at, batch, bronze, day, files_under, message, order, silver
@@ -92,6 +93,14 @@ def test_scratch_space_lies_in_the_shared_folder_and_goes_with_its_job(spark, th
     assert not Path(scratch.path("")).exists()
 
 
+def test_many_kept_copies_do_not_pass_for_small(spark):
+    def copies(rows: int):
+        return materialize(spark.range(rows).select(F.lit("guest" * 200).alias("customer_id")))
+
+    assert fits_broadcast(copies(10))
+    assert not fits_broadcast(copies(300_000))
+
+
 def test_clearing_scratch_space_spares_whatever_else_is_shared(spark, three_weeks):
     materialize(three_weeks)
     foreign = Path(shared_folder(spark), "orderlake-of-another-process")
