@@ -35,7 +35,7 @@ def _trait_bins() -> dict[str, Column]:
 
 
 def _model(spark: SparkSession, model_path: str) -> Table:
-    return Table(spark, model_path, "trait string, bin int, surprise double")
+    return Table(spark, f"{model_path}/surprise", "trait string, bin int, surprise double")
 
 
 def train(features: DataFrame, model_path: str) -> None:
