@@ -20,8 +20,7 @@ def pass_gate(
     lake: Lakehouse, max_bad_pct: float, run_id: str, weeks: Collection[str] | None = None
 ) -> None:
     """Split silver, or some weeks of it, log the verdict, and fail if too much of that is bad."""
-    silver = lake.silver.read() if weeks is None else lake.silver.read_partitions(weeks)
-    valid, bad = build_quarantine(lake, silver, run_id, weeks)
+    valid, bad = build_quarantine(lake, run_id, weeks)
     orders = valid + bad
     verdict = "passed" if quality.within_limit(bad, orders, max_bad_pct) else "failed"
     lake.log(run_id, "gate", orders, f"{verdict}: {bad} bad orders, limit {max_bad_pct:g}%")

@@ -31,16 +31,15 @@ def build_gold(lake: Lakehouse, orders: DataFrame, run_id: str = MANUAL_RUN) ->
 
 
 def build_quarantine(
-    lake: Lakehouse,
-    silver: DataFrame,
-    run_id: str = MANUAL_RUN,
-    weeks: Collection[str] | None = None,
+    lake: Lakehouse, run_id: str = MANUAL_RUN, weeks: Collection[str] | None = None
 ) -> tuple[int, int]:
-    """Replace the tables of valid and of bad orders, or some weeks of them, and count each side."""
-    valid_rows, bad_rows = (
-        table.replace(rows) if weeks is None else table.replace_partitions(rows, weeks)
-        for table, rows in zip((lake.valid, lake.quarantine), quality.split_valid(silver))
-    )
+    """Split stored silver, or some weeks of it, into valid and bad orders, and count each side."""
+    if weeks is None:
+        weeks = {*lake.silver.folders(), *lake.valid.folders(), *lake.quarantine.folders()}
+    valid, bad = quality.split_valid(lake.silver.read_partitions(weeks))
+    # Nearly all orders are valid, so they keep silver's layout and need no shuffle.
+    valid_rows = lake.valid.replace_partitions(valid, weeks, scattered=False)
+    bad_rows = lake.quarantine.replace_partitions(bad, weeks)
     lake.log(run_id, "quarantine", bad_rows, f"{valid_rows} orders are valid")
     return valid_rows, bad_rows
 

@@ -60,5 +60,5 @@ def backfill(
 
 def _republish(lake: Lakehouse, run_id: str) -> None:
     if lake.has_gate():
-        build_quarantine(lake, lake.silver.read(), run_id)
+        build_quarantine(lake, run_id)
     build_gold(lake, lake.reported_orders().read(), run_id)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.errors import QualityGateFailed
 from orderlake.operators import quality
-from orderlake.operators.versions import to_silver
 from orderlake.plans import layers
 from orderlake.plans.refresh import refresh
 from orderlake.queries import inputs, sql
@@ -17,9 +16,10 @@ logger = logging.getLogger(__name__)
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine table: each bad current order, with every reason that applies."""
-    box = inputs.Sandbox(spark)
-    layers.build_quarantine(box.lake, box.keep(to_silver(inputs.messages(spark, data_dir))))
-    return box.lake.quarantine.read().select(*ORDER_COLUMNS, "batch", "reasons")
+    lake = inputs.Sandbox(spark).lake
+    layers.build_silver(lake, inputs.messages(spark, data_dir))
+    layers.build_quarantine(lake)
+    return lake.quarantine.read().select(*ORDER_COLUMNS, "batch", "reasons")
 
 
 QUARANTINE_ROWS_SQL = f"""

@@ -95,15 +95,15 @@ class Table:
         return self._write(rows, "overwrite")["rows"]
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str] = (), scattered: bool = False
+        self, rows: DataFrame, partitions: Collection[str] = (), scattered: bool | None = None
     ) -> int:
         """Replace the partitions into which rows fall, and the ones named.
 
         Spark passes over a partition that receives no row, which would keep a refunded order's
         revenue alive. Named partitions in that state are overwritten with an empty file.
 
-        Rows are taken to arrive batch by batch and are written without a shuffle, unless they are
-        ``scattered`` or their partition is derived.
+        Rows that are ``scattered``, so that every task holds some of every partition, are shuffled
+        together first. By default that is assumed of weeks, but not of batches.
         """
         written = self._write(rows, "overwrite", scattered)
         if emptied := set(partitions) - set(written["partitions"]):
@@ -123,7 +123,7 @@ class Table:
             rows = rows.withColumn(layout.name, layout.value())
         return rows.select(*self.columns) if self.schema else rows
 
-    def _write(self, rows: DataFrame, mode: str, scattered: bool = False) -> dict:
+    def _write(self, rows: DataFrame, mode: str, scattered: bool | None = None) -> dict:
         """Write rows, and return their number and the ``partitions`` that they fell into."""
         layout, written = self.partitioning, Observation()
         count = F.count("*").alias("rows")
@@ -131,9 +131,11 @@ class Table:
             writer = rows.observe(written, count).write
         else:
             rows = rows.withColumn(layout.name, layout.value())
-            if scattered or layout.derive:
-                # Every task holds rows of every partition. Rebalancing merges those slivers into
-                # files of a sound size, and still spreads a busy partition over many tasks.
+            if scattered is None:
+                scattered = layout.derive is not None
+            if scattered:
+                # Rebalancing merges each task's slivers into files of a sound size, and still
+                # spreads a busy partition over many tasks.
                 rows = rows.hint("rebalance", layout.name)
             rows = rows.observe(written, count, F.collect_set(layout.name).alias("partitions"))
             writer = rows.write.partitionBy(layout.name).option("partitionOverwriteMode", "dynamic")

@@ -124,7 +124,11 @@ def test_a_failed_stage_is_named_with_its_share_and_limit(spark):
 
 
 def test_every_order_is_valid_or_quarantined_and_never_both(spark, lake, awkward_export):
+    long_gone = {"order_ts": at(days=-700)}
+    lake.silver.replace(silver(spark, order("good", **long_gone), order(None, **long_gone)))
+    layers.build_quarantine(lake)
+
     layers.build_silver(lake, inputs.messages(spark, awkward_export))
-    layers.build_quarantine(lake, lake.silver.read())
+    layers.build_quarantine(lake)
     bad = lake.quarantine.read_as_stored().drop("reasons")
     assert_rows(lake.valid.read_as_stored().union(bad), lake.silver.read())

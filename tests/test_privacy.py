@@ -38,9 +38,9 @@ def filled(spark, lake):
     return lake
 
 
-def test_every_version_of_an_order_leaves_every_table(filled, by_email, at_scale):
+def test_every_version_of_an_order_leaves_every_table(filled, by_email, either_scale):
     layers.build_history(filled, filled.bronze.read())
-    layers.build_quarantine(filled, filled.silver.read())
+    layers.build_quarantine(filled)
     append_once(filled.live_bronze, filled.bronze.read(), 0)
     filled.store_query("sample", "SELECT 'example' AS order_id")
     bobs_files = files_under(filled.bronze.folders()[batch(3)])
