@@ -25,7 +25,8 @@ def readings() -> list[tuple]:
 
 @pytest.fixture
 def table(spark, readings) -> DataFrame:
-    return frame(spark, "key string, time bigint, value bigint", readings)
+    """The readings in several partitions, without which a hot key would stay in one piece."""
+    return frame(spark, "key string, time bigint, value bigint", readings).repartition(5, "time")
 
 
 @pytest.fixture
