@@ -5,26 +5,34 @@ by combining before the shuffle, but joins and windows do not. Adaptive executio
 it goes by compressed bytes, and a million copies of one message compress to almost nothing.
 """
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.session import fits_broadcast, hot_key_rows, shuffle_partitions
+from orderlake.sources.scratch import Scratch
 
-# A key that is not among this many hottest holds under a thousandth of the rows, and is treated
-# like any ordinary key.
-_MOST_HOT_KEYS = 1000
+# So many hot keys, of 12 bytes each, may be broadcast. Any others are looked up by a shuffle.
+BROADCAST_KEYS = 500_000
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
+class _Pieces(NamedTuple):
+    """Into how many ``_pieces`` to cut each hot value, by its ``_hash``."""
+
+    hottest: DataFrame
+    others: DataFrame | None
+
+
 class HotKeys:
     """The hot values of one or more keys of a table, each key being a list of columns.
 
-    They are counted at first need, in one scan that shuffles only hashes. They decide how work is
-    spread and never what comes out, so they also serve for rows derived from the table.
+    They are counted at first need, in one scan that shuffles only hashes, and stored as a table.
+    They decide how work is spread and never what comes out, so they also serve for rows derived
+    from the table.
     """
 
     def __init__(self, rows: DataFrame, *keys: Sequence[str]):
@@ -32,11 +40,14 @@ class HotKeys:
         self._keys = keys
 
     def __bool__(self) -> bool:
-        return bool(self._pieces)
+        return self._pieces is not None
 
-    def include(self, key: Sequence[str]) -> Column:
-        """Whether a row's value of the key is hot."""
-        return F.xxhash64(*key).isin(*self._pieces)
+    def split(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows whose value of the key is ordinary, and those whose value is hot."""
+        if not self:
+            return rows, rows.limit(0)
+        marked, is_hot = self._with_pieces(rows, key), F.col("_pieces").isNotNull()
+        return marked.where(~is_hot).drop("_pieces"), marked.where(is_hot).drop("_pieces")
 
     def join(
         self, left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
@@ -55,29 +66,49 @@ class HotKeys:
         if not self:
             return left.join(right, list(key), how)
 
-        pieces = self._pieces_of(key)
-        # Unlike a hash of the row, the partition tells exact copies apart. Unlike a random number,
-        # it is the same when a lost task is run again.
-        dealt = left.withColumn("_piece", F.spark_partition_id() % pieces)
-        copied = right.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return dealt.join(copied, [*key, "_piece"], how).drop("_piece")
-
-    def _pieces_of(self, key: Sequence[str]) -> Column:
-        by_hash = F.map_from_arrays(
-            F.lit(list(self._pieces)).cast("array<bigint>"), F.lit(list(self._pieces.values()))
+        pieces = F.coalesce("_pieces", F.lit(1))
+        turn = F.pmod(F.xxhash64("_number"), pieces).cast("int")
+        dealt = _numbered(self._with_pieces(left, key)).withColumn("_piece", turn)
+        copied = self._with_pieces(right, key).withColumn(
+            "_piece", F.explode(F.sequence(F.lit(0), pieces - 1))
         )
-        return F.when(self.include(key), by_hash[F.xxhash64(*key)]).otherwise(1)
+        joined = dealt.join(copied.drop("_pieces"), [*key, "_piece"], how)
+        return joined.drop("_piece", "_pieces", "_number")
+
+    def _with_pieces(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add ``_pieces``, which is null for an ordinary value."""
+        hottest, others = self._pieces
+        marked = rows.withColumn("_hash", F.xxhash64(*key))
+        marked = marked.join(F.broadcast(hottest), "_hash", "left")
+        if others is not None:
+            # Rows that have their answer would crowd one task, so they scatter and match nothing.
+            unanswered = F.when(F.col("_pieces").isNull(), F.col("_hash"))
+            marked = (
+                _numbered(marked)
+                .withColumn("_hash", unanswered.otherwise(F.col("_number")))
+                .join(others.withColumnRenamed("_pieces", "_fewer"), "_hash", "left")
+                .withColumn("_pieces", F.coalesce("_pieces", "_fewer"))
+            )
+        return marked.drop("_hash", "_number", "_fewer")
 
     @cached_property
-    def _pieces(self) -> dict[int, int]:
-        """Into how many pieces to cut each hot value, by its hash: about one per task in all."""
+    def _pieces(self) -> _Pieces | None:
+        """The hot values are cut into about one piece per task in all."""
         spark = self._rows.sparkSession
         hashes = F.explode(F.array(*(F.xxhash64(*key) for key in self._keys)))
-        counts = self._rows.select(hashes.alias("hash")).groupBy("hash").count()
-        hot = counts.where(F.col("count") > hot_key_rows(spark))
-        sizes = dict(hot.orderBy(F.desc("count"), "hash").take(_MOST_HOT_KEYS))
-        piece_rows = max(hot_key_rows(spark), sum(sizes.values()) / shuffle_partitions(spark))
-        return {value: math.ceil(rows / piece_rows) for value, rows in sizes.items()}
+        counts = self._rows.select(hashes.alias("_hash")).groupBy("_hash").count()
+        hot, values = Scratch(spark, "hot-keys").keep_counted(
+            counts.where(F.col("count") > hot_key_rows(spark))
+        )
+        if not values:
+            return None
+        rows = hot.agg(F.sum("count")).first()[0]
+        piece_rows = max(hot_key_rows(spark), rows / shuffle_partitions(spark))
+        cut = hot.withColumn("_pieces", F.ceil(F.col("count") / piece_rows).cast("int"))
+        if values <= BROADCAST_KEYS:
+            return _Pieces(cut.drop("count"), None)
+        is_hottest = F.col("count") > rows / BROADCAST_KEYS
+        return _Pieces(cut.where(is_hottest).drop("count"), cut.where(~is_hottest).drop("count"))
 
 
 def salted_join(
@@ -85,3 +116,13 @@ def salted_join(
 ) -> DataFrame:
     """A single :meth:`HotKeys.join`. It may scan the key of ``left`` once more."""
     return HotKeys(left, key).join(left, right, key, how)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add a ``_number`` that tells even exact copies apart.
+
+    The rows are put in an order of their own first, so a lost task numbers them alike when it is
+    run again, in whatever order they reach it.
+    """
+    ordered = rows.sortWithinPartitions(F.xxhash64(F.struct("*")))
+    return ordered.withColumn("_number", F.monotonically_increasing_id())

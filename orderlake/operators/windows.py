@@ -29,8 +29,9 @@ def with_running_total(
     hot = HotKeys(rows, keys)
     if not hot:
         return _totals(rows, keys, order_by, value)
-    return _totals(rows.where(~hot.include(keys)), keys, order_by, value).unionByName(
-        _sliced_totals(rows.where(hot.include(keys)), keys, order_by, value)
+    ordinary, crowded = hot.split(rows, keys)
+    return _totals(ordinary, keys, order_by, value).unionByName(
+        _sliced_totals(crowded, keys, order_by, value)
     )
 
 
@@ -79,9 +80,8 @@ def in_sequence(
     hot = HotKeys(rows, keys)
     if not hot:
         return whole(rows)
-    return whole(rows.where(~hot.include(keys))).unionByName(
-        _sliced_neighbours(collapse(rows.where(hot.include(keys))), keys, order_by)
-    )
+    ordinary, crowded = hot.split(rows, keys)
+    return whole(ordinary).unionByName(_sliced_neighbours(collapse(crowded), keys, order_by))
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

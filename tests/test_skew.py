@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators import skew
 from orderlake.operators.joins import null_safe_join
 from orderlake.operators.skew import HotKeys, salted_join
 from orderlake.operators.windows import exact_quantiles, in_sequence, with_running_total
@@ -25,7 +26,6 @@ def readings() -> list[tuple]:
 
 @pytest.fixture
 def table(spark, readings) -> DataFrame:
-    """The readings in several partitions, without which a hot key would stay in one piece."""
     return frame(spark, "key string, time bigint, value bigint", readings).repartition(5, "time")
 
 
@@ -55,18 +55,33 @@ def test_a_salted_join_equals_the_plain_join(spark, table, how, either_scale):
     assert_rows(salted_join(table, right, ["key"], how), table.join(right, "key", how))
 
 
-def test_a_salted_join_spreads_the_hot_key(spark, lopsided, at_scale):
+@pytest.mark.parametrize("partitions", [8, 1])
+def test_a_salted_join_spreads_the_hot_key(spark, lopsided, at_scale, partitions):
+    lopsided = lopsided.coalesce(partitions)
     right = spark.range(9000).select(F.col("id").alias("key"), F.col("id").alias("note"))
     assert largest_share(lopsided.join(right, "key")) > 2 / 3
     assert largest_share(salted_join(lopsided.drop("id"), right, ["key"])) < 1 / 3
 
 
 def test_only_keys_above_the_setting_are_hot(lopsided, at_scale):
-    hot = HotKeys(lopsided, ["key"])
-    assert set(values(lopsided.where(hot.include(["key"])), "key")) == {0}
+    ordinary, hot = HotKeys(lopsided, ["key"]).split(lopsided, ["key"])
+    assert set(values(hot, "key")) == {0}
+    assert 0 not in values(ordinary, "key")
     assert not HotKeys(lopsided, ["id"])
 
 
+@pytest.mark.parametrize("broadcast_keys", [skew.BROADCAST_KEYS, 10])
+def test_any_number_of_keys_can_be_hot(spark, at_scale, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
+    left = spark.range(15_000).select(F.greatest(F.col("id") % 3000, F.lit(1500)).alias("key"))
+    right = spark.range(3000).toDF("key").withColumn("note", F.col("key") * 2)
+    ordinary, hot = HotKeys(left, ["key"]).split(left, ["key"])
+    assert ordinary.isEmpty() and hot.distinct().count() == 1500
+    joined = salted_join(left, right, ["key"])
+    assert_rows(joined, left.join(right, "key"))
+    assert largest_share(joined) < 1 / 2
+
+
 def test_joins_that_salting_would_falsify_are_refused(table):
     with pytest.raises(ValueError, match="full"):
         salted_join(table, table, ["key"], "full")
