@@ -124,5 +124,5 @@ def _numbered(rows: DataFrame) -> DataFrame:
     The rows are put in an order of their own first, so a lost task numbers them alike when it is
     run again, in whatever order they reach it.
     """
-    ordered = rows.sortWithinPartitions(F.xxhash64(F.struct("*")))
+    ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
     return ordered.withColumn("_number", F.monotonically_increasing_id())
