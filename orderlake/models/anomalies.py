@@ -2,7 +2,8 @@
 
 The model is a histogram of each trait. An order's score is the sum over its traits of the surprise,
 in bits, of a value at least as extreme as its own, after Li and others, "ECOD: unsupervised outlier
-detection using empirical cumulative distribution functions", 2022.
+detection using empirical cumulative distribution functions", 2022. The bins are logarithmic and
+have no ceiling, so the model stays small and still tells extremes apart.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,28 +11,31 @@ from pyspark.sql import functions as F
 
 from orderlake.sources.tables import Table
 
-# Every trait is cut into this many bins, so the model's size does not depend on the data.
-_BINS = 64
+_BINS_PER_DOUBLING = 8
+_SHARE_BINS = 64
+
+
+def _log_bin(value: Column) -> Column:
+    """The bin of a whole number: 0 for zero alone, and negative for those below."""
+    return F.signum(value) * F.floor(_BINS_PER_DOUBLING * F.log2(1 + F.abs(value)))
 
 
 def _trait_bins() -> dict[str, Column]:
-    """Each trait's bin, from the order features. The higher the bin, the more suspect."""
-    amount_band = F.floor(4 * F.log2("amount"))
+    """Each trait's bin, from the order features. The higher, the more suspect; null says nothing."""
+    amount = _log_bin(F.round(100 * F.col("amount")))
     # Adding a few clean orders keeps one refund of a first order from looking like a habit.
     orders = F.col("customer_orders")
     refund_habit = F.col("customer_refund_share") * orders / (orders + 3)
     traits = {
-        "large_amount": amount_band,
-        "small_amount": _BINS - 1 - amount_band,
-        "card_burst": F.col("card_window_orders"),
-        "card_crowd": F.col("card_window_customers"),
-        "customer_burst": F.col("customer_window_orders"),
-        "refund_habit": F.col("refunded") * refund_habit * _BINS,
-    }
-    return {
-        name: F.least(F.greatest(value, F.lit(0)), F.lit(_BINS - 1)).cast("int")
-        for name, value in traits.items()
+        "large_amount": amount,
+        "small_amount": -amount,
+        "missing_amount": F.isnull("amount"),
+        "card_burst": _log_bin(F.col("card_window_orders")),
+        "card_crowd": _log_bin(F.col("card_window_customers")),
+        "customer_burst": _log_bin(F.col("customer_window_orders")),
+        "refund_habit": F.col("refunded") * refund_habit * _SHARE_BINS,
     }
+    return {name: value.cast("int") for name, value in traits.items()}
 
 
 def _model(spark: SparkSession, model_path: str) -> Table:
@@ -39,31 +43,21 @@ def _model(spark: SparkSession, model_path: str) -> Table:
 
 
 def train(features: DataFrame, model_path: str) -> None:
-    """Learn the surprise of every bin of every trait in one scan, and store it."""
+    """Learn the surprise of every bin that occurs, of every trait, in one scan, and store it."""
     bins = _trait_bins()
-    seen = features.withColumns(bins).unpivot([], list(bins), "trait", "bin")
-    every_bin = features.sparkSession.range(_BINS, numPartitions=1).select(
-        F.explode(F.lit(list(bins))).alias("trait"), F.col("id").cast("int").alias("bin")
-    )
-    histogram = (
-        seen.withColumn("orders", F.lit(1))
-        .unionByName(every_bin.withColumn("orders", F.lit(0)))
-        .groupBy("trait", "bin")
-        .agg(F.sum("orders").alias("orders"))
-    )
+    seen = features.withColumns(bins).unpivot([], list(bins), "trait", "bin").dropna()
     trait = Window.partitionBy("trait")
-    as_extreme = F.sum("orders").over(trait.orderBy(F.desc("bin")))
-    surprise = F.log2((F.sum("orders").over(trait) + 1) / (as_extreme + 1))
-    model = histogram.select("trait", "bin", surprise.alias("surprise"))
+    as_extreme = F.sum("count").over(trait.orderBy(F.desc("bin")))
+    surprise = F.log2((F.sum("count").over(trait) + 1) / (as_extreme + 1))
+    model = seen.groupBy("trait", "bin").count().select("trait", "bin", surprise.alias("surprise"))
     _model(features.sparkSession, model_path).replace(model)
 
 
 def score(features: DataFrame, model_path: str) -> DataFrame:
     """Each order's ``anomaly_score`` and the trait that is its ``main_reason``."""
     model = _model(features.sparkSession, model_path).read().collect()
-    surprise = {(row.trait, row.bin): row.surprise for row in model}
     parts = {
-        name: F.lit([surprise[name, index] for index in range(_BINS)])[trait_bin]
+        name: _surprise(trait_bin, {row.bin: row.surprise for row in model if row.trait == name})
         for name, trait_bin in _trait_bins().items()
     }
     ranked = [
@@ -74,3 +68,16 @@ def score(features: DataFrame, model_path: str) -> DataFrame:
         sum(parts.values()).alias("anomaly_score"),
         F.greatest(*ranked)["trait"].alias("main_reason"),
     )
+
+
+def _surprise(trait_bin: Column, learned: dict[int, float]) -> Column:
+    """That of the next learned bin upwards. Past the last, every doubling adds a bit."""
+    if not learned:
+        return F.lit(0.0)
+    highest, downwards = max(learned), []
+    for index in range(highest, min(learned) - 1, -1):
+        downwards.append(learned[index] if index in learned else downwards[-1])
+    table = F.split(F.lit(" ".join(map(str, downwards))), " ").cast("array<double>")
+    beyond = downwards[0] + (trait_bin - highest) / _BINS_PER_DOUBLING
+    within = F.zeroifnull(F.get(table, highest - trait_bin))
+    return F.when(trait_bin > highest, beyond).otherwise(within)

@@ -27,10 +27,11 @@ _CARD_WINDOW = ["card_id", "window_start"]
 _CUSTOMER_WINDOW = ["customer_id", "window_start"]
 
 
-def order_features(current: DataFrame) -> DataFrame:
+def order_features(current: DataFrame, unknown_amount: float | None = 0.0) -> DataFrame:
     """``order_id``, ``order_ts`` and the ``FEATURES`` of each order.
 
-    The features are doubles, 0 where the order lacks the card, customer, time or amount they need.
+    The features are doubles, 0 where the order lacks the card, customer or time they need. An order
+    without an amount gets ``unknown_amount``.
     ``card_familiarity`` is the share of the customer's orders that were paid with this card.
     The orders are read several times, so they should be a stored table.
     """
@@ -55,13 +56,14 @@ def order_features(current: DataFrame) -> DataFrame:
 
     in_card_window = F.isnotnull("order_ts") & F.isnotnull("card_id")
     in_customer_window = F.isnotnull("order_ts") & F.isnotnull("customer_id")
-    when_alone = {
+    fallbacks = {
+        "amount": F.lit(unknown_amount),
         "card_window_orders": in_card_window,
         "card_window_customers": in_card_window & in_customer_window,
         "customer_window_orders": in_customer_window,
     }
     features = [
-        F.coalesce(name, when_alone.get(name, F.lit(0)).cast("double")).alias(name)
+        F.coalesce(name, fallbacks.get(name, F.lit(0)).cast("double")).alias(name)
         for name in FEATURES
     ]
     return described.select("order_id", "order_ts", *features)

@@ -17,7 +17,9 @@ _RECENT_WEEKS = 4
 _WEEKDAY_PRIOR = 50
 # A day whose mean order value is this many times the zone's usual one holds a mistyped amount.
 _IMPLAUSIBLE_VALUE = 10
-# A zone has closed if it has been silent for as long as this many orders usually take.
+# A zone has closed if it has been silent on this many days on which the feed did deliver, and for
+# as long as this many of its orders usually take.
+_SILENT_DAYS_WHEN_CLOSED = 3
 _ORDERS_MISSED_WHEN_CLOSED = 7
 
 
@@ -26,7 +28,8 @@ def forecast_revenue(
 ) -> DataFrame:
     """A ``forecast`` per zone and day from ``first_day`` on, using only earlier gold rows.
 
-    Zones with fewer than ``min_history_days`` such rows are left out.
+    Zones with fewer than ``min_history_days`` such rows are left out. A day on which no zone has a
+    row is a gap in the feed, and says nothing about trade.
     """
     history = gold.where(F.col("zone").isNotNull() & (F.col("order_date") < first_day))
     recent_start = first_day - timedelta(weeks=_RECENT_WEEKS)
@@ -38,10 +41,13 @@ def forecast_revenue(
         .join(_recent_trade(recent), "zone", "left")
     )
 
-    days_open = F.datediff(F.lit(first_day), F.greatest("opened", F.lit(recent_start)))
-    daily_orders = F.col("orders") / days_open
-    silent_days = F.datediff(F.lit(first_day), "last_day") - 1
-    still_open = daily_orders * silent_days < _ORDERS_MISSED_WHEN_CLOSED
+    feed_days = F.lit(recent.agg(F.collect_set("order_date")).first()[0]).cast("array<date>")
+    days_open = F.size(F.filter(feed_days, lambda day: day >= F.col("opened")))
+    daily_orders = F.try_divide("orders", days_open)
+    silent_days = F.size(F.filter(feed_days, lambda day: day > F.col("last_day")))
+    still_open = (silent_days < _SILENT_DAYS_WHEN_CLOSED) | (
+        daily_orders * silent_days < _ORDERS_MISSED_WHEN_CLOSED
+    )
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
     levels = zones.select(
         "zone",
@@ -78,8 +84,9 @@ def _recent_trade(recent: DataFrame) -> DataFrame:
 
 
 def _weekday_factors(recent: DataFrame) -> DataFrame:
+    without_gaps = F.sum("orders") * _RECENT_WEEKS / F.count_distinct("order_date")
     weekdays = recent.groupBy(F.weekday("order_date").alias("weekday")).agg(
-        (F.sum("orders") + _WEEKDAY_PRIOR).alias("orders")
+        (without_gaps + _WEEKDAY_PRIOR).alias("orders")
     )
-    factor = 7 * F.col("orders") / F.sum("orders").over(Window.partitionBy())
+    factor = F.col("orders") / F.avg("orders").over(Window.partitionBy())
     return weekdays.select("weekday", factor.alias("weekday_factor"))

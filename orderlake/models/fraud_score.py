@@ -20,6 +20,10 @@ def _with_vector(features: DataFrame) -> DataFrame:
     return features.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
 
+def _training_record(spark: SparkSession, model_path: str) -> Table:
+    return Table(spark, f"{model_path}/training")
+
+
 def train(features: DataFrame, reviews: DataFrame, model_path: str, seed: int = 0) -> None:
     """Fit the forest to the orders in ``features`` that have a verdict, and store it.
 
@@ -28,9 +32,9 @@ def train(features: DataFrame, reviews: DataFrame, model_path: str, seed: int =
     spark = features.sparkSession
     with Scratch(spark, "fraud-training") as scratch:
         examples, size = scratch.keep_counted(features.join(verdicts(reviews), "order_id"))
+        _training_record(spark, model_path).replace(one_row(spark, examples=F.lit(size)))
         if not size:
-            blank = dict.fromkeys(FEATURES, F.lit(0.0))
-            examples = one_row(spark, order_id=F.lit(""), is_fraud=F.lit(False), **blank)
+            return
         # The trees sample rows by position, so a fixed layout makes training repeatable.
         examples = examples.repartition(max(_LEAST_TASKS, size // _ROWS_PER_TASK), "order_id")
         labelled = examples.sortWithinPartitions("order_id").withColumn(
@@ -42,6 +46,8 @@ def train(features: DataFrame, reviews: DataFrame, model_path: str, seed: int =
 
 def score(features: DataFrame, model_path: str) -> DataFrame:
     """Each order's ``fraud_score`` from 0 to 1 under the stored model."""
+    if not _training_record(features.sparkSession, model_path).read().first().examples:
+        return features.select("order_id", F.lit(0.0).alias("fraud_score"))
     forest = RandomForestClassificationModel.load(f"{model_path}/forest")
     # A forest that has seen no fraud knows only one class.
     fraud = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))

@@ -1,24 +1,25 @@
 """How well a score separates two kinds of order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SCORE_DECIMALS = 4
+from orderlake.operators.windows import with_running_total
 
 
 def ranking_quality(rows: DataFrame, score: str, label: str) -> DataFrame:
-    """One row: ``positives``, ``negatives`` and the ``auc`` of a score between 0 and 1.
+    """One row: ``positives``, ``negatives`` and the exact ``auc`` of a score.
 
     The AUC is the share of pairs in which the positive row outscores the negative, ties counting
-    half; it is null unless both kinds occur. It is read off a histogram of at most 10,001 scores.
+    half; it is null unless both kinds occur.
     """
-    histogram = rows.groupBy(F.round(score, _SCORE_DECIMALS).alias("score")).agg(
+    histogram = rows.groupBy(score).agg(
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
     )
-    outscored = F.sum("negatives").over(Window.orderBy("score")) - F.col("negatives") / 2
+    ranked = with_running_total(histogram, [], [score], F.col("negatives"))
+    pairs_won = F.col("positives") * (F.col("running_total") - F.col("negatives") / 2)
     positives, negatives = F.zeroifnull(F.sum("positives")), F.zeroifnull(F.sum("negatives"))
-    return histogram.withColumn("pairs_won", F.col("positives") * outscored).agg(
+    return ranked.agg(
         positives.alias("positives"),
         negatives.alias("negatives"),
-        F.try_divide(F.sum("pairs_won"), positives.cast("double") * negatives).alias("auc"),
+        F.try_divide(F.sum(pairs_won), positives.cast("double") * negatives).alias("auc"),
     )

@@ -26,9 +26,10 @@ def _new_model_path(spark: SparkSession) -> str:
     return Scratch(spark, "model").path("model")
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+def _features(spark: SparkSession, data_dir: str, unknown_amount: float | None = 0.0) -> DataFrame:
     columns = ("order_id", "customer_id", "card_id", "amount", "status", "order_ts")
-    return behaviour.order_features(inputs.stored_current(spark, data_dir, *columns))
+    current = inputs.stored_current(spark, data_dir, *columns)
+    return behaviour.order_features(current, unknown_amount)
 
 
 def fraud_order_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,6 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each order is and why, learned without labels, to find what the rules miss."""
     model_path = _new_model_path(spark)
-    features = materialize(_features(spark, data_dir))
+    features = materialize(_features(spark, data_dir, unknown_amount=None))
     anomalies.train(features, model_path)
     return anomalies.score(features, model_path)

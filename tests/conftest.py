@@ -52,14 +52,25 @@ def either_scale(request) -> None:
         request.getfixturevalue("at_scale")
 
 
+def _stored_export(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_export() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _stored_export("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_export() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _stored_export("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_export() -> str:
+    return _stored_export("sf0.1")
 
 
 @pytest.fixture(scope="session")

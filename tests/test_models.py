@@ -95,15 +95,16 @@ def test_delivery_times_beat_the_training_median(spark, medium_export):
     assert error <= 0.85 * (baseline - scored.actual_seconds).abs().mean()
 
 
-def test_the_forecast_holds_its_own_against_the_recent_mean(spark, medium_export):
-    recent = defaultdict(float)
-    for row in run_sql(f"WITH {sql.GOLD} FROM gold", medium_export).to_pylist():
+@pytest.mark.parametrize(("size", "share"), [("medium_export", 1.25), ("large_export", 0.85)])
+def test_the_forecast_holds_its_own_against_the_recent_mean(spark, request, size, share):
+    export, recent = request.getfixturevalue(size), defaultdict(float)
+    for row in run_sql(f"WITH {sql.GOLD} FROM gold", export).to_pylist():
         age = row["order_date"] and (predictions.FORECAST_STARTS - row["order_date"]).days
         if age and 1 <= age <= 28:
             recent[row["zone"]] += float(row["revenue"] or 0) / 28
-    found = tuples(predictions.revenue_forecast(spark, medium_export))
+    found = tuples(predictions.revenue_forecast(spark, export))
     error = sum(abs(predicted - float(actual)) for _, _, predicted, actual in found)
-    assert error <= 1.25 * sum(abs(recent[zone] - float(actual)) for zone, _, _, actual in found)
+    assert error <= share * sum(abs(recent[zone] - float(actual)) for zone, _, _, actual in found)
 
 
 def test_the_forecast_learns_the_week_and_ignores_typos_closed_zones_and_the_future(spark):
@@ -121,6 +122,31 @@ def test_the_forecast_learns_the_week_and_ignores_typos_closed_zones_and_the_fut
     assert {row[:2]: row[2] for row in found} == pytest.approx(expected, rel=0.01)
 
 
+@pytest.mark.parametrize("orders", [7, 1000])
+@pytest.mark.parametrize("gap", [1, 5])
+def test_a_gap_in_the_feed_closes_no_zone_whatever_its_size(spark, orders, gap):
+    gold = [(day(n), "prompt", orders, Decimal(20 * orders)) for n in range(-28, -gap)]
+    gold += [(day(n), "late", orders, Decimal(20 * orders)) for n in range(-28, -gap - 1)]
+    found = values(forecast.forecast_revenue(frame(spark, schemas.GOLD, gold), day(0)), "forecast")
+    assert found == pytest.approx([20 * orders] * 14, rel=0.2)
+
+
+def test_extreme_and_missing_amounts_outscore_ordinary_ones(spark, tmp_path):
+    def features(amounts: list):
+        orders = [
+            order(str(value), order_ts=at(hours=n), amount=value and Decimal(value))
+            for n, value in enumerate(amounts)
+        ]
+        return behaviour.order_features(silver(spark, *orders), unknown_amount=None)
+
+    seen, path = [*range(10, 60), -5000, 0, None, 60_000, 999_999], f"{tmp_path}/model"
+    anomalies.train(features(seen), path)
+    scores = dict(tuples(anomalies.score(features([*seen, 99_999_999]), path).drop("main_reason")))
+    ordinary = max(scores[str(value)] for value in range(10, 60))
+    assert ordinary < scores["0"] < scores["-5000"] and ordinary < scores["None"]
+    assert ordinary < scores["60000"] < scores["999999"] < scores["99999999"]
+
+
 def test_anomaly_scores_find_fraud_without_having_seen_a_verdict(spark, medium_export):
     scores = predictions.order_anomaly_scores(spark, medium_export).drop("main_reason")
     assert against_verdicts(dict(tuples(scores)), medium_export) >= 0.75
@@ -191,6 +217,6 @@ def test_features_describe_an_order_by_its_card_and_its_customer(spark, either_s
 
 
 def test_the_recorded_auc_equals_a_count_over_all_pairs(spark):
-    scored = [(0.9, True), (0.5, True), (0.5, False), (0.5, False), (0.1, True), (0.0, False)]
+    scored = [(0.9, True), (0.5, True), (0.5, False), (0.5, False), (1e-9, True), (0.0, False)]
     rows = frame(spark, "score double, label boolean", scored)
     assert_rows(ranking_quality(rows, "score", "label"), [(3, 3, auc(scored))])
