@@ -1,26 +1,22 @@
-"""Breadth-first search over the ``links`` of :mod:`orderlake.operators.graph`.
+"""Shortest distances over the ``links`` of :mod:`orderlake.operators.graph`.
 
-Each hop is one pass of joins, and a few passes reach nearly everyone. What is left after that is
-long and thin, such as a chain of accounts, and could take thousands more. So from time to time the
-links ahead are split into connected groups, and each small group is searched to its end in one
-task. Large groups carry on pass by pass.
+A plain search takes one pass over all links for each hop, and a chain of accounts can be thousands
+of hops long. So the graph is contracted first: a node with one or two neighbours gives way to a
+longer arc between them, which shrinks trees and chains by a constant factor per pass (Miller and
+Reif, "Parallel tree contraction", 1985). The search then runs on the small core that is left, and
+the nodes are put back in reverse order, each taking its distance from the neighbours it had.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.graph import connected_groups, shared_hubs
 from orderlake.operators.skew import HotKeys, salted_join
-from orderlake.session import hot_key_rows
 from orderlake.sources.scratch import Scratch
 
-# The hops after which small groups are split off. They double, as splitting costs many passes too.
-_SPLIT_AFTER_HOPS = frozenset(12 * 2**doublings for doublings in range(20))
+# Members and hubs are nodes of one graph, told apart by the first letter of their names.
+_MEMBER, _HUB = "m", "h"
 
 
 def nearest_seeds(links: DataFrame, seeds: DataFrame, search: Sequence[str] = ()) -> DataFrame:
@@ -29,76 +25,99 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame, search: Sequence[str] = ()
     Gives every member reached, its fewest ``hops`` to a seed, and the least ``label`` among the
     seeds at that distance. Seeds that differ in the ``search`` columns are searched independently.
     """
-
-    def least_label(rows: DataFrame, node: str) -> DataFrame:
-        return rows.groupBy(*search, node).agg(F.min("label").alias("label"))
-
+    member, hub = F.concat(F.lit(_MEMBER), "member"), F.concat(F.lit(_HUB), "hub")
     found = Scratch(links.sparkSession, "search-results")
     with Scratch(links.sparkSession, "search") as scratch:
-        bridges = salted_join(links, shared_hubs(links), ["hub"], "left_semi")
-        if search:
-            # Every search may follow every link, so even a few links are work for all cores.
-            cores = links.sparkSession.sparkContext.defaultParallelism
-            bridges = bridges.repartition(cores, "member", "hub")
-        bridges = scratch.keep(bridges)
-        hot = HotKeys(bridges, ["member"], ["hub"])
-        candidates, last_levels = least_label(seeds, "member"), []
-        for hops in count():
-            frontier, size = found.keep_counted(candidates.withColumn("hops", F.lit(hops)))
-            if not size:
-                return found.all_kept(frontier.schema)
-            # Links run both ways, so a step can only lead back into the last two levels.
-            last_levels = [*last_levels[-1:], frontier]
-            recent = reduce(DataFrame.unionByName, last_levels)
-
-            if hops in _SPLIT_AFTER_HOPS:
-                behind = found.all_kept(frontier.schema).where(F.col("hops") < hops)
-                # What lies behind one of several searches may still lie ahead of another.
-                ahead = bridges if search else hot.join(bridges, behind, ["member"], "left_anti")
-                small = _in_small_groups(scratch.keep(ahead), scratch)
-                found.keep(_search_each_group(small, recent, hops, search))
-                frontier = frontier.join(small, "member", "left_anti")
-
-            hubs = least_label(hot.join(bridges, frontier, ["member"]), "hub")
-            reached = least_label(hot.join(bridges, hubs, ["hub"]), "member")
-            candidates = reached.join(recent, [*search, "member"], "left_anti")
-
-
-def _in_small_groups(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """The links, with their ``group_id``, of the connected groups that fit one task."""
-    groups = connected_groups(links).select("member", "group_id")
-    grouped = scratch.keep(salted_join(links, groups, ["member"]))
-    sizes = grouped.groupBy("group_id").count()
-    small = sizes.where(F.col("count") <= hot_key_rows(links.sparkSession))
-    return scratch.keep(salted_join(grouped, small, ["group_id"], "left_semi"))
-
-
-def _search_each_group(
-    links: DataFrame, recent: DataFrame, hops: int, search: Sequence[str]
-) -> DataFrame:
-    """The members beyond ``hops`` in each group of links, given the last two levels."""
-    unit = [*search, "group_id"]
-    frontier = recent.where(F.col("hops") == hops)
-    unfinished = frontier.join(links, "member").select(*unit).distinct()
-    marked = links.join(unfinished, "group_id").join(recent, [*search, "member"], "left")
-    columns = [*search, "member", "label", "hops"]
-
-    def to_the_end(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        def step(labels: dict, neighbours: dict) -> dict:
-            # The least label is written last, and no node is left twice.
-            ranked = sorted(labels, key=labels.get, reverse=True)
-            return {other: labels[node] for node in ranked for other in neighbours.pop(node, ())}
-
-        hubs_of = group.groupby("member")["hub"].agg(list).to_dict()
-        members_of = group.groupby("hub")["member"].agg(list).to_dict()
-        level = group[group["hops"] == hops].set_index("member")["label"].to_dict()
-        seen, rows, distance = set(group.dropna(subset="hops")["member"]), [], hops
-        while level:
-            reached = step(step(level, hubs_of), members_of)
-            level = {member: label for member, label in reached.items() if member not in seen}
-            seen.update(level)
-            distance += 1
-            rows += [(*key[:-1], member, label, distance) for member, label in level.items()]
-        return pd.DataFrame(rows, columns=columns)
-
-    return marked.groupBy(*unit).applyInPandas(to_the_end, recent.select(*columns).schema)
+        starts = seeds.select(*search, member.alias("node"), F.lit(0).alias("length"), "label")
+        starts = scratch.keep(_shortest(starts, search))
+        arcs = links.select(_both_ways(member, hub), F.lit(1).alias("length"))
+        core, removals = _contract(arcs, starts, scratch)
+
+        schema = found.keep(_search_core(core, starts, search)).schema
+        for removed in reversed(removals):
+            neighbours = removed.select("node", F.inline(F.array_distinct(F.array("one", "two"))))
+            inwards = neighbours.toDF("other", "node", "length")
+            found.keep(_step(inwards, found.all_kept(schema), search, HotKeys(inwards, ["node"])))
+    return (
+        found.all_kept(schema)
+        .where(F.col("node").startswith(_MEMBER))
+        .select(
+            *search,
+            F.substr("node", F.lit(2)).alias("member"),
+            "best.label",
+            (F.col("best.length") / 2).cast("int").alias("hops"),
+        )
+    )
+
+
+def _contract(
+    arcs: DataFrame, pinned: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The core's arcs, and for each pass its removed nodes with their arcs ``one`` and ``two``.
+
+    A pass is made of aggregates alone, so a hub with a million members needs no special care.
+    """
+    removals: list[DataFrame] = []
+    while True:
+        removed, count = scratch.keep_counted(_removable(arcs, pinned, len(removals)))
+        if not count:
+            return arcs, removals
+        removals.append(removed)
+        # An arc of length 0 cancels the real one between the same nodes.
+        cancelled = removed.select("node", F.inline(F.array("one", "two"))).select(
+            _both_ways(F.col("node"), F.col("other")), F.lit(0)
+        )
+        bypasses = removed.where(F.col("one") != F.col("two")).select(
+            _both_ways(F.col("one.other"), F.col("two.other")),
+            F.col("one.length") + F.col("two.length"),
+        )
+        merged = arcs.union(cancelled).union(bypasses).groupBy("node", "other")
+        arcs = scratch.keep(merged.agg(F.min("length").alias("length")).where(F.col("length") > 0))
+
+
+def _removable(arcs: DataFrame, pinned: DataFrame, pass_number: int) -> DataFrame:
+    """Unpinned nodes of one or two arcs that rank below all such neighbours, leaves first."""
+    arc = F.struct("other", "length")
+    thin = (
+        arcs.unionByName(pinned.select("node"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.count("*").alias("arcs"), F.min(arc).alias("one"), F.max(arc).alias("two"))
+        # The row that pins a node has no other end, and so sorts first.
+        .where((F.col("arcs") <= 2) & F.col("one.other").isNotNull())
+    )
+    claim = F.struct("arcs", F.xxhash64(F.lit(pass_number), "node"), "node", "one", "two")
+    return (
+        thin.withColumn("place", F.explode(F.array("node", "one.other", "two.other")))
+        .groupBy("place")
+        .agg(F.min(claim).alias("claim"))
+        .where(F.col("claim.node") == F.col("place"))
+        .select("claim.node", "claim.one", "claim.two")
+    )
+
+
+def _search_core(arcs: DataFrame, starts: DataFrame, search: Sequence[str]) -> DataFrame:
+    """Extend the paths that improved in the last pass, until none does."""
+    paths, hot = Scratch(arcs.sparkSession, "search-paths"), HotKeys(arcs, ["node"])
+    frontier, size = paths.keep_counted(starts)
+    while size:
+        known = paths.all_kept(starts.schema).alias("known")
+        offered = _step(arcs, frontier, search, hot).alias("offered")
+        same = [F.col(f"known.{name}") == F.col(f"offered.{name}") for name in (*search, "node")]
+        no_better = [*same, F.col("known.best") <= F.col("offered.best")]
+        frontier, size = paths.keep_counted(offered.join(known, no_better, "left_anti"))
+    return _shortest(paths.all_kept(starts.schema).select("*", "best.*"), search)
+
+
+def _step(arcs: DataFrame, paths: DataFrame, search: Sequence[str], hot: HotKeys) -> DataFrame:
+    """The shortest way to each node that continues one of the paths by one arc."""
+    length = (F.col("best.length") + F.col("length")).alias("length")
+    longer = hot.join(arcs, paths, ["node"]).select(*search, "other", length, "best.label")
+    return _shortest(longer.withColumnRenamed("other", "node"), search)
+
+
+def _shortest(paths: DataFrame, search: Sequence[str]) -> DataFrame:
+    return paths.groupBy(*search, "node").agg(F.min(F.struct("length", "label")).alias("best"))
+
+
+def _both_ways(one: Column, other: Column) -> Column:
+    return F.stack(F.lit(2), one, other, other, one).alias("node", "other")

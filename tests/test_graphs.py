@@ -36,7 +36,7 @@ REQUESTS = [
 
 @pytest.fixture(params=["long chain", "at_scale"])
 def links(request) -> list[tuple]:
-    """A chain that is searched to its end in one task, or one that counts as too large for that."""
+    """A chain too long for a pass per hop, or a short one that is planned as if it were huge."""
     if request.param == "long chain":
         return tangled_links(301)
     request.getfixturevalue("at_scale")
