@@ -3,14 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The JSON type behind each Spark type that a variant can have. All others are numbers.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "VOID": "null",
-}
+_SEAL = "_seal"
+# A string in JSON text, or the rest of the line if it is never closed.
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+# The JSON type of a value, by the first character of its text. All others start numbers.
+_JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def is_blank(line: Column) -> Column:
@@ -18,25 +15,48 @@ def is_blank(line: Column) -> Column:
     return ~(line.startswith("{") | line.rlike(r"\S"))
 
 
-def with_parsed(lines: DataFrame, data_type: str) -> DataFrame:
-    """Add ``parsed``: the ``line_text`` as a struct or map, or null unless it is one JSON object.
+def with_parsed(lines: DataFrame, fields: str) -> DataFrame:
+    """Add ``parsed``: the given fields of ``line_text``, or null unless it is one JSON object.
 
-    A field of the wrong type becomes null and the others stay. Spark's parser stops at the end
-    of the first value, which would let two messages glued onto one line pass for one. Parsing the
-    line inside an envelope exposes that: the closing field is reached only if nothing trails.
+    A field of the wrong type becomes null and the others stay.
     """
+    parsed = _with_object(lines, F.col("line_text"), f"struct<{fields}, {_SEAL} string>")
+    return parsed.withColumn("parsed", F.col("parsed").dropFields(_SEAL))
+
+
+def with_field_types(lines: DataFrame) -> DataFrame:
+    """Add ``fields``: each top-level ``field_name`` and ``json_type``, or null for a broken line.
+
+    Values are read as text, so what they hold cannot matter. A quote is first put inside every
+    string, which tells it from an object or a number that is spelled the same.
+    """
+    quoted = F.regexp_replace("line_text", _STRING, r'"\\"$1')
+    types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+
+    def described(entry: Column) -> Column:
+        known = F.coalesce(types[F.left(entry["value"], F.lit(1))], F.lit("number"))
+        return F.struct(
+            F.substr(entry["key"], F.lit(2)).alias("field_name"),
+            F.when(entry["value"].isNull(), "null").otherwise(known).alias("json_type"),
+        )
+
+    parsed = _with_object(lines, quoted, "map<string, string>")
+    return parsed.withColumn("fields", F.transform(F.map_entries("parsed"), described))
+
+
+def _with_object(lines: DataFrame, text: Column, data_type: str) -> DataFrame:
+    """Add the text as ``parsed``, or null unless it is exactly one JSON object.
+
+    Spark's parser stops at the end of the first value, and so overlooks whatever trails. The text
+    is therefore parsed as the first element of a list, and the second must be an object with the
+    hash of the line, which no line can supply for itself.
+    """
+    seal = F.xxhash64("line_text").cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"line":'), "line_text", F.lit(',"closed":true}')),
-        f"line {data_type}, closed boolean",
+        F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]')),
+        f"array<{data_type}>",
         {"allowSingleQuotes": "false"},
     )
     # In a single expression, each use of the envelope would parse the line again.
-    opened = F.when(F.col("parsed.closed"), F.col("parsed.line"))
+    opened = F.when(F.get("parsed", 1)[_SEAL] == seal, F.get("parsed", 0))
     return lines.withColumn("parsed", envelope).withColumn("parsed", opened)
-
-
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, object, array or null."""
-    spark_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
-    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_lines import is_blank, json_type, with_parsed
+from orderlake.functions.json_lines import is_blank, with_field_types
 from orderlake.schemas import MESSAGE_COLUMNS
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that are broken or whose amount is no number, without their possibly personal text."""
     text = F.col("line_text")
-    mistyped = ~json_type(F.col("parsed.amount")).isin("number", "null")
-    reason = F.when(F.col("parsed").isNull(), "broken_line").when(mistyped, "amount_mistyped")
+    mistyped = F.exists(
+        "fields",
+        lambda field: (field.field_name == "amount") & ~field.json_type.isin("number", "null"),
+    )
+    reason = F.when(F.col("fields").isNull(), "broken_line").when(mistyped, "amount_mistyped")
     # Exploding zero or one reason filters the lines without a second parse in the filter.
-    return with_parsed(lines.where(~is_blank(text)), "struct<amount variant>").select(
+    return with_field_types(lines.where(~is_blank(text))).select(
         "batch",
         "file_name",
         "line_no",
@@ -24,17 +27,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Every top-level field and JSON type that has landed, when, and whether it is expected."""
-    fields = F.transform(
-        F.map_entries("parsed"),
-        lambda entry: F.struct(
-            entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type")
-        ),
-    )
     name, found = F.col("field_name"), F.col("json_type")
     declared = F.when(name == "amount", "number").otherwise("string")
-    objects = with_parsed(lines, "map<string, variant>")
     # Most lines have one of a few shapes, so they are counted before their fields are listed.
-    shapes = objects.select("batch", fields.alias("fields")).groupBy("batch", "fields").count()
+    shapes = with_field_types(lines).groupBy("batch", "fields").count()
     return (
         shapes.select("batch", "count", F.inline(F.array_distinct("fields")))
         .groupBy(name, found)

@@ -1,26 +1,24 @@
-"""The landing area: one JSON line per message, in folders named ``batch=<id>``."""
+"""The landing area: one JSON line per message, in folders named ``batch=<id>``.
 
-from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+A file lies directly in its batch's folder, or in parts in a folder ``file_name=<name>`` there.
+"""
+
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.functions.json_lines import is_blank, with_parsed
-from orderlake.session import shuffle_partitions
 from orderlake.sources.files import Files
 from orderlake.sources.frames import no_rows
 from orderlake.sources.partitioning import BY_BATCH, UNNAMED_PARTITION
-from orderlake.sources.scratch import Scratch
 from orderlake.sources.tables import Table
 
 _LINES = "line_text string, batch string"
 _TEXT_OPTIONS = {"lineSep": "\n"}
 _FILE_PATH = "_metadata.file_path"
-_BATCH_AND_FILE = "/batch=[^/]*/[^/]*$"
-_PARALLEL_RENAMES = 16
+_ALL_FILES = {"recursiveFileLookup": "true", **_TEXT_OPTIONS}
 # By default a stream passes over files that are a week older than the newest it has seen, which
 # would lose a folder that is moved in late.
 _ANY_FILE_AGE = "36500d"
@@ -28,7 +26,7 @@ _ANY_FILE_AGE = "36500d"
 
 def with_message(lines: DataFrame) -> DataFrame:
     """Add ``parsed``: the nine fields of ``line_text`` as a struct, or null for a broken line."""
-    return with_parsed(lines, f"struct<{schemas.MESSAGE}>")
+    return with_parsed(lines, schemas.MESSAGE)
 
 
 def _unescaped(text: Column) -> Column:
@@ -37,23 +35,21 @@ def _unescaped(text: Column) -> Column:
     return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
-def _folder_batch() -> Column:
-    """The batch that a row's folder names, where Spark has not discovered it as a partition."""
-    in_path = F.substring_index(F.substring_index(_FILE_PATH, "/batch=", -1), "/", 1)
-    in_folder_name = _unescaped(in_path)
-    return F.replace(_unescaped(in_folder_name), F.lit(UNNAMED_PARTITION))
-
-
-def _source_file() -> Column:
-    """The path of the file that a row was read from, with its batch and name in plain text."""
+def _with_origin(lines: DataFrame) -> DataFrame:
+    """Add the ``batch`` and ``source_file`` that a line's path names, both in plain text."""
     path = F.col(_FILE_PATH)
-    plain = F.format_string(
-        "%s/batch=%s/%s",
-        _unescaped(F.regexp_replace(path, _BATCH_AND_FILE, "")),
-        "batch",
-        _unescaped(F.substring_index(path, "/", -1)),
-    )
-    return F.when(path.contains("%") | (F.col("batch") == ""), plain).otherwise(path)
+    in_batch = F.substring_index(path, "/batch=", -1)
+    in_path = F.substring_index(in_batch, "/", 1)
+    batch = F.replace(_unescaped(_unescaped(in_path)), F.lit(UNNAMED_PARTITION))
+
+    in_parts = in_batch.contains("/file_name=")
+    parts_folder = F.substring_index(F.substring_index(in_batch, "/file_name=", -1), "/", 1)
+    name = F.when(in_parts, _unescaped(parts_folder)).otherwise(F.substring_index(path, "/", -1))
+    before_batch = F.left(path, F.length(path) - F.length(in_batch))
+    plain = F.concat(_unescaped(before_batch), "batch", F.lit("/"), _unescaped(name))
+    rewritten = path.contains("%") | path.contains("/file_name=") | (F.col("batch") == "")
+    with_batch = lines.withColumn("batch", batch)
+    return with_batch.withColumn("source_file", F.when(rewritten, plain).otherwise(path))
 
 
 def to_bronze(lines: DataFrame) -> DataFrame:
@@ -75,36 +71,36 @@ class Landing:
         self.path = path.rstrip("/")
         self.lines = Table(spark, self.path, _LINES, BY_BATCH, "text", _TEXT_OPTIONS)
 
-    def batches(self) -> list[str]:
-        """The ids of the landed batches, oldest first. A folder without a file has not landed."""
+    def batches(self, wanted: Callable[[str], bool] = lambda _batch: True) -> list[str]:
+        """The ids of the landed batches, oldest first. A folder without a file has not landed.
+
+        Only the folders of ``wanted`` batches are looked into.
+        """
         self._require_folder()
         files, folders = Files(self.spark, self.path), self.lines.folders()
-        return sorted(batch for batch, folder in folders.items() if files.holds_data(folder))
+        return sorted(batch for batch in filter(wanted, folders) if files.holds_data(folders[batch]))
 
     def read_lines(self, batches: Collection[str] | None = None) -> DataFrame:
         """The ``line_text``, ``batch`` and ``source_file`` of all batches, or of those chosen."""
-        landed = set(self.batches())
-        chosen = landed if batches is None else landed.intersection(batches)
+        self._require_folder()
+        folders = self.lines.folders()
+        chosen = folders.keys() if batches is None else folders.keys() & set(batches)
         if not chosen:
             return no_rows(self.spark, f"{_LINES}, source_file string")
-        return self.lines.read_partitions(chosen).withColumn("source_file", _source_file())
+        reader = self.spark.read.schema("line_text string").options(**_ALL_FILES)
+        return _with_origin(reader.text([folders[batch] for batch in sorted(chosen)]))
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """The messages of all batches, or of those chosen, in the shape of bronze."""
         return to_bronze(self.read_lines(batches))
 
     def stream(self, max_bytes_per_portion: int) -> DataFrame:
-        """The messages of each file as it lands, in the shape of bronze.
-
-        Spark discovers a stream's partitions only at its start, when there may be no batch yet.
-        So the batch is taken from each file's path.
-        """
+        """The messages of each file as it lands, in the shape of bronze."""
         self._require_folder()
         reader = self.spark.readStream.schema("line_text string").options(
-            maxBytesPerTrigger=max_bytes_per_portion, maxFileAge=_ANY_FILE_AGE, **_TEXT_OPTIONS
+            maxBytesPerTrigger=max_bytes_per_portion, maxFileAge=_ANY_FILE_AGE, **_ALL_FILES
         )
-        lines = reader.text(f"{self.path}/batch=*").withColumn("batch", _folder_batch())
-        return to_bronze(lines.withColumn("source_file", _source_file()))
+        return to_bronze(_with_origin(reader.text(f"{self.path}/batch=*")))
 
     def write(self, messages: DataFrame) -> int:
         """Land messages. Each batch among them replaces its own folder and no other."""
@@ -118,30 +114,18 @@ class Landing:
     def restore_files(self, archive: DataFrame) -> None:
         """Land archived lines under their original file names and in their original order.
 
-        Use this where lineage must name the original files. Spark cannot choose a file's name,
-        so the files are written to scratch space, on the same file system, and then renamed.
+        Use this where lineage must name the original files. Each becomes a folder of parts, so any
+        number of tasks can write a large one. A file that has landed before is replaced.
         """
-        file = ["batch", "file_name"]
-        with Scratch(self.spark, "restore-files") as scratch:
-            (
-                archive.repartition(shuffle_partitions(self.spark), *file)
-                .sortWithinPartitions(*file, "line_no")
-                .select(*file, "line_text")
-                .write.partitionBy(*file)
-                .options(maxRecordsPerFile=0, **_TEXT_OPTIONS)
-                .text(scratch.path("files"))
-            )
-
-            def publish(part: str) -> None:
-                batch_folder, name_folder = part.split("/")[-3:-1]
-                name = unquote(name_folder.removeprefix("file_name="))
-                if "/" in name:
-                    raise ValueError(f"{name!r} is not a file name")
-                scratch.publish(part, f"{self.path}/{batch_folder}/{name}")
-
-            scratch.make_folder(self.path)
-            with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-                list(pool.map(publish, scratch.matching(scratch.path("files/*/*/part-*"))))
+        order = ["batch", "file_name", "line_no"]
+        (
+            archive.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .select("batch", "file_name", "line_text")
+            .write.partitionBy("batch", "file_name")
+            .options(partitionOverwriteMode="dynamic", **_TEXT_OPTIONS)
+            .save(self.path, "text", "overwrite")
+        )
 
     def _require_folder(self) -> None:
         if not self.lines.exists():
