@@ -1,10 +1,11 @@
 """Rewriting many small files as a few sorted ones, and measuring what that saves."""
 
+import dataclasses
 import math
 import time
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,105 +14,123 @@ from orderlake.errors import VerificationFailed
 from orderlake.operators.checks import unique_key
 from orderlake.operators.revenue import daily_revenue
 from orderlake.operators.versions import to_silver
+from orderlake.session import with_settings
+from orderlake.sources.footers import read_cost, scanned_columns
 from orderlake.sources.frames import one_row
+from orderlake.sources.scratch import Scratch
 from orderlake.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# A partition is compacted if its files average under this share of the target.
+_SMALL_SHARE = 0.25
 # Several row groups to a file let a lookup skip most of it, and let several tasks share it.
 _ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024)}
 
 
-@dataclass(frozen=True)
-class Footprint:
+class Footprint(NamedTuple):
     """The size of a set of data files."""
 
-    files: int
-    bytes: int
-    rows: int
-
-
-def footprint(rows: DataFrame, order_id: str | None = None) -> Footprint:
-    """The files behind a table scan, or those whose range of ids does not rule out an order."""
-    files = rows.select("*", "_metadata.file_path", "_metadata.file_size").groupBy(
-        "file_path", "file_size"
+    files: int = 0
+    bytes: int = 0
+    rows: int = 0
+
+
+def footprints(table: Table, partitions: Collection[str]) -> dict[str, Footprint]:
+    """The size of each of the partitions that holds rows. No column is read."""
+    if not partitions:
+        return {}
+    sizes = (
+        table.read_partitions(partitions)
+        .groupBy(table.partitioning.name, "_metadata.file_path", "_metadata.file_size")
+        .count()
+        .groupBy(table.partitioning.name)
+        .agg(F.count("*"), F.sum("file_size"), F.sum("count"))
     )
-    if order_id is None:
-        sizes = files.count()
-    else:
-        in_range = F.lit(order_id).between(F.min("order_id"), F.max("order_id"))
-        sizes = files.agg(F.count("*").alias("count"), in_range.alias("needed")).where("needed")
-    totals = sizes.agg(F.count("*"), F.zeroifnull(F.sum("file_size")), F.zeroifnull(F.sum("count")))
-    return Footprint(*totals.first())
+    return {name: Footprint(*size) for name, *size in sizes.collect()}
 
 
 def compact(
-    source: Table,
-    target: Table,
-    log: Table,
-    sort_by: str = "order_id",
-    target_file_bytes: int = TARGET_FILE_BYTES,
+    table: Table, log: Table, sort_by: str = "order_id", target_file_bytes: int = TARGET_FILE_BYTES
 ) -> None:
-    """Write the rows of ``source`` to the new table ``target`` as few files, sorted by a column.
+    """Rewrite the batches or portions that are in small files as a few files, sorted by a column.
 
-    The target's own partitioning applies. The source is left as it is: once this returns, the
-    row count is verified and logged, and the source's owner can retire it.
+    The table keeps its place and layout, so every job goes on reading it, and a second compaction
+    finds nothing to do. The new files are completed and counted before they replace the old ones.
     """
-    if target.exists():
-        raise FileExistsError(target.path)
-    rows = source.read()
-    before = footprint(rows)
-    order = [target.partitioning.name, sort_by] if target.partitioning else [sort_by]
-    # Ranges over the sort key alone would put a hot key, however large, into one file.
+    before = {
+        name: size
+        for name, size in footprints(table, table.folders()).items()
+        if size.files > 1 and size.bytes / size.files < _SMALL_SHARE * target_file_bytes
+    }
+    if not before:
+        return
+    order = [table.partitioning.name, sort_by]
+    large = [name for name, size in before.items() if size.bytes > target_file_bytes]
+    # Only a large partition is cut into ranges. Those of the sort key alone would put a hot key,
+    # however large, into one file.
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    target.with_options(_ROW_GROUPS).replace(
-        rows.withColumn("_origin", origin)
-        .repartitionByRange(max(1, math.ceil(before.bytes / target_file_bytes)), *order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-    )
+    within = F.when(table.partitioning.value().isin(large), F.struct(sort_by, origin))
+    files = math.ceil(_total(before).bytes / target_file_bytes)
+
+    with Scratch(table.spark, "compaction") as scratch:
+        staged = dataclasses.replace(table, path=scratch.path("staged"))
+        ranges = table.read_partitions(before).withColumn("_within", within)
+        ranges = ranges.repartitionByRange(files, table.partitioning.name, "_within")
+        staged.replace(ranges.drop("_within").sortWithinPartitions(*order))
+        if (rows := staged.read().count()) != _total(before).rows:
+            raise VerificationFailed(f"compaction has {rows} rows instead of {_total(before).rows}")
+        # No staged file is split between tasks, so none comes out in pieces.
+        whole_files = {
+            "spark.sql.files.maxPartitionBytes": str(2 * target_file_bytes),
+            "spark.sql.files.minPartitionNum": "1",
+        }
+        with with_settings(table.spark, whole_files):
+            table.with_options(_ROW_GROUPS).replace_partitions(
+                staged.read().sortWithinPartitions(*order)
+            )
 
-    after = footprint(target.read())
-    if after.rows != before.rows:
-        raise VerificationFailed(f"{target.path} has {after.rows} rows instead of {before.rows}")
     sizes = {
         f"{measure}_{moment}": F.lit(value).cast("bigint")
-        for moment, size in (("before", before), ("after", after))
-        for measure, value in asdict(size).items()
+        for moment, size in (("before", before), ("after", footprints(table, before)))
+        for measure, value in _total(size)._asdict().items()
     }
     log.append(
-        one_row(log.spark, compacted_at=F.current_timestamp(), table=F.lit(source.name), **sizes)
+        one_row(log.spark, compacted_at=F.current_timestamp(), table=F.lit(table.name), **sizes)
     )
 
 
-def measure_gain(before: Table, after: Table, order_id: str, repeats: int = 2) -> DataFrame:
-    """Run the daily jobs and a lookup of one order on two layouts of bronze.
+def measure_jobs(bronze: Table, order_id: str, repeats: int = 2) -> DataFrame:
+    """Run the daily jobs and a lookup of one order on bronze as it is stored now.
 
-    Gives the ``files`` and ``bytes`` that each job cannot skip, and its best time in ``seconds``.
+    Gives the ``files`` that each ``job`` reads rows from, the ``bytes`` of the footers and column
+    chunks that it cannot skip, and its best time in ``seconds``.
     """
     jobs: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "daily_revenue": lambda bronze: daily_revenue(to_silver(bronze)),
-        "uniqueness_check": lambda bronze: unique_key(bronze, ["order_id"]),
-        "order_lookup": lambda bronze: bronze.where(F.col("order_id") == order_id),
+        "daily_revenue": lambda rows: daily_revenue(to_silver(rows)),
+        "uniqueness_check": lambda rows: unique_key(rows, ["order_id"]),
+        "order_lookup": lambda rows: rows.where(F.col("order_id") == order_id),
     }
     results = []
-    for layout, table in (("before", before), ("after", after)):
-        rows = table.read()
-        whole, for_lookup = footprint(rows), footprint(rows, order_id)
-        for name, job in jobs.items():
-            needed = for_lookup if name == "order_lookup" else whole
-            results.append(
-                one_row(
-                    table.spark,
-                    job=F.lit(name),
-                    layout=F.lit(layout),
-                    files=F.lit(needed.files).cast("bigint"),
-                    bytes=F.lit(needed.bytes).cast("bigint"),
-                    seconds=F.lit(min(_seconds(job(rows)) for _ in range(repeats))),
-                )
+    for name, job in jobs.items():
+        result = job(bronze.read())
+        equal_to = {"order_id": order_id} if name == "order_lookup" else {}
+        files, size = read_cost(bronze.spark, bronze.path, scanned_columns(result), equal_to)
+        results.append(
+            one_row(
+                bronze.spark,
+                job=F.lit(name),
+                files=F.lit(files).cast("bigint"),
+                bytes=F.lit(size).cast("bigint"),
+                seconds=F.lit(min(_seconds(result) for _ in range(repeats))),
             )
+        )
     return reduce(DataFrame.unionByName, results)
 
 
+def _total(sizes: dict[str, Footprint]) -> Footprint:
+    return Footprint(*map(sum, zip(*sizes.values())))
+
+
 def _seconds(result: DataFrame) -> float:
     started = time.perf_counter()
     result.write.format("noop").mode("append").save()

@@ -9,9 +9,9 @@ from orderlake.operators import merge
 from orderlake.operators.versions import current_orders
 from orderlake.plans import compaction, layers, recovery
 from orderlake.queries import inputs, sql
-from orderlake.schemas import BRONZE, ORDER_COLUMNS
+from orderlake.schemas import ORDER_COLUMNS
 from orderlake.sources.exports import read_export
-from orderlake.sources.tables import Table
+from orderlake.sources.lakehouse import Lakehouse
 
 RESTORE_POINT = "20250322T235959Z"
 BACKFILL_PERIOD = (date(2025, 3, 1), date(2025, 3, 21))
@@ -78,19 +78,20 @@ WHERE differing IS DISTINCT FROM ''
 """
 
 
-def _compacted_bronze(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
-    """Bronze as the daily loads leave it, a folder per batch, and its compacted copy."""
-    box = inputs.Sandbox(spark)
-    box.lake.bronze.replace(inputs.messages(spark, data_dir))
-    compacted = Table(spark, box.path("compacted"), BRONZE)
-    compaction.compact(box.lake.bronze, compacted, box.lake.compaction_log)
-    return box.lake.bronze, compacted
+def _lake_of_small_files(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A lakehouse whose bronze was filled by two loads, each with its own files in every batch."""
+    lake, messages = inputs.Sandbox(spark).lake, inputs.messages(spark, data_dir)
+    in_first_load = F.hash(*messages.columns) < 0
+    lake.bronze.append(messages.where(in_first_load))
+    lake.bronze.append(messages.where(~in_first_load))
+    return lake
 
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze read back after its many small files are rewritten as a few sorted ones."""
-    _, compacted = _compacted_bronze(spark, data_dir)
-    return compacted.read()
+    """Bronze read back after its many small files are rewritten as fewer, sorted ones."""
+    lake = _lake_of_small_files(spark, data_dir)
+    compaction.compact(lake.bronze, lake.compaction_log)
+    return lake.bronze.read()
 
 
 COMPACT_TABLE_SQL = f"""
@@ -100,8 +101,15 @@ SELECT * REPLACE ({sql.utc("ingested_at")} AS ingested_at) FROM order_messages
 
 def compaction_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes and seconds of the daily jobs and of a lookup, before and after compaction."""
-    scattered, compacted = _compacted_bronze(spark, data_dir)
+    lake = _lake_of_small_files(spark, data_dir)
     # The id with the least hash is repeatable, yet lies at no special place in the sort order.
-    ids = compacted.read().select("order_id").dropna()
-    typical_id = ids.agg(F.min_by("order_id", F.xxhash64("order_id"))).first()[0]
-    return compaction.measure_gain(scattered, compacted, typical_id or "")
+    ids = lake.bronze.read().select("order_id").dropna()
+    typical_id = ids.agg(F.min_by("order_id", F.xxhash64("order_id"))).first()[0] or ""
+
+    def measured(layout: str) -> DataFrame:
+        jobs = compaction.measure_jobs(lake.bronze, typical_id)
+        return jobs.select("job", F.lit(layout).alias("layout"), "files", "bytes", "seconds")
+
+    before = measured("before")
+    compaction.compact(lake.bronze, lake.compaction_log)
+    return before.union(measured("after"))
