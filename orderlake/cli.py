@@ -13,7 +13,7 @@ from orderlake import schemas
 from orderlake.errors import DataError
 from orderlake.operators import checks
 from orderlake.operators.quality import STAGE_LIMITS, enforce_stage, gate_report
-from orderlake.plans import compaction, erasure, layers, recovery, retention
+from orderlake.plans import bookmark, compaction, erasure, layers, recovery, retention
 from orderlake.plans.health import health_report
 from orderlake.plans.incremental import refresh_incrementally
 from orderlake.plans.refresh import refresh
@@ -64,12 +64,12 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rebuild bronze, silver and gold from the whole landing area."""
+    """Rebuild bronze, silver, gold and the fraud signals from the whole landing area."""
     refresh(spark, options.landing, options.lake, **_run_settings(options))
 
 
 def _increment(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load only the new batches, and merge them into silver and gold."""
+    """Load only the new batches, and merge them into silver, gold and the fraud signals."""
     refresh_incrementally(spark, options.landing, options.lake, **_run_settings(options))
 
 
@@ -91,7 +91,7 @@ def _signals(spark: SparkSession, options: argparse.Namespace) -> None:
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the version history from bronze."""
     lake = Lakehouse(spark, options.lake)
-    layers.build_history(lake, lake.bronze.read(), options.run_id)
+    layers.build_history(lake, bookmark.published(lake, lake.bronze.read()), options.run_id)
 
 
 def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,16 +115,18 @@ def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _expired(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Record and print the landing folders that are past retention, for their owner to delete."""
-    lake, landing = Lakehouse(spark, options.lake), Landing(spark, options.landing)
-    retention.expire_batches(lake, landing, datetime.now(UTC), discard=print)
+    """Print the landing folders that are past retention, for their owner to delete."""
+    commits, landing = Lakehouse(spark, options.lake).commits, Landing(spark, options.landing)
+    report = retention.retention_report(landing, commits.read_or_empty(), datetime.now(UTC))
+    for folder in retention.expired_folders(landing, report):
+        print(folder)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write bronze to a new folder as a few files sorted by order."""
+    """Rewrite the batches and portions that lie in many small files, sorted by order."""
     lake = Lakehouse(spark, options.lake)
-    target = Table(spark, options.target, schemas.BRONZE)
-    compaction.compact(lake.bronze, target, lake.compaction_log)
+    for table in (lake.bronze, lake.live_bronze, lake.live_messages, lake.live_quarantine):
+        compaction.compact(table, lake.compaction_log)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,15 +134,18 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     messages = Landing(spark, options.landing).stream(MAX_BYTES_PER_PORTION)
     job = STREAM_JOBS[options.job](messages, Lakehouse(spark, options.lake))
     if options.once:
-        job.catch_up(options.checkpoint)
+        job.catch_up(options.checkpoint, options.state_partitions)
     else:
-        job.start(options.checkpoint).awaitTermination()
+        job.watch(job.start(options.checkpoint, options.state_partitions))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL over the stored tables."""
-    Lakehouse(spark, options.lake).register_views()
-    _deliver(spark.sql(options.statement), options)
+    lake = Lakehouse(spark, options.lake)
+    if options.store_as:
+        lake.store_query(options.store_as, options.statement)
+    else:
+        _deliver(lake.sql(options.statement), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -152,6 +157,7 @@ def _run_settings(options: argparse.Namespace) -> dict:
     return {
         "run_id": options.run_id,
         "max_bad_pct": STAGE_LIMITS.get(options.stage),
+        "signals": True,
         "retry": RetryPolicy(options.retries, options.retry_pause, options.step_timeout),
     }
 
@@ -181,7 +187,6 @@ _ARGUMENTS = {
     "first_day": {"type": date.fromisoformat},
     "last_day": {"type": date.fromisoformat},
     "requests": {"help": "a Parquet table of erasure requests"},
-    "target": {"help": "a folder that does not exist yet"},
     "job": {"choices": STREAM_JOBS},
     "checkpoint": {"help": "the job's own folder on shared storage, for its progress and state"},
     "statement": {"help": "such as 'SELECT * FROM gold_daily_revenue'"},
@@ -193,6 +198,8 @@ _ARGUMENTS = {
     "--retry-pause": {"type": float, "default": DEFAULT_RETRY.pause_seconds, "metavar": "SECONDS"},
     "--step-timeout": {"type": float, "metavar": "SECONDS"},
     "--once": {"action": "store_true", "help": "stop when all landed files are processed"},
+    "--state-partitions": {"type": int, "help": "fixed for good when the job first starts"},
+    "--store-as": {"metavar": "TABLE", "help": "create or replace this table with the result"},
     "--output": {"help": "write the whole result to this new folder instead of showing its start"},
 }
 _RUN_OPTIONS = ("--run-id", "--stage", "--retries", "--retry-pause", "--step-timeout")
@@ -206,9 +213,9 @@ _COMMANDS = {
     "backfill": (_backfill, ("lake", "first_day", "last_day", "--run-id", "--output")),
     "erase": (_erase, ("landing", "lake", "requests", "--run-id")),
     "expired": (_expired, ("landing", "lake")),
-    "compact": (_compact, ("lake", "target")),
-    "stream": (_stream, ("job", "landing", "lake", "checkpoint", "--once")),
-    "sql": (_sql, ("lake", "statement", "--output")),
+    "compact": (_compact, ("lake",)),
+    "stream": (_stream, ("job", "landing", "lake", "checkpoint", "--once", "--state-partitions")),
+    "sql": (_sql, ("lake", "statement", "--output", "--store-as")),
     "query": (_query, ("name", "data_dir", "--output")),
 }
 

@@ -4,16 +4,19 @@ A message matches a request by customer id or by email. A version of an order ma
 match covers every message of its order.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.identity import account_identifier, email_identifier, identifiers
 from orderlake.operators.search import nearest_seeds
 from orderlake.operators.skew import HotKeys, salted_join
-from orderlake.operators.versions import identified
 from orderlake.session import fits_broadcast
 from orderlake.sources.scratch import Scratch, materialize
 
+IDENTIFYING = ("order_id", "customer_id", "customer_email")
+
 
 def matching(messages: DataFrame, requests: DataFrame) -> DataFrame:
     """The messages that match a request, once for each ``identifier`` by which they do."""
@@ -21,44 +24,73 @@ def matching(messages: DataFrame, requests: DataFrame) -> DataFrame:
     return salted_join(named, _all_identifiers(requests), ["identifier"], "left_semi")
 
 
+def sender(columns: Collection[str]) -> Column:
+    """Whom a row with these columns names: the SHA-256 digests of its account and its email."""
+    if "sender_digests" in columns:
+        return F.col("sender_digests")
+    named = {"customer_id": account_identifier(), "customer_email": email_identifier()}
+    digests = [F.sha2(identifier, 256) for name, identifier in named.items() if name in columns]
+    return F.array_compact(F.array(*digests)).cast("array<string>").alias("sender_digests")
+
+
+def identities(rows: DataFrame, *also: Column | str) -> DataFrame:
+    """The ``order_id`` and :func:`sender` of each row, as far as its table has them."""
+    return rows.select(_order_id(rows.columns), sender(rows.columns), *also)
+
+
+def requested(requests: DataFrame) -> DataFrame:
+    """Requests as a record of what to erase: rows that hold either a ``digest`` or an order."""
+    digests = requests.select(F.explode(sender(requests.columns)).alias("digest")).distinct()
+    return digests.withColumn("order_id", F.lit(None).cast("string"))
+
+
 class ErasureTargets:
-    """What must go, resolved once from three narrow columns so that whole rows need only one join.
+    """What must go, resolved once from :func:`identities` so that whole rows need only one join.
 
-    A target is an order or, for messages that name none, their sender. A table without emails
-    cannot tell whose an order without an id is, so there it goes as soon as any such message does.
+    A target is an order or, for rows that name none, their sender.
     """
 
-    def __init__(self, messages: DataFrame, requests: DataFrame, scratch: Scratch):
-        both_forms = F.explode(F.array(_order_or_sender(), _order())).alias("target")
-        self._requests = requests
-        self._targets = scratch.keep(matching(messages, requests).select(both_forms).distinct())
-        self._hot = HotKeys(messages.select(_order_or_sender().alias("target")), ["target"])
+    def __init__(self, stored: DataFrame, record: DataFrame, scratch: Scratch):
+        self._digests = record.select("digest").dropna()
+        named = stored.withColumn("digest", F.explode("sender_digests"))
+        matches = salted_join(named, self._digests, ["digest"], "left_semi")
+        known_orders = record.select("order_id").dropna()
+        targets = [rows.select(_target(rows.columns)) for rows in (matches, known_orders)]
+        self._targets = scratch.keep(targets[0].union(targets[1]).distinct())
+        self._hot = HotKeys(stored.select(_target(stored.columns)), ["_target"])
 
     @property
     def need_shuffle(self) -> bool:
         """Whether the targets are too many to broadcast, so that rows lose their layout."""
         return not fits_broadcast(self._targets)
 
+    def record(self) -> DataFrame:
+        """The record that was given, with all the orders that it has led to."""
+        orders = self._targets.select("_target.order_id").dropna()
+        return self._digests.unionByName(orders, allowMissingColumns=True)
+
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows to erase."""
-        return self._join(rows, "left_semi")
+        return self._join(rows, self._targets, "left_semi")
 
     def removed_from(self, rows: DataFrame) -> DataFrame:
         """The rows to keep."""
-        return self._join(rows, "left_anti")
+        return self._join(rows, self._targets, "left_anti")
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """All rows, with ``erased`` true for those to erase."""
+        marks = self._targets.withColumn("erased", F.lit(True))
+        return self._join(rows, marks, "left").fillna(False, ["erased"])
 
-    def traces_in(self, messages: DataFrame) -> int:
-        """How many of the requested identifiers and targeted orders occur in some messages."""
-        wanted = _all_identifiers(self._requests)
-        people = _all_identifiers(messages).join(wanted, "identifier", "left_semi")
-        orders = identified(messages).select(_order().alias("target")).distinct()
-        orders = orders.join(self._targets, "target", "left_semi")
-        return people.union(orders.select("target.order_id")).count()
+    def traces_in(self, stored: DataFrame) -> int:
+        """How often the recorded people and orders occur in some :func:`identities`."""
+        traces = F.explode(F.array_append("sender_digests", F.col("order_id"))).alias("trace")
+        wanted = self.record().select(F.coalesce("digest", "order_id").alias("trace"))
+        return salted_join(stored.select(traces), wanted, ["trace"], "left_semi").count()
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        target = _order_or_sender() if "customer_email" in rows.columns else _order()
-        joined = self._hot.join(rows.withColumn("target", target), self._targets, ["target"], how)
-        return joined.drop("target")
+    def _join(self, rows: DataFrame, targets: DataFrame, how: str) -> DataFrame:
+        keyed = rows.withColumn("_target", _target(rows.columns))
+        return self._hot.join(keyed, targets, ["_target"], how).drop("_target")
 
 
 def identity_closure(messages: DataFrame, requests: DataFrame) -> DataFrame:
@@ -89,9 +121,11 @@ def _all_identifiers(rows: DataFrame) -> DataFrame:
     return rows.select(F.explode(identifiers()).alias("identifier")).distinct()
 
 
-def _order() -> Column:
-    return F.struct("order_id", F.lit(None).cast("array<string>").alias("sender"))
+def _order_id(columns: Collection[str]) -> Column:
+    value = F.col("order_id") if "order_id" in columns else F.lit(None)
+    return value.cast("string").alias("order_id")
 
 
-def _order_or_sender() -> Column:
-    return F.struct("order_id", F.when(F.col("order_id").isNull(), identifiers()).alias("sender"))
+def _target(columns: Collection[str]) -> Column:
+    unnamed_sender = F.when(_order_id(columns).isNull(), sender(columns)).alias("sender_digests")
+    return F.struct(_order_id(columns), unnamed_sender).alias("_target")

@@ -88,6 +88,11 @@ def refund_abuse(current: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataF
 
 def fraud_signals(current: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
     """The hits of all rules in one shape. Refund abuse has no window."""
+    return window_signals(current, rules).union(refund_signals(current, rules))
+
+
+def window_signals(current: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+    """The :func:`fraud_signals` of the rules that look at one window at a time."""
     card_rules = F.array(
         F.when(F.col("customers") >= rules.min_customers, "shared_card"),
         F.when(F.col("orders") >= rules.min_orders, "card_velocity"),
@@ -96,6 +101,12 @@ def fraud_signals(current: DataFrame, rules: FraudRules = DEFAULT_RULES) -> Data
         {"rule": F.explode(F.array_compact(card_rules)), "entity_id": F.col("card_id")}
     )
     bursts = velocity(current, rules, ["customer"]).withColumn("rule", F.lit("customer_velocity"))
+    shape = column_names(FRAUD_SIGNALS)
+    return cards.select(*shape).union(bursts.select(*shape))
+
+
+def refund_signals(current: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+    """The :func:`fraud_signals` of refund abuse, which looks at all of a customer's orders."""
     abuse = refund_abuse(current, rules).withColumns(
         {
             "rule": F.lit("refund_abuse"),
@@ -105,8 +116,7 @@ def fraud_signals(current: DataFrame, rules: FraudRules = DEFAULT_RULES) -> Data
             "amount": F.col("refunded_amount"),
         }
     )
-    shape = column_names(FRAUD_SIGNALS)
-    return cards.select(*shape).union(bursts.select(*shape)).union(abuse.select(*shape))
+    return abuse.select(*column_names(FRAUD_SIGNALS))
 
 
 def flag_orders(

@@ -1,5 +1,6 @@
 """The life of orders: their versions, their moves between statuses and how long those take."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -13,10 +14,10 @@ from orderlake.operators.windows import exact_quantiles, in_sequence
 from orderlake.schemas import CLOSING_STATUSES
 
 
-def version_history(versions: DataFrame) -> DataFrame:
+def version_history(versions: DataFrame, order_by: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """One row per order and version time, valid until the next version."""
     dated = versions.dropna(subset=["order_id", "updated_at"])
-    sequence = in_sequence(dated, ["order_id"], VERSION_ORDER[:1], tie_break=VERSION_ORDER[1:])
+    sequence = in_sequence(dated, ["order_id"], order_by[:1], tie_break=order_by[1:])
     return sequence.select(
         "order_id",
         F.col("position").alias("version_no"),

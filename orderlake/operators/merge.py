@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.orders import order_date
-from orderlake.operators.joins import null_safe_join
 from orderlake.operators.versions import VERSION_ORDER, latest_per_key
 from orderlake.schemas import ORDER_COLUMNS
 
@@ -21,13 +19,6 @@ def upsert(
     return latest_per_key(stored.unionByName(changes), keys, order_by)
 
 
-def touched_days(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The days that a merge can affect: an edit may move an order away from its stored day."""
-    changed_ids = changes.select("order_id").distinct()
-    old_days = null_safe_join(stored, changed_ids, ["order_id"], "left_semi").select(order_date())
-    return old_days.unionByName(changes.select(order_date())).distinct()
-
-
 def _side_by_side(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """Each order's greatest ``stored`` and ``offered`` version, in one shuffle and no join."""
 

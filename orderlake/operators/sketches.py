@@ -1,6 +1,7 @@
 """Estimates from summaries of bounded size, for feeds too large for the exact answer."""
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -85,28 +86,31 @@ def _filter_mask(key: str) -> Column:
     return reduce(Column.bitwiseOR, bits)
 
 
-def membership_filter(rows: DataFrame, key: str) -> DataFrame:
+def membership_filter(rows: DataFrame, key: str, max_words: int = sys.maxsize) -> DataFrame:
     """A blocked Bloom filter of a column's values, as a table of 64-bit words.
 
     All bits of a value lie in one word, so the filter is built by one aggregation and probed by
     one join. Unlike Spark's own Bloom filter, it never has to fit on one machine.
     """
     present = rows.select(key).dropna()
-    words = present.agg(F.approx_count_distinct(key)).first()[0] // _IDS_PER_WORD + 1
+    ids = present.agg(F.approx_count_distinct(key)).first()[0]
+    words = min(ids // _IDS_PER_WORD + 1, max_words)
     return present.groupBy(_filter_word(key, words).alias("word")).agg(
         F.bit_or(_filter_mask(key)).alias("bits"), F.lit(words).cast("bigint").alias("words")
     )
 
 
-def probe_filter(summary: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Each distinct key of ``rows``, with ``maybe_stored`` false only if it surely is not."""
+def with_maybe_stored(summary: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows, with ``maybe_stored`` false only if their key is surely not in the filter."""
     any_word = summary.first()
     mask = _filter_mask(key)
     return (
-        rows.select(key)
-        .dropna()
-        .distinct()
-        .withColumn("word", _filter_word(key, any_word["words"] if any_word else 1))
+        rows.withColumn("word", _filter_word(key, any_word["words"] if any_word else 1))
         .join(summary, "word", "left")
-        .select(key, F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias("maybe_stored"))
+        .select(*rows.columns, F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias("maybe_stored"))
     )
+
+
+def probe_filter(summary: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Each distinct key of ``rows``, :func:`with_maybe_stored`."""
+    return with_maybe_stored(summary, rows.select(key).dropna().distinct(), key)

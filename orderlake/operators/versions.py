@@ -62,9 +62,9 @@ def current_orders(versions: DataFrame, **aggregates: Column) -> DataFrame:
     return latest_per_key(versions, ["order_id"], VERSION_ORDER, **aggregates)
 
 
-def to_silver(bronze: DataFrame) -> DataFrame:
+def to_silver(bronze: DataFrame, order_by: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """Silver from bronze: converted first, so that versions compare as instants, not as text."""
-    return current_orders(to_versions(bronze))
+    return latest_per_key(to_versions(bronze), ["order_id"], order_by)
 
 
 def identified(versions: DataFrame) -> DataFrame:

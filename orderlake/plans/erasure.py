@@ -1,132 +1,251 @@
 """Erasing people from the tables and from the raw files, with proof that nothing is left."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.errors import VerificationFailed
-from orderlake.operators.erasure import ErasureTargets
+from orderlake.operators import window_counts
+from orderlake.operators.erasure import IDENTIFYING, ErasureTargets, identities, requested
+from orderlake.operators.fraud import DEFAULT_RULES, FraudRules
 from orderlake.operators.quality import split_valid
-from orderlake.operators.versions import to_silver
-from orderlake.plans import layers
-from orderlake.sources.frames import no_rows, one_row
+from orderlake.operators.skew import salted_join
+from orderlake.operators.versions import to_silver, to_versions
+from orderlake.plans import bookmark, layers, stale
+from orderlake.schemas import MESSAGE_COLUMNS
+from orderlake.sources.frames import one_row
 from orderlake.sources.lakehouse import MANUAL_RUN, Lakehouse
 from orderlake.sources.landing import Landing, with_message
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.tables import Table
 
-_IDENTIFYING = ("order_id", "customer_id", "customer_email")
 
+def erase_from_tables(
+    lake: Lakehouse,
+    requests: DataFrame,
+    run_id: str = MANUAL_RUN,
+    rules: FraudRules = DEFAULT_RULES,
+) -> None:
+    """Leave every table as it would be had the requesters' messages never arrived.
 
-def erase_from_tables(lake: Lakehouse, requests: DataFrame, run_id: str = MANUAL_RUN) -> None:
-    """Erase the requesters' orders from every table that holds orders, and redo the summaries.
-
-    Only partitions with such an order are rewritten. The tables that best tie people to orders go
-    last, so a stopped erasure can be run again. The record that is kept holds row counts only.
-    The checkpoints of streaming jobs, and their alerts by card or customer, are not reached;
-    start those jobs anew afterwards.
+    That covers the layers, the live tables, whose alerts are recounted by ``rules``, and stored
+    query results that name orders or customers. Digests of the requests are remembered, so that
+    daily runs keep these people out. The log holds row counts only.
     """
-    stored = [table for table in lake.tables.values() if table.exists()]
-    of_orders = [table for table in stored if "order_id" in table.columns]
-    if not of_orders:
+    stored = [identities(table.read()) for table in _personal_tables(lake)]
+    if not stored:
         raise FileNotFoundError(f"there are no orders under {lake.root}")
-    summaries = [table for table in (lake.gold, lake.fraud_signals) if table in stored]
-    before = _read(of_orders)
-    rows_before = _row_counts(before | _read(summaries))
+    with Scratch(lake.spark, "erasure-targets") as scratch:
+        targets = ErasureTargets(_stacked(stored), requested(requests), scratch)
+        remember(lake, targets)
+        erase_targets(lake, targets, run_id, rules)
+
+
+def not_yet_remembered(lake: Lakehouse, targets: ErasureTargets) -> DataFrame:
+    """The people and orders among the targets that later loads would still let in."""
+    return targets.record().subtract(lake.erased.read_or_empty())
+
+
+def remember(lake: Lakehouse, targets: ErasureTargets) -> None:
+    """Keep the targets out of all later loads."""
+    lake.erased.append(not_yet_remembered(lake, targets))
 
-    with Scratch(lake.spark, "erasure") as scratch:
-        targets = ErasureTargets(_identities(before.values()), requests, scratch)
-        heirs = _heirs(lake, targets, scratch)
-        for table in sorted(of_orders, key=_identifying_columns):
-            _rewrite(table, before[table.name], targets, heirs.get(table.name))
-        _rebuild_summaries(lake, run_id)
 
-        after = _read(of_orders)
-        _verify(_identities(after.values()), targets)
-    _record(lake, run_id, rows_before, _row_counts(after | _read(summaries)))
+def erase_targets(
+    lake: Lakehouse, targets: ErasureTargets, run_id: str, rules: FraudRules = DEFAULT_RULES
+) -> None:
+    """Rewrite the partitions that hold a target, correct the summaries, and verify the result.
+
+    The tables of whole messages go last, so a stopped erasure finds the same work when run again.
+    """
+    surveys = _survey(_personal_tables(lake), targets)
+    summaries = (lake.gold, lake.fraud_signals, lake.card_alerts, lake.velocity_alerts)
+    before = {survey.table.name: survey.rows for survey in surveys} | _row_counts(summaries)
+    after = dict(before)
+    messages = [survey for survey in surveys if set(MESSAGE_COLUMNS) <= set(survey.table.columns)]
+
+    if any(survey.holding("erased") for survey in surveys):
+        with Scratch(lake.spark, "erasure") as scratch:
+            heirs = _heirs(lake, messages, targets, scratch)
+            for survey in surveys:
+                if survey not in messages:
+                    heir = heirs.get(survey.table.name)
+                    after[survey.table.name] = _rewrite(lake, survey, targets, heir, scratch)
+            _correct_summaries(lake, run_id)
+            _recount_live_windows(lake, messages, targets, rules, scratch)
+            for survey in messages:
+                after[survey.table.name] = _rewrite(lake, survey, targets, None, scratch)
+        _verify(_stacked(identities(survey.table.read()) for survey in surveys), targets)
+        after |= _row_counts(summaries)
+    _record(lake, run_id, before, after)
 
 
 def erase_from_landing(landing: Landing, requests: DataFrame) -> None:
     """Erase the requesters' lines from the raw files, so that no reload can bring them back.
 
     Lines that cannot be parsed go too, as nobody can tell whose they are. The others keep their
-    exact text, and folders with nothing to erase keep their files.
+    exact text, and folders with nothing to erase keep their files. No line is copied elsewhere.
     """
+
+    def parsed_lines(batches: list[str] | None = None) -> DataFrame:
+        fields = [F.col("parsed")[name].alias(name) for name in IDENTIFYING]
+        about = F.struct(F.col("parsed").isNotNull().alias("readable"), *fields)
+        # Spark cannot push a later filter below ``inline``, where it would parse the line again.
+        lines = with_message(landing.read_lines(batches))
+        return lines.select("batch", "line_text", F.inline(F.array(about)))
+
     with Scratch(landing.spark, "landing-erasure") as scratch:
-        parsed = with_message(landing.read_lines())
-        fields = [F.col("parsed")[name].alias(name) for name in _IDENTIFYING]
-        readable = F.col("parsed").isNotNull().alias("readable")
-        lines = scratch.keep(parsed.select("batch", "line_text", readable, *fields))
-        targets = ErasureTargets(lines, requests, scratch)
-
-        doomed = targets.among(lines).unionByName(lines.where(~F.col("readable")))
-        batches = landing.lines.partitions_of(doomed)
-        kept = targets.removed_from(lines.where(F.col("readable") & F.col("batch").isin(batches)))
+        owners = scratch.keep(identities(parsed_lines(), "batch", "readable"))
+        targets = ErasureTargets(owners, requested(requests), scratch)
+        batches = landing.lines.partitions_of(targets.marked(owners).where("erased OR NOT readable"))
+        kept = targets.removed_from(parsed_lines(batches).where("readable"))
         landing.lines.replace_partitions(
             kept.select("line_text", "batch"), batches, scattered=targets.need_shuffle
         )
-        _verify(scratch.keep(landing.read().select(*_IDENTIFYING)), targets)
+        _verify(identities(landing.read(batches)), targets)
 
 
-def _read(tables: Iterable[Table]) -> dict[str, DataFrame]:
-    return {table.name: table.read() for table in tables}
+@dataclass(frozen=True, eq=False)
+class _Survey:
+    """A table's partitions, each with its ``rows`` and how many are ``erased`` or ``unnamed``."""
 
+    table: Table
+    partitions: list[Row]
 
-def _identifying_columns(table: Table) -> int:
-    return len(set(_IDENTIFYING) & set(table.columns))
+    @property
+    def rows(self) -> int:
+        return sum(partition.rows for partition in self.partitions)
 
+    def holding(self, kind: str) -> set[str]:
+        return {partition.part for partition in self.partitions if partition[kind]}
 
-def _identities(tables: Iterable[DataFrame]) -> DataFrame:
-    """The identifying columns of several tables, stacked; null where a table lacks one."""
 
-    def identifying(rows: DataFrame) -> DataFrame:
-        absent = [name for name in _IDENTIFYING if name not in rows.columns]
-        filled = rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
-        return filled.select(*_IDENTIFYING)
+def _personal_tables(lake: Lakehouse) -> list[Table]:
+    tables = [table for table in lake.stored_tables() if not table.name.startswith("ops_")]
+    return [table for table in tables if {*IDENTIFYING} & {*(table.columns or table.read().columns)}]
 
-    return reduce(DataFrame.union, map(identifying, tables))
 
+def _survey(tables: list[Table], targets: ErasureTargets) -> list[_Survey]:
+    """Look at the identifying columns of all tables in one job."""
 
-def _heirs(lake: Lakehouse, targets: ErasureTargets, scratch: Scratch) -> dict[str, DataFrame]:
-    """What to add to each table: messages without an id share one row, which the next inherits."""
-    unnamed = lake.bronze.read_or_empty().where(F.col("order_id").isNull())
-    heir = scratch.keep(targets.among(to_silver(targets.removed_from(unnamed))))
-    valid, bad = split_valid(heir)
-    return {lake.silver.name: heir, lake.valid.name: valid, lake.quarantine.name: bad}
+    def labelled(table: Table) -> DataFrame:
+        part = table.partitioning.value() if table.partitioning else F.lit("")
+        return identities(table.read(), F.lit(table.name).alias("table"), part.alias("part"))
 
+    erased, unnamed = F.col("erased"), F.isnull("order_id")
+    found = (
+        targets.marked(_stacked(map(labelled, tables)))
+        .groupBy("table", "part")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(erased).alias("erased"),
+            F.count_if(unnamed).alias("unnamed"),
+            F.count_if(erased & unnamed).alias("erased_unnamed"),
+        )
+        .collect()
+    )
+    return [_Survey(table, [row for row in found if row.table == table.name]) for table in tables]
 
-def _rewrite(
-    table: Table, rows: DataFrame, targets: ErasureTargets, added: DataFrame | None
-) -> None:
-    if added is None:
-        added = no_rows(table.spark, rows.schema)
-    if partitions := table.partitions_of(targets.among(rows).unionByName(added)):
-        kept = targets.removed_from(table.read_partitions(partitions)).unionByName(added)
-        table.replace_partitions(kept, partitions, scattered=targets.need_shuffle)
 
+def _heirs(
+    lake: Lakehouse, messages: list[_Survey], targets: ErasureTargets, scratch: Scratch
+) -> dict[str, DataFrame]:
+    """Messages without an id share one current row. If any goes, the latest left takes that row."""
+    sources = [survey for survey in messages if "batch" in survey.table.columns]
+    if not any(survey.holding("erased_unnamed") for survey in sources):
+        return {}
 
-def _rebuild_summaries(lake: Lakehouse, run_id: str) -> None:
-    if lake.gold.exists():
-        layers.build_gold(lake, lake.reported_orders().read(), run_id)
+    def left_in(table: Table) -> DataFrame:
+        rows = bookmark.published(lake, table.read()) if table is lake.bronze else table.read()
+        return targets.removed_from(rows.where(F.isnull("order_id"))).drop("portion")
+
+    unnamed = _stacked(left_in(survey.table) for survey in sources)
+    heir = scratch.keep(to_silver(unnamed, bookmark.version_order(lake)))
+    _, bad = split_valid(heir)
+    return {lake.silver.name: heir, lake.quarantine.name: bad, lake.rejected.name: bad.limit(0)}
+
+
+def _rewrite(
+    lake: Lakehouse,
+    survey: _Survey,
+    targets: ErasureTargets,
+    heir: DataFrame | None,
+    scratch: Scratch,
+) -> int:
+    """Remove the targets from a table, and return how many rows it has then."""
+    table, partitions = survey.table, survey.holding("erased")
+    if heir is not None:
+        partitions |= {*survey.holding("unnamed"), *table.partitions_of(heir)}
+    if not partitions:
+        return survey.rows
+    if not table.partitioning:
+        return table.replace(scratch.keep(targets.removed_from(table.read())))
+    if table is lake.silver:
+        stale.note_partitions(lake, partitions)
+
+    kept = targets.removed_from(table.read_partitions(partitions))
+    if heir is not None:
+        kept = kept.where(F.isnotnull("order_id")).unionByName(heir)
+    elsewhere = sum(row.rows for row in survey.partitions if row.part not in partitions)
+    return elsewhere + table.replace_partitions(kept, partitions, scattered=targets.need_shuffle)
+
+
+def _correct_summaries(lake: Lakehouse, run_id: str) -> None:
     if lake.fraud_signals.exists():
-        layers.build_fraud_signals(lake, lake.silver.read(), run_id)
-    if lake.sketches.exists():
+        stale.refresh_signals(lake, run_id)
+    if lake.gold.exists():
+        lake.log(run_id, "erasure", stale.refresh_stale_days(lake), "rows of gold rewritten")
+    elif lake.sketches.exists():
         layers.build_sketches(lake, lake.silver.read(), run_id)
 
 
-def _verify(identities: DataFrame, targets: ErasureTargets) -> None:
-    if left := targets.traces_in(identities):
+def _recount_live_windows(
+    lake: Lakehouse,
+    messages: list[_Survey],
+    targets: ErasureTargets,
+    rules: FraudRules,
+    scratch: Scratch,
+) -> None:
+    """Count the windows of erased messages anew. A copy in a second table changes no count."""
+    counted = [
+        (lake.card_alerts, window_counts.card_crowds(rules)),
+        (lake.velocity_alerts, window_counts.order_bursts(rules)),
+        (lake.zone_activity, window_counts.zone_hours()),
+    ]
+    counted = [(table, counts) for table, counts in counted if table.exists()]
+    if not counted or not messages:
+        return
+    stored = [survey.table.read().select(*MESSAGE_COLUMNS) for survey in messages]
+    erased = scratch.keep(to_versions(_stacked(map(targets.among, stored))))
+    remaining = to_versions(_stacked(map(targets.removed_from, stored)))
+    for table, counts in counted:
+        window = F.struct(*counts.keys).alias("window")
+        windows = scratch.keep(counts.values(erased).select(window).distinct())
+        left = counts.values(remaining).select("*", window)
+        totals = counts.totals(salted_join(left, windows, ["window"], "left_semi"))
+        keys = windows.select("window.*")
+        table.replace_keys(keys, totals, table.partitions_of(keys))
+
+
+def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)
+
+
+def _verify(stored: DataFrame, targets: ErasureTargets) -> None:
+    if left := targets.traces_in(stored):
         raise VerificationFailed(f"{left} traces of erased people are still stored")
 
 
-def _row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    counts = [rows.agg(F.lit(name), F.count("*")) for name, rows in tables.items()]
-    return dict(reduce(DataFrame.union, counts).collect())
+def _row_counts(tables: Iterable[Table]) -> dict[str, int]:
+    return {table.name: table.read().count() for table in tables if table.exists()}
 
 
-def _record(lake: Lakehouse, run_id: str, before: dict[str, int], after: dict[str, int]) -> None:
+def _record(
+    lake: Lakehouse, run_id: str, before: Mapping[str, int], after: Mapping[str, int]
+) -> None:
     counts = [
         F.struct(
             F.lit(name).alias("layer"),

@@ -1,12 +1,13 @@
 """The quality gate of a run: bad orders are set aside, and too many keep gold from being written.
 
+The verdict comes before silver changes, so no other job can publish what the gate has turned away.
 Once a lakehouse has a gate, its gold counts the valid orders only.
 """
 
-from collections.abc import Collection
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.operators import quality
-from orderlake.plans.layers import build_quarantine
 from orderlake.sources.lakehouse import Lakehouse
 
 
@@ -16,12 +17,14 @@ def require_limit(lake: Lakehouse, max_bad_pct: float | None) -> None:
         raise ValueError(f"{lake.root} has a quality gate, so a run needs a limit for bad orders")
 
 
-def pass_gate(
-    lake: Lakehouse, max_bad_pct: float, run_id: str, weeks: Collection[str] | None = None
-) -> None:
-    """Split silver, or some weeks of it, log the verdict, and fail if too much of that is bad."""
-    valid, bad = build_quarantine(lake, run_id, weeks)
-    orders = valid + bad
-    verdict = "passed" if quality.within_limit(bad, orders, max_bad_pct) else "failed"
-    lake.log(run_id, "gate", orders, f"{verdict}: {bad} bad orders, limit {max_bad_pct:g}%")
-    quality.enforce_limit(f"run {run_id}", bad, orders, max_bad_pct)
+def pass_gate(lake: Lakehouse, orders: DataFrame, max_bad_pct: float, run_id: str) -> None:
+    """Log the verdict on some current orders. If too many are bad, store those and fail."""
+    checked, bad = orders.agg(F.count("*"), F.count_if(quality.reasons() != "")).first()
+    passed = quality.within_limit(bad, checked, max_bad_pct)
+    if not passed or lake.rejected.exists():
+        _, bad_orders = quality.split_valid(orders)
+        lake.rejected.replace(bad_orders.limit(0) if passed else bad_orders)
+    verdict = "passed" if passed else "failed"
+    lake.log(run_id, "bad_orders", bad, f"of {checked} checked")
+    lake.log(run_id, "gate", checked, f"{verdict}: {bad} bad orders, limit {max_bad_pct:g}%")
+    quality.enforce_limit(f"run {run_id}", bad, checked, max_bad_pct)

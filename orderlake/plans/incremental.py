@@ -1,92 +1,63 @@
 """The daily run in increments: only new batches are read, and only touched weeks rewritten.
 
 A stop at any point is harmless because of the order of the writes. A batch replaces its own
-partition of bronze. The days that a merge will touch are noted before it runs, since the old
-versions that reveal them are gone afterwards. Merging twice changes nothing. The note is cleared
-once gold is current, and the bookmark moves last.
+partition of bronze. The days that a merge will touch are noted before it runs, and merging twice
+changes nothing. The note is cleared once gold is current, and the bookmark moves last.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlake.operators.joins import null_safe_join
-from orderlake.operators.merge import touched_days, upsert
-from orderlake.operators.revenue import daily_revenue
-from orderlake.operators.versions import FEED_ORDER, VERSION_ORDER, to_versions
+from orderlake.operators.key_set import KeySet
+from orderlake.operators.merge import upsert
+from orderlake.operators.versions import (
+    FEED_ORDER,
+    VERSION_ORDER,
+    latest_per_key,
+    to_silver,
+    to_versions,
+)
+from orderlake.plans import stale
+from orderlake.plans.bookmark import commit_batches, pending_batches
 from orderlake.plans.gate import pass_gate, require_limit
-from orderlake.plans.layers import check_silver
+from orderlake.plans.intake import Intake
+from orderlake.plans.layers import build_quarantine, check_silver
 from orderlake.plans.steps import DEFAULT_RETRY, RetryPolicy, run_steps
-from orderlake.sources.frames import no_rows, one_row
 from orderlake.sources.lakehouse import MANUAL_RUN, Lakehouse
 from orderlake.sources.landing import Landing
 from orderlake.sources.scratch import Scratch
 
 
-def pending_batches(lake: Lakehouse, landing: Landing) -> list[str]:
-    """The landed batches that are not bookmarked.
-
-    The bookmark is a set of batches, as a single high-water mark would miss one that lands late.
-    """
-    committed = set(lake.bronze.partitions_of(lake.commits.read_or_empty()))
-    return [batch for batch in landing.batches() if batch not in committed]
-
-
-def append_batches(lake: Lakehouse, landing: Landing, batches: Sequence[str]) -> int:
-    """Add batches to bronze. One that a stopped run had already stored is not doubled."""
-    return lake.bronze.replace_partitions(landing.read(batches)) if batches else 0
-
-
-def commit_batches(lake: Lakehouse, batches: Sequence[str], run_id: str) -> None:
-    """Add batches to the bookmark."""
-    if batches:
-        commit = one_row(lake.spark, run_id=F.lit(run_id), committed_at=F.current_timestamp())
-        lake.commits.append(commit.select(F.explode(F.lit(list(batches))).alias("batch"), "*"))
-
-
 def ingest(lake: Lakehouse, landing: Landing, run_id: str = MANUAL_RUN) -> None:
     """Load the pending batches into bronze and bookmark them, for a lake that ends at bronze."""
     batches = pending_batches(lake, landing)
-    rows = append_batches(lake, landing, batches)
-    lake.log(run_id, "bronze", rows, f"{len(batches)} new batches")
+    if not batches:
+        lake.log(run_id, "bronze", 0, "no new batches")
+        return
+    with Scratch(lake.spark, "intake") as scratch:
+        Intake(lake, landing, batches, scratch).store(run_id)
     commit_batches(lake, batches, run_id)
 
 
-def stale_weeks(lake: Lakehouse) -> list[str]:
-    """The weeks that merges have touched since gold was last brought up to date."""
-    return lake.gold.partitions_of(lake.stale_days.read_or_empty())
-
-
 def merge_into_silver(
     lake: Lakehouse, changes: DataFrame, order_by: Sequence[str] = VERSION_ORDER
 ) -> int:
     """Merge converted versions into silver, and return the number of rows rewritten.
 
-    Of the weeks that do not change, only two columns are read.
+    Only the changed orders are shuffled and ranked. The other rows of their partitions are copied
+    straight through, and of all other partitions only the ids, order times and batches are read.
     """
-    stored = lake.silver.read_or_empty()
+    silver = lake.silver
     with Scratch(lake.spark, "merge") as scratch:
-        days = scratch.keep(touched_days(stored, changes))
-        lake.stale_days.append(days)
-        weeks = lake.gold.partitions_of(days)
-    merged = upsert(lake.silver.read_partitions(weeks), changes, order_by=order_by)
-    return lake.silver.replace_partitions(merged, weeks)
-
-
-def refresh_stale_days(lake: Lakehouse) -> int:
-    """Recompute gold for the days that merges have touched, and return the rows rewritten."""
-    weeks = stale_weeks(lake)
-    if not weeks:
-        return 0
-    days = lake.stale_days.read()
-    # Spark moves the semi-join below the sum, so the weeks' other days are not added up.
-    revenue = daily_revenue(lake.reported_orders().read_partitions(weeks))
-    fresh = null_safe_join(revenue, days, ["order_date"], "left_semi")
-    kept = null_safe_join(lake.gold.read_partitions(weeks), days, ["order_date"], "left_anti")
-    rows = lake.gold.replace_partitions(kept.unionByName(fresh), weeks)
-    lake.stale_days.replace(no_rows(lake.spark, days.schema))
-    return rows
+        latest = scratch.keep(latest_per_key(changes, ["order_id"], order_by))
+        changed = KeySet(latest, "order_id", scratch)
+        # An edit may move an order away from its stored day.
+        old_and_new = changed.among(silver.read_or_empty()).unionByName(latest)
+        partitions = stale.note_orders(lake, old_and_new)
+        contested, untouched = changed.sift(silver.read_partitions(partitions))
+        merged = silver.gathered(upsert(contested, latest, order_by=order_by))
+        return silver.replace_partitions(untouched.unionByName(merged), partitions, scattered=False)
 
 
 def refresh_incrementally(
@@ -96,39 +67,49 @@ def refresh_incrementally(
     run_id: str = MANUAL_RUN,
     *,
     max_bad_pct: float | None = None,
+    signals: bool = False,
     retry: RetryPolicy = DEFAULT_RETRY,
     until: str | None = None,
 ) -> Lakehouse:
     """Bring bronze, silver and gold to what a full reload would give, from the new batches only.
 
-    With ``max_bad_pct``, the quality gate judges the weeks that the new batches touch. If it
-    fails, the batches stay pending and gold stays as it was.
+    With ``max_bad_pct``, the quality gate first judges the latest versions in the new batches. If
+    it fails, they stay pending and no layer changes. With ``signals``, or once the lakehouse has
+    fraud signals, those are kept current too.
     """
     lake, landing = Lakehouse(spark, lake_root), Landing(spark, landing_path)
     require_limit(lake, max_bad_pct)
-    if max_bad_pct is not None and lake.gold.exists() and not lake.has_gate():
+    gated = max_bad_pct is not None
+    if gated and lake.gold.exists() and not lake.has_gate():
         raise ValueError(f"gold in {lake.root} counts bad orders; add the gate with a full reload")
     batches = pending_batches(lake, landing)
     if not batches:
         lake.log(run_id, "bronze", 0, "no new batches")
         return lake
 
-    def bronze() -> None:
-        rows = append_batches(lake, landing, batches)
-        lake.log(run_id, "bronze", rows, f"{len(batches)} new batches")
-
     def silver() -> None:
         changes = to_versions(lake.bronze.read_partitions(batches))
         lake.log(run_id, "silver", merge_into_silver(lake, changes, FEED_ORDER), "touched weeks")
 
-    steps = {
-        "bronze": bronze,
-        "silver": silver,
-        "checks": lambda: check_silver(lake),
-    }
-    if max_bad_pct is not None:
-        steps["gate"] = lambda: pass_gate(lake, max_bad_pct, run_id, stale_weeks(lake))
-    steps["gold"] = lambda: lake.log(run_id, "gold", refresh_stale_days(lake), "touched weeks")
-    steps["bookmark"] = lambda: commit_batches(lake, batches, run_id)
-    run_steps(spark, steps, retry, until)
+    def gold() -> None:
+        lake.log(run_id, "gold", stale.refresh_stale_days(lake), "touched weeks")
+
+    signals = signals or lake.fraud_signals.exists()
+    with Scratch(spark, "intake") as scratch:
+        intake = Intake(lake, landing, batches, scratch)
+
+        def gate() -> None:
+            pass_gate(lake, to_silver(intake.messages), max_bad_pct, run_id)
+
+        steps = {
+            "gate": gate,
+            "bronze": lambda: intake.store(run_id),
+            "silver": silver,
+            "checks": lambda: check_silver(lake, stale.noted(lake).partitions),
+            "quarantine": lambda: build_quarantine(lake, run_id, stale.noted(lake).partitions),
+            "signals": lambda: stale.refresh_signals(lake, run_id),
+            "gold": gold,
+            "bookmark": lambda: commit_batches(lake, batches, run_id),
+        }
+        run_steps(spark, steps, retry, until, gate=gated, quarantine=gated, signals=signals)
     return lake

@@ -5,35 +5,37 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from orderlake.operators import checks, fraud, lifecycle, quality, revenue, sketches, versions
+from orderlake.plans import stale
+from orderlake.plans.bookmark import version_order
 from orderlake.sources.lakehouse import MANUAL_RUN, Lakehouse
-from orderlake.sources.landing import Landing
-
-
-def load_bronze(lake: Lakehouse, landing: Landing, run_id: str = MANUAL_RUN) -> None:
-    """Replace bronze with every landed message."""
-    lake.log(run_id, "bronze", lake.bronze.replace(landing.read()), "all landed batches")
 
 
 def build_silver(lake: Lakehouse, bronze: DataFrame, run_id: str = MANUAL_RUN) -> None:
     """Replace silver with the latest version of each order."""
-    rows = lake.silver.replace(versions.to_silver(bronze))
-    lake.log(run_id, "silver", rows, "rebuilt from bronze")
+    replace_silver(lake, versions.to_silver(bronze, version_order(lake)), run_id)
+
+
+def replace_silver(lake: Lakehouse, orders: DataFrame, run_id: str = MANUAL_RUN) -> None:
+    """Replace silver. Its old days are noted, in case an increment has to finish the job."""
+    stale.note_partitions(lake, lake.silver.folders())
+    lake.log(run_id, "silver", lake.silver.replace(orders), "rebuilt from bronze")
 
 
-def check_silver(lake: Lakehouse) -> None:
-    """Fail if the stored silver repeats an order or holds a restricted column."""
-    checks.enforce(checks.silver_checks(lake.silver.read_as_stored()))
+def check_silver(lake: Lakehouse, partitions: Collection[str] | None = None) -> None:
+    """Fail if silver, or some partitions of it, repeats an order or holds a restricted column."""
+    checks.enforce(checks.silver_checks(lake.silver.read_as_stored(partitions)))
 
 
 def build_gold(lake: Lakehouse, orders: DataFrame, run_id: str = MANUAL_RUN) -> None:
     """Replace gold with the delivered revenue of the given current orders."""
     lake.log(run_id, "gold", lake.gold.replace(revenue.daily_revenue(orders)), "all days")
+    stale.clear_note(lake)
 
 
 def build_quarantine(
     lake: Lakehouse, run_id: str = MANUAL_RUN, weeks: Collection[str] | None = None
-) -> tuple[int, int]:
-    """Split stored silver, or some weeks of it, into valid and bad orders, and count each side."""
+) -> None:
+    """Split stored silver, or some weeks of it, into valid and bad orders."""
     if weeks is None:
         weeks = {*lake.silver.folders(), *lake.valid.folders(), *lake.quarantine.folders()}
     valid, bad = quality.split_valid(lake.silver.read_partitions(weeks))
@@ -41,13 +43,12 @@ def build_quarantine(
     valid_rows = lake.valid.replace_partitions(valid, weeks, scattered=False)
     bad_rows = lake.quarantine.replace_partitions(bad, weeks)
     lake.log(run_id, "quarantine", bad_rows, f"{valid_rows} orders are valid")
-    return valid_rows, bad_rows
 
 
 def build_history(lake: Lakehouse, bronze: DataFrame, run_id: str = MANUAL_RUN) -> None:
     """Replace the version history."""
-    rows = lake.history.replace(lifecycle.version_history(versions.to_versions(bronze)))
-    lake.log(run_id, "history", rows, "rebuilt from bronze")
+    history = lifecycle.version_history(versions.to_versions(bronze), version_order(lake))
+    lake.log(run_id, "history", lake.history.replace(history), "rebuilt from bronze")
 
 
 def build_fraud_signals(lake: Lakehouse, silver: DataFrame, run_id: str = MANUAL_RUN) -> None:

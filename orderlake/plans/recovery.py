@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderlake.operators.joins import null_safe_join
 from orderlake.operators.merge import upsert
 from orderlake.operators.revenue import GOLD_KEY, daily_revenue, gold_changes, in_period
-from orderlake.plans.layers import build_gold, build_quarantine, build_silver
+from orderlake.plans.bookmark import published, version_order
+from orderlake.plans.layers import build_fraud_signals, build_gold, build_quarantine, build_silver
 from orderlake.sources.lakehouse import MANUAL_RUN, Lakehouse
 from orderlake.sources.scratch import materialize
 
@@ -17,12 +18,12 @@ def restore(lake: Lakehouse, bronze: DataFrame, last_batch: str, run_id: str = M
     """Rebuild silver and gold as they stood after a batch. Bronze is only read.
 
     Later batches leave the bookmark first, so the next incremental run loads them again, as they
-    are in the landing area by then.
+    are in the landing area by then. A batch that no run has published yet stays out.
     """
     until_then = F.col("batch") <= last_batch
     if lake.commits.exists():
         lake.commits.replace(materialize(lake.commits.read().where(until_then)))
-    build_silver(lake, bronze.where(until_then), run_id)
+    build_silver(lake, published(lake, bronze).where(until_then), run_id)
     _republish(lake, run_id)
 
 
@@ -31,7 +32,7 @@ def merge_into_backup(lake: Lakehouse, changes: DataFrame, run_id: str = MANUAL_
 
     Such a table may repeat orders in any week, so all of it is merged, in one shuffle.
     """
-    rows = lake.silver.replace(upsert(lake.silver.read(), changes))
+    rows = lake.silver.replace(upsert(lake.silver.read(), changes, order_by=version_order(lake)))
     lake.log(run_id, "silver", rows, "merged into a backup")
     if lake.gold.exists():
         _republish(lake, run_id)
@@ -61,4 +62,6 @@ def backfill(
 def _republish(lake: Lakehouse, run_id: str) -> None:
     if lake.has_gate():
         build_quarantine(lake, run_id)
+    if lake.fraud_signals.exists():
+        build_fraud_signals(lake, lake.silver.read(), run_id)
     build_gold(lake, lake.reported_orders().read(), run_id)

@@ -1,12 +1,18 @@
 """The daily run as a full reload: from landed batches to checked revenue."""
 
-from pyspark.sql import SparkSession
+from functools import cache
 
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake.operators import versions
 from orderlake.plans import layers
+from orderlake.plans.bookmark import commit_batches, committed_batches
 from orderlake.plans.gate import pass_gate, require_limit
+from orderlake.plans.intake import load_bronze
 from orderlake.plans.steps import DEFAULT_RETRY, RetryPolicy, run_steps
 from orderlake.sources.lakehouse import MANUAL_RUN, Lakehouse
 from orderlake.sources.landing import Landing
+from orderlake.sources.scratch import Scratch
 
 
 def refresh(
@@ -16,24 +22,38 @@ def refresh(
     run_id: str = MANUAL_RUN,
     *,
     max_bad_pct: float | None = None,
+    signals: bool = False,
     retry: RetryPolicy = DEFAULT_RETRY,
     until: str | None = None,
 ) -> Lakehouse:
-    """Rebuild bronze, silver and gold from the whole landing area.
+    """Rebuild bronze, silver and gold from the whole landing area, and bookmark its batches.
 
     Silver is checked before gold is written, so a failed run leaves the last good report in place.
     With ``max_bad_pct``, bad orders are quarantined and gold counts only the valid ones; if more
-    than that share is bad, the run fails instead. A stopped run is simply started again.
+    than that share is bad, the run fails instead. With ``signals``, or once the lakehouse has fraud
+    signals, those are rebuilt too. A stopped run is simply started again.
     """
     lake, landing = Lakehouse(spark, lake_root), Landing(spark, landing_path)
     require_limit(lake, max_bad_pct)
-    steps = {
-        "bronze": lambda: layers.load_bronze(lake, landing, run_id),
-        "silver": lambda: layers.build_silver(lake, lake.bronze.read(), run_id),
-        "checks": lambda: layers.check_silver(lake),
-    }
-    if max_bad_pct is not None:
-        steps["gate"] = lambda: pass_gate(lake, max_bad_pct, run_id)
-    steps["gold"] = lambda: layers.build_gold(lake, lake.reported_orders().read(), run_id)
-    run_steps(spark, steps, retry, until)
+    gated, signals = max_bad_pct is not None, signals or lake.fraud_signals.exists()
+    batches = landing.batches()
+
+    with Scratch(spark, "refresh") as scratch:
+
+        @cache
+        def orders() -> DataFrame:
+            latest = versions.to_silver(lake.bronze.read(), versions.FEED_ORDER)
+            return scratch.keep(latest) if gated else latest
+
+        steps = {
+            "bronze": lambda: load_bronze(lake, landing, run_id, batches),
+            "gate": lambda: pass_gate(lake, orders(), max_bad_pct, run_id),
+            "silver": lambda: layers.replace_silver(lake, orders(), run_id),
+            "checks": lambda: layers.check_silver(lake),
+            "quarantine": lambda: layers.build_quarantine(lake, run_id),
+            "signals": lambda: layers.build_fraud_signals(lake, lake.silver.read(), run_id),
+            "gold": lambda: layers.build_gold(lake, lake.reported_orders().read(), run_id),
+            "bookmark": lambda: commit_batches(lake, {*batches} - committed_batches(lake), run_id),
+        }
+        run_steps(spark, steps, retry, until, gate=gated, quarantine=gated, signals=signals)
     return lake

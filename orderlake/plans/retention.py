@@ -45,7 +45,12 @@ def expire_batches(
     """
     report = materialize(retention_report(landing, lake.commits.read_or_empty(), as_of, retention))
     lake.retention_log.append(report.withColumn("as_of", F.lit(as_of)))
-    folders = landing.lines.folders()
-    for batch in sorted(landing.lines.partitions_of(report.where(F.col("state") == "expired"))):
-        discard(folders[batch])
+    for folder in expired_folders(landing, report):
+        discard(folder)
     return report
+
+
+def expired_folders(landing: Landing, report: DataFrame) -> list[str]:
+    """The folders of the batches that a :func:`retention_report` lists as expired."""
+    expired = landing.lines.partitions_of(report.where(F.col("state") == "expired"))
+    return [folder for batch, folder in landing.lines.folders().items() if batch in expired]

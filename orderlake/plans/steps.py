@@ -47,8 +47,13 @@ def run_steps(
     steps: Mapping[str, Callable[[], object]],
     retry: RetryPolicy,
     until: str | None = None,
+    **wanted: bool,
 ) -> None:
-    """Run each step once the one before has succeeded, and stop after the step ``until``."""
+    """Run each step once the one before has succeeded, and stop after the step ``until``.
+
+    A step that is named in ``wanted`` runs only if it is true there.
+    """
+    steps = {name: step for name, step in steps.items() if wanted.get(name, True)}
     if until is not None and until not in steps:
         raise ValueError(f"no step {until!r}; the steps are {', '.join(steps)}")
     for name, step in steps.items():

@@ -9,6 +9,7 @@ from orderlake.plans import layers
 from orderlake.queries import inputs, sql
 from orderlake.schemas import MESSAGE_COLUMNS
 from orderlake.sources.exports import exported_table, read_export
+from orderlake.sources.lakehouse import Lakehouse
 from orderlake.sources.tables import Table
 
 
@@ -33,8 +34,10 @@ SELECT order_id, 'batch=' || batch || '/' || source_file AS source_file FROM lan
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table, read by name."""
-    return read_export(spark, data_dir, "stored_orders")
+    """Stored silver, read by its name alone from a newly opened lakehouse."""
+    lake = inputs.Sandbox(spark).lake
+    lake.silver.replace(read_export(spark, data_dir, "stored_orders"))
+    return Lakehouse(spark, lake.root).table("silver_orders").read()
 
 
 SCAN_TABLE_SQL = f"WITH {sql.STORED} FROM stored"

@@ -10,25 +10,7 @@ from orderlake.sources.scratch import materialize
 
 _RULE_INPUTS = ("customer_id", "card_id", "amount", "status", "order_ts")
 
-_FLAGGED = f"""{sql.CURRENT}, windowed AS (
-    SELECT *, {sql.WINDOW_START} AS window_start FROM current_orders
-), flags AS (
-    SELECT *,
-        card_id IS NOT NULL AND order_ts IS NOT NULL
-            AND count(DISTINCT customer_id) OVER card_window >= 5 AS shared_card,
-        card_id IS NOT NULL AND order_ts IS NOT NULL
-            AND count(*) OVER card_window >= 5 AS card_velocity,
-        customer_id IS NOT NULL AND order_ts IS NOT NULL
-            AND count(*) OVER (PARTITION BY customer_id, window_start) >= 5 AS customer_velocity,
-        customer_id IS NOT NULL AND status IS NOT DISTINCT FROM 'refunded'
-            AND count(*) FILTER (status = 'refunded') OVER customer
-                >= greatest(4, count(*) OVER customer / 2) AS refund_abuse
-    FROM windowed
-    WINDOW card_window AS (PARTITION BY card_id, window_start),
-        customer AS (PARTITION BY customer_id)
-), flagged AS (
-    SELECT *, shared_card OR card_velocity OR customer_velocity OR refund_abuse AS "any" FROM flags
-)"""
+_FLAGGED = f"{sql.CURRENT}, {sql.flagged('current_orders')}"
 
 
 def fraud_shared_card(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +64,7 @@ def fraud_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.fraud_signals.read()
 
 
-FRAUD_SIGNALS_SQL = f"""
-WITH {_FLAGGED}, hits AS (
-    UNPIVOT flagged ON shared_card, card_velocity, customer_velocity, refund_abuse
-    INTO NAME rule VALUE hit
-)
-SELECT rule, if(rule LIKE '%card%', card_id, customer_id) AS entity_id,
-    if(rule = 'refund_abuse', NULL, window_start) AS window_start,
-    count(*) AS orders, {sql.total("sum(amount)")} AS amount
-FROM hits WHERE hit GROUP BY ALL
-"""
+FRAUD_SIGNALS_SQL = f"WITH {sql.CURRENT} FROM {sql.signals('current_orders')}"
 
 
 def fraud_shared_card_rolling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import merge, revenue
 from orderlake.operators.versions import to_versions
-from orderlake.plans import incremental, layers, recovery
+from orderlake.plans import incremental, layers, recovery, stale
 from orderlake.queries import inputs, sql
 from orderlake.schemas import MESSAGE_COLUMNS, ORDER_COLUMNS
 from orderlake.sources.exports import read_export
@@ -56,7 +56,7 @@ def incremental_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     reported = box.keep(lake.gold.read())
 
     incremental.merge_into_silver(lake, to_versions(new))
-    incremental.refresh_stale_days(lake)
+    stale.refresh_stale_days(lake)
     return revenue.mark_restated(reported, lake.gold.read())
 
 
@@ -70,15 +70,10 @@ UNION ALL SELECT *, false FROM (FROM gold INTERSECT FROM old_gold)
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after two incremental runs, of which the second stops after its merge and restarts."""
     box = inputs.Sandbox(spark)
-    places = (spark, box.landing.path, box.lake.root)
-    lines = read_export(spark, data_dir, "landing_lines")
-    on_time, late = inputs.split_by_commit(spark, data_dir, lines)
-
-    box.landing.write_lines(on_time)
-    incremental.refresh_incrementally(*places, "first", retry=inputs.RETRY_AT_ONCE)
-    box.landing.write_lines(late)
-    incremental.refresh_incrementally(*places, "second", retry=inputs.RETRY_AT_ONCE, until="silver")
-    incremental.refresh_incrementally(*places, "second", retry=inputs.RETRY_AT_ONCE)
+    on_time, late = inputs.lines_by_commit(spark, data_dir)
+    box.land_and_load(on_time, "first")
+    box.land_and_load(late, "second", until="silver")
+    box.land_and_load(late.limit(0), "second")
     return box.lake.silver.read_or_empty().select(*ORDER_COLUMNS, "batch")
 
 

@@ -1,10 +1,12 @@
 """The starting points that the queries share."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.versions import current_orders, to_versions
+from orderlake.plans.incremental import refresh_incrementally
 from orderlake.plans.steps import RetryPolicy
 from orderlake.sources.exports import read_export
 from orderlake.sources.lakehouse import Lakehouse
@@ -13,6 +15,8 @@ from orderlake.sources.scratch import Scratch, materialize
 
 # Reports that depend on the time of day are made as of noon after the export's last batch.
 AS_OF = datetime(2025, 4, 7, 12, tzinfo=UTC)
+# The time at which that batch was cut.
+STREAM_ENDS = datetime(2025, 4, 7, 3, tzinfo=UTC)
 
 # Someone is waiting for a drill, so a failed step is retried at once.
 RETRY_AT_ONCE = RetryPolicy(pause_seconds=0)
@@ -46,6 +50,11 @@ def split_by_commit(
     return rows.join(commits, "batch", "left_semi"), rows.join(commits, "batch", "left_anti")
 
 
+def lines_by_commit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The archived lines of the batches that came on time, and of those that came later."""
+    return split_by_commit(spark, data_dir, read_export(spark, data_dir, "landing_lines"))
+
+
 class Sandbox(Scratch):
     """An empty landing area and lakehouse in scratch space, on which a job can run for real."""
 
@@ -54,6 +63,17 @@ class Sandbox(Scratch):
         self.landing = Landing(spark, self.path("landing"))
         self.lake = Lakehouse(spark, self.path("lake"))
 
+    def land_and_load(
+        self,
+        lines: DataFrame,
+        run_id: str,
+        run: Callable[..., Lakehouse] = refresh_incrementally,
+        **options: object,
+    ) -> None:
+        """Land archived lines and start a daily run, by default an incremental one."""
+        self.landing.write_lines(lines)
+        run(self.spark, self.landing.path, self.lake.root, run_id, retry=RETRY_AT_ONCE, **options)
+
 
 def landed_sandbox(spark: SparkSession, data_dir: str, original_files: bool = False) -> Sandbox:
     """A sandbox in which all archived lines have landed, if need be under their old file names."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import checks, monitoring
 from orderlake.operators.versions import current_orders
 from orderlake.plans import layers
+from orderlake.plans.intake import load_bronze
 from orderlake.plans.refresh import refresh
 from orderlake.queries import inputs, sql
 from orderlake.sources.exports import exported_table, read_export
@@ -36,7 +37,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bronze: every landed message, bad lines included, with its file and load time."""
     box = inputs.landed_sandbox(spark, data_dir, original_files=True)
-    layers.load_bronze(box.lake, box.landing)
+    load_bronze(box.lake, box.landing)
     return box.lake.bronze.read()
 
 

@@ -16,6 +16,9 @@ IS_BAD = """(
     OR customer_id IS NULL OR order_id IS NULL OR order_ts IS NULL OR updated_at IS NULL
 )"""
 WINDOW_START = "time_bucket(INTERVAL 10 MINUTE, order_ts)"
+IDENTIFIERS = """nullif(customer_id, '') AS account,
+    nullif(lower(trim(customer_email, ' ')), '') AS email"""
+REQUESTS = f"requests AS (SELECT request_id, {IDENTIFIERS} FROM erasure_requests)"
 
 
 def utc(column: str) -> str:
@@ -81,6 +84,65 @@ def revenue(orders: str) -> str:
 )"""
 
 
+def flagged(orders: str) -> str:
+    """Defines ``flagged``: current orders with a column for each fraud rule."""
+    return f"""windowed AS (
+    SELECT *, {WINDOW_START} AS window_start FROM {orders}
+), flags AS (
+    SELECT *,
+        card_id IS NOT NULL AND order_ts IS NOT NULL
+            AND count(DISTINCT customer_id) OVER card_window >= 5 AS shared_card,
+        card_id IS NOT NULL AND order_ts IS NOT NULL
+            AND count(*) OVER card_window >= 5 AS card_velocity,
+        customer_id IS NOT NULL AND order_ts IS NOT NULL
+            AND count(*) OVER (PARTITION BY customer_id, window_start) >= 5 AS customer_velocity,
+        customer_id IS NOT NULL AND status IS NOT DISTINCT FROM 'refunded'
+            AND count(*) FILTER (status = 'refunded') OVER customer
+                >= greatest(4, count(*) OVER customer / 2) AS refund_abuse
+    FROM windowed
+    WINDOW card_window AS (PARTITION BY card_id, window_start),
+        customer AS (PARTITION BY customer_id)
+), flagged AS (
+    SELECT *, shared_card OR card_velocity OR customer_velocity OR refund_abuse AS "any" FROM flags
+)"""
+
+
+def signals(orders: str) -> str:
+    """The fraud signals of some current orders."""
+    return f"""(
+    WITH {flagged(orders)}, hits AS (
+        UNPIVOT flagged ON shared_card, card_velocity, customer_velocity, refund_abuse
+        INTO NAME rule VALUE hit
+    )
+    SELECT rule, if(rule LIKE '%card%', card_id, customer_id) AS entity_id,
+        if(rule = 'refund_abuse', NULL, window_start) AS window_start,
+        count(*) AS orders, {total("sum(amount)")} AS amount
+    FROM hits WHERE hit GROUP BY ALL
+)"""
+
+
+def stuck(versions: str) -> str:
+    """The orders that were not closed within 75 minutes, as of the last batch."""
+    return f"""(
+    SELECT order_id, min(order_ts) FILTER (status = 'placed') AS placed_at,
+        min(updated_at) FILTER (status IN ('delivered', 'cancelled', 'refunded')) AS closed_at
+    FROM {versions} WHERE order_id IS NOT NULL GROUP BY order_id
+    HAVING placed_at + INTERVAL 75 MINUTE < least(closed_at, TIMESTAMP '2025-04-07 03:00:00')
+)"""
+
+
+def remaining(messages: str) -> str:
+    """Defines ``remaining``: the messages that no erasure request covers."""
+    return f"""{REQUESTS}, marked AS (
+    SELECT *, coalesce(account IN (SELECT account FROM requests)
+        OR email IN (SELECT email FROM requests), false) AS is_match
+    FROM (SELECT *, {IDENTIFIERS} FROM {messages})
+), remaining AS (
+    FROM marked QUALIFY NOT is_match
+        AND (order_id IS NULL OR NOT bool_or(is_match) OVER (PARTITION BY order_id))
+)"""
+
+
 def _field(name: str) -> str:
     if name != "amount":
         return f"json_extract_string(object, '$.{name}') AS {name}"

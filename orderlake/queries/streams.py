@@ -1,7 +1,6 @@
 """The streaming jobs, each fed the whole history in several deliveries with restarts between."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +13,6 @@ from orderlake.streaming import alerts, orders
 from orderlake.streaming.job import MAX_BYTES_PER_PORTION, StreamJob
 from orderlake.streaming.replay import replay
 
-# The time at which the export's last batch was cut.
-STREAM_ENDS = datetime(2025, 4, 7, 3, tzinfo=UTC)
-
 
 def _lake_after(
     spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Lakehouse], StreamJob]
@@ -115,17 +111,11 @@ GROUP BY ALL
 
 def stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live alerts on orders that were placed but not closed within 75 minutes."""
-    job = partial(alerts.stuck_orders, clock=lambda: STREAM_ENDS)
+    job = partial(alerts.stuck_orders, clock=lambda: inputs.STREAM_ENDS)
     return _lake_after(spark, data_dir, job).stuck_orders.read_or_empty()
 
 
-STREAM_STUCK_ORDERS_SQL = f"""
-WITH {sql.VERSIONS}
-SELECT order_id, min(order_ts) FILTER (status = 'placed') AS placed_at,
-    min(updated_at) FILTER (status IN ('delivered', 'cancelled', 'refunded')) AS closed_at
-FROM versions WHERE order_id IS NOT NULL GROUP BY order_id
-HAVING placed_at + INTERVAL 75 MINUTE < least(closed_at, TIMESTAMP '2025-04-07 03:00:00')
-"""
+STREAM_STUCK_ORDERS_SQL = f"WITH {sql.VERSIONS} FROM {sql.stuck('versions')}"
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ MEMBERSHIP_FILTER = "word bigint, bits bigint, words bigint"
 # Tables of the streaming jobs. A portion is the part of the stream that is processed in one go.
 LIVE_BRONZE = f"{BRONZE}, portion string"
 LIVE_MESSAGES = f"{MESSAGE}, portion string"
-LIVE_QUARANTINE = f"{QUARANTINE}, portion string"
+LIVE_QUARANTINE = f"{QUARANTINE}, sender_digests array<string>, portion string"
 BATCH_QUALITY = "batch string, messages bigint, bad_messages bigint, alert boolean, portion bigint"
 CARD_ALERTS = "card_id string, window_start timestamp, customers bigint"
 VELOCITY_ALERTS = "customer_id string, window_start timestamp, orders bigint, cards bigint"
@@ -47,6 +47,8 @@ ORDER_PROGRESS = "order_id string, placed_at timestamp, closed_at timestamp"
 
 RUN_LOG = "logged_at timestamp, run_id string, step string, row_count bigint, note string"
 BATCH_COMMITS = "batch string, run_id string, committed_at timestamp"
+STALE_DAYS = "order_date date, part string"
+ERASED = "digest string, order_id string"
 LANDING_LINES = "batch string, file_name string, line_no bigint, line_text string"
 FRAUD_REVIEWS = "review_id bigint, order_id string, is_fraud boolean, reviewed_at timestamp"
 ERASURE_REQUESTS = (

@@ -1,9 +1,12 @@
 """The tables that the jobs keep under one root folder."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
+from orderlake.sources.files import Files
 from orderlake.sources.frames import one_row
 from orderlake.sources.partitioning import (
     BY_BATCH,
@@ -12,10 +15,13 @@ from orderlake.sources.partitioning import (
     Partitioning,
     by_week_of_date,
     by_week_of_instant,
+    by_week_of_order,
 )
+from orderlake.sources.scratch import Scratch
 from orderlake.sources.tables import Table
 
 MANUAL_RUN = "manual"
+_TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 
 
 class Lakehouse:
@@ -30,7 +36,7 @@ class Lakehouse:
         self.root = root.rstrip("/")
         self.tables: dict[str, Table] = {}
         table = self._declare
-        order_week = by_week_of_instant("order_ts")
+        order_week = by_week_of_order()
         report_week = by_week_of_date("order_date")
         window_week = by_week_of_instant("window_start")
 
@@ -38,7 +44,8 @@ class Lakehouse:
         self.silver = table("silver_orders", schemas.SILVER, order_week)
         self.valid = table("valid_orders", schemas.SILVER, order_week)
         self.quarantine = table("quarantine_orders", schemas.QUARANTINE, order_week)
-        self.history = table("order_history", schemas.HISTORY, order_week)
+        self.rejected = table("rejected_orders", schemas.QUARANTINE, order_week)
+        self.history = table("order_history", schemas.HISTORY, by_week_of_instant("order_ts"))
         self.known_orders = table("known_order_filter", schemas.MEMBERSHIP_FILTER)
         self.gold = table("gold_daily_revenue", schemas.GOLD, report_week)
         self.fraud_signals = table("gold_fraud_signals", schemas.FRAUD_SIGNALS, window_week)
@@ -60,7 +67,8 @@ class Lakehouse:
 
         self.run_log = table("ops_run_log", schemas.RUN_LOG)
         self.commits = table("ops_batch_commits", schemas.BATCH_COMMITS)
-        self.stale_days = table("ops_stale_days", "order_date date")
+        self.stale_days = table("ops_stale_days", schemas.STALE_DAYS)
+        self.erased = table("ops_erased", schemas.ERASED)
         self.erasure_log = table("ops_erasure_log")
         self.retention_log = table("ops_retention_log")
         self.compaction_log = table("ops_compaction_log")
@@ -85,21 +93,45 @@ class Lakehouse:
         )
         self.run_log.append(entry)
 
-    def register_views(self) -> None:
-        """Make each stored table, as it is now, available to ``spark.sql`` under its name."""
-        for name, table in self.tables.items():
-            if table.exists():
-                table.read().createOrReplaceTempView(name)
+    def table(self, name: str) -> Table:
+        """A table by its name in any case: one of the lakehouse's own, or a stored query result."""
+        if not _TABLE_NAME.fullmatch(name):
+            raise ValueError(f"{name!r} is not a table name")
+        return self.tables.get(name.lower()) or Table(self.spark, f"{self.root}/{name.lower()}")
+
+    def stored_tables(self) -> list[Table]:
+        """Every table under the root, whoever stored it."""
+        names = Files(self.spark, self.root).names(self.root)
+        return [self.table(name) for name in names if name in self.tables or self._is_result(name)]
+
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL in which each stored table's name stands for its present contents.
+
+        The names hold for this query only, so none can go stale or leak into another lakehouse.
+        """
+        named = [table for table in self.stored_tables() if table.name in query.lower()]
+        try:
+            for table in named:
+                table.read().createOrReplaceTempView(table.name)
+            return self.spark.sql(query)
+        finally:
+            for table in named:
+                self.spark.catalog.dropTempView(table.name)
 
     def store_query(self, name: str, query: str) -> Table:
-        """Create or replace a table with the result of Spark SQL over the stored tables."""
-        if not name.isidentifier():
-            raise ValueError(f"{name!r} is not a table name")
-        self.register_views()
-        table = self.tables.get(name) or self._declare(name)
-        table.replace(self.spark.sql(query))
+        """Create or replace a table with the result of :meth:`sql`, which may read that table."""
+        table = self.table(name)
+        if not table.exists():
+            table.replace(self.sql(query))
+            return table
+        with Scratch(self.spark, "query") as scratch:
+            table.replace(scratch.keep(self.sql(query)))
         return table
 
+    def _is_result(self, name: str) -> bool:
+        written = f"{self.root}/{name}/part-*.parquet"
+        return bool(_TABLE_NAME.fullmatch(name) and Files(self.spark, self.root).matching(written))
+
     def _declare(
         self, name: str, schema: str | None = None, partitioning: Partitioning | None = None
     ) -> Table:

@@ -11,6 +11,7 @@ from orderlake.functions.times import business_date, week_start
 
 # What Spark calls the folder of a null or empty partition value.
 UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+UNDATED = "undated"
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,24 @@ def by_week_of_instant(column: str) -> Partitioning:
     return Partitioning("week", lambda: _week_label(business_date(column)))
 
 
+def by_week_of_order() -> Partitioning:
+    """The weeks of ``order_ts``, with undated orders split by the month of their batch.
+
+    Nearly every batch brings an undated order, and would otherwise rewrite all that ever came.
+    """
+
+    def label() -> Column:
+        undated = F.concat(F.lit(f"{UNDATED}-"), F.regexp_extract("batch", r"^\d{6}", 0))
+        return _week_label(business_date("order_ts"), undated)
+
+    return Partitioning("week", label)
+
+
+def week_of_partition(partition: str) -> str:
+    """The weekly partition that corresponds to one :func:`by_week_of_order`."""
+    return UNDATED if partition.startswith(UNDATED) else partition
+
+
 def weeks_between(first_day: date, last_day: date) -> list[str]:
     """The weekly partitions that a period touches, both ends included."""
     monday = first_day - timedelta(days=first_day.weekday())
@@ -50,5 +69,5 @@ def weeks_between(first_day: date, last_day: date) -> list[str]:
     return [(monday + timedelta(days=offset)).isoformat() for offset in offsets]
 
 
-def _week_label(day: Column | str) -> Column:
-    return F.coalesce(week_start(day).cast("string"), F.lit("undated"))
+def _week_label(day: Column | str, *undated: Column) -> Column:
+    return F.coalesce(week_start(day).cast("string"), *undated, F.lit(UNDATED))

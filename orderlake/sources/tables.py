@@ -78,11 +78,22 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.read() if len(paths) == len(folders) else self._load(paths, basePath=self.path)
 
-    def read_as_stored(self) -> DataFrame:
-        """All rows, with every column that any file holds, declared or not."""
-        if self.partitioning and not self.folders():
-            return self.read()
-        return dataclasses.replace(self, schema=None)._load(self.path, mergeSchema="true")
+    def read_as_stored(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, with every column that any of their files holds."""
+        undeclared = dataclasses.replace(self, schema=None).with_options({"mergeSchema": "true"})
+        if not self.partitioning:
+            return undeclared.read()
+        stored = [name for name in self.folders() if partitions is None or name in partitions]
+        return (undeclared if stored else self).read_partitions(stored)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle together the rows of each partition.
+
+        That merges each task's slivers into files of a sound size, and still spreads a busy
+        partition over many tasks.
+        """
+        labelled = rows.withColumn("_partition", self.partitioning.value())
+        return labelled.hint("rebalance", "_partition").drop("_partition")
 
     def append(self, rows: DataFrame) -> int:
         """Add rows in new files."""
@@ -113,6 +124,13 @@ class Table:
                     nothing.write.save(path, self.format, "overwrite", **self.options)
         return written["rows"]
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: Collection[str]) -> int:
+        """Within some partitions, remove the rows that have one of the ``keys``, and add others."""
+        stored, wanted = self.read_partitions(partitions).alias("stored"), keys.alias("wanted")
+        same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in keys.columns]
+        others = stored.join(wanted, same, "left_anti")
+        return self.replace_partitions(others.unionByName(rows), partitions)
+
     def _load(self, paths: str | list[str], **options: str) -> DataFrame:
         rows = self.spark.read.load(paths, self.format, self.schema, **self.options, **options)
         layout = self.partitioning
@@ -130,13 +148,9 @@ class Table:
         if not layout:
             writer = rows.observe(written, count).write
         else:
+            if scattered or (scattered is None and layout.derive):
+                rows = self.gathered(rows)
             rows = rows.withColumn(layout.name, layout.value())
-            if scattered is None:
-                scattered = layout.derive is not None
-            if scattered:
-                # Rebalancing merges each task's slivers into files of a sound size, and still
-                # spreads a busy partition over many tasks.
-                rows = rows.hint("rebalance", layout.name)
             rows = rows.observe(written, count, F.collect_set(layout.name).alias("partitions"))
             writer = rows.write.partitionBy(layout.name).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, self.format, mode, **self.options)

@@ -1,12 +1,13 @@
 """Starting and resuming a streaming job."""
 
+import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.session import with_settings
+from orderlake.session import shuffle_partitions, with_settings
 
 # A backlog is worked off in portions of this size.
 MAX_BYTES_PER_PORTION = 16 * 1024**3
@@ -26,23 +27,31 @@ class StreamJob:
     """A stream of new or changed rows, and the function that stores each numbered portion.
 
     After a failure Spark delivers the last portion again, so ``store`` must be safe to repeat.
+    ``sweep`` does what falls due with time alone, and never runs while a portion is being stored.
     A job's checkpoint and its tables belong together: keep both, or start both anew.
     """
 
     updates: DataFrame
     store: Callable[[DataFrame, int], None]
+    sweep: Callable[[], None] = lambda: None
+    _writing: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     def start(
         self, checkpoint: str, state_partitions: int | None = None, **trigger: str | bool
     ) -> StreamingQuery:
         """Start or resume the job.
 
-        The first start fixes the number of state partitions for good. It defaults to the number
-        of cores, so that each portion is one wave of tasks.
+        The first start fixes the number of state partitions for good, so choose it for the feed's
+        eventual size. It defaults to the session's number of shuffle partitions.
         """
+
+        def store_alone(rows: DataFrame, portion: int) -> None:
+            with self._writing:
+                self.store(rows, portion)
+
         spark = self.updates.sparkSession
-        partitions = state_partitions or spark.sparkContext.defaultParallelism
-        writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store)
+        partitions = state_partitions or shuffle_partitions(spark)
+        writer = self.updates.writeStream.outputMode("update").foreachBatch(store_alone)
         if trigger:
             writer = writer.trigger(**trigger)
         # A starting stream takes its own copy of the settings.
@@ -53,3 +62,10 @@ class StreamJob:
     def catch_up(self, checkpoint: str, state_partitions: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
         self.start(checkpoint, state_partitions, availableNow=True).awaitTermination()
+        self.sweep()
+
+    def watch(self, query: StreamingQuery, sweep_seconds: float = 60) -> None:
+        """Wait for this job's running query to end, sweeping even while the feed is silent."""
+        while not query.awaitTermination(sweep_seconds):
+            with self._writing:
+                self.sweep()

@@ -36,10 +36,11 @@ def test_a_lakehouse_is_loaded_repaired_and_erased(spark, orderlake, landing, la
 
     orderlake("history", lake.root)
     orderlake("signals", lake.root)
+    orderlake("sql", lake.root, "SELECT * FROM bronze_orders", "--store-as", "copy")
     requests(spark, ("ann", None)).write.parquet(f"{tmp_path}/requests")
     orderlake("erase", landing.path, lake.root, tmp_path / "requests")
-    orderlake("compact", lake.root, tmp_path / "compacted")
-    for rows in (landing.read(), lake.history.read(), spark.read.parquet(f"{tmp_path}/compacted")):
+    orderlake("compact", lake.root)
+    for rows in (landing.read(), lake.history.read(), lake.bronze.read(), lake.table("copy").read()):
         assert set(values(rows, "order_id")) == {"bobs"}
 
 
@@ -54,7 +55,8 @@ def test_each_stage_has_its_own_limit(orderlake, landing, lake):
 
 def test_a_stream_can_stop_when_it_has_caught_up(orderlake, landing, lake, tmp_path):
     land(landing, batch(1), line("a"))
-    orderlake("stream", "live-revenue", landing.path, lake.root, tmp_path / "checkpoint", "--once")
+    places = (landing.path, lake.root, tmp_path / "checkpoint")
+    orderlake("stream", "live-revenue", *places, "--once", "--state-partitions", 2)
     assert values(lake.gold.read(), "orders") == [1]
     orderlake("check", lake.root)
 

@@ -1,16 +1,20 @@
 """Incremental loads end like a full reload, wherever they are stopped."""
 
 import shutil
+from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from orderlake.errors import QualityGateFailed
-from orderlake.plans import incremental, recovery
+from orderlake.operators.key_set import KeySet
+from orderlake.plans import erasure, incremental, recovery
 from orderlake.plans.refresh import refresh
 from orderlake.sources.lakehouse import Lakehouse
 from orderlake.sources.landing import Landing
-from tests.builders import NO_RETRY, at, batch, files_under, land, line, order, silver
+from orderlake.sources.scratch import Scratch
+from tests.builders import NO_RETRY, at, batch, files_under, land, line, order, requests, silver
 from tests.comparison import assert_rows, values
 from tests.failures import Outage, failing_writes
 
@@ -130,6 +134,69 @@ def test_an_increment_cannot_add_a_gate_to_gold_that_was_built_without(landing,
         increment(landing, lake, max_bad_pct=25)
 
 
+def test_an_increment_finishes_a_full_reload_that_stopped_before_gold(landing, lake, reloaded):
+    refresh(lake.spark, landing.path, lake.root, retry=NO_RETRY, until="silver")
+    increment(landing, lake)
+    assert_same_tables(lake, reloaded)
+
+
+def test_a_full_reload_keeps_the_batches_whose_raw_files_have_expired(landing, lake, reloaded):
+    shutil.rmtree(landing.lines.folders()[batch(5)])
+    refresh(lake.spark, landing.path, lake.root, retry=NO_RETRY)
+    assert_same_tables(lake, reloaded)
+    assert incremental.pending_batches(lake, landing) == []
+
+
+@pytest.mark.parametrize("run", [refresh, incremental.refresh_incrementally])
+def test_no_job_publishes_what_the_gate_has_turned_away(spark, landing, lake, run):
+    gated_run = partial(run, spark, landing.path, lake.root, max_bad_pct=20, retry=NO_RETRY)
+    land(landing, batch(1), line("a"), line("b", customer_id="bob", customer_email=None))
+    gated_run()
+    land(landing, batch(2), line("huge", amount=9000.0), *(line(n, amount=None) for n in "xyz"))
+    with pytest.raises(QualityGateFailed):
+        gated_run()
+    assert values(lake.rejected.read(), "reasons") == ["amount_null"] * 3
+
+    erasure.erase_from_tables(lake, requests(spark, ("bob", None)))
+    assert values(lake.gold.read(), "revenue") == [20]
+    recovery.restore(lake, lake.bronze.read(), batch(2))
+    assert values(lake.gold.read(), "revenue") == [20]
+
+
+def test_signals_are_raised_and_withdrawn_by_increments_even_after_a_stop(spark, landing, lake):
+    run = partial(incremental.refresh_incrementally, spark, landing.path, lake.root, retry=NO_RETRY)
+    land(landing, batch(1), *map(line, "abcd"))
+    run(signals=True)
+    assert lake.fraud_signals.read().isEmpty()
+    land(landing, batch(2), line("e"))
+    run(until="checks")
+    run(run_id="again")
+    assert values(lake.fraud_signals.read(), "rule") == ["card_velocity", "customer_velocity"]
+    logged = lake.run_log.read().where("run_id = 'again' AND step = 'fraud_signals'")
+    assert values(logged, "row_count") == [2]
+    land(landing, batch(3), line("e", order_ts=at(days=9), updated_at=at(days=9)))
+    run()
+    assert lake.fraud_signals.read().isEmpty()
+
+
+def test_a_merge_ranks_and_rewrites_as_much_in_a_history_ten_times_longer(
+    spark, tmp_path, either_scale
+):
+    def cost(months: int) -> tuple[int, int]:
+        lake = Lakehouse(spark, f"{tmp_path}/{months}")
+        history = [
+            order(f"{age}-{n}", order_ts=at(days=-age) if n else None, batch=batch(-age))
+            for age, n in product(range(0, 35 * months, 35), range(30))
+        ]
+        lake.silver.replace(silver(spark, *history))
+        changes = silver(spark, order("0-1", updated_at=at(days=1)), order("new", order_ts=None))
+        with Scratch(spark, "test") as scratch:
+            ranked, _ = KeySet(scratch.keep(changes), "order_id", scratch).sift(lake.silver.read())
+            return ranked.count(), incremental.merge_into_silver(lake, changes)
+
+    assert cost(months=2) == cost(months=20) == (1, 31)
+
+
 def test_a_stop_between_storing_and_bookmarking_leaves_no_copies(landing, lake):
     land(landing, batch(1), line("a"), line("a"))
     with failing_writes(1, table="ops_batch_commits"), pytest.raises(Outage):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from orderlake import schemas
-from orderlake.plans.incremental import commit_batches
+from orderlake.plans.bookmark import commit_batches
 from orderlake.plans.retention import expire_batches
 from orderlake.queries import building_blocks, inputs, layers, streams
 from tests.builders import at, batch, bronze, files_under, frame, land, line, message
@@ -29,6 +29,12 @@ LINES = {
     '  {"zone": "Caf\\u00e9", "status": null}\r': [{"zone": "Café"}],
     '{"order_id": "a", "amou': [{}],
     '{"order_id": "a"}{"order_id": "b"}': [{}],
+    '{"order_id":"a","amount":5},"customer_email":"ann@example.com"': [{}],
+    '{"order_id":"a"},"closed":true} junk': [{}],
+    '{"order_id":"a"},{"_seal":"1"}]} junk': [{}],
+    '{"order_id":"a"},{"order_id":"b"}': [{}],
+    '{"order_id":"a"}],"list":[{"order_id":"b"}': [{}],
+    '[{"order_id": "a"}]': [{}],
     "{'order_id': 'a'}": [{}],
     "502 Bad Gateway": [{}],
     " \t": [],
@@ -76,18 +82,20 @@ def test_landing_a_batch_again_replaces_only_its_own_folder(spark, landing):
     assert files_under(first_folder) == files
 
 
-def test_archived_files_come_back_by_name_and_in_order(spark, landing):
-    archive = [("b", "x y.json", 2, "second"), ("b", "x y.json", 1, ""), ("b", "z.json", 1, "é")]
+def test_a_large_archived_file_comes_back_in_parts_by_name_and_in_order(spark, landing, at_scale):
+    archive = [("b", "x y.json", number, f"é{number}") for number in range(100, 0, -1)]
     landing.restore_files(frame(spark, schemas.LANDING_LINES, archive))
-    assert files_under(landing.path) == {
-        "batch=b/x y.json": b"\nsecond\n",
-        "batch=b/z.json": "é\n".encode(),
-    }
+    parts = [content for _, content in sorted(files_under(landing.path).items())]
+    assert len(parts) > 1
+    assert b"".join(parts).decode().split() == [f"é{number}" for number in range(1, 101)]
+    names = set(values(landing.read_lines(), "source_file"))
+    assert names == {f"file:{landing.path}/batch=b/x y.json"}
 
 
-def test_an_archived_file_cannot_leave_its_folder(spark, landing):
-    with pytest.raises(ValueError, match="not a file name"):
-        landing.restore_files(frame(spark, schemas.LANDING_LINES, [("b", "../x.json", 1, "")]))
+def test_an_archived_file_cannot_leave_its_folder(spark, landing, tmp_path):
+    landing.restore_files(frame(spark, schemas.LANDING_LINES, [("b", "../../x.json", 1, "")]))
+    (path,) = files_under(str(tmp_path))
+    assert path.startswith("landing/batch=b/file_name=")
 
 
 @pytest.mark.parametrize("query", [layers.bronze_orders, streams.stream_ingest])

@@ -2,20 +2,32 @@
 
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from orderlake import schemas
 from orderlake.errors import QualityGateFailed, VerificationFailed
 from orderlake.operators import checks, quality
-from orderlake.plans import compaction, layers, recovery
+from orderlake.plans import compaction, erasure, layers, recovery
 from orderlake.plans.health import health_report
 from orderlake.plans.incremental import refresh_incrementally
 from orderlake.queries import building_blocks, inputs, maintenance
 from orderlake.sources.tables import Table
-from tests.builders import NO_RETRY, at, batch, day, files_under, land, line, order, silver
+from tests.builders import (
+    NO_RETRY,
+    at,
+    batch,
+    day,
+    files_under,
+    land,
+    line,
+    order,
+    requests,
+    silver,
+)
 from tests.comparison import assert_rows, records, values
 
 
@@ -49,47 +61,68 @@ def test_a_backfill_changes_only_its_period_and_only_once(spark, lake):
     assert files_under(lake.gold.path) == gold
 
 
-@pytest.fixture
-def compacted(spark, tmp_path) -> Table:
-    return Table(spark, f"{tmp_path}/compacted", schemas.BRONZE)
-
-
-def test_compaction_gives_fewer_sorted_files_and_splits_a_hot_order(
-    spark, lake, compacted, awkward_export
+def test_a_restore_to_the_newest_batch_changes_nothing_though_a_folder_came_late(
+    spark, landing, lake
 ):
-    lake.bronze.replace(inputs.messages(spark, awkward_export).repartition(4))
+    for number, status in ((2, "refunded"), (1, "delivered")):
+        land(landing, batch(number), line("tied", status=status))
+        refresh_incrementally(spark, landing.path, lake.root, retry=NO_RETRY)
+    recovery.restore(lake, lake.bronze.read(), batch(2))
+    layers.build_history(lake, lake.bronze.read())
+    assert lake.gold.read().isEmpty()
+    assert values(lake.history.read(), "status") == ["refunded"]
+
+
+def test_compaction_gives_fewer_sorted_files_and_splits_a_hot_order(spark, lake, awkward_export):
+    messages = inputs.messages(spark, awkward_export).withColumn("batch", F.lit(batch(1)))
+    lake.bronze.replace(messages.repartition(50))
     scattered = files_under(lake.bronze.path)
     a_tenth = sum(map(len, scattered.values())) // 10
-    compaction.compact(lake.bronze, compacted, lake.compaction_log, target_file_bytes=a_tenth)
+    compaction.compact(lake.bronze, lake.compaction_log, target_file_bytes=a_tenth)
 
-    assert_rows(compacted.read(), lake.bronze.read())
-    assert files_under(lake.bronze.path) == scattered
-    files = [pq.read_table(path) for path in Path(compacted.path).glob("*.parquet")]
+    assert_rows(lake.bronze.read(), messages)
+    files = [pq.ParquetFile(path).read() for path in Path(lake.bronze.path).rglob("*.parquet")]
     ids = [file["order_id"].to_pylist() for file in files]
     for in_file in ids:
         assert in_file == sorted(in_file, key=lambda name: (name is not None, name))
     assert sum("stuck" in in_file for in_file in ids) > 1
     (record,) = records(lake.compaction_log.read())
     assert len(files) == record["files_after"] < record["files_before"] == len(scattered)
-    assert record["bytes_after"] == sum(map(len, files_under(compacted.path).values()))
+    assert record["bytes_after"] == sum(map(len, files_under(lake.bronze.path).values()))
 
 
-def test_a_compaction_that_loses_rows_is_reported(
-    spark, lake, compacted, awkward_export, monkeypatch
-):
-    lake.bronze.replace(inputs.messages(spark, awkward_export))
+def test_compacted_bronze_stays_in_use_and_is_not_compacted_again(spark, landing, lake):
+    for name in "abc":
+        land(landing, batch(1), line(name, customer_id=name), name=f"{name}.json")
+    refresh_incrementally(spark, landing.path, lake.root, retry=NO_RETRY)
+    compaction.compact(lake.bronze, lake.compaction_log)
+    assert values(lake.compaction_log.read(), "files_after") == [1]
+    compacted = files_under(lake.root)
+    compaction.compact(lake.bronze, lake.compaction_log)
+    assert files_under(lake.root) == compacted
+
+    land(landing, batch(2), line("d"))
+    refresh_incrementally(spark, landing.path, lake.root, retry=NO_RETRY)
+    erasure.erase_from_tables(lake, requests(spark, ("b", None)))
+    assert values(lake.bronze.read(), "order_id") == list("acd")
+
+
+def test_a_compaction_that_loses_rows_leaves_the_old_files(spark, lake, awkward_export, monkeypatch):
+    lake.bronze.replace(inputs.messages(spark, awkward_export).repartition(4))
+    scattered = files_under(lake.bronze.path)
     monkeypatch.setattr(Table, "replace", lambda table, rows: table.append(rows.distinct()))
     with pytest.raises(VerificationFailed):
-        compaction.compact(lake.bronze, compacted, lake.compaction_log)
-    with pytest.raises(FileExistsError):
-        compaction.compact(lake.bronze, compacted, lake.compaction_log)
+        compaction.compact(lake.bronze, lake.compaction_log)
+    assert files_under(lake.bronze.path) == scattered
 
 
-def test_every_job_opens_fewer_files_after_compaction(spark, small_export):
-    gain = records(maintenance.compaction_gain(spark, small_export))
-    files = {(row["job"], row["layout"]): row["files"] for row in gain}
-    assert all(files[job, "after"] < files[job, "before"] for job, _ in files)
-    assert all(row["seconds"] > 0 for row in gain)
+def test_every_job_reads_less_after_compaction_and_a_narrow_one_least(spark, small_export):
+    rows = records(maintenance.compaction_gain(spark, small_export))
+    gain = {(row["job"], row["layout"]): row for row in rows}
+    for job, measure in product({job for job, _ in gain}, ("files", "bytes")):
+        assert gain[job, "after"][measure] < gain[job, "before"][measure]
+    assert gain["uniqueness_check", "after"]["bytes"] < gain["daily_revenue", "after"]["bytes"]
+    assert all(row["seconds"] > 0 for row in rows)
 
 
 def test_the_health_report_notices_gold_that_is_wrong_or_old(spark, lake):

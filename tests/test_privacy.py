@@ -1,15 +1,31 @@
 """Erasure and classified views. All people and addresses are made up."""
 
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from orderlake.errors import VerificationFailed
 from orderlake.operators import privacy
 from orderlake.plans import erasure, layers
+from orderlake.plans.incremental import refresh_incrementally
+from orderlake.plans.refresh import refresh
 from orderlake.sources.tables import Table
+from orderlake.streaming import alerts, orders
+from orderlake.streaming.replay import replay
 from orderlake.streaming.sinks import append_once
-from tests.builders import at, batch, bronze, day, files_under, land, line, message, requests
+from tests.builders import (
+    NO_RETRY,
+    at,
+    batch,
+    bronze,
+    day,
+    files_under,
+    land,
+    line,
+    message,
+    requests,
+)
 from tests.comparison import assert_rows, records, values
 from tests.failures import Outage, failing_writes
 
@@ -81,6 +97,49 @@ def test_others_keep_their_messages_without_an_order_id(spark, lake, by_email, b
         assert values(table.read(), "customer_id") == ["bob"]
 
 
+def test_live_tables_lose_what_is_anns_and_keep_what_is_bobs(spark, lake, by_email):
+    burst = [message(f"anns{n}") for n in range(5)]
+    crowd = [message(name, customer_id=name, customer_email=None) for name in "vwxyz"]
+    # Both are bad for want of an id, and only the email tells them apart.
+    unnamed = [message(None, customer_id=None), message(None, **BOB) | {"customer_id": None}]
+    jobs = (orders.ingest, alerts.quality_alerts, alerts.velocity_alerts, alerts.shared_card_alerts)
+    feed = bronze(spark, *burst, *crowd, *unnamed)
+    replay(feed, *(partial(job, lake=lake) for job in (*jobs, alerts.zone_activity)), deliveries=1)
+    assert values(lake.card_alerts.read(), "customers") == [6]
+
+    erasure.erase_from_tables(lake, by_email)
+    assert lake.live_quarantine.read().count() == 1
+    assert lake.velocity_alerts.read().isEmpty()
+    assert values(lake.card_alerts.read(), "customers") == [5]
+    assert values(lake.zone_activity.read(), "delivered") == [5]
+
+
+def test_a_request_that_matches_nobody_rewrites_no_table(spark, filled):
+    before = files_under(filled.root)
+    erasure.erase_from_tables(filled, requests(spark, ("stranger", None)))
+    changed = files_under(filled.root).items() ^ before.items()
+    assert {path.partition("/")[0] for path, _ in changed} == {"ops_erased", "ops_erasure_log"}
+
+
+@pytest.mark.parametrize("run", [refresh, refresh_incrementally])
+def test_later_loads_keep_erased_people_out(spark, landing, lake, by_email, run):
+    daily_run = partial(run, spark, landing.path, lake.root, retry=NO_RETRY)
+    land(landing, batch(1), line("anns"), line("hers after all", **NOBODY), line("bobs", **BOB))
+    daily_run()
+    erasure.erase_from_tables(lake, by_email)
+    land(landing, batch(2), line("anns", **NOBODY), line("hers after all"), line(None), "broken")
+    with failing_writes(1, table="ops_erased"), pytest.raises(Outage):
+        daily_run()
+    daily_run()
+
+    for table in (lake.bronze, lake.silver):
+        assert values(table.read(), "order_id") == [None, "bobs"]
+    assert values(lake.gold.read(), "orders") == [1]
+    withheld = values(lake.run_log.read().where("step = 'withheld'"), "row_count")
+    assert withheld == [5 if run is refresh else 3]
+    assert "example.com" not in str(records(lake.erased.read()))
+
+
 def test_an_erasure_too_large_to_broadcast_does_not_splinter_a_batch(
     spark, lake, by_email, at_scale
 ):
@@ -104,7 +163,7 @@ def test_erasing_from_a_mistyped_location_does_not_pass_for_success(lake, by_ema
 def test_no_byte_of_an_erased_line_stays_in_the_landing_area(landing, by_email):
     bobs_line = ' {"order_id" : "bobs", "tip": 1.50 }'
     land(landing, batch(1), line("anns"), line("cut short")[:-9], bobs_line)
-    land(landing, batch(2), line("anns", **NOBODY))
+    land(landing, batch(2), line("anns", **NOBODY), '{},"customer_email":"ann@example.com"')
     untouched = land(landing, batch(3), bobs_line)
     erasure.erase_from_landing(landing, by_email)
     assert b"".join(files_under(landing.path).values()).decode() == f"{bobs_line}\n" * 2

@@ -65,7 +65,7 @@ def test_failed_checks_are_all_named_and_keep_the_last_good_report(run, lake, mo
     run()
     report = files_under(lake.gold.path)
 
-    def careless(bronze):
+    def careless(bronze, _order_by):
         return versions.to_versions(bronze).withColumn("customer_email", F.lit("ann@example.com"))
 
     monkeypatch.setattr(versions, "to_silver", careless)

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from orderlake.session import fits_broadcast
+from orderlake.sources.lakehouse import Lakehouse
 from orderlake.sources.partitioning import weeks_between
 from orderlake.sources.scratch import SHARED_FOLDER_SETTING, Scratch, materialize, shared_folder
 from tests.builders import at, batch, bronze, day, files_under, message, order, silver
@@ -23,7 +24,7 @@ def three_weeks(spark):
 
 def test_orders_are_stored_by_week_and_read_back_unchanged(lake, three_weeks):
     assert lake.silver.replace(three_weeks) == 3
-    assert sorted(lake.silver.folders()) == ["2025-03-03", "2025-03-10", "undated"]
+    assert sorted(lake.silver.folders()) == ["2025-03-03", "2025-03-10", "undated-202503"]
     assert_rows(lake.silver.read(), three_weeks)
 
 
@@ -47,7 +48,7 @@ def test_replacing_leaves_no_earlier_row_or_column(spark, lake, three_weeks):
 
 def test_replacing_partitions_keeps_the_others_and_empties_those_named(spark, lake, three_weeks):
     lake.silver.replace(three_weeks)
-    lake.silver.replace_partitions(silver(spark, order("d")), ["undated"])
+    lake.silver.replace_partitions(silver(spark, order("d")), ["undated-202503"])
     assert values(lake.silver.read(), "order_id") == ["b", "d"]
 
 
@@ -85,6 +86,20 @@ def test_sql_over_the_stored_tables_can_be_stored(lake, three_weeks):
         lake.store_query("../elsewhere", query)
 
 
+def test_a_new_reader_finds_the_latest_contents_of_a_name_in_its_own_lakehouse_only(
+    spark, lake, tmp_path
+):
+    lake.store_query("Tally", "SELECT 1 AS old")
+    Lakehouse(spark, lake.root).store_query("tally", "SELECT old + 1 AS new FROM TALLY")
+    with pytest.raises(PySparkException, match="lost"):
+        lake.store_query("tally", "SELECT string(raise_error('lost')) AS newer")
+    reader = Lakehouse(spark, lake.root)
+    assert [table.name for table in reader.stored_tables()] == ["tally"]
+    assert values(reader.sql("SELECT * FROM tally"), "new") == [2]
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        Lakehouse(spark, f"{tmp_path}/other").sql("SELECT * FROM tally")
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_goes_with_its_job(spark, three_weeks):
     with Scratch(spark, "test") as scratch:
         kept, rows = scratch.keep_counted(three_weeks)

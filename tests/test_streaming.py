@@ -1,7 +1,6 @@
 """Streaming jobs keep their tables current, and a portion delivered twice changes nothing."""
 
 import os
-from datetime import timedelta
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -10,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake.streaming import alerts, orders
-from orderlake.streaming.job import MAX_BYTES_PER_PORTION
+from orderlake.streaming.job import MAX_BYTES_PER_PORTION, StreamJob
 from tests.builders import NOON, at, batch, day, land, line
 from tests.comparison import assert_rows, tuples, values
 from tests.failures import failing_writes
@@ -108,17 +107,36 @@ def test_a_stuck_order_is_reported_once_due_and_withdrawn_by_a_late_message(
     assert alerts_after(300, line("slow", updated_at=at(minutes=75))) == []
 
 
-@pytest.mark.parametrize(("max_delay", "oldest_hour"), [(None, 2), (timedelta(days=5), 1)])
-def test_only_a_maximum_delay_makes_a_message_too_late(
-    landing, lake, catch_up, max_delay, oldest_hour
-):
-    job = partial(alerts.zone_activity, max_delay=max_delay)
+def test_a_stuck_order_is_reported_although_no_further_file_lands(landing, lake, catch_up):
+    land(landing, batch(1), line("slow", status="placed", updated_at=NOON))
+    catch_up(partial(alerts.stuck_orders, clock=lambda: at(minutes=5)))
+    assert lake.stuck_orders.read().isEmpty()
+    catch_up(partial(alerts.stuck_orders, clock=lambda: at(hours=10)))
+    assert values(lake.stuck_orders.read(), "order_id") == ["slow"]
+
+
+def test_a_running_job_is_swept_while_its_feed_is_silent(landing, tmp_path):
+    Path(landing.path).mkdir()
+    job = StreamJob(landing.stream(MAX_BYTES_PER_PORTION), print, sweep=lambda: query.stop())
+    query = job.start(f"{tmp_path}/checkpoint")
+    job.watch(query, sweep_seconds=0.1)
+    assert not query.isActive
+
+
+def test_an_alert_moves_when_its_order_turns_out_to_be_older(landing, lake, catch_up):
+    for number, days in enumerate((20, 10, 0)):
+        land(landing, batch(number), line("slow", status="placed", order_ts=at(days=days)))
+        catch_up(alerts.stuck_orders)
+        assert values(lake.stuck_orders.read(), "placed_at") == [at(days=days)]
+
+
+def test_no_message_is_too_late_or_too_early(landing, lake, catch_up):
     land(landing, batch(1), *(line(f"a{n}", updated_at=at(days=n)) for n in (0, 5, 10, 900_000)))
-    catch_up(job)
+    catch_up(alerts.zone_activity)
     land(landing, batch(2), *(line(f"b{n}", updated_at=at(days=n)) for n in (0, 5)))
-    catch_up(job)
+    catch_up(alerts.zone_activity)
     hours = dict(tuples(lake.zone_activity.read().select("hour_start", "delivered")))
-    assert [hours[at(days=n)] for n in (0, 5, 10)] == [oldest_hour, 2, 1]
+    assert [hours[at(days=n)] for n in (0, 5, 10, 900_000)] == [2, 2, 1, 1]
 
 
 def test_bad_messages_are_set_aside_and_alert_beyond_a_tenth(landing, lake, catch_up):
