@@ -3,8 +3,6 @@
 Its input is a histogram with one entry per piece size, so the work does not grow with the corpus.
 """
 
-import math
-
 import numpy as np
 
 # The search stops within this share and half a container of a lower bound, or else after so many

@@ -107,8 +107,8 @@ _CLAUSES = """
     mpl-2.0          if a copy of the MPL was not distributed with this file
     ofl              this font software is licensed under the SIL open font {license}
     postgresql       without fee and without a written agreement is HEREBY granted
-    proprietary      UNAUTHORIZED (?:copying|distribution|reproduction|use)(?: [^ ]+){0,9} prohibited
-    proprietary      UNAUTHORISED (?:copying|distribution|reproduction|use)(?: [^ ]+){0,9} prohibited
+    proprietary      UNAUTHORIZED (?:copying|distribution|use)(?: [^ ]+){0,9} prohibited
+    proprietary      UNAUTHORISED (?:copying|distribution|use)(?: [^ ]+){0,9} prohibited
     proprietary      no part of this (?:book|document|publication|work) may be REPRODUCED
     proprietary      may not be published broadcast rewritten or REDISTRIBUTED
     public-domain    the authors? DISCLAIMS copyright to this source code

@@ -51,6 +51,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         F.filter("scan.matches", lambda match: match["base"]).alias("base"),
         bind(_outermost(F.col("scan.matches")), _unbeaten).alias("detections"),
     )
+    detections = F.transform("detections", lambda match: match.dropFields("priority", "base"))
     return resolved.select(
         "doc_id",
         "n_words",
@@ -60,7 +61,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         _listed(F.col("base.label")).alias("base_labels"),
         _listed(F.concat("base.label", "detections.label")).alias("labels"),
         F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)).alias("score"),
-        F.transform("detections", lambda one: one.dropFields("priority", "base")).alias("detections"),
+        detections.alias("detections"),
     )
 
 

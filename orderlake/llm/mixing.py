@@ -122,7 +122,7 @@ def schedule(measured: DataFrame, targets: DataFrame, plan: MixPlan) -> DataFram
 
 
 def usage(measured: DataFrame, targets: DataFrame, mix: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, ``size``, its source's size and ``target``, and how much is ``taken``."""
+    """Per row: ``doc_id``, ``size``, its source's size and ``target``, and what is ``taken``."""
     taken = mix.groupBy("row_id").agg(F.sum("length").alias("taken"))
     rows = _by_source(measured, targets).join(taken, "row_id", "left").fillna(0, ["taken"])
     return rows.select("key.doc_id", "size", "source_size", "target", "taken", "source")
@@ -156,7 +156,7 @@ def _quotas(targets: DataFrame, block_size: int) -> DataFrame:
 
 
 def _end_to_end(measured: DataFrame, quotas: DataFrame, plan: MixPlan) -> DataFrame:
-    """Each document once per epoch, in a new order each time, with its source's ``total_before``."""
+    """Each document once per epoch, reshuffled each time, with its source's ``total_before``."""
     earlier_epochs = F.col("epoch") * F.col("source_size")
     turns = (
         _by_source(measured.where(F.col("size") > 0), quotas)

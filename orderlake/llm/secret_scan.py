@@ -50,7 +50,7 @@ def train_secret_filter(findings: DataFrame, max_examples: int = 100_000, seed:
 def scan_secrets(
     docs: DataFrame, forest: Forest, path_column: str = "source", min_score: float = 0.5
 ) -> DataFrame:
-    """Per input row: ``doc_id``, ``n_candidates``, ``n_secrets``, ``secrets`` and redacted ``text``.
+    """Per row: ``doc_id``, ``n_candidates``, ``n_secrets``, ``secrets`` and redacted ``text``.
 
     A secret is a candidate with a ``score`` of at least ``min_score``. Its ``start``, from 0, and
     its ``length`` count characters of the original text; its value appears nowhere in the result.

@@ -70,7 +70,8 @@ def judge_urls(
     )
     confirmed = F.get(F.filter("rules", lambda rule: rule["digest"] == F.col("digest")), 0)
     hit = F.when(confirmed.isNotNull(), F.struct("as_written", confirmed.alias("entry")))
-    best = salted_join(probes, lists, ["prefix"], "left").groupBy(*page).agg(F.max(hit).alias("hit"))
+    matched = salted_join(probes, lists, ["prefix"], "left")
+    best = matched.groupBy(*page).agg(F.max(hit).alias("hit"))
     return best.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(
         "page_id",
         "host",

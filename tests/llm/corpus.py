@@ -34,8 +34,8 @@ def prose(seed: int, words: int, language: str = "en") -> str:
 
 
 def document(doc_id: int | None, text: str | None, **changes: object) -> dict:
-    size = None if text is None else len(text)
-    return {"doc_id": doc_id, "text": text, "lang": "en", "source": "web", "n_chars": size} | changes
+    row = {"doc_id": doc_id, "text": text, "lang": "en", "source": "web"}
+    return row | {"n_chars": None if text is None else len(text)} | changes
 
 
 def numbered(texts: Iterable[str | None]) -> list[dict]:

@@ -111,4 +111,5 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, texts):
 
 
 def test_the_stored_corpus_meets_its_targets(spark, small_export):
-    assert_meets_targets(records(queries.source_mix(spark, small_export)), stored_rows(small_export))
+    found = records(queries.source_mix(spark, small_export))
+    assert_meets_targets(found, stored_rows(small_export))

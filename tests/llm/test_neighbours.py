@@ -74,12 +74,13 @@ def test_a_crowd_of_equal_vectors_ties_to_the_smallest_ids(spark, at_scale):
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, 0.0]), (1, [-3.0, 1.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (2, [9.0, 0.0])]
-    broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
+    broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
     rows = table(spark, [*usable, *enumerate(broken, start=3), (None, [1.0, 1.0])], VECTORS)
     found = nearest_neighbours(rows.where("vec_id NOT IN (1, 2)"), rows)
     assert_rows(found, [(0, 1, 2, 2.0), (0, 2, 1, -3.0)])
     nothing = table(spark, [], VECTORS)
-    assert nearest_neighbours(nothing, rows).isEmpty() and nearest_neighbours(rows, nothing).isEmpty()
+    assert nearest_neighbours(nothing, rows).isEmpty()
+    assert nearest_neighbours(rows, nothing).isEmpty()
 
 
 def test_recall_on_the_stored_embeddings(spark, medium_export):

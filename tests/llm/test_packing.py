@@ -80,7 +80,8 @@ def test_the_placement_does_not_depend_on_the_partitioning(spark, vocabulary):
 
 
 def test_no_documents_give_no_sequences(spark, vocabulary):
-    assert packing.assemble_sequences(packing.pack_documents(table(spark, []), vocabulary)).isEmpty()
+    placed = packing.pack_documents(table(spark, []), vocabulary)
+    assert packing.assemble_sequences(placed).isEmpty()
 
 
 def test_a_piece_that_cannot_fit_is_an_error(spark):

@@ -45,8 +45,9 @@ def test_the_longest_rule_wins_even_where_hash_prefixes_collide(spark, either_sc
 
 
 def test_a_disguised_host_is_caught_in_its_canonical_form(spark):
-    urls = ["http://u:p@ads.test:80/x", "http://ads.test./", "http://ads.test", "http://ads.test@ok/"]
-    found = judge_urls(table(spark, enumerate(urls), PAGES), rule_table(spark, {"ads.test/": "block"}))
+    places = ["user:made-up@ads.test:80/x", "ads.test./", "ads.test", "ads.test@fine.test/"]
+    pages = table(spark, enumerate(f"http://{place}" for place in places), PAGES)
+    found = judge_urls(pages, rule_table(spark, {"ads.test/": "block"}))
     verdicts = tuples(found.orderBy("page_id").select("rule", "verdict", "canonical_rule"))
     assert verdicts == [(None, "block", "ads.test/")] * 3 + [(None, "allow", None)]
 
