@@ -21,7 +21,7 @@ def _log_bin(value: Column) -> Column:
 
 
 def _trait_bins() -> dict[str, Column]:
-    """Each trait's bin, from the order features. The higher, the more suspect; null says nothing."""
+    """Each trait's bin. The higher, the more suspect; null says nothing."""
     amount = _log_bin(F.round(100 * F.col("amount")))
     # Adding a few clean orders keeps one refund of a first order from looking like a habit.
     orders = F.col("customer_orders")

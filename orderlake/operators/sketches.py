@@ -104,10 +104,11 @@ def with_maybe_stored(summary: DataFrame, rows: DataFrame, key: str) -> DataFram
     """The rows, with ``maybe_stored`` false only if their key is surely not in the filter."""
     any_word = summary.first()
     mask = _filter_mask(key)
+    all_set = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
     return (
         rows.withColumn("word", _filter_word(key, any_word["words"] if any_word else 1))
         .join(summary, "word", "left")
-        .select(*rows.columns, F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias("maybe_stored"))
+        .select(*rows.columns, all_set.alias("maybe_stored"))
     )
 
 

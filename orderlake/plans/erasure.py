@@ -100,7 +100,8 @@ def erase_from_landing(landing: Landing, requests: DataFrame) -> None:
     with Scratch(landing.spark, "landing-erasure") as scratch:
         owners = scratch.keep(identities(parsed_lines(), "batch", "readable"))
         targets = ErasureTargets(owners, requested(requests), scratch)
-        batches = landing.lines.partitions_of(targets.marked(owners).where("erased OR NOT readable"))
+        doomed = targets.marked(owners).where(F.col("erased") | ~F.col("readable"))
+        batches = landing.lines.partitions_of(doomed)
         kept = targets.removed_from(parsed_lines(batches).where("readable"))
         landing.lines.replace_partitions(
             kept.select("line_text", "batch"), batches, scattered=targets.need_shuffle
@@ -124,8 +125,12 @@ class _Survey:
 
 
 def _personal_tables(lake: Lakehouse) -> list[Table]:
-    tables = [table for table in lake.stored_tables() if not table.name.startswith("ops_")]
-    return [table for table in tables if {*IDENTIFYING} & {*(table.columns or table.read().columns)}]
+    return [
+        table
+        for table in lake.stored_tables()
+        if not table.name.startswith("ops_")
+        and set(IDENTIFYING).intersection(table.columns or table.read().columns)
+    ]
 
 
 def _survey(tables: list[Table], targets: ErasureTargets) -> list[_Survey]:

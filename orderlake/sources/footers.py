@@ -27,13 +27,16 @@ def read_cost(
         value, bounds = equal_to.get(chunk.path_in_schema), chunk.statistics
         if value is None or bounds is None:
             return False
-        return not bounds.min <= value <= bounds.max if bounds.has_min_max else not bounds.num_values
+        if not bounds.has_min_max:
+            return bounds.num_values == 0
+        return not bounds.min <= value <= bounds.max
 
     def needed_bytes(group: pq.RowGroupMetaData) -> int:
         chunks = [group.column(index) for index in range(group.num_columns)]
         if any(map(ruled_out, chunks)):
             return 0
-        return sum(chunk.total_compressed_size for chunk in chunks if chunk.path_in_schema in columns)
+        wanted = [chunk for chunk in chunks if chunk.path_in_schema in columns]
+        return sum(chunk.total_compressed_size for chunk in wanted)
 
     def per_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -78,7 +78,7 @@ class Landing:
         """
         self._require_folder()
         files, folders = Files(self.spark, self.path), self.lines.folders()
-        return sorted(batch for batch in filter(wanted, folders) if files.holds_data(folders[batch]))
+        return sorted(name for name in filter(wanted, folders) if files.holds_data(folders[name]))
 
     def read_lines(self, batches: Collection[str] | None = None) -> DataFrame:
         """The ``line_text``, ``batch`` and ``source_file`` of all batches, or of those chosen."""

@@ -79,7 +79,7 @@ class Table:
         return self.read() if len(paths) == len(folders) else self._load(paths, basePath=self.path)
 
     def read_as_stored(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, with every column that any of their files holds."""
+        """All rows, or those of some partitions, with every column that their files hold."""
         undeclared = dataclasses.replace(self, schema=None).with_options({"mergeSchema": "true"})
         if not self.partitioning:
             return undeclared.read()

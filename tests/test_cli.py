@@ -40,8 +40,8 @@ def test_a_lakehouse_is_loaded_repaired_and_erased(spark, orderlake, landing, la
     requests(spark, ("ann", None)).write.parquet(f"{tmp_path}/requests")
     orderlake("erase", landing.path, lake.root, tmp_path / "requests")
     orderlake("compact", lake.root)
-    for rows in (landing.read(), lake.history.read(), lake.bronze.read(), lake.table("copy").read()):
-        assert set(values(rows, "order_id")) == {"bobs"}
+    for place in (landing, lake.history, lake.bronze, lake.table("copy")):
+        assert set(values(place.read(), "order_id")) == {"bobs"}
 
 
 def test_each_stage_has_its_own_limit(orderlake, landing, lake):

@@ -107,7 +107,7 @@ def test_compacted_bronze_stays_in_use_and_is_not_compacted_again(spark, landing
     assert values(lake.bronze.read(), "order_id") == list("acd")
 
 
-def test_a_compaction_that_loses_rows_leaves_the_old_files(spark, lake, awkward_export, monkeypatch):
+def test_a_compaction_that_loses_rows_keeps_the_old_files(spark, lake, awkward_export, monkeypatch):
     lake.bronze.replace(inputs.messages(spark, awkward_export).repartition(4))
     scattered = files_under(lake.bronze.path)
     monkeypatch.setattr(Table, "replace", lambda table, rows: table.append(rows.distinct()))

@@ -115,8 +115,8 @@ def test_every_delivered_message_lands_in_one_bucket_and_the_counted_equal_gold(
 
 
 def test_each_layer_counts_its_own_rows(run):
-    messages = [*[message("a"), message(None)] * 2, message("b", zone=None), message("c", status="")]
-    found = run(monitoring.layer_row_counts, *messages)
+    once = [message("b", zone=None), message("c", status="")]
+    found = run(monitoring.layer_row_counts, *once, *[message("a"), message(None)] * 2)
     assert_rows(found, [("bronze", 6), ("silver", 4), ("gold", 2)])
 
 
