@@ -46,10 +46,12 @@ def write_token_files(
     id come last; rows that share an id are all kept, in the order of a hash of their text. An
     empty table gives files that read back as no rows.
     """
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Batches) -> Iterator[Columns]:
         start = 0
-        for doc_ids, ids in _gather(batches, Encoder(vocabulary), segment_tokens):
+        for doc_ids, ids in _gather(batches, shared.value.encoder, segment_tokens):
             table = rans.FrequencyTable.fit(ids.values)
             yield {
                 "shard": [TaskContext.get().partitionId()],
@@ -67,7 +69,7 @@ def write_token_files(
     shards = docs.select(row_key(), whole_text()).repartitionByRange("key")
     segments = map_batches(shards.sortWithinPartitions("key"), encode, _SEGMENTS)
     segments.write.options(**_FILE_OPTIONS).parquet(f"{path}/segments")
-    _shard_sizes(_segments(docs.sparkSession, path)).write.parquet(f"{path}/manifest")
+    _shard_sizes(_segments(spark, path)).write.parquet(f"{path}/manifest")
 
 
 def read_token_files(

@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded once per task.
+"""Token ids from a ``tokenizers`` file, with each distinct word encoded once per worker.
 
 Text repeats its words so often that this is about five times faster than encoding whole texts. The
 ids are the same, because texts are cut only where no token can reach across.
@@ -7,6 +7,7 @@ ids are the same, because texts are cut only where no token can reach across.
 import os
 import unicodedata
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 from typing import Self
@@ -21,7 +22,7 @@ from orderlake.llm.ragged import Ragged
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 4 << 20
 
-_CACHE_BYTES = 24 << 20
+_CACHE_BYTES = 40 << 20
 _WORDS_PER_CALL = 256
 # A rare word of one token, which shows where words end when many are encoded in one call.
 _SEPARATOR = " ^"
@@ -41,9 +42,14 @@ class Vocabulary:
         """Read a tokenizer file from ``folder``, by default the one named in ``TOKENIZER_DIR``."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), end_id)
 
+    @cached_property
+    def encoder(self) -> "Encoder":
+        """Built at first use. In a broadcast vocabulary it serves all of a worker's tasks."""
+        return Encoder(self)
+
 
 class Encoder:
-    """One task's tokenizer, with a cache of bounded size.
+    """A tokenizer with a cache of bounded size.
 
     A tokenizer whose ids depend on neighbouring words, as a probe shows, is given whole texts.
     """
@@ -53,7 +59,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = vocabulary.end_id
-        self._separator_ids = self._one_by_one([_SEPARATOR]).values
+        self._separator_ids = self._one_by_one([_SEPARATOR]).values[:, None]
         self._by_word = True
         self._forget()
         by_word = self.encode(pa.array([_PROBE])).values[:-1]
@@ -84,7 +90,10 @@ class Encoder:
         """The cache entry of each distinct word, adding those that are missing."""
         if self._words.nbytes + self._ids.values.nbytes > _CACHE_BYTES:
             self._forget()
-        entries = pc.index_in(words, self._words).fill_null(0).to_numpy().astype(np.int64)
+        # The hash table is built over the few words of the slice, not over the large cache.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.zeros(len(words), np.int64)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         missing = np.flatnonzero(entries == 0)
         spaced = pc.match_substring_regex(words.take(missing), r"^ [^\pZ\pC]+$")
         joinable = spaced.to_numpy(zero_copy_only=False) & self._by_word
@@ -100,7 +109,7 @@ class Encoder:
     def _together(self, words: tuple[str, ...]) -> Ragged:
         """Encode words as one text, which saves a third, unless one holds the separator."""
         ids = self._one_by_one([_SEPARATOR.join(words) + _SEPARATOR]).values
-        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        ends = np.flatnonzero((ids == self._separator_ids).any(axis=0))
         if len(ends) != len(words):
             return self._one_by_one(words)
         return Ragged.of_lengths(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
