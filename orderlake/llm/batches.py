@@ -1,22 +1,25 @@
 """Running numpy code over a partition in slices of bounded size, however long its texts are."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderlake.llm.documents import whole_text
 from orderlake.llm.ragged import Ragged, even_slices
+from orderlake.session import with_settings
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 Batches = Iterable[pa.RecordBatch]
 
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES = 3 << 20
 
 
 def map_batches(
@@ -28,25 +31,30 @@ def map_batches(
     def as_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(as_batches, schema)
 
 
-def per_text(
-    compute: Callable[[pa.Array], Columns], schema: str, slice_bytes: int = _SLICE_BYTES
-) -> Column:
+def per_text(compute: Callable[[pa.Array], Columns], schema: str) -> Column:
     """A struct that is computed from each row's ``text``, a slice of rows at a time."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_structs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in _by_size(texts, slice_bytes):
+            for rows in _by_size(texts, _SLICE_BYTES):
                 columns = compute(texts[rows])
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema).to_struct_array()
+        _release_memory()
 
     return F.arrow_udf(as_structs, schema)(whole_text())
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within this context texts reach Python a few megabytes at a time, not 10,000 at a time."""
+    return with_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
+
+
 def text_slices(batches: Batches, slice_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices that hold about ``slice_bytes`` of ``text``."""
     for batch in batches:
@@ -93,3 +101,9 @@ def _indexed(lists: pa.ListArray) -> tuple[Ragged, pa.Array]:
 
 def _by_size(texts: pa.Array, slice_bytes: int) -> list[slice]:
     return even_slices(pc.binary_length(texts).to_numpy(), slice_bytes)
+
+
+def _release_memory() -> None:
+    """An idle worker would otherwise keep the peak of its last task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm import jaccard_tiles, minhash
-from orderlake.llm.batches import Batches, Columns, map_batches, text_slices
+from orderlake.llm.batches import Batches, Columns, map_batches, small_batches, text_slices
 from orderlake.llm.documents import KEY_TYPE, row_key, whole_text
 from orderlake.llm.jaccard_tiles import TILE_KEY
 from orderlake.llm.minhash import BayesianPruner, Similarity
@@ -49,7 +49,7 @@ def similarity_classes(
     """
     texts = docs.select(row_key(), whole_text())
     pruner = BayesianPruner(similarity)
-    with Scratch(docs.sparkSession, "jaccard") as scratch:
+    with Scratch(docs.sparkSession, "jaccard") as scratch, small_batches(docs.sparkSession):
         sketches = scratch.keep(
             map_batches(texts, lambda batches: _sketch(batches, similarity), _SKETCHES)
         )

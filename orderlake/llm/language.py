@@ -15,7 +15,6 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _MAX_LANGUAGES = 2000
 _PREDICTION = "lang_pred string, score double, rejected boolean"
-_SLICE_BYTES = 4 << 20
 
 
 def train_language_model(
@@ -94,4 +93,4 @@ def _prediction(model: SubwordModel | None) -> Column:
             "rejected": (score < model.min_score) | (familiarity < model.min_familiarity),
         }
 
-    return per_text(predict, _PREDICTION, _SLICE_BYTES)
+    return per_text(predict, _PREDICTION)

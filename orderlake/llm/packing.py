@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import cutting_stock
 from orderlake.llm.arrays import constant_table
-from orderlake.llm.batches import Batches, Columns, map_batches, text_slices
+from orderlake.llm.batches import Batches, Columns, map_batches, small_batches, text_slices
 from orderlake.llm.documents import doc_id, whole_text
 from orderlake.llm.ragged import Ragged
 from orderlake.llm.ranking import with_total_before
@@ -71,13 +71,13 @@ def place_pieces(
     size = F.when(outside, F.raise_error(f"a piece must hold 1 to {capacity} tokens")).otherwise(
         F.least(F.ceil(F.col("length") / step), F.lit(room))
     )
-    sized = materialize(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("piece"),
-            size.alias("size"),
-            F.xxhash64(F.lit(seed), F.struct("*")).alias("draw"),
-        )
+    described = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("piece"),
+        size.alias("size"),
+        F.xxhash64(F.lit(seed), F.struct("*")).alias("draw"),
     )
+    with small_batches(pieces.sparkSession):
+        sized = materialize(described)
     # There are a few patterns per size class, each with under sqrt(2 * size_classes) sizes.
     slots = constant_table(pieces.sparkSession, _slots(sized, room), _SLOTS)
 

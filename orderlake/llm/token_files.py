@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import rans
-from orderlake.llm.batches import Batches, Columns, map_batches, text_slices
+from orderlake.llm.batches import Batches, Columns, map_batches, small_batches, text_slices
 from orderlake.llm.documents import row_key, whole_text
 from orderlake.llm.ragged import Ragged
 from orderlake.llm.tokens import SLICE_BYTES, Encoder, Vocabulary
@@ -68,7 +68,8 @@ def write_token_files(
 
     shards = docs.select(row_key(), whole_text()).repartitionByRange("key")
     segments = map_batches(shards.sortWithinPartitions("key"), encode, _SEGMENTS)
-    segments.write.options(**_FILE_OPTIONS).parquet(f"{path}/segments")
+    with small_batches(spark):
+        segments.write.options(**_FILE_OPTIONS).parquet(f"{path}/segments")
     _shard_sizes(_segments(spark, path)).write.parquet(f"{path}/manifest")
 
 
