@@ -15,8 +15,9 @@ from orderlake.llm.arrays import bind, constant, match_ends, running
 from orderlake.llm.documents import doc_id, whole_text
 from orderlake.llm.license_rules import RULES, Rule
 
-# Anything but ASCII punctuation, white space and capitals, which are lower-cased first.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one, the gaps make a table for Java to look up; as ranges they are far slower.
+_GAPS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_GAPS}]+"
 _RULE = """struct<label string, keyword string, pattern string, priority int, confidence double,
     base boolean>"""
 _DETECTION = """struct<start bigint, end bigint, label string, priority int, confidence double,
