@@ -139,7 +139,8 @@ def whole_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
         .where(2 * F.col("taken") >= F.col("size"))
         .select(F.struct("key", "source").alias("identity"))
     )
-    identity = F.struct(row_key(), F.col("source").cast("string").alias("source"))
+    # With exactly the same type, the join reuses the shuffle that drops repeated rows.
+    identity = F.struct(row_key(), "source").cast(turns.schema["identity"].dataType)
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["identity"]).join(turns, "identity").select("row.*")
 
