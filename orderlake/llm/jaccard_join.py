@@ -26,6 +26,7 @@ from orderlake.llm.jaccard_tiles import TILE_KEY
 from orderlake.llm.minhash import BayesianPruner, Similarity
 from orderlake.llm.ragged import Ragged
 from orderlake.operators.graph import connected_groups
+from orderlake.operators.key_set import KeySet
 from orderlake.operators.skew import salted_join
 from orderlake.sources.scratch import Scratch, materialize
 
@@ -65,7 +66,8 @@ def similarity_classes(
 
         survivors = scratch.keep(screened.distinct().join(nodes.drop("fingerprint"), "node"))
         share = F.greatest(F.lit(1 / block_texts), F.col("n_shingles") / _BLOCK_SHINGLES)
-        fetched = _with_blocks(survivors, share, scratch).join(texts.dropDuplicates(["key"]), "key")
+        needed = KeySet(survivors, "key", scratch).sift(texts)[0].dropDuplicates(["key"])
+        fetched = _with_blocks(survivors, share, scratch).join(needed, "key")
         verified = map_batches(
             _tiles(fetched),
             lambda batches: jaccard_tiles.verify(batches, pruner, similarity),
@@ -86,10 +88,17 @@ def similarity_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each of the :func:`similarity_classes`, the first, with all its columns."""
-    firsts = similarity_classes(docs, similarity).where("is_first").select("key").distinct()
-    rows = docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(firsts, "key", "left_semi").select("row.*")
+    """One row of each of the :func:`similarity_classes`, the first, with all its columns.
+
+    Rows that are like no other, as most are, pass without a shuffle.
+    """
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
+    classes = similarity_classes(docs, similarity)
+    linked = KeySet(scratch.keep(classes.where("n_links > 0").select("key")), "key", scratch)
+    contested, alone = linked.sift(docs.select(row_key(), F.struct("*").alias("row")))
+    losers = classes.where(~F.col("is_first")).select("key").distinct()
+    winners = contested.dropDuplicates(["key"]).join(losers, "key", "left_anti")
+    return alone.unionByName(winners).select("row.*")
 
 
 def _sketch(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
