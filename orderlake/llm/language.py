@@ -27,37 +27,37 @@ def train_language_model(
     """Learn ``lang`` from ``text``; None if no row has both a language and a letter.
 
     The sample holds at most ``sample_rows`` distinct texts, drawn evenly from the languages by a
-    hash of the text, so a group of copies counts once. Each gives an excerpt of at most
-    ``sample_chars`` characters from a random place. The product of the two bounds what the driver
-    holds. ``max_error`` is the share of wrong answers to allow among short passages that are not
-    rejected; it must leave room for the labels' own errors, such as quotes in other languages.
+    hash of the row. Each gives an excerpt of at most ``sample_chars`` characters from a random
+    place. The product of the two bounds what the driver holds. ``max_error`` is the share of wrong
+    answers to allow among short passages that are not rejected; it must leave room for the labels'
+    own errors, such as quotes in other languages.
     """
-    examples = labelled.select(F.col("lang").cast("string"), whole_text()).dropna(subset="lang")
-    counted = examples.groupBy("lang").agg(F.approx_count_distinct("text"))
-    sizes = dict(counted.take(_MAX_LANGUAGES + 1))
+    examples = labelled.select(doc_id(), F.col("lang").cast("string"), whole_text())
+    sizes = dict(examples.groupBy("lang").count().dropna().take(_MAX_LANGUAGES + 1))
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"lang has over {_MAX_LANGUAGES} values, so it cannot name languages")
     size_of = F.map_from_arrays(
         constant(list(sizes), "string"), constant(list(sizes.values()), "bigint")
     )
 
-    draw = F.xxhash64(F.lit(seed), "text")
-    # About one text of each language falls on each whole number of this scale.
-    turn = (draw / 2.0**64 + 0.5) * size_of[F.col("lang")]
-    first_char = 1 + F.pmod(draw, F.greatest(F.length("text") - sample_chars + 1, F.lit(1)))
+    # About one row of each language falls on each whole number of this scale.
+    turn = (F.xxhash64(F.lit(seed), "doc_id", "text") / 2.0**64 + 0.5) * size_of[F.col("lang")]
+    places = F.greatest(F.length("text") - sample_chars + 1, F.lit(1))
+    first_char = 1 + F.pmod(F.xxhash64(F.lit(seed), "text"), places)
     excerpt = F.substring("text", first_char.cast("int"), sample_chars)
     sample = (
         examples.where(turn <= 2 * sample_rows / max(len(sizes), 1))
         .select(turn.alias("turn"), "lang", excerpt.alias("text"))
         .where(F.col("text").rlike(_LETTER))
-        .distinct()
+        .groupBy("lang", "text")
+        .agg(F.min("turn").alias("turn"))
         .orderBy("turn", "lang")
         .limit(sample_rows)
         .collect()
     )
     if not sample:
         return None
-    _, languages, texts = zip(*sample)
+    languages, texts, _ = zip(*sample)
     return SubwordModel.train(pa.array(texts), list(languages), max_error, seed)
 
 
