@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from orderlake.llm.batches import split_words
-from orderlake.llm.ragged import Ragged
+from orderlake.llm.ragged import Ragged, even_slices
 
 _BUCKET_BITS = 18
 _LONGEST_SUBWORD = 5
@@ -22,6 +22,7 @@ _FOLDED = np.array(
     [byte if byte >= 0x80 or chr(byte).isalpha() else _GAP for byte in range(256)], np.uint8
 )
 
+_TRAINING_SLICE_BYTES = 1 << 17
 _DIMENSIONS = 16
 _BATCH = 32
 _STEPS_PER_LABEL = 150
@@ -58,7 +59,9 @@ class SubwordModel:
         for target in range(len(names)):
             rows = np.flatnonzero(targets == target)
             held_back[rows[_CALIBRATION_SHARE - 1 :: _CALIBRATION_SHARE]] = True
-        examples = _Examples(_subwords(texts), targets, random)
+        parts = even_slices(pc.binary_length(texts).to_numpy(), _TRAINING_SLICE_BYTES)
+        subwords = Ragged.stack([_subwords(texts[part]) for part in parts])
+        examples = _Examples(subwords, targets, random)
         embeddings, weights = _descend(examples, np.flatnonzero(~held_back), len(names))
 
         checked = np.flatnonzero(held_back if held_back.any() else ~held_back)
@@ -84,12 +87,13 @@ class SubwordModel:
         """
         words, vocabulary = split_words(texts)
         subwords = _subwords(vocabulary)
+        buckets = subwords.values.astype(np.intp)
 
         def per_text(per_word: np.ndarray) -> np.ndarray:
             return words.holding(per_word.astype(np.float64).take(words.values)).reduce(np.add)
 
         def total(per_bucket: np.ndarray) -> np.ndarray:
-            return per_text(subwords.holding(per_bucket.take(subwords.values)).reduce(np.add))
+            return per_text(subwords.holding(per_bucket.take(buckets)).reduce(np.add))
 
         counts = np.maximum(per_text(subwords.lengths), 1)
         hidden = np.column_stack([total(dimension) / counts for dimension in self.embeddings])
@@ -102,6 +106,13 @@ class _Examples:
     targets: np.ndarray
     random: np.random.Generator
 
+    def buckets_in(self, rows: np.ndarray) -> np.ndarray:
+        """Whether each bucket occurs in any of these texts."""
+        texts, occurs = list(self.subwords), np.zeros(1 << _BUCKET_BITS, bool)
+        for row in rows:
+            occurs[texts[row]] = True
+        return occurs
+
     def draw(self, among: np.ndarray, count: int, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Random stretches of subwords, wrapping around the end of a text, and their targets."""
         rows = self.random.choice(among, count)
@@ -115,7 +126,7 @@ def _descend(examples: _Examples, rows: np.ndarray, n_labels: int) -> tuple[np.n
     weights = examples.random.standard_normal((_DIMENSIONS, n_labels), np.float32)
     # Subwords that no training text holds keep a zero embedding, and so favour no label.
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
-    embeddings[np.flatnonzero(np.bincount(examples.subwords.take(rows).values))] = 1e-6
+    embeddings[examples.buckets_in(rows)] = 1e-6
     steps = _STEPS_PER_LABEL * max(n_labels, 8)
     for step in range(steps):
         ids, targets = examples.draw(rows, _BATCH, _STRETCHES[step % len(_STRETCHES)])
@@ -149,7 +160,7 @@ def _subwords(texts: pa.Array) -> Ragged:
         unbroken = unbroken & in_word[last : size + last]
     places = np.flatnonzero(valid)
     offsets = np.searchsorted(places, padded.offsets * buckets.shape[1])
-    return Ragged(buckets.take(places).astype(np.intp), offsets)
+    return Ragged(buckets.take(places), offsets)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
