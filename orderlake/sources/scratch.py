@@ -19,6 +19,7 @@ _OWN_FOLDER = f"orderlake-{uuid.uuid4().hex}"
 # Broadcasts are decided by file size. A dictionary can pack any number of rows into a small file,
 # whereas Snappy alone shrinks data about twentyfold at most.
 _SIZE_REVEALING = {"parquet.enable.dictionary": "false", "compression": "snappy"}
+_COMPACT = {"compression": "zstd"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,14 +63,14 @@ class Scratch(Files):
         """The place for a file or folder of that name."""
         return f"{self._root}/{name}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, bulky: bool = False) -> DataFrame:
         """Write rows once and read them back.
 
         That cuts their lineage, and tells Spark their size, so that it broadcasts them in a join
-        only if they are small.
+        only if they are small. ``bulky`` rows are compressed harder, which hides their size.
         """
         path = self.path(f"kept/{uuid.uuid4().hex}")
-        rows.write.options(**_SIZE_REVEALING).parquet(path)
+        rows.write.options(**(_COMPACT if bulky else _SIZE_REVEALING)).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
