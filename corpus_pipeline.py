@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.llm import mixing, recipes
 from orderlake.llm.jaccard_join import drop_near_duplicates
 from orderlake.llm.language import drop_unidentified, train_language_model
+from orderlake.llm.packing import place_pieces
 from orderlake.llm.secret_scan import REDACTED, redact_secrets
 from orderlake.sources.scratch import Scratch
 
@@ -44,8 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences; a document that the mix repeats is placed twice."""
-    return recipes.packing_manifest(docs)
+    """Give every row's token ``ids`` in pieces, each with its ``sequence_id`` and ``offset``.
+
+    A document that the mix repeats is placed twice, and a null text is just the end id.
+    """
+    return place_pieces(recipes.checked_pieces(docs), recipes.SEQUENCE_TOKENS)
 
 
 STAGES = [

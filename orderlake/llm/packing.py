@@ -19,7 +19,7 @@ from orderlake.llm.documents import doc_id, whole_text
 from orderlake.llm.ragged import Ragged
 from orderlake.llm.ranking import with_total_before
 from orderlake.llm.tokens import ID_TYPE, SLICE_BYTES, Vocabulary
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import Scratch
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOTS = "size bigint, first_rank bigint, end_rank bigint, first_sequence bigint, each bigint"
@@ -75,25 +75,25 @@ def place_pieces(
         F.struct("*").alias("piece"),
         size.alias("size"),
         F.xxhash64(F.lit(seed), F.struct("*")).alias("draw"),
+        F.monotonically_increasing_id().alias("number"),
     )
     with small_batches(pieces.sparkSession):
-        sized = materialize(described)
+        stored = Scratch(pieces.sparkSession, "pieces").keep(described, bulky=True)
+    sized = stored.select("number", "size", "draw", "piece.length")
     # There are a few patterns per size class, each with under sqrt(2 * size_classes) sizes.
     slots = constant_table(pieces.sparkSession, _slots(sized, room), _SLOTS)
 
     rank = F.col("total_before")
     sequence = Window.partitionBy("sequence_id").orderBy("size", rank)
-    return (
-        with_total_before(sized, ["size"], ["draw"], F.lit(1))
+    places = (
+        with_total_before(sized, ["size"], ["draw", "number"], F.lit(1))
         .join(F.broadcast(slots), "size")
         .where((F.col("first_rank") <= rank) & (rank < F.col("end_rank")))
         .withColumn("sequence_id", F.expr("first_sequence + (total_before - first_rank) div each"))
-        .select(
-            "piece.*",
-            "sequence_id",
-            (F.sum("piece.length").over(sequence) - F.col("piece.length")).alias("offset"),
-        )
+        .withColumn("offset", F.sum("length").over(sequence) - F.col("length"))
     )
+    # The pieces themselves are shuffled only here, and never broadcast.
+    return stored.hint("merge").join(places, "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

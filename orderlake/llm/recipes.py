@@ -32,13 +32,12 @@ def training_mix(docs: DataFrame) -> TrainingMix:
     return TrainingMix(measured, targets, mixing.schedule(measured, targets, MIX_PLAN))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Every piece with its place in the packed sequences, its ids standing as their CRC-32."""
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces that fit a sequence, with their ``ids`` and a CRC-32 of those."""
     vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=1)
-    pieces = packing.cut_documents(docs, vocabulary, SEQUENCE_TOKENS).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    return packing.cut_documents(docs, vocabulary, SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
     )
-    return packing.place_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def starter_secret_filter(spark: SparkSession) -> Forest:
