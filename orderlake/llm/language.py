@@ -28,7 +28,7 @@ def train_language_model(
 
     The sample holds at most ``sample_rows`` distinct texts, drawn evenly from the languages by a
     hash of the row. Each gives an excerpt of at most ``sample_chars`` characters from a random
-    place. The product of the two bounds what the driver holds. ``max_error`` is the share of wrong
+    place. The product of the two bounds what is collected. ``max_error`` is the share of wrong
     answers to allow among short passages that are not rejected; it must leave room for the labels'
     own errors, such as quotes in other languages.
     """

@@ -80,7 +80,7 @@ def read_token_files(
 
     The ids are little-endian 32-bit integers. ``between`` limits the result to a range of
     ``doc_id``, ends included; only the blocks that hold it are decoded. Missing or damaged data
-    raises :class:`.rans.CorruptTokenFile`. The driver holds one number per file.
+    raises :class:`.rans.CorruptTokenFile`. Only one number per file is collected.
     """
     segments = _segments(spark, path)
     sizes = dict(sorted(spark.read.schema(_MANIFEST).parquet(f"{path}/manifest").collect()))
