@@ -35,15 +35,20 @@ def erase_from_tables(
     query results that name orders or customers. Digests of the requests are remembered, so that
     daily runs keep these people out. The log holds row counts only.
     """
-    stored = [identities(table.read()) for table in _personal_tables(lake)]
-    if not stored:
-        raise FileNotFoundError(f"there are no orders under {lake.root}")
     with Scratch(lake.spark, "erasure-targets") as scratch:
-        targets = ErasureTargets(_stacked(stored), requested(requests), scratch)
+        targets = stored_targets(lake, requested(requests), scratch)
         remember(lake, targets)
         erase_targets(lake, targets, run_id, rules)
 
 
+def stored_targets(lake: Lakehouse, record: DataFrame, scratch: Scratch) -> ErasureTargets:
+    """What a record of people and orders leads to in the stored tables."""
+    stored = [identities(table.read()) for table in _personal_tables(lake)]
+    if not stored:
+        raise FileNotFoundError(f"there are no orders under {lake.root}")
+    return ErasureTargets(_stacked(stored), record, scratch)
+
+
 def not_yet_remembered(lake: Lakehouse, targets: ErasureTargets) -> DataFrame:
     """The people and orders among the targets that later loads would still let in."""
     return targets.record().subtract(lake.erased.read_or_empty())
@@ -61,24 +66,24 @@ def erase_targets(
 
     The tables of whole messages go last, so a stopped erasure finds the same work when run again.
     """
-    surveys = _survey(_personal_tables(lake), targets)
+    censuses = _take_census(_personal_tables(lake), targets)
     summaries = (lake.gold, lake.fraud_signals, lake.card_alerts, lake.velocity_alerts)
-    before = {survey.table.name: survey.rows for survey in surveys} | _row_counts(summaries)
+    before = {census.table.name: census.rows for census in censuses} | _row_counts(summaries)
     after = dict(before)
-    messages = [survey for survey in surveys if set(MESSAGE_COLUMNS) <= set(survey.table.columns)]
+    messages = [census for census in censuses if {*MESSAGE_COLUMNS} <= {*census.table.columns}]
 
-    if any(survey.holding("erased") for survey in surveys):
+    if any(census.holding("erased") for census in censuses):
         with Scratch(lake.spark, "erasure") as scratch:
             heirs = _heirs(lake, messages, targets, scratch)
-            for survey in surveys:
-                if survey not in messages:
-                    heir = heirs.get(survey.table.name)
-                    after[survey.table.name] = _rewrite(lake, survey, targets, heir, scratch)
+            for census in censuses:
+                if census not in messages:
+                    heir = heirs.get(census.table.name)
+                    after[census.table.name] = _rewrite(lake, census, targets, heir, scratch)
             _correct_summaries(lake, run_id)
             _recount_live_windows(lake, messages, targets, rules, scratch)
-            for survey in messages:
-                after[survey.table.name] = _rewrite(lake, survey, targets, None, scratch)
-        _verify(_stacked(identities(survey.table.read()) for survey in surveys), targets)
+            for census in messages:
+                after[census.table.name] = _rewrite(lake, census, targets, None, scratch)
+        _verify(_stacked(identities(census.table.read()) for census in censuses), targets)
         after |= _row_counts(summaries)
     _record(lake, run_id, before, after)
 
@@ -110,7 +115,7 @@ def erase_from_landing(landing: Landing, requests: DataFrame) -> None:
 
 
 @dataclass(frozen=True, eq=False)
-class _Survey:
+class _Census:
     """A table's partitions, each with its ``rows`` and how many are ``erased`` or ``unnamed``."""
 
     table: Table
@@ -133,7 +138,7 @@ def _personal_tables(lake: Lakehouse) -> list[Table]:
     ]
 
 
-def _survey(tables: list[Table], targets: ErasureTargets) -> list[_Survey]:
+def _take_census(tables: list[Table], targets: ErasureTargets) -> list[_Census]:
     """Look at the identifying columns of all tables in one job."""
 
     def labelled(table: Table) -> DataFrame:
@@ -152,22 +157,22 @@ def _survey(tables: list[Table], targets: ErasureTargets) -> list[_Survey]:
         )
         .collect()
     )
-    return [_Survey(table, [row for row in found if row.table == table.name]) for table in tables]
+    return [_Census(table, [row for row in found if row.table == table.name]) for table in tables]
 
 
 def _heirs(
-    lake: Lakehouse, messages: list[_Survey], targets: ErasureTargets, scratch: Scratch
+    lake: Lakehouse, messages: list[_Census], targets: ErasureTargets, scratch: Scratch
 ) -> dict[str, DataFrame]:
     """Messages without an id share one current row. If any goes, the latest left takes that row."""
-    sources = [survey for survey in messages if "batch" in survey.table.columns]
-    if not any(survey.holding("erased_unnamed") for survey in sources):
+    sources = [census for census in messages if "batch" in census.table.columns]
+    if not any(census.holding("erased_unnamed") for census in sources):
         return {}
 
     def left_in(table: Table) -> DataFrame:
         rows = bookmark.published(lake, table.read()) if table is lake.bronze else table.read()
         return targets.removed_from(rows.where(F.isnull("order_id"))).drop("portion")
 
-    unnamed = _stacked(left_in(survey.table) for survey in sources)
+    unnamed = _stacked(left_in(census.table) for census in sources)
     heir = scratch.keep(to_silver(unnamed, bookmark.version_order(lake)))
     _, bad = split_valid(heir)
     return {lake.silver.name: heir, lake.quarantine.name: bad, lake.rejected.name: bad.limit(0)}
@@ -175,17 +180,17 @@ def _heirs(
 
 def _rewrite(
     lake: Lakehouse,
-    survey: _Survey,
+    census: _Census,
     targets: ErasureTargets,
     heir: DataFrame | None,
     scratch: Scratch,
 ) -> int:
     """Remove the targets from a table, and return how many rows it has then."""
-    table, partitions = survey.table, survey.holding("erased")
+    table, partitions = census.table, census.holding("erased")
     if heir is not None:
-        partitions |= {*survey.holding("unnamed"), *table.partitions_of(heir)}
+        partitions |= {*census.holding("unnamed"), *table.partitions_of(heir)}
     if not partitions:
-        return survey.rows
+        return census.rows
     if not table.partitioning:
         return table.replace(scratch.keep(targets.removed_from(table.read())))
     if table is lake.silver:
@@ -194,7 +199,7 @@ def _rewrite(
     kept = targets.removed_from(table.read_partitions(partitions))
     if heir is not None:
         kept = kept.where(F.isnotnull("order_id")).unionByName(heir)
-    elsewhere = sum(row.rows for row in survey.partitions if row.part not in partitions)
+    elsewhere = sum(row.rows for row in census.partitions if row.part not in partitions)
     return elsewhere + table.replace_partitions(kept, partitions, scattered=targets.need_shuffle)
 
 
@@ -209,7 +214,7 @@ def _correct_summaries(lake: Lakehouse, run_id: str) -> None:
 
 def _recount_live_windows(
     lake: Lakehouse,
-    messages: list[_Survey],
+    messages: list[_Census],
     targets: ErasureTargets,
     rules: FraudRules,
     scratch: Scratch,
@@ -223,7 +228,7 @@ def _recount_live_windows(
     counted = [(table, counts) for table, counts in counted if table.exists()]
     if not counted or not messages:
         return
-    stored = [survey.table.read().select(*MESSAGE_COLUMNS) for survey in messages]
+    stored = [census.table.read().select(*MESSAGE_COLUMNS) for census in messages]
     erased = scratch.keep(to_versions(_stacked(map(targets.among, stored))))
     remaining = to_versions(_stacked(map(targets.removed_from, stored)))
     for table, counts in counted:

@@ -13,7 +13,7 @@ from orderlake.sources.lakehouse import Lakehouse
 
 def require_limit(lake: Lakehouse, max_bad_pct: float | None) -> None:
     """Refuse a run that would publish past a lakehouse's gate."""
-    if max_bad_pct is None and lake.has_gate():
+    if max_bad_pct is None and (lake.has_gate() or lake.rejected.exists()):
         raise ValueError(f"{lake.root} has a quality gate, so a run needs a limit for bad orders")
 
 

@@ -35,8 +35,10 @@ class Intake:
         lake.log(run_id, "bronze", rows, f"{len(self._batches)} batches")
         if erased:
             if not erasure.not_yet_remembered(lake, erased).isEmpty():
-                erasure.erase_targets(lake, erased, run_id)
-                erasure.remember(lake, erased)
+                stored = erasure.stored_targets(lake, erased.record(), self._scratch)
+                erasure.erase_targets(lake, stored, run_id)
+                # Last, so that a run which stops before this finds the same orders new again.
+                erasure.remember(lake, stored)
             withheld = erased.among(self._identities).count()
             lake.log(run_id, "withheld", withheld, "messages of erased people")
 
