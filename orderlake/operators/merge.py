@@ -19,6 +19,21 @@ def upsert(
     return latest_per_key(stored.unionByName(changes), keys, order_by)
 
 
+def labelled_upsert(
+    stored: DataFrame, changes: DataFrame, order_by: Sequence[str] = VERSION_ORDER
+) -> DataFrame:
+    """The orders after an :func:`upsert`, each with its ``outcome``: inserted, updated or kept."""
+    version = F.struct(*order_by)
+    both = stored.withColumn("_stored", version).unionByName(changes, allowMissingColumns=True)
+    outcome = (
+        F.when(F.col("_before").isNull(), "inserted")
+        .when(version > F.col("_before"), "updated")
+        .otherwise("kept")
+    )
+    merged = latest_per_key(both, ["order_id"], order_by, _before=F.max("_stored"))
+    return merged.select(*stored.columns, outcome.alias("outcome"))
+
+
 def _side_by_side(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """Each order's greatest ``stored`` and ``offered`` version, in one shuffle and no join."""
 
@@ -37,20 +52,6 @@ def _side_by_side(stored: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def label_merge(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The orders after a merge, each with its ``outcome``: inserted, updated or kept."""
-    outcome = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("offered") > F.col("stored"), "updated")
-        .otherwise("kept")
-    )
-    return (
-        _side_by_side(before, after)
-        .select("order_id", "offered.*", outcome.alias("outcome"))
-        .select(*ORDER_COLUMNS, "batch", "outcome")
-    )
-
-
 def drift_audit(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """The orders on which a stored silver table and a rebuild from all versions disagree."""
     differences = [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import null_safe_join
-from orderlake.operators.merge import upsert
+from orderlake.operators.merge import labelled_upsert
 from orderlake.operators.revenue import GOLD_KEY, daily_revenue, gold_changes, in_period
 from orderlake.plans.bookmark import published, version_order
 from orderlake.plans.layers import build_fraud_signals, build_gold, build_quarantine, build_silver
@@ -27,15 +27,17 @@ def restore(lake: Lakehouse, bronze: DataFrame, last_batch: str, run_id: str = M
     _republish(lake, run_id)
 
 
-def merge_into_backup(lake: Lakehouse, changes: DataFrame, run_id: str = MANUAL_RUN) -> None:
+def merge_into_backup(lake: Lakehouse, changes: DataFrame, run_id: str = MANUAL_RUN) -> DataFrame:
     """Merge converted versions into a silver table from a backup, and rebuild any gold.
 
-    Such a table may repeat orders in any week, so all of it is merged, in one shuffle.
+    Such a table may repeat orders in any week, so all of it is merged. Returns the merged orders,
+    each with the ``outcome`` that the same shuffle gives.
     """
-    rows = lake.silver.replace(upsert(lake.silver.read(), changes, order_by=version_order(lake)))
-    lake.log(run_id, "silver", rows, "merged into a backup")
+    merged = materialize(labelled_upsert(lake.silver.read(), changes, version_order(lake)))
+    lake.log(run_id, "silver", lake.silver.replace(merged.drop("outcome")), "merged into a backup")
     if lake.gold.exists():
         _republish(lake, run_id)
+    return merged
 
 
 def backfill(

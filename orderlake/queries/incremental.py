@@ -27,10 +27,9 @@ WITH {sql.LANDED} SELECT {sql.FIELDS}, batch FROM landed ANTI JOIN batch_commits
 def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restored silver table after all messages are merged into it, with each order's outcome."""
     lake = inputs.Sandbox(spark).lake
-    backup = read_export(spark, data_dir, "stored_orders")
-    lake.silver.replace(backup)
-    recovery.merge_into_backup(lake, to_versions(inputs.messages(spark, data_dir)))
-    return merge.label_merge(backup, lake.silver.read())
+    lake.silver.replace(read_export(spark, data_dir, "stored_orders"))
+    merged = recovery.merge_into_backup(lake, to_versions(inputs.messages(spark, data_dir)))
+    return merged.select(*ORDER_COLUMNS, "batch", "outcome")
 
 
 UPSERT_LATEST_SQL = f"""
