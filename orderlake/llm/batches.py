@@ -19,7 +19,7 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 Batches = Iterable[pa.RecordBatch]
 
 _SLICE_BYTES = 1 << 20
-_BATCH_BYTES = 3 << 20
+_BATCH_BYTES = 2_900_000
 
 
 def map_batches(
@@ -60,6 +60,7 @@ def text_slices(batches: Batches, slice_bytes: int = _SLICE_BYTES) -> Iterator[p
     for batch in batches:
         for rows in _by_size(batch["text"], slice_bytes):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def runs(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:

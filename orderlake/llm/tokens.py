@@ -20,9 +20,9 @@ from tokenizers import Tokenizer
 from orderlake.llm.ragged import Ragged
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1_500_000
 
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 24 << 20
 _WORDS_PER_CALL = 256
 # A rare word of one token, which shows where words end when many are encoded in one call.
 _SEPARATOR = " ^"
