@@ -3,7 +3,8 @@
 1. Copies collapse into one *node* with a MinHash signature.
 2. Nodes that share a band's bucket are candidates. Buckets with the same least node, their
    *anchor*, form one group, so near copies that meet in thirty buckets travel once, not thirty
-   times. Large groups are cut into blocks, and each pair of blocks is a tile of bounded size.
+   times. Huge groups first lose the texts that only share boilerplate, which costs no link. Large
+   groups are cut into blocks, and each pair of blocks is a tile of bounded size.
 3. Tiles of signatures drop the pairs that are unlikely to reach the threshold.
 4. Only nodes with a surviving pair fetch their text, and tiles of texts verify these exactly.
 5. Tiles report link counts and a spanning forest, whose components are the classes.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import jaccard_tiles, minhash
 from orderlake.llm.batches import Batches, Columns, map_batches, small_batches, text_slices
+from orderlake.llm.boilerplate import loners
 from orderlake.llm.documents import KEY_TYPE, row_key, whole_text
 from orderlake.llm.jaccard_tiles import TILE_KEY
 from orderlake.llm.minhash import BayesianPruner, Similarity
@@ -34,6 +36,8 @@ _SKETCHES = f"key {KEY_TYPE}, fingerprint binary, n_shingles bigint, signature a
 # A slice's shingles are read once per MinHash value, so they should fit the processor's cache.
 _SKETCH_SLICE_BYTES = 1 << 19
 _BLOCK_SHINGLES = 500_000
+# Up to so many blocks, the tiles of a group cost less than another pass over the texts.
+_CROWD_BLOCKS = 16
 
 
 def similarity_classes(
@@ -57,6 +61,8 @@ def similarity_classes(
         nodes = scratch.keep(_collapse_copies(sketches))
 
         groups = scratch.keep(_candidate_groups(nodes, scratch))
+        crowd = _CROWD_BLOCKS * block_texts
+        groups = _without_loners(groups, nodes, texts, similarity, crowd, scratch)
         candidates = _with_blocks(groups, F.lit(1 / block_texts), scratch)
         screened = map_batches(
             _tiles(candidates.join(nodes.select("node", "signature"), "node")),
@@ -66,7 +72,7 @@ def similarity_classes(
 
         survivors = scratch.keep(screened.distinct().join(nodes.drop("fingerprint"), "node"))
         share = F.greatest(F.lit(1 / block_texts), F.col("n_shingles") / _BLOCK_SHINGLES)
-        needed = KeySet(survivors, "key", scratch).sift(texts)[0].dropDuplicates(["key"])
+        needed = _texts_of(survivors, texts, scratch)
         fetched = _with_blocks(survivors, share, scratch).join(needed, "key")
         verified = map_batches(
             _tiles(fetched),
@@ -143,6 +149,33 @@ def _candidate_groups(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     return anchored.groupBy("anchor", "node").agg(F.bit_or(band_bit).alias("bands"))
 
 
+def _without_loners(
+    groups: DataFrame,
+    nodes: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    crowd: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """The groups, those of over ``crowd`` members without the ones that are like no other there."""
+    sizes = groups.groupBy("anchor").agg((F.count("*") > crowd).alias("crowded"))
+    crowds, found = scratch.keep_counted(sizes.where("crowded"))
+    if not found:
+        return groups
+    marked = scratch.keep(salted_join(groups, crowds, ["anchor"], "left"))
+    in_crowd = nodes.join(marked.where("crowded"), "node", "left_semi")
+    members = scratch.keep(in_crowd.select("node", "key"))
+    alone = loners(members.join(_texts_of(members, texts, scratch), "key"), similarity)
+    dropped = alone.withColumn("crowded", F.lit(True))
+    return scratch.keep(marked.join(dropped, ["node", "crowded"], "left_anti").drop("crowded"))
+
+
+def _texts_of(members: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members' texts, once each, and few others. The rest of the corpus is not shuffled."""
+    likely, _ = KeySet(members, "key", scratch).sift(texts)
+    return likely.dropDuplicates(["key"])
+
+
 def _with_blocks(members: DataFrame, share_of_block: Column, scratch: Scratch) -> DataFrame:
     """Add into how many ``blocks`` each member's group is cut."""
     sizes = members.groupBy("anchor").agg(F.ceil(F.sum(share_of_block)).alias("blocks"))

@@ -8,9 +8,11 @@ import pyarrow as pa
 import pytest
 
 from orderlake.llm import minhash, queries
+from orderlake.llm.boilerplate import loners
 from orderlake.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from orderlake.llm.minhash import BayesianPruner, Similarity
 from orderlake.llm.ragged import Ragged
+from tests.builders import frame
 from tests.comparison import assert_rows, values
 from tests.llm.corpus import document, numbered, odd_documents, prose, stored_rows, table, words_of
 
@@ -51,22 +53,30 @@ def tangled_corpus() -> list[dict]:
     crowd = [edited(prose(1, 150), seed, seed % 4) for seed in range(70)]
     scroll = prose(2, 400).split()
     chain = [" ".join(scroll[start : start + 100]) for start in range(0, 300, 8)]
-    boilerplate = [f"{prose(3, 80)} {prose(seed, 15)}" for seed in range(100, 130)]
+    boilerplate = [f"{prose(3, 80)} {prose(seed, seed % 30)}" for seed in range(100, 160)]
     nine = prose(4, 9).split()
     boundary = [" ".join(nine[:length]) for length in (9, 8, 7)]
     short = ["one two", "ONE\n two ", "two one", "one"]
     return numbered(crowd + chain + boilerplate + boundary + short) + odd_documents()
 
 
-@pytest.mark.parametrize("block_texts", [512, 7])
+@pytest.mark.parametrize("block_texts", [512, 2])
 def test_links_and_classes_equal_those_of_all_pairs(spark, request, block_texts):
-    if block_texts == 7:
+    if block_texts == 2:
         request.getfixturevalue("at_scale")
     docs = tangled_corpus()
     found = similarity_classes(table(spark, docs), block_texts=block_texts)
     assert_rows(found.select("doc_id", "class_id", "n_links"), all_pairs_classes(docs))
 
 
+def test_a_text_is_a_loner_only_if_over_a_fifth_of_it_occurs_nowhere_else(spark):
+    passage = prose(3, 44)
+    own_words = {1: 10, 2: 11, 3: 40}
+    texts = {n: " ".join([passage, *(f"{n}-{w}" for w in range(k))]) for n, k in own_words.items()}
+    rows = frame(spark, "node bigint, text string", [*texts.items(), (4, f"{texts[3]} more")])
+    assert values(loners(rows, Similarity()), "node") == [2]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     rows = [document(5, text), document(5, text), document(None, text), document(7, prose(2, 9))]
