@@ -18,7 +18,7 @@ from orderlake.llm.batches import Batches, Columns, map_batches, small_batches,
 from orderlake.llm.documents import doc_id, whole_text
 from orderlake.llm.ragged import Ragged
 from orderlake.llm.ranking import with_total_before
-from orderlake.llm.tokens import ID_TYPE, SLICE_BYTES, Vocabulary
+from orderlake.llm.tokens import ID_TYPE, SLICE_BYTES, Vocabulary, worker_encoder
 from orderlake.sources.scratch import Scratch
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -37,11 +37,11 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048)
     ``length``, and its ``ids`` as little-endian 32-bit integers. A null or empty text is just the
     end id. Every row is a document of its own, even if its id is null or repeated.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    encoder = worker_encoder(docs.sparkSession, vocabulary)
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches, SLICE_BYTES):
-            ids = shared.value.encoder.encode(batch["text"])
+            ids = encoder().encode(batch["text"])
             pieces = Ragged.ranges(np.zeros(len(ids), np.int64), -(-ids.lengths // capacity))
             owners, starts = pieces.owners, pieces.values * capacity
             cut_ids = Ragged(ids.values, np.append(ids.offsets[owners] + starts, len(ids.values)))

@@ -21,7 +21,7 @@ from orderlake.llm import rans
 from orderlake.llm.batches import Batches, Columns, map_batches, small_batches, text_slices
 from orderlake.llm.documents import row_key, whole_text
 from orderlake.llm.ragged import Ragged
-from orderlake.llm.tokens import SLICE_BYTES, Encoder, Vocabulary
+from orderlake.llm.tokens import SLICE_BYTES, Encoder, Vocabulary, worker_encoder
 
 _SEGMENTS = """shard int, start_in_shard bigint, n_tokens bigint, least_id bigint,
     greatest_id bigint, doc_ids array<bigint>, doc_tokens array<bigint>, frequencies binary,
@@ -47,11 +47,11 @@ def write_token_files(
     empty table gives files that read back as no rows.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
+    encoder = worker_encoder(spark, vocabulary)
 
     def encode(batches: Batches) -> Iterator[Columns]:
         start = 0
-        for doc_ids, ids in _gather(batches, shared.value.encoder, segment_tokens):
+        for doc_ids, ids in _gather(batches, encoder(), segment_tokens):
             table = rans.FrequencyTable.fit(ids.values)
             yield {
                 "shard": [TaskContext.get().partitionId()],

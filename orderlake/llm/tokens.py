@@ -6,8 +6,8 @@ ids are the same, because texts are cut only where no token can reach across.
 
 import os
 import unicodedata
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable
+from dataclasses import astuple, dataclass
 from itertools import batched, chain
 from pathlib import Path
 from typing import Self
@@ -15,6 +15,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from orderlake.llm.ragged import Ragged
@@ -42,11 +43,6 @@ class Vocabulary:
         """Read a tokenizer file from ``folder``, by default the one named in ``TOKENIZER_DIR``."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), end_id)
 
-    @cached_property
-    def encoder(self) -> "Encoder":
-        """Built at first use. In a broadcast vocabulary it serves all of a worker's tasks."""
-        return Encoder(self)
-
 
 class Encoder:
     """A tokenizer with a cache of bounded size.
@@ -120,6 +116,23 @@ class Encoder:
         return Ragged.of_lengths(np.fromiter(chain(*ids), ID_TYPE), [len(row) for row in ids])
 
 
+def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A function for tasks, which gives all those of one worker the same encoder and cache.
+
+    The encoder is kept in the worker's copy of a broadcast. That holds built-in types only when it
+    is sent, since a broadcast, unlike a task, does not carry this package's code with it.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": astuple(vocabulary)})
+
+    def encoder() -> Encoder:
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(Vocabulary(*held["vocabulary"]))
+        return held["encoder"]
+
+    return encoder
+
+
 def _token_boundaries(data: np.ndarray) -> np.ndarray:
     """Where a space follows a visible character, or punctuation follows a letter."""
     places = np.flatnonzero(_MAY_START.take(data[3:])) + 3
