@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from orderlake.llm import mixing, recipes
 from orderlake.llm.jaccard_join import drop_near_duplicates
 from orderlake.llm.language import drop_unidentified, train_language_model
-from orderlake.llm.packing import place_pieces
 from orderlake.llm.secret_scan import REDACTED, redact_secrets
 from orderlake.sources.scratch import Scratch
 
@@ -49,7 +48,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document that the mix repeats is placed twice, and a null text is just the end id.
     """
-    return place_pieces(recipes.checked_pieces(docs), recipes.SEQUENCE_TOKENS)
+    return recipes.packed_pieces(docs, with_ids=True)
 
 
 STAGES = [

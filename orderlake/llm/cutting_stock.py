@@ -13,8 +13,10 @@ _PIVOTS_PER_PRICING = 16
 _DAMPING = 0.05
 _SMALLEST_PIVOT = 1e-7
 
+Plan = list[tuple[np.ndarray, int]]
 
-def solve(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+
+def solve(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Plan:
     """Patterns and how often to use each, which cover the demand exactly in few containers.
 
     ``sizes`` ascend and are at most ``capacity``. A pattern says how many pieces of each size go
@@ -38,6 +40,25 @@ def solve(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np
     return plan
 
 
+def without_emptiest(plan: Plan, sizes: np.ndarray, capacity: int, max_waste: float) -> Plan:
+    """The plan less the fewest containers whose pieces have to be laid end to end instead.
+
+    All then waste under one container more than ``max_waste`` times what they hold.
+    """
+    gaps = [capacity - int(pattern @ sizes) for pattern, _ in plan]
+    counts = [count for _, count in plan]
+    waste = sum(gap * count for gap, count in zip(gaps, counts))
+    allowed = int(max_waste * (sum(counts) * capacity - waste))
+    to_save = (waste - allowed) // capacity * capacity
+    for index in np.argsort(gaps, kind="stable")[::-1]:
+        if to_save <= 0:
+            break
+        removed = min(counts[index], -(-to_save // gaps[index]))
+        counts[index] -= removed
+        to_save -= removed * gaps[index]
+    return [(pattern, count) for (pattern, _), count in zip(plan, counts) if count]
+
+
 class _Basis:
     """A solution in the revised simplex method, starting from one container for each piece."""
 

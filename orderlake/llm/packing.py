@@ -1,15 +1,18 @@
 """Packing documents into training sequences with little padding and no needless cuts.
 
-A document is cut only where it is longer than a sequence. The histogram of piece lengths is a
+A document is first cut only where it is longer than a sequence. The histogram of piece lengths is a
 cutting-stock problem; its solution says which lengths go together, and each piece finds its
 sequence from its rank among the pieces of its length.
+
+Some lengths go together badly, as when every text fills just over half a sequence. Then the pieces
+of the emptiest sequences are laid end to end instead, and cut once more where a sequence ends.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm import cutting_stock
@@ -22,7 +25,9 @@ from orderlake.llm.tokens import ID_TYPE, SLICE_BYTES, Vocabulary, worker_encode
 from orderlake.sources.scratch import Scratch
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_SLOTS = "size bigint, first_rank bigint, end_rank bigint, first_sequence bigint, each bigint"
+_SLOTS = """size bigint, first_rank bigint, end_rank bigint, first_place bigint, each bigint,
+    stride bigint"""
+_PLACE = ("sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048) -> DataFrame:
@@ -57,43 +62,43 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048)
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int = 2048, size_classes: int = 512, seed: int = 0
+    pieces: DataFrame,
+    capacity: int = 2048,
+    size_classes: int = 512,
+    seed: int = 0,
+    max_padding: float = 0.02,
+    columns: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Give each piece a ``sequence_id``, and an ``offset`` there that leaves no gap.
 
     Only ``length`` decides; all other columns ride along. Lengths are rounded up to one of
     ``size_classes`` sizes, which bounds the linear program. Pieces of a size are ranked by a hash
     of their columns and ``seed``, so the result does not depend on how the input is partitioned.
+
+    Beyond that rounding and one sequence, padding is at most ``max_padding`` times the tokens.
+    Where whole pieces cannot achieve that, some are cut in two, each part with its own ``start``,
+    ``length`` and ``ids``.
+
+    ``columns`` chooses what to report of each final piece, by default all. If it leaves out the
+    ids, these are stored and shuffled only when pieces have to be cut, from a second reading.
     """
     step = math.ceil(capacity / size_classes)
     room = capacity // step
+    pieces = pieces.drop(*_PLACE)
     outside = ~F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     size = F.when(outside, F.raise_error(f"a piece must hold 1 to {capacity} tokens")).otherwise(
         F.least(F.ceil(F.col("length") / step), F.lit(room))
     )
-    described = pieces.drop("sequence_id", "offset").select(
-        F.struct("*").alias("piece"),
-        size.alias("size"),
-        F.xxhash64(F.lit(seed), F.struct("*")).alias("draw"),
-        F.monotonically_increasing_id().alias("number"),
-    )
-    with small_batches(pieces.sparkSession):
-        stored = Scratch(pieces.sparkSession, "pieces").keep(described, bulky=True)
-    sized = stored.select("number", "size", "draw", "piece.length")
-    # There are a few patterns per size class, each with under sqrt(2 * size_classes) sizes.
-    slots = constant_table(pieces.sparkSession, _slots(sized, room), _SLOTS)
+    stored = _numbered(pieces, F.struct(*columns or ["*"]), size, seed)
+    slots = _slots(stored, room, max_padding)
+    if all(slot["stride"] == room for slot in slots):
+        return _with_parts(stored, slots, room, step).select("piece.*", *_PLACE)
 
-    rank = F.col("total_before")
-    sequence = Window.partitionBy("sequence_id").orderBy("size", rank)
-    places = (
-        with_total_before(sized, ["size"], ["draw", "number"], F.lit(1))
-        .join(F.broadcast(slots), "size")
-        .where((F.col("first_rank") <= rank) & (rank < F.col("end_rank")))
-        .withColumn("sequence_id", F.expr("first_sequence + (total_before - first_rank) div each"))
-        .withColumn("offset", F.sum("length").over(sequence) - F.col("length"))
-    )
-    # The pieces themselves are shuffled only here, and never broadcast.
-    return stored.hint("merge").join(places, "number").select("piece.*", "sequence_id", "offset")
+    if columns:
+        stored = _numbered(pieces, F.struct("*"), size, seed)
+    parts = _with_parts(stored, slots, room, step).withColumn("piece", _part_of_piece())
+    placed = parts.select("piece.*", *_PLACE)
+    return placed.select(*columns, *_PLACE) if columns else placed
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -116,25 +121,84 @@ def assemble_sequences(placed: DataFrame, capacity: int = 2048, pad_id: int = 0)
     )
 
 
-def _slots(sized: DataFrame, room: int) -> list[dict]:
-    """For each pattern and size in it: the ranks that it takes, ``each`` to a sequence."""
-    histogram = sorted(sized.groupBy("size").count().collect())
+def _numbered(pieces: DataFrame, piece: Column, size: Column, seed: int) -> DataFrame:
+    """Store each ``piece`` with its ``length``, ``size``, random ``draw`` and own ``number``."""
+    described = pieces.select(
+        piece.alias("piece"),
+        "length",
+        size.alias("size"),
+        F.xxhash64(F.lit(seed), piece).alias("draw"),
+        F.monotonically_increasing_id().alias("number"),
+    )
+    with small_batches(pieces.sparkSession):
+        return Scratch(pieces.sparkSession, "pieces").keep(described, bulky=True)
+
+
+def _slots(stored: DataFrame, room: int, max_padding: float) -> list[dict]:
+    """Where each run of ranks of a size goes, along all sequences laid end to end.
+
+    From ``first_place`` on, the run moves ahead by ``stride`` after ``each`` pieces. In a pattern
+    that is one sequence, and for the pieces that no pattern takes it is their own size.
+    """
+    histogram = sorted(stored.groupBy("size").count().collect())
     if not histogram:
         return []
     sizes, demand = np.array(histogram, np.int64).T
-    slots = []
-    ranks_taken, sequences = np.zeros_like(demand), 0
-    for pattern, count in cutting_stock.solve(sizes, demand, room):
-        slots += [
-            {
-                "size": int(sizes[index]),
-                "first_rank": int(ranks_taken[index]),
-                "end_rank": int(ranks_taken[index] + count * pattern[index]),
-                "first_sequence": sequences,
-                "each": int(pattern[index]),
-            }
-            for index in np.flatnonzero(pattern)
-        ]
-        ranks_taken += count * pattern
-        sequences += count
+    slots, ranks_taken, place = [], np.zeros_like(demand), 0
+
+    def take(index: int, times: int, each: int, stride: int) -> None:
+        slot = {"size": sizes[index], "first_rank": ranks_taken[index], "first_place": place}
+        ranks_taken[index] += times * each
+        slot |= {"end_rank": ranks_taken[index], "each": each, "stride": stride}
+        slots.append({name: int(value) for name, value in slot.items()})
+
+    plan = cutting_stock.solve(sizes, demand, room)
+    for pattern, count in cutting_stock.without_emptiest(plan, sizes, room, max_padding):
+        for index in np.flatnonzero(pattern):
+            take(index, count, pattern[index], room)
+        place += count * room
+    left = demand - ranks_taken
+    for index in np.flatnonzero(left):
+        take(index, left[index], 1, sizes[index])
+        place += left[index] * sizes[index]
     return slots
+
+
+def _with_parts(stored: DataFrame, slots: list[dict], room: int, step: int) -> DataFrame:
+    """Each ``piece`` once per sequence that it lies in, there with ``length`` ids from ``skip``."""
+    # There are a few patterns per size class, each with under sqrt(2 * size_classes) sizes.
+    slot_table = F.broadcast(constant_table(stored.sparkSession, slots, _SLOTS))
+    rank, length = F.col("total_before"), F.col("length")
+    place = F.expr("first_place + (total_before - first_rank) div each * stride")
+    free = room - F.col("place") % room
+    fitting = F.when(F.col("size") > free, free * step).otherwise(length)
+
+    def part(later: int, skip: Column, tokens: Column) -> Column:
+        sequence_id = F.expr(f"place div {room} + {later}").alias("sequence_id")
+        return F.struct(sequence_id, skip.alias("skip"), tokens.alias("length"))
+
+    parts = F.array(part(0, F.lit(0), fitting), part(1, fitting, length - fitting))
+    sequence = Window.partitionBy("sequence_id").orderBy("size", rank)
+    places = (
+        with_total_before(stored.drop("piece"), ["size"], ["draw", "number"], F.lit(1))
+        .join(slot_table, "size")
+        .where((F.col("first_rank") <= rank) & (rank < F.col("end_rank")))
+        .withColumn("place", place)
+        .select("number", "size", rank, F.inline(parts))
+        .where(length > 0)
+        .withColumn("offset", F.sum(length).over(sequence) - length)
+    )
+    # The pieces themselves are shuffled only here, and never broadcast.
+    return stored.select("number", "piece").hint("merge").join(places, "number")
+
+
+def _part_of_piece() -> Column:
+    """A ``piece`` narrowed to ``length`` ids from ``skip``."""
+    skip, length = F.col("skip"), F.col("length")
+    first_byte, n_bytes = ((ids * ID_TYPE.itemsize).cast("int") for ids in (skip, length))
+    return (
+        F.col("piece")
+        .withField("start", F.col("piece.start") + skip)
+        .withField("length", length)
+        .withField("ids", F.substring("piece.ids", first_byte + 1, n_bytes))
+    )

@@ -8,7 +8,6 @@ from orderlake.llm.jaccard_join import similarity_classes
 from orderlake.llm.language import identify_languages, train_language_model
 from orderlake.llm.license_scan import scan_licenses
 from orderlake.llm.neighbours import nearest_neighbours
-from orderlake.llm.packing import place_pieces
 from orderlake.llm.repetition import judge_repetition
 from orderlake.llm.secret_scan import scan_secrets
 from orderlake.llm.token_files import read_token_files, write_token_files
@@ -27,8 +26,7 @@ URL_RULES = {
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
-    pieces = recipes.checked_pieces(_table(spark, data_dir, "documents"))
-    return place_pieces(pieces.drop("ids"), recipes.SEQUENCE_TOKENS)
+    return recipes.packed_pieces(_table(spark, data_dir, "documents"), with_ids=False)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

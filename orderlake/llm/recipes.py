@@ -32,12 +32,15 @@ def training_mix(docs: DataFrame) -> TrainingMix:
     return TrainingMix(measured, targets, mixing.schedule(measured, targets, MIX_PLAN))
 
 
-def checked_pieces(docs: DataFrame) -> DataFrame:
-    """The documents as pieces that fit a sequence, with their ``ids`` and a CRC-32 of those."""
+def packed_pieces(docs: DataFrame, with_ids: bool) -> DataFrame:
+    """The documents as pieces in sequences, with a CRC-32 of their ids and perhaps the ``ids``."""
     vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=1)
-    return packing.cut_documents(docs, vocabulary, SEQUENCE_TOKENS).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
-    )
+    pieces = packing.cut_documents(docs, vocabulary, SEQUENCE_TOKENS)
+    summary = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    if not with_ids:
+        return packing.place_pieces(pieces, SEQUENCE_TOKENS, columns=summary)
+    placed = packing.place_pieces(pieces, SEQUENCE_TOKENS)
+    return placed.select(*summary, "ids", "sequence_id", "offset")
 
 
 def starter_secret_filter(spark: SparkSession) -> Forest:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from orderlake.llm import cutting_stock, packing, queries
+from orderlake.llm import cutting_stock, packing, queries, recipes
 from orderlake.llm.tokens import Vocabulary
 from tests.comparison import assert_rows, records
 from tests.llm.corpus import numbered, odd_documents, packed, plain_ids, prose, stored_rows, table
@@ -57,6 +57,41 @@ def test_generated_columns_reach_the_optimum_where_largest_first_needs_eleven_ni
     assert sum(count for _, count in cutting_stock.solve(sizes, demand, 100)) == 900
 
 
+@settings(deadline=None)
+@given(
+    st.dictionaries(st.integers(1, 40), st.sampled_from([1, 2, 7, 500, 10**11]), min_size=1),
+    st.sampled_from([0, 0.02, 0.3]),
+)
+def test_giving_up_the_emptiest_containers_bounds_the_waste_of_any_demand(histogram, max_waste):
+    sizes, demand = np.array(sorted(histogram.items())).T
+    plan = cutting_stock.solve(sizes, demand, 40)
+    kept = cutting_stock.without_emptiest(plan, sizes, 40, max_waste)
+    loose = (demand - sum(pattern * count for pattern, count in kept)) @ sizes
+    containers = sum(count for _, count in kept) - (-loose // 40)
+    assert (containers - 1) * 40 < (1 + max_waste) * (demand @ sizes)
+    assert not loose or containers < sum(count for _, count in plan)
+
+
+@pytest.mark.parametrize("with_ids", [False, True])
+def test_texts_of_just_over_half_a_sequence_are_cut_rather_than_padded(spark, vocabulary, with_ids):
+    texts = [prose(seed, 3) + " the" * 1100 for seed in range(80)]
+    docs = numbered([*texts, None, prose(80, 4000)])
+    pieces = records(recipes.packed_pieces(table(spark, docs), with_ids))
+    lengths = sequence_lengths(pieces)
+    assert max(lengths) <= 2048
+    assert len(lengths) <= 1.025 * sum(lengths) / 2048 + 1
+
+    unplaced = {row["doc_id"]: plain_ids(vocabulary, row["text"]) for row in docs}
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        rest = unplaced[piece["doc_id"]]
+        ids, unplaced[piece["doc_id"]] = packed(rest[: piece["length"]]), rest[piece["length"] :]
+        assert 0 < piece["length"] <= len(rest) == piece["doc_tokens"] - piece["start"]
+        assert piece["ids_crc32"] == zlib.crc32(ids)
+        assert piece.get("ids") == (ids if with_ids else None)
+    assert not any(unplaced.values())
+    assert len(pieces) < len(docs) + len(lengths)
+
+
 def test_odd_documents_are_placed_once_and_come_back_from_their_sequences(
     spark, vocabulary, either_scale
 ):
