@@ -73,14 +73,17 @@ def source_targets(measured: DataFrame, weights: DataFrame, plan: MixPlan) -> Da
 
     # Sources run dry in this order. Supposing that just those before one have, gives a level that
     # is too low unless it is the true one.
-    by_scarcity = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "source")
+    lasts_until = F.try_divide(supply, weight)
+    by_scarcity = Window.orderBy(lasts_until.asc_nulls_last(), "source")
     everything = by_scarcity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     still_wanted = (
         F.sum("source_size").over(everything) * plan.volume
         - F.sum(supply).over(by_scarcity)
         + supply
     )
-    still_open = F.sum(weight).over(by_scarcity.rowsBetween(0, Window.unboundedFollowing))
+    # Summed backwards, since Spark adds up a frame of all following rows anew for each row.
+    by_plenty = Window.orderBy(lasts_until.desc_nulls_first(), F.desc("source"))
+    still_open = F.sum(weight).over(by_plenty)
     level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
     return materialize(
         null_safe_join(sizes, given, ["source"], "left")

@@ -113,3 +113,13 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, texts):
 def test_the_stored_corpus_meets_its_targets(spark, small_export):
     found = records(queries.source_mix(spark, small_export))
     assert_meets_targets(found, stored_rows(small_export))
+
+
+def test_each_of_very_many_sources_gets_its_target(spark):
+    docs = [document(n, "word " * (1 + n % 7), source=f"site{n}.test") for n in range(50_000)]
+    measured = mixing.measure(table(spark, docs))
+    weights = mixing.cyclic_weights(measured, recipes.SOURCE_WEIGHT_CYCLE)
+    found = mixing.source_targets(measured, weights, recipes.MIX_PLAN)
+    sizes = Counter({row["source"]: len(words_of(row["text"])) for row in docs})
+    targets = {row["source"]: row["target"] for row in records(found)}
+    assert targets == pytest.approx(reshared_targets(sizes))
