@@ -57,13 +57,17 @@ def judge_urls(
     unchanged = (plain_host == host) & (plain_path == path)
     expressions = F.when(unchanged, as_written).otherwise(F.concat(as_written, canonical))
 
-    page = ["page_id", "host", "path", "count"]
+    # Copies of a row are judged once per partition, so no task has to restore more than it read.
+    identity = ["page_id", "host", "path", "partition"]
+    page = [*identity, "count"]
     probes = (
-        pages.groupBy(
+        pages.select(
             F.col("page_id").cast("bigint").alias("page_id"),
             F.translate(part(1), _UPPER, _UPPER.lower()).alias("host"),
             part(2).alias("path"),
+            F.spark_partition_id().alias("partition"),
         )
+        .groupBy(*identity)
         .count()
         .select(*page, F.inline_outer(expressions))
         .withColumn("prefix", _prefix(F.col("digest"), prefix_bytes))

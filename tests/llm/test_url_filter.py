@@ -5,6 +5,7 @@ from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from orderlake.llm import queries
 from orderlake.llm.url_filter import judge_urls, rule_table
@@ -52,6 +53,15 @@ def test_a_disguised_host_is_caught_in_its_canonical_form(spark):
     assert verdicts == [(None, "block", "ads.test/")] * 3 + [(None, "allow", None)]
 
 
+def test_a_crowd_of_copies_is_not_restored_by_one_task(spark, at_scale):
+    copy = [F.lit(7).alias("page_id"), F.lit("http://ads.test/").alias("url")]
+    pages = spark.range(3200, numPartitions=32).select(*copy)
+    found = judge_urls(pages, rule_table(spark, {"ads.test/": "block"}))
+    by_task = tuples(found.groupBy(F.spark_partition_id(), "verdict").count())
+    assert sum(rows for _, verdict, rows in by_task if verdict == "block") == 3200
+    assert max(rows for *_, rows in by_task) <= 1200
+
+
 def test_conflicting_null_and_missing_rules(spark):
     pages = table(spark, enumerate(["http://a.test/", "http://b.test/"]), PAGES)
     rules = [("a.test/", "allow"), ("A.TEST/", "block"), (None, "block"), ("b.test/", None)]
