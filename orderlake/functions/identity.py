@@ -39,6 +39,11 @@ def email_identifier() -> Column:
     return F.concat(F.lit("email:"), comparable_email(F.col("customer_email")))
 
 
+def digest(identifier: Column) -> Column:
+    """What is kept of an erased identifier in order to recognise it again: its SHA-256 digest."""
+    return F.sha2(identifier, 256)
+
+
 def identifiers() -> Column:
     """The up to two identifiers by which a message or a request names a person."""
     return F.array_compact(F.array(account_identifier(), email_identifier()))

@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.identity import account_identifier, email_identifier, identifiers
+from orderlake.functions.identity import account_identifier, digest, email_identifier, identifiers
 from orderlake.operators.search import nearest_seeds
 from orderlake.operators.skew import HotKeys, salted_join
 from orderlake.session import fits_broadcast
@@ -29,7 +29,7 @@ def sender(columns: Collection[str]) -> Column:
     if "sender_digests" in columns:
         return F.col("sender_digests")
     named = {"customer_id": account_identifier(), "customer_email": email_identifier()}
-    digests = [F.sha2(identifier, 256) for name, identifier in named.items() if name in columns]
+    digests = [digest(identifier) for name, identifier in named.items() if name in columns]
     return F.array_compact(F.array(*digests)).cast("array<string>").alias("sender_digests")
 
 

@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderlake.operators.erasure import requested
+from orderlake.plans.erasure import erase_from_tables
 from orderlake.streaming import alerts, orders
 from orderlake.streaming.job import MAX_BYTES_PER_PORTION, StreamJob
-from tests.builders import NOON, at, batch, day, land, line
+from tests.builders import NOON, at, batch, day, land, line, requests
 from tests.comparison import assert_rows, tuples, values
 from tests.failures import failing_writes
 
@@ -61,6 +63,34 @@ def test_a_job_that_dies_after_storing_a_portion_resumes_without_repeats(
     assert_rows(lake.tables[table].read().select(*columns), expected)
 
 
+@pytest.mark.parametrize("job", [*(case[0] for case in JOBS), alerts.stuck_orders])
+def test_no_job_stores_the_later_messages_of_an_erased_customer(
+    spark, landing, lake, catch_up, job
+):
+    lake.erased.append(requested(requests(spark, ("ann", None))))
+    land(landing, batch(1), *(line(f"anns{n}", status="placed") for n in range(5)))
+    if job is alerts.shared_card_alerts:
+        land(landing, batch(2), *(line(f"other{n}", customer_id=f"c{n}") for n in range(4)))
+    catch_up(job)
+    stored = [table for table in lake.stored_tables() if not table.name.startswith("ops_")]
+    assert [table.name for table in stored if not table.read().isEmpty()] == []
+
+
+def test_a_job_resumed_after_an_erasure_withholds_by_account_email_and_order(
+    spark, landing, lake, catch_up, either_scale
+):
+    nobody = {"customer_id": None, "customer_email": None}
+    land(landing, batch(1), line("anns"), line("first", **nobody))
+    catch_up(orders.drop_resends)
+    erase_from_tables(lake, requests(spark, ("ann", "ann@example.com")))
+
+    by_email = line(None, customer_id="guest", customer_email=" ANN@example.com ")
+    land(landing, batch(2), line("anns", **nobody), line("new", customer_email=None), by_email)
+    land(landing, batch(3), *(line(order_id, **nobody) for order_id in ("first", "second", None)))
+    catch_up(orders.drop_resends)
+    assert values(lake.live_messages.read(), "order_id") == [None, "first", "second"]
+
+
 def test_a_stream_may_start_before_the_first_batch_and_takes_folders_of_any_age(
     landing, lake, tmp_path
 ):
