@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from orderlake.operators.erasure import requested
 from orderlake.plans.erasure import erase_from_tables
+from orderlake.sources.exports import read_export
 from orderlake.streaming import alerts, orders
 from orderlake.streaming.job import MAX_BYTES_PER_PORTION, StreamJob
+from orderlake.streaming.replay import replay
 from tests.builders import NOON, at, batch, day, land, line, requests
 from tests.comparison import assert_rows, tuples, values
 from tests.failures import failing_writes
@@ -91,6 +93,17 @@ def test_a_job_resumed_after_an_erasure_withholds_by_account_email_and_order(
     assert values(lake.live_messages.read(), "order_id") == [None, "first", "second"]
 
 
+def test_resending_the_whole_feed_brings_back_nothing_that_was_erased(
+    spark, lake, medium_export, either_scale
+):
+    messages = read_export(spark, medium_export, "order_messages")
+    lake.bronze.replace(messages)
+    erase_from_tables(lake, read_export(spark, medium_export, "erasure_requests"))
+    assert 0 < lake.bronze.read().count() < messages.count()
+    replay(messages, partial(orders.ingest, lake=lake), deliveries=1)
+    assert_rows(lake.live_bronze.read().drop("portion"), lake.bronze.read())
+
+
 def test_a_stream_may_start_before_the_first_batch_and_takes_folders_of_any_age(
     landing, lake, tmp_path
 ):
