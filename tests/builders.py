@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from hashlib import sha512
 from pathlib import Path
 
 import pyarrow as pa
@@ -62,6 +63,11 @@ def message(order_id: str | None, **changes: object) -> dict:
     return row
 
 
+def long_ids(count: int) -> list[str]:
+    """Order ids that do not compress, so that any shuffle of them shows."""
+    return [sha512(str(number).encode()).hexdigest() for number in range(count)]
+
+
 def line(order_id: str | None, **changes: object) -> str:
     """The landed line that :func:`message` comes from."""
     row = message(order_id, **changes)

@@ -14,9 +14,21 @@ from orderlake.plans.refresh import refresh
 from orderlake.sources.lakehouse import Lakehouse
 from orderlake.sources.landing import Landing
 from orderlake.sources.scratch import Scratch
-from tests.builders import NO_RETRY, at, batch, files_under, land, line, order, requests, silver
+from tests.builders import (
+    NO_RETRY,
+    at,
+    batch,
+    files_under,
+    land,
+    line,
+    long_ids,
+    order,
+    requests,
+    silver,
+)
 from tests.comparison import assert_rows, values
 from tests.failures import Outage, failing_writes
+from tests.shuffles import shuffled_bytes
 
 QUIET_WEEK = "2025-01-06"
 WRITES_PER_RUN = 9
@@ -197,6 +209,16 @@ def test_a_merge_ranks_and_rewrites_as_much_in_a_history_ten_times_longer(
     assert cost(months=2) == cost(months=20) == (1, 31)
 
 
+def test_a_merge_shuffles_new_orders_only_once(spark, lake, either_scale):
+    ids = long_ids(5000)
+    lake.silver.replace(silver(spark, order(ids[0], updated_at=at(days=1)), order("untouched")))
+    changes = silver(spark, *map(order, ids), order(ids[1], updated_at=at(days=1)))
+    shuffled = shuffled_bytes(spark, lambda: incremental.merge_into_silver(lake, changes))
+    assert shuffled < 2 * len("".join(ids))
+    later = [order(name, updated_at=at(days=1)) for name in ids[:2]]
+    assert_rows(lake.silver.read(), silver(spark, *later, *map(order, [*ids[2:], "untouched"])))
+
+
 def test_a_stop_between_storing_and_bookmarking_leaves_no_copies(landing, lake):
     land(landing, batch(1), line("a"), line("a"))
     with failing_writes(1, table="ops_batch_commits"), pytest.raises(Outage):

@@ -21,13 +21,16 @@ from tests.builders import (
     bronze,
     day,
     files_under,
+    frame,
     land,
     line,
+    long_ids,
     message,
     requests,
 )
 from tests.comparison import assert_rows, records, values
 from tests.failures import Outage, failing_writes
+from tests.shuffles import shuffled_bytes
 
 BOB = {"customer_id": "bob", "customer_email": "bob@example.com"}
 NOBODY = {"customer_id": None, "customer_email": None}
@@ -148,6 +151,27 @@ def test_an_erasure_too_large_to_broadcast_does_not_splinter_a_batch(
     assert len(files_under(lake.bronze.path)) == 1
 
 
+def test_a_large_erasure_recounts_alerts_without_shuffling_everyone_else(
+    spark, lake, by_email, at_scale
+):
+    ids = long_ids(5000)
+    others = [message(name, customer_id=name, card_id=name, customer_email=None) for name in ids]
+    crowd = [message(name, customer_id=name, customer_email=None) for name in "vwxyz"]
+    lake.bronze.replace(bronze(spark, message("anns"), *crowd, *others))
+    lake.card_alerts.replace(frame(spark, lake.card_alerts.schema, [("card-1", at(), 6)]))
+    shuffled = shuffled_bytes(spark, lambda: erasure.erase_from_tables(lake, by_email))
+    assert shuffled < len("".join(ids)) / 4
+    assert values(lake.card_alerts.read(), "customers") == [5]
+    assert values(lake.bronze.read(), "order_id") == sorted([*ids, *"vwxyz"])
+
+
+def test_a_large_erasure_keeps_the_columns_of_a_stored_result(filled, by_email, at_scale):
+    names = "order_id, 'a' AS word, 1 AS bits, 2 AS maybe_stored"
+    result = filled.store_query("notes", f"SELECT {names} FROM silver_orders")
+    erasure.erase_from_tables(filled, by_email)
+    assert_rows(result.read(), [("bobs", "a", 1, 2)])
+
+
 def test_an_erasure_that_leaves_traces_fails(filled, by_email, monkeypatch):
     monkeypatch.setattr(Table, "replace_partitions", lambda *_arguments, **_options: 0)
     with pytest.raises(VerificationFailed):

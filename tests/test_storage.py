@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
@@ -28,6 +29,12 @@ def test_orders_are_stored_by_week_and_read_back_unchanged(lake, three_weeks):
     assert_rows(lake.silver.read(), three_weeks)
 
 
+def test_tables_are_stored_with_the_compact_codec(lake, three_weeks):
+    lake.silver.replace(three_weeks)
+    footers = map(pq.read_metadata, Path(lake.silver.path).glob("*/*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
 def test_reading_some_partitions_opens_no_other_file(lake, three_weeks):
     lake.silver.replace(three_weeks)
     chosen = lake.silver.read_partitions(weeks_between(day(8), day(20)))
