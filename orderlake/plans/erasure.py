@@ -110,10 +110,8 @@ def erase_from_landing(landing: Landing, requests: DataFrame) -> None:
         targets = ErasureTargets(owners, requested(requests), scratch)
         doomed = targets.marked(owners).where(F.col("erased") | ~F.col("readable"))
         batches = landing.lines.partitions_of(doomed)
-        kept = targets.removed_from(parsed_lines(batches).where("readable"))
-        landing.lines.replace_partitions(
-            kept.select("line_text", "batch"), batches, scattered=targets.need_shuffle
-        )
+        kept = targets.removed_from(parsed_lines(batches).where("readable"), landing.lines)
+        landing.lines.replace_partitions(kept.select("line_text", "batch"), batches)
         _verify(identities(landing.read(batches)), targets)
 
 

@@ -22,7 +22,8 @@ class Intake:
     @cached_property
     def messages(self) -> DataFrame:
         """What may be loaded, in the shape of bronze."""
-        return self._erased.removed_from(self._landed) if self._erased else self._landed
+        erased = self._erased
+        return erased.removed_from(self._landed, self._lake.bronze) if erased else self._landed
 
     def store(self, run_id: str, also_replaced: Collection[str] = ()) -> None:
         """Replace the batches in bronze, so that one which a stopped run has stored is not doubled.
@@ -30,8 +31,7 @@ class Intake:
         If a new message ties a stored order to an erased person, that order is erased too.
         """
         lake, erased = self._lake, self._erased
-        replaced, scattered = {*self._batches, *also_replaced}, bool(erased and erased.need_shuffle)
-        rows = lake.bronze.replace_partitions(self.messages, replaced, scattered)
+        rows = lake.bronze.replace_partitions(self.messages, {*self._batches, *also_replaced})
         lake.log(run_id, "bronze", rows, f"{len(self._batches)} batches")
         if erased:
             if not erasure.not_yet_remembered(lake, erased).isEmpty():

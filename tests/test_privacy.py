@@ -172,6 +172,22 @@ def test_a_large_erasure_keeps_the_columns_of_a_stored_result(filled, by_email,
     assert_rows(result.read(), [("bobs", "a", 1, 2)])
 
 
+def test_a_large_erasure_shuffles_few_orders_and_keeps_those_that_only_seem_to_match(
+    spark, lake, at_scale
+):
+    ids = long_ids(20_000)
+    messages = bronze(spark, *(message(name, customer_id=str(n)) for n, name in enumerate(ids)))
+    lake.bronze.replace(messages)
+    layers.build_silver(lake, lake.bronze.read())
+    layers.build_gold(lake, lake.silver.read())
+    asking = requests(spark, *((str(n), None) for n in range(100)))
+    shuffled = shuffled_bytes(spark, lambda: erasure.erase_from_tables(lake, asking))
+    assert shuffled < len("".join(ids)) / 2
+    for table in (lake.bronze, lake.silver):
+        assert values(table.read(), "order_id") == sorted(ids[100:])
+    assert values(lake.gold.read(), "orders") == [19_900]
+
+
 def test_an_erasure_that_leaves_traces_fails(filled, by_email, monkeypatch):
     monkeypatch.setattr(Table, "replace_partitions", lambda *_arguments, **_options: 0)
     with pytest.raises(VerificationFailed):
